@@ -1,0 +1,101 @@
+"""Upserts on plain Parquet."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlog.sources.commits import CommitLog
+
+_SERIAL = "change_serial"
+_WHOLE, _PART = "whole", "part"
+
+
+class KeyedTable:
+    """A table with one row per key, stored as a series of changes.
+
+    An upsert writes only its own rows, and reading merges the changes per key. By default the
+    newest value of a column wins; ``merge`` names other aggregates, such as ``sum`` for counters.
+    Every change has an id and is applied once, so a replayed batch does nothing. After
+    ``compact_after`` changes they are folded into one, which bounds the work of reading.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
+        compact_after: int = 24,
+    ):
+        self._spark = spark
+        self._log = CommitLog(spark, location)
+        self._schema = f"{schema}, {_SERIAL} INT"
+        self._keys = list(keys)
+        self._merge = merge or {}
+        self._compact_after = compact_after
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows.
+
+        ``where`` is applied before merging, so that it reaches the files. It must not tell the
+        changes of one key apart; any condition on key columns is safe.
+        """
+        folders = self._live_folders()
+        changes = self._scan(folders)
+        if where is not None:
+            changes = changes.where(where)
+        columns = changes.columns[:-1]
+        if len(folders) > 1:
+            values = [self._merged(name) for name in columns if name not in self._keys]
+            changes = changes.groupBy(self._keys).agg(F.max(_SERIAL), *values)
+        return changes.select(columns)
+
+    def change(self, change_id: str | int) -> DataFrame:
+        """The rows that one change brought."""
+        return self._scan([self._changes()[str(change_id)]]).drop(_SERIAL)
+
+    def upsert(self, change_id: str | int, rows: DataFrame) -> None:
+        """Merge ``rows``, at most one per key, into the table."""
+        if str(change_id) in self._changes():
+            return
+        if len(self._live_folders()) >= self._compact_after:
+            self._commit(_WHOLE, self.read())
+        self._commit(f"{_PART}-{change_id}", rows)
+
+    def replace(self, change_id: str | int, rows: DataFrame) -> None:
+        """Make ``rows``, at most one per key, the whole table."""
+        if str(change_id) not in self._changes():
+            self._commit(f"{_WHOLE}-{change_id}", rows)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that reading no longer needs, which may be expired."""
+        live = set(self._live_folders())
+        return [folder for folder in self._log.entries().values() if folder not in live]
+
+    def _merged(self, name: str) -> Column:
+        merged = self._merge[name](name) if name in self._merge else F.max_by(name, _SERIAL)
+        return merged.alias(name)
+
+    def _commit(self, label: str, rows: DataFrame) -> None:
+        numbered = rows.withColumn(_SERIAL, F.lit(len(self._log.entries())))
+        self._log.commit_next(numbered.write.parquet, label)
+
+    def _changes(self) -> dict[str, str]:
+        """Folders by change id. Commits are named ``<serial>-<whole or part>[-<change id>]``."""
+        names = {folder: name.split("-", 2) for name, folder in self._log.entries().items()}
+        return {parts[2]: folder for folder, parts in names.items() if len(parts) == 3}
+
+    def _live_folders(self) -> list[str]:
+        folders: list[str] = []
+        for name, folder in self._log.entries().items():
+            if name.split("-")[1] == _WHOLE:
+                folders.clear()
+            folders.append(folder)
+        return folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
