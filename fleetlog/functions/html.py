@@ -6,25 +6,19 @@ from pyspark.sql import functions as F
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
-def escaped(value: Column) -> Column:
-    """A value as text that is safe in a page, with a dash for null. Anyone can write to a log."""
-    text = value.cast("string")
+def escaped(text: Column) -> Column:
+    """Text made safe for a page, with a dash for null. Anyone can write markup to a log."""
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return F.coalesce(text, F.lit("&ndash;"))
 
 
-def element(tag: str, *content: Column | str) -> Column:
-    """``content``, which must be HTML already, inside an element. ``tag`` may have attributes."""
-    return F.concat(F.lit(f"<{tag}>"), *map(F.lit, content), F.lit(f"</{tag.split()[0]}>"))
+def table(headings: Column, rows: Column) -> Column:
+    """A table from an array of headings and an array of rows, each an array of plain texts."""
 
+    def row(cells: Column, tag: str) -> Column:
+        joined = F.array_join(F.transform(cells, escaped), f"</{tag}><{tag}>")
+        return F.concat(F.lit(f"<tr><{tag}>"), joined, F.lit(f"</{tag}></tr>\n"))
 
-def table(rows: Column, headings: dict[str, str]) -> Column:
-    """An array of structs as a table; ``headings`` maps the fields shown to their titles."""
-    head = "".join(f"<th>{title}</th>" for title in headings.values())
-
-    def cells(row: Column) -> Column:
-        return element("tr", *(element("td", escaped(row[field])) for field in headings))
-
-    filled = element("table", element("tr", head), F.array_join(F.transform(rows, cells), "\n"))
-    return F.when(F.size(rows) > 0, filled).otherwise("<p>None recorded.</p>")
+    body = F.array_join(F.transform(rows, lambda cells: row(cells, "td")), "")
+    return F.format_string("<table>\n%s%s</table>", row(headings, "th"), body)

@@ -69,10 +69,9 @@ def line_fields(line: Column, header: Column) -> dict[str, Column]:
 
 
 def line_day(raw_line: Column) -> Column:
-    """Month and day as the line spells them, 312 for ``Mar 12``; 0 if it spells none.
+    """Month and day as the line spells them, 312 for ``Mar 12``, with day 0 if it spells none.
 
     It depends on the text alone, so all copies of a line share it whatever year they were given.
     """
-    stamp = F.regexp_substr(raw_line, F.lit(rf"(?U)^{_MONTH_AND_DAY}"))
-    day = strip(F.substr(stamp, F.lit(4))).cast("int")
-    return F.coalesce(month_number(raw_line) * 100 + day, F.lit(0))
+    day = F.regexp_extract(F.substring(raw_line, 1, 16), r"(?U)^...\s+([0-9][0-9]?)", 1)
+    return month_number(raw_line) * 100 + F.concat(F.lit("0"), day).cast("int")

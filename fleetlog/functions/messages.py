@@ -47,9 +47,9 @@ def is_service_down() -> Column:
     return has_type("service") & mentions("message", ["stopped", "failed to start"])
 
 
-def is_service_up() -> Column:
-    """An event after which a service is running. A message that says both means down."""
-    return has_type("service") & mentions("message", ["started"]) & ~is_service_down()
+def sets_service_state() -> Column:
+    """An event that leaves a service down or, failing that, up."""
+    return has_type("service") & mentions("message", ["started", "stopped", "failed to start"])
 
 
 def service_unit() -> Column:

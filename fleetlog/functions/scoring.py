@@ -4,7 +4,9 @@ A baseline is kept as whole-number sums, and thresholds are tested on those. A f
 deviation would depend on the order of the rows and could flip a verdict that lies on a boundary.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -37,10 +39,17 @@ class Baseline:
     squares: Column
 
     @classmethod
-    def over(cls, count: Column, frame: WindowSpec) -> "Baseline":
-        """The counts in a window frame."""
-        squared = exact(count) * exact(count)
-        return cls(F.count(count).over(frame), F.sum(count).over(frame), F.sum(squared).over(frame))
+    def before(cls, count: Column, up_to: Callable[[int], WindowSpec]) -> "Baseline":
+        """The counts of the 24 places before a row; ``up_to(n)`` is the frame that ends at place n.
+
+        Two running sums are subtracted, since a sliding frame would be added up anew for each row.
+        """
+
+        def recent(value: Column) -> Column:
+            so_far, too_old = (F.sum(value).over(up_to(end)) for end in (-1, -BASELINE_HOURS - 1))
+            return F.zeroifnull(so_far) - F.zeroifnull(too_old)
+
+        return cls(recent(F.lit(1)), recent(count), recent(exact(count) * exact(count)))
 
     @classmethod
     def of_array(cls, counts: Column) -> "Baseline":
@@ -98,7 +107,7 @@ class Baseline:
     def _scaled_excess(self, count: Column) -> Column:
         return self.size * count - self.total
 
-    @property
+    @cached_property
     def _scaled_variance(self) -> Column:
         return exact(self.size) * self.squares - exact(self.total) * exact(self.total)
 

@@ -5,12 +5,12 @@ mix in all its other hours by Kullback-Leibler divergence. Shares, not counts, a
 hour is not odd for being loud.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.functions.clock import hour_start
 from fleetlog.learning.templates import assign_templates
 from fleetlog.operators.ranking import Ranking
-from fleetlog.functions.clock import hour_start
 from fleetlog.sources import scratch
 
 _FACETS = ("process", "severity", "template")
@@ -49,12 +49,12 @@ def score_hours(events: DataFrame, templates: DataFrame) -> DataFrame:
     observed = (1 - blend) * F.col("count") / own + blend * usual
     bits = observed * F.log2(observed / usual)
 
-    def divergence(facet: str):
+    def divergence(facet: str) -> Column:
         is_facet = F.col("facet") == facet
         absent_share = 1 - F.sum(F.when(is_facet, usual))
         return F.sum(F.when(is_facet, bits)) + absent_share * blend * F.log2(blend)
 
-    def oddest(facet: str):
+    def oddest(facet: str) -> Column:
         ranked = F.struct(-bits, "value")
         return F.min(F.when(F.col("facet") == facet, ranked))["value"].alias(f"odd_{facet}")
 
@@ -91,11 +91,12 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
         .withColumn("fleet_share", F.col("fleet_count") / each_event_once.agg(F.sum("count")).scalar())
     )
     elsewhere = F.sum("count").over(Window.partitionBy("host", "facet", "value")) - F.col("count")
-    usual = (elsewhere + _FLEET_PRIOR * F.col("fleet_share")) / (
+    usual = (F.col("elsewhere") + _FLEET_PRIOR * F.col("fleet_share")) / (
         F.col("host_events") - F.col("events") + _FLEET_PRIOR
     )
     return (
         counts.join(fleet_shares, ["facet", "value"])
+        .withColumn("elsewhere", elsewhere)
         .join(volumes, ["host", "hour"])
         .withColumn("usual", usual)
     )

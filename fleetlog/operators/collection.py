@@ -7,6 +7,7 @@ from fleetlog.functions.clock import DAY, HOUR, seconds_between
 from fleetlog.operators.parsing import Year, date_lines
 from fleetlog.operators.ranking import rank_values, value_at
 from fleetlog.operators.salting import with_group_aggregates
+from fleetlog.sources import scratch
 
 # What log rotation appends to a file name, as in auth.log.1 and secure-20240305.
 _ROTATION_SUFFIX = r"(\.[0-9]+|-[0-9]{8})\z"
@@ -67,9 +68,15 @@ def reloaded_copies(events: DataFrame) -> DataFrame:
 
     ``kept_id`` is the copy that was loaded first; ``reason`` is ``same_file`` or ``rotated``.
     """
-    named = events.withColumn("base_name", F.regexp_replace("source_file", _ROTATION_SUFFIX, ""))
+    named = (
+        events.select("id", "ts", "host", "source_file", "raw_line", "ingested_at")
+        .withColumn("base_name", F.regexp_replace("source_file", _ROTATION_SUFFIX, ""))
+        .withColumn("fingerprint", F.xxhash64("base_name", "raw_line"))
+    )
+    # Most lines occur once, which their hash alone proves. Only the rest are compared as text.
+    repeated = scratch.materialize(named.groupBy("fingerprint").count().where("count > 1"))
     copies = with_group_aggregates(
-        named,
+        scratch.materialize(named.join(repeated, "fingerprint", "left_semi")),
         ["base_name", "raw_line"],
         {"kept": F.min(F.struct("ingested_at", "id", "source_file"))},
         spread_by="id",

@@ -1,12 +1,23 @@
-"""Graph searches as loops of joins. Every step is checkpointed, so plans stay short."""
+"""Graph searches as loops of joins.
 
-from itertools import count
+Every step is written to scratch space. Plans stay short, a lost executor costs one step at most, and
+Spark knows the true size of each side when it chooses how to join.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.sources import scratch
 
+# A task shortens paths among this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: connected ones share a ``component``.
@@ -17,14 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that are linked only to themselves are left out.
     """
     merges: list[DataFrame] = []
-    edges = scratch.checkpoint(_simplified(edges))
-    for step in count():
+    while True:
+        seed = len(merges)
+        edges = scratch.materialize(_shortened(_simplified(edges), seed))
         if edges.isEmpty():
             break
-        merged_into = scratch.checkpoint(_least_neighbours(edges, seed=step))
-        merges.append(merged_into)
-        edges = _relabel(_relabel(edges, "a", merged_into), "b", merged_into)
-        edges = scratch.checkpoint(_simplified(edges))
+        merges.append(scratch.materialize(_least_neighbours(edges, seed)))
+        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
     if not merges:
         return edges.toDF("node", "component")
     # Composed from the last step back, the joins start with the smallest tables.
@@ -42,7 +52,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     improved, and the search ends when none has.
     """
     known = starts.groupBy("node").agg(F.min("ts").alias("ts"), F.lit(True).alias("improved"))
-    while not (known := scratch.checkpoint(known)).where("improved").isEmpty():
+    while not (known := scratch.materialize(known)).where("improved").isEmpty():
         frontier = known.where("improved").select(
             F.col("node").alias("origin"), F.col("ts").alias("since")
         )
@@ -64,10 +74,35 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
+def _hashed(end: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")).alias(end)
+
+
+def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+    """Link every node straight to the least-hashed node that its own task can reach from it.
+
+    Like a map-side combine this changes no result and needs no shuffle, but it saves many steps.
+    """
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+            nodes = pc.unique(ends.sort().field("id"))
+            a, b = np.split(pc.index_in(ends.field("id"), nodes).to_numpy(), 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": nodes, "b": nodes.take(root)})
+
+    return edges.select(_hashed("a", seed), _hashed("b", seed)).mapInArrow(shorten, edges.schema)
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    least = F.least(_hashed("a", seed), _hashed("b", seed)).alias("least")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), least)
         .groupBy("node")
         .agg(F.min("least")["id"].alias("component"))
     )

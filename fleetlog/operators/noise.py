@@ -5,8 +5,10 @@ per hour of the calendar, 8,760 a year, however much one machine or process logs
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import HOUR, add_seconds, hour_start, period_number, seconds_between
@@ -45,13 +47,13 @@ def noise_score(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def noise_history(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The score that every non-empty hour had when it was the newest."""
-    scored = _with_baseline(hourly_counts(events, by), _earlier_rows(*by))
+    scored = _with_baseline(hourly_counts(events, by), *by)
     return scored.select(*by, *score_columns(F.col("hour"), F.col("total"), _baseline()))
 
 
 def noise_by_hour_of_day(events: DataFrame, by: Sequence[str] = ("host",)) -> DataFrame:
     """Score hours against the same hour of earlier days, so the daily rhythm raises no alarm."""
-    scored = _with_baseline(hourly_counts(events, by), _earlier_rows(*by, F.hour("hour")))
+    scored = _with_baseline(hourly_counts(events, by), *by, F.hour("hour"))
     return _figures(scored.where(_baseline().is_long_enough), by)
 
 
@@ -77,12 +79,9 @@ def noise_alerts_zero_filled(events: DataFrame, by: Sequence[str] = ("host",)) -
             F.when(F.col("step") == 0, F.col("total")).otherwise(0).alias("total"),
         )
     )
-    present = Baseline.over(F.col("total"), series.rangeBetween(-BASELINE_HOURS, -1))
-    with_zeros = Baseline(
-        size=F.least(number - F.min(number).over(series), F.lit(BASELINE_HOURS)),
-        total=F.zeroifnull(present.total),
-        squares=F.zeroifnull(present.squares),
-    )
+    present = Baseline.before(F.col("total"), partial(series.rangeBetween, Window.unboundedPreceding))
+    size = F.least(number - F.first(number).over(series), F.lit(BASELINE_HOURS))
+    with_zeros = replace(present, size=size)
     scored = filled.withColumn("baseline", with_zeros.as_struct())
     return _figures(scored.where(_has_verdict(LOUD, QUIET)), by)
 
@@ -90,10 +89,9 @@ def noise_alerts_zero_filled(events: DataFrame, by: Sequence[str] = ("host",)) -
 def loud_hour_causes(events: DataFrame) -> DataFrame:
     """For each unusually loud hour of a machine, the process that rose most above its own mean."""
     counts = events.groupBy("host", hour_start(), "process").count()
-    earlier = _earlier_rows("host")
-    hourly = counts.groupBy("host", "hour").agg(F.sum("count").alias("total"))
+    earlier = Window.partitionBy("host").orderBy("hour").rowsBetween(-BASELINE_HOURS, -1)
     compared_hours = (
-        _with_baseline(hourly, earlier)
+        _scored_host_hours(events)
         .withColumn("earlier_hours", F.collect_list("hour").over(earlier))
         .where(_has_verdict(LOUD))
         .select(
@@ -175,7 +173,7 @@ def error_spikes_by_process(events: DataFrame) -> DataFrame:
     baseline, errors = _baseline(), F.col("total")
     is_spike = baseline.is_below(errors) & baseline.is_far_from(errors, STRONG_Z)
     return (
-        _with_baseline(hourly, _earlier_rows("process"))
+        _with_baseline(hourly, "process")
         .where(baseline.is_long_enough & is_spike)
         .select(
             "process",
@@ -262,16 +260,13 @@ def _clip_outliers(bars: Column) -> Column:
     return F.aggregate(bars, state(bars, F.lit(0), F.lit(0)), clip_once, result)
 
 
-def _earlier_rows(*series: Column | str) -> WindowSpec:
-    return Window.partitionBy(*series).orderBy("hour").rowsBetween(-BASELINE_HOURS, -1)
-
-
-def _with_baseline(hourly: DataFrame, frame: WindowSpec) -> DataFrame:
-    return hourly.withColumn("baseline", Baseline.over(F.col("total"), frame).as_struct())
+def _with_baseline(hourly: DataFrame, *series: Column | str) -> DataFrame:
+    up_to = partial(Window.partitionBy(*series).orderBy("hour").rowsBetween, Window.unboundedPreceding)
+    return hourly.withColumn("baseline", Baseline.before(F.col("total"), up_to).as_struct())
 
 
 def _scored_host_hours(events: DataFrame) -> DataFrame:
-    return _with_baseline(hourly_counts(events, ["host"]), _earlier_rows("host"))
+    return _with_baseline(hourly_counts(events, ["host"]), "host")
 
 
 def _baseline() -> Baseline:

@@ -3,17 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlog.functions.html import element, escaped, table
+from fleetlog.functions.html import escaped, table
 
-_STYLE = """
+# Filled with the subject, the status's style class, the status, the time stamp and the sections.
+_PAGE = """<!doctype html>
+<html lang="en">
+<head>
+<meta charset="utf-8">
+<title>Log report: %1$s</title>
+<style>
 body { font: 15px/1.45 system-ui, sans-serif; max-width: 70em; margin: 2em auto; padding: 0 1em }
 h2 { font-size: 1.1em; margin-top: 2em }
-table { border-collapse: collapse; min-width: 50% }
+table { border-collapse: collapse; min-width: 30em }
 th, td { border-bottom: 1px solid gainsboro; padding: .3em 1em .3em 0; text-align: left }
 td { font-variant-numeric: tabular-nums; overflow-wrap: break-word }
-.alarm { color: firebrick } .calm { color: seagreen }
+.alarm { color: firebrick }
+.calm { color: seagreen }
+</style>
+</head>
+<body>
+<h1>Log report: %1$s</h1>
+<p><strong class="%2$s">%3$s</strong> as of %4$s</p>
+%5$s
+</body>
+</html>
 """
 
+# The fields that each table shows, with their headings.
 _SUMMARY = {
     "total": "Events",
     "errors": "Errors",
@@ -55,29 +71,21 @@ _LISTS = {
 
 def report_page(subject: Column) -> Column:
     """The page for a stored report row about ``subject``. It loads nothing from elsewhere."""
-    title = F.concat(F.lit("Log report: "), escaped(subject))
-    has_issues = F.col("summary.errors") + F.col("summary.security") > 0
-    status = F.when(has_issues, element('strong class="alarm"', F.col("status"))).otherwise(
-        element('strong class="calm"', F.col("status"))
-    )
-    noise = F.when(F.col("noise.available"), table(F.array("noise"), _NOISE)).otherwise(
-        element("p", escaped(F.col("noise.reason")))
-    )
-    sections = {
-        "Overview": table(F.array("summary"), _SUMMARY),
-        "Noise in the newest hour": noise,
-        **{heading: table(F.col(name), fields) for name, (heading, fields) in _LISTS.items()},
-    }
-    head = element(
-        "head", '<meta charset="utf-8">', element("title", title), element("style", _STYLE)
+    sections = F.array(
+        _section("array(summary)", "Overview", _SUMMARY),
+        _section("filter(array(noise), n -> n.available)", "Noise in the newest hour", _NOISE)
+        .withField("if_empty", F.col("noise.reason")),
+        *(_section(name, title, fields) for name, (title, fields) in _LISTS.items()),
     )
-    body = element(
-        "body",
-        element("h1", title),
-        element("p", status, " as of ", escaped(F.col("generated_at"))),
-        *(element("section", element("h2", name), html, "\n") for name, html in sections.items()),
+    has_issues = F.col("summary.errors") + F.col("summary.security") > 0
+    return F.format_string(
+        _PAGE,
+        escaped(subject),
+        F.when(has_issues, "alarm").otherwise("calm"),
+        "status",
+        F.col("generated_at").cast("string"),
+        F.array_join(F.transform(sections, _rendered), "\n"),
     )
-    return F.concat(F.lit("<!doctype html>\n"), element('html lang="en"', head, body))
 
 
 def host_folder(host: Column) -> Column:
@@ -89,3 +97,20 @@ def host_folder(host: Column) -> Column:
     return F.when(host.rlike(r"^[a-z0-9][a-z0-9.-]{0,99}\z"), host).otherwise(
         F.concat(F.lit("host_"), cleaned, F.lit("_"), F.substring(F.sha2(host, 256), 1, 20))
     )
+
+
+def _section(entries: str, title: str, fields: dict[str, str]) -> Column:
+    """A section as plain texts; ``entries`` is the SQL expression for its array of structs."""
+    cells = ", ".join(f"string(entry.{field})" for field in fields)
+    return F.struct(
+        F.lit(title).alias("title"),
+        F.lit(list(fields.values())).alias("headings"),
+        F.expr(f"transform({entries}, entry -> array({cells}))").alias("rows"),
+        F.lit("None recorded.").alias("if_empty"),
+    )
+
+
+def _rendered(section: Column) -> Column:
+    content = F.when(F.size(section["rows"]) > 0, table(section["headings"], section["rows"]))
+    note = F.format_string("<p>%s</p>", escaped(section["if_empty"]))
+    return F.format_string("<h2>%s</h2>\n%s", section["title"], content.otherwise(note))

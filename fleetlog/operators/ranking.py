@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -29,18 +29,15 @@ class Ranking:
         position = F.row_number().over(Window.partitionBy(*by).orderBy(*self._sort_keys()))
         return rows.withColumn("position", position).where(F.col("position") <= limit)
 
-    def sort_array(self, structs: Column) -> Column:
-        """An array of structs in this order."""
-
-        def key(row: Column, other: Column) -> Column:
-            values = [other[name] for name in self.descending] + [row[n] for n in self.ascending]
-            return F.struct(*(value.alias(f"key{i}") for i, value in enumerate(values)))
-
-        def compare(left: Column, right: Column) -> Column:
-            mine, theirs = key(left, right), key(right, left)
-            return F.when(mine > theirs, 1).when(mine < theirs, -1).otherwise(0)
-
-        return F.array_sort(structs, compare)
+    def collect(self, structs: str) -> Column:
+        """Aggregate: the non-null values of the struct column ``structs``, as an array in this order."""
+        tests = [(name, ">", "<") for name in self.descending]
+        tests += [(name, "<", ">") for name in self.ascending]
+        cases = " ".join(
+            f"WHEN a.{name} {before} b.{name} THEN -1 WHEN a.{name} {after} b.{name} THEN 1"
+            for name, before, after in tests
+        )
+        return F.expr(f"array_sort(collect_list({structs}), (a, b) -> CASE {cases} ELSE 0 END)")
 
     def _sort_keys(self) -> list[Column]:
         return [*map(F.desc, self.descending), *map(F.asc, self.ascending)]
@@ -56,7 +53,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column)
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     histogram = histogram.withColumn("block", F.zeroifnull(block))
 
-    def smaller(window: Window) -> Column:
+    def smaller(window: WindowSpec) -> Column:
         return F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
 
     group = Window.partitionBy(*keys)

@@ -55,7 +55,7 @@ def build_report(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sections = [F.first("summary", ignorenulls=True).alias("summary")]
     for name, (question, ranking) in _COUNT_SECTIONS.items():
         branches.append(_as_entries(question(events, by=by), name, by))
-        sections.append(ranking.sort_array(F.collect_list(name)).alias(name))
+        sections.append(ranking.collect(name).alias(name))
     for name in _EVENT_SECTIONS:
         entry = F.when(F.col("section") == name, F.struct("position", "event"))
         sections.append(F.sort_array(F.collect_list(entry))["event"].alias(name))

@@ -7,7 +7,7 @@ few rows at the edges of a block meet the rest of their group.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import DAY, period_number, seconds_between, to_seconds
@@ -77,7 +77,7 @@ def latest_before(moments: DataFrame, marks: DataFrame, keys: Sequence[str], nam
         F.max("asked").alias("asked"), F.max("mark").alias("mark")
     )
 
-    def last_mark(window: Window) -> Column:
+    def last_mark(window: WindowSpec) -> Column:
         return F.max("mark").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     from_earlier_days = (

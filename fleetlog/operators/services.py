@@ -8,8 +8,8 @@ from fleetlog.functions.messages import (
     is_failed_start,
     is_service_change,
     is_service_down,
-    is_service_up,
     service_unit,
+    sets_service_state,
 )
 from fleetlog.functions.scoring import exact
 from fleetlog.functions.tags import has_severity, has_type
@@ -24,7 +24,7 @@ _SERVICE = ["host", "unit"]
 
 def service_signals(events: DataFrame) -> DataFrame:
     """The events that leave a service up or down, as ``host``, ``unit``, ``ts`` and ``is_up``."""
-    return events.where(is_service_down() | is_service_up()).select(
+    return events.where(sets_service_state()).select(
         "host", service_unit(), "ts", (~is_service_down()).alias("is_up")
     )
 

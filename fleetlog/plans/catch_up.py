@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import hour_start
 from fleetlog.operators import dedup
 from fleetlog.operators.parsing import Year, date_lines
-from fleetlog.plans.ingest import line_days, load_lines
+from fleetlog.plans.ingest import load_lines, on_line_days_of
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
@@ -43,12 +43,12 @@ def catch_up(
     )
     if entries:
         pending = pending.join(_logged_files(spark, entries), "file_id", "left_anti")
-    run_lines = lines.join(pending, "file_id")
+    before, run_lines = table.read(), lines.join(pending, "file_id")
 
     with scratch.materialized(dedup.distinct_lines(run_lines, _RUN_ORDER, year)) as distinct:
-        unstored = dedup.unstored(distinct, table.read(line_days(distinct)))
+        unstored = dedup.unstored(distinct, before.where(on_line_days_of(distinct)))
         with scratch.materialized(dedup.first_copies(unstored)) as fresh:
-            runs = _run_counts(pending, date_lines(run_lines, year), fresh, table.read().count())
+            runs = _run_counts(pending, date_lines(run_lines, year), fresh, before.count())
 
             def record(folder: str) -> None:
                 pending.write.parquet(f"{folder}/files")

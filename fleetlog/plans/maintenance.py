@@ -50,5 +50,8 @@ def archive_old_events(live: EventTable, archive: EventTable, keep_days: int = 7
 
 
 def compact_events(table: EventTable) -> None:
-    """Rewrite the many small files that hourly loads leave as few large ones."""
-    table.replace(table.read())
+    """Rewrite the many small files that hourly loads leave as few large ones.
+
+    The new files are sorted by tag, so Parquet's statistics skip most pages for a filter on one.
+    """
+    table.replace(table.read(), sort_by=("event_type", "severity", "ts"))

@@ -1,6 +1,6 @@
 """The event table: Parquet files partitioned by date."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +42,17 @@ class EventTable:
         if not self.exists():
             self._versions.commit_next(lambda folder: storage.make_folder(self.spark, folder))
 
-    def read(self, line_days: Collection[int] | None = None) -> DataFrame:
-        """The events with their ``event_date``, optionally only those of some line days.
+    def read(self) -> DataFrame:
+        """The events with their partition columns.
 
         The list of files is fixed now: every use of the result sees the same rows.
         """
-        events = self.spark.read.schema(_STORED_SCHEMA).parquet(self._current())
-        if line_days is not None:
-            events = events.where(F.col("line_day").isin(list(line_days)))
-        return events.drop("line_day")
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(storage.escape_glob(self._current()))
 
     def read_stream(self, **options: str) -> DataFrame:
         """The events of the current version, and all later appends to it, as a stream."""
-        reader = self.spark.readStream.schema(EVENT_SCHEMA).options(**options)
-        return reader.option("recursiveFileLookup", True).parquet(self._current())
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(self._current()))
 
     def append(self, events: DataFrame) -> None:
         """Add events that have their id and load time already, creating the table if absent."""
@@ -74,11 +71,12 @@ class EventTable:
         _write(_by_date(events).withColumns(stamps), self._current())
         return first_id
 
-    def replace(self, events: DataFrame) -> None:
+    def replace(self, events: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Publish ``events`` as the whole table in one step. Removed ids are never given again."""
         if self.exists():
             self._first_free_id()
-        self._versions.commit_next(lambda folder: _write(_by_date(events), folder))
+        laid_out = _by_date(events).sortWithinPartitions(*_PARTITIONS, *sort_by)
+        self._versions.commit_next(lambda folder: _write(laid_out, folder))
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions, which may be expired once no reader uses them."""
@@ -107,14 +105,10 @@ class EventTable:
 
 def _by_date(events: DataFrame) -> DataFrame:
     """Bring each date's rows together; a rebalance splits large dates over many tasks."""
-    return events.withColumn("event_date", event_date()).hint("rebalance", "event_date")
+    dated = events.withColumn("event_date", event_date()).hint("rebalance", "event_date")
+    return dated.withColumn("line_day", line_day(F.col("raw_line")))
 
 
 def _write(events: DataFrame, folder: str) -> None:
-    """Sorting by the tags lets Parquet's statistics skip most pages for a filter on them."""
-    (
-        events.select(*EVENT_COLUMNS, "event_date", line_day(F.col("raw_line")).alias("line_day"))
-        .sortWithinPartitions(*_PARTITIONS, "event_type", "severity", "ts")
-        .write.partitionBy(*_PARTITIONS)
-        .parquet(folder, mode="append")
-    )
+    stored = events.select(*EVENT_COLUMNS, *_PARTITIONS)
+    stored.write.partitionBy(*_PARTITIONS).parquet(folder, mode="append")
