@@ -54,10 +54,10 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Move old events to an archive table."""
-    live, archive = EventTable(spark, args.table), EventTable(spark, args.archive)
-    maintenance.archive_old_events(live, archive, args.keep_days)
-    _list_superseded(live)
+    """Move old events to the table's archive."""
+    table = EventTable(spark, args.table)
+    maintenance.archive_old_events(table, args.keep_days)
+    _list_superseded(table)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("show", _show, reports=reports).add_argument("--host", help="one machine's report")
 
-    archive = command("archive", _archive, table=table, archive="the table for old events")
+    archive = command("archive", _archive, table=table)
     archive.add_argument("--keep-days", type=int, default=7, help="days that stay (default: 7)")
 
     command("compact", _compact, table=table)

@@ -36,9 +36,11 @@ class SeverityModel:
         """Learn from rows of ``message`` and ``label``. Equal examples are merged into a weight."""
         target = (F.array_position(F.lit(_CLASSES), F.col("label")) - 1).alias("target")
         examples = labelled.groupBy(_words(), target).agg(F.count("*").alias("weight"))
-        # One weightless example per class keeps the class numbers fixed when a label never occurs.
+        # A faint example of each class keeps the class numbers fixed when a label never occurs.
         every_class = labelled.sparkSession.range(0, len(_CLASSES), 1, 1).select(
-            F.lit([WILDCARD]).alias("words"), F.col("id").alias("target"), F.lit(0).alias("weight")
+            F.lit([WILDCARD]).alias("words"),
+            F.col("id").alias("target"),
+            F.lit(1e-9).alias("weight"),
         )
         vectorizer = CountVectorizer(
             inputCol="words", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE

@@ -18,8 +18,8 @@ from fleetlog.sources import scratch
 def learn_templates(events: DataFrame, min_variety: int = 8) -> DataFrame:
     """The ``template`` of every distinct message ``shape``.
 
-    A word is a variable if at least ``min_variety`` different words stand in its place. At least
-    half of a shape's words always stay, so unrelated messages are not merged.
+    A word is a variable if at least ``min_variety`` different words stand in its place. One word
+    of a shape, or fewer than half of them, may be masked, so unrelated messages are not merged.
     """
     shapes = scratch.materialize(events.select(message_shape()).distinct())
     keyed = shapes.withColumns({"shape_id": F.xxhash64("shape"), "words": F.split("shape", " ")})
@@ -45,27 +45,32 @@ def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _variable_places(shapes: DataFrame, min_variety: int) -> DataFrame:
     """Per ``shape_id`` that has variables, their ``places`` among its words."""
+    readable = F.size(F.array_remove("words", WILDCARD))
+    maskable = F.greatest(F.floor((readable - 1) / 2), (readable > 1).cast("long"))
+    sized = shapes.withColumns({"length": F.size("words"), "fixed": F.size("words") - maskable})
+    words = sized.select("*", F.posexplode("words").alias("place", "word"))
     # A token is a word at a place in a message of a given length.
-    tokens = shapes.select(
-        "shape_id", F.size("words").alias("length"), F.posexplode("words").alias("place", "word")
-    ).select("shape_id", "length", "place", F.xxhash64("length", "place", "word").alias("token"))
+    token = F.xxhash64("length", "place", "word").alias("token")
+    tokens = words.select("shape_id", "fixed", "place", token)
     counted = with_group_aggregates(tokens, ["token"], {"shapes": F.count("*")}, "shape_id")
 
     common_first = Window.partitionBy("shape_id").orderBy(F.desc("shapes"), "place")
     prefix = F.bit_xor("token").over(common_first.rowsBetween(Window.unboundedPreceding, -1))
     branches = scratch.materialize(
         counted.withColumns({"depth": F.row_number().over(common_first) - 1, "prefix": prefix})
-        .where(F.col("depth") * 2 >= F.col("length"))
+        .where(F.col("depth") >= F.col("fixed"))
         .select("shape_id", "depth", "prefix", "place", "token")
     )
     forks = (
         branches.groupBy("prefix", "place")
         .agg((F.count_distinct("token") >= min_variety).alias("is_fork"))
         .where("is_fork")
+        .drop("place")
+        .distinct()
     )
     past_fork = F.bool_or("is_fork").over(Window.partitionBy("shape_id").orderBy("depth"))
     return (
-        branches.join(scratch.checkpoint(forks), ["prefix", "place"], "left")
+        branches.join(scratch.checkpoint(forks), "prefix", "left")
         .withColumn("is_variable", past_fork)
         .where("is_variable")
         .groupBy("shape_id")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import hour_start
+from fleetlog.functions.scoring import STRONG_Z
 from fleetlog.learning.templates import assign_templates
 from fleetlog.operators.ranking import Ranking
 from fleetlog.sources import scratch
@@ -28,7 +29,8 @@ def unusual_hours(
     """The ``limit`` oddest hours of each machine that has logged in at least ``min_hours``.
 
     ``score`` is the sum of the three divergences in bits. ``odd_process`` and ``odd_template`` add
-    most to it. ``usual_events`` is the machine's median hourly volume, to set beside ``events``.
+    most to it. ``normal_volume`` marks the hours whose number of ``events`` lies within three
+    deviations of the machine's mean, which a count alone would not have found.
     """
     scored = score_hours(events, templates).where(F.col("hours") >= min_hours).drop("hours")
     ranked = Ranking(("score",), ("hour",)).numbered(scored, limit, ["host"])
@@ -60,7 +62,7 @@ def score_hours(events: DataFrame, templates: DataFrame) -> DataFrame:
 
     return (
         _with_usual_shares(counts)
-        .groupBy("host", "hour", "events", "usual_events", "hours")
+        .groupBy("host", "hour", "events", "normal_volume", "hours")
         .agg(
             F.round(sum(map(divergence, _FACETS)), 6).alias("score"),
             *(F.round(divergence(facet), 6).alias(f"{facet}_bits") for facet in _FACETS),
@@ -74,13 +76,14 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
     """Add the hour's ``events``, and the value's ``usual`` share in the machine's other hours."""
     each_event_once = counts.where(F.col("facet") == "severity")
     machine = Window.partitionBy("host")
+    departure = F.abs(F.col("events") - F.avg("events").over(machine))
     volumes = (
         each_event_once.groupBy("host", "hour")
         .agg(F.sum("count").alias("events"))
         .withColumns(
             {
                 "host_events": F.sum("events").over(machine),
-                "usual_events": F.percentile("events", 0.5).over(machine),
+                "normal_volume": departure <= STRONG_Z * F.stddev_pop("events").over(machine),
                 "hours": F.count("*").over(machine),
             }
         )

@@ -15,6 +15,9 @@ _RUN_ORDER = ("run_hour", *dedup.LINE_ORDER)
 _COUNTS = ("files", "missing_files", "inserted", "duplicates", "unparsed")
 _FILES_SCHEMA = "file_id BIGINT, run_hour TIMESTAMP_NTZ, is_missing BOOLEAN"
 
+# Marks a log entry whose events are all in the table.
+_APPENDED = "_APPENDED"
+
 
 def catch_up(
     files: DataFrame, lines: DataFrame, table: EventTable, run_log: str, year: Year = None
@@ -31,10 +34,10 @@ def catch_up(
     table.create()
     log = CommitLog(spark, run_log)
     entries = list(log.entries().values())
-    if entries and not storage.exists(spark, f"{entries[-1]}/_APPENDED"):
+    if entries and not storage.exists(spark, f"{entries[-1]}/{_APPENDED}"):
         unfinished = _logged_files(spark, entries[-1:])
         load_lines(lines.join(unfinished, "file_id"), table, _RUN_ORDER, year)
-        storage.make_marker(spark, f"{entries[-1]}/_APPENDED")
+        storage.make_marker(spark, f"{entries[-1]}/{_APPENDED}")
 
     pending = files.select(
         "file_id",
@@ -43,20 +46,8 @@ def catch_up(
     )
     if entries:
         pending = pending.join(_logged_files(spark, entries), "file_id", "left_anti")
-    before, run_lines = table.read(), lines.join(pending, "file_id")
-
-    with scratch.materialized(dedup.distinct_lines(run_lines, _RUN_ORDER, year)) as distinct:
-        unstored = dedup.unstored(distinct, before.where(on_line_days_of(distinct)))
-        with scratch.materialized(dedup.first_copies(unstored)) as fresh:
-            runs = _run_counts(pending, date_lines(run_lines, year), fresh, before.count())
-
-            def record(folder: str) -> None:
-                pending.write.parquet(f"{folder}/files")
-                runs.write.parquet(f"{folder}/runs")
-
-            entry = log.commit_next(record)
-            table.insert(fresh)
-    storage.make_marker(spark, f"{entry}/_APPENDED")
+    if not entries or not pending.isEmpty():
+        _load_runs(pending, lines.join(pending, "file_id"), table, log, year)
     return read_run_log(spark, run_log)
 
 
@@ -72,6 +63,24 @@ def read_run_log(spark: SparkSession, run_log: str) -> DataFrame:
     )
 
 
+def _load_runs(
+    files: DataFrame, lines: DataFrame, table: EventTable, log: CommitLog, year: Year
+) -> None:
+    before = table.read()
+    with scratch.materialized(dedup.distinct_lines(lines, _RUN_ORDER, year)) as distinct:
+        history = table.with_archived(before).where(on_line_days_of(distinct))
+        with scratch.materialized(dedup.first_copies(dedup.unstored(distinct, history))) as fresh:
+            runs = _run_counts(files, date_lines(lines, year), fresh, before.count())
+
+            def record(folder: str) -> None:
+                files.write.parquet(f"{folder}/files")
+                runs.write.parquet(f"{folder}/runs")
+
+            entry = log.commit_next(record)
+            table.insert(fresh)
+    storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
+
+
 def _logged_files(spark: SparkSession, entries: list[str]) -> DataFrame:
     return spark.read.schema(_FILES_SCHEMA).parquet(*(f"{entry}/files" for entry in entries))
 

@@ -29,13 +29,13 @@ def remove_reloaded_events(events: DataFrame, target: EventTable) -> DataFrame:
     return removed
 
 
-def archive_old_events(live: EventTable, archive: EventTable, keep_days: int = 7) -> date | None:
-    """Move the events dated more than ``keep_days`` before the last load; return that cutoff.
+def archive_old_events(live: EventTable, keep_days: int = 7) -> date | None:
+    """Archive the events dated more than ``keep_days`` before the last load; return that cutoff.
 
     Rows reach the archive before they leave the live table, and those it has already are passed
     over. A rerun after a stop therefore neither loses nor doubles a row.
     """
-    events = live.read()
+    events, archive = live.read(), live.archive
     archive.create()
     last_load, oldest = events.agg(F.max("ingested_at").cast("date"), F.min("event_date")).first()
     if last_load is None:

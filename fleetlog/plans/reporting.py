@@ -9,6 +9,12 @@ from fleetlog.operators.pages import host_folder, report_page
 from fleetlog.operators.report import build_report
 from fleetlog.sources.named_files import write_named_files
 from fleetlog.sources.report_store import ReportStore
+from fleetlog.sources.tables import no_rows
+
+_HISTORY_SCHEMA = (
+    "generated_at TIMESTAMP_NTZ, is_latest BOOLEAN, status STRING, total BIGINT, errors BIGINT, "
+    "warnings BIGINT, security BIGINT, latest TIMESTAMP_NTZ, z_score DOUBLE, verdict STRING"
+)
 
 
 class ReportSite:
@@ -19,6 +25,7 @@ class ReportSite:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self.fleet = ReportStore(spark, f"{location}/fleet")
         self.hosts = ReportStore(spark, f"{location}/hosts")
         self.pages = f"{location}/pages"
@@ -31,6 +38,20 @@ class ReportSite:
         """Store one report per machine, and return them as stored."""
         return self.hosts.write_snapshot(build_report(events, by=["host"]), generated_at)
 
+    def fleet_history(self) -> DataFrame:
+        """The headline figures of every stored fleet report, and which one is served as the latest."""
+        if self.fleet.is_empty():
+            return no_rows(self._spark, _HISTORY_SCHEMA)
+        served = self.fleet.latest_snapshot().select("generated_at").scalar()
+        return self.fleet.snapshots().select(
+            "generated_at",
+            (F.col("generated_at") == served).alias("is_latest"),
+            "status",
+            *(f"summary.{name}" for name in ("total", "errors", "warnings", "security", "latest")),
+            "noise.z_score",
+            "noise.verdict",
+        )
+
     def publish_fleet_page(self) -> DataFrame:
         """Write the page of the latest fleet report; returns its paths and ``html``."""
         return self._publish(self.fleet.latest_snapshot(), [], F.lit("all machines"), F.lit(""))

@@ -83,22 +83,12 @@ def report_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each run sees only the events that had been loaded by then.
     """
     events = read_events(spark, sf_dir)
-    site = ReportSite(spark, scratch.new_folder(spark))
-    last_run = _last_run(events)
-    for hours_ago in (2, 1, 0):
-        generated_at = (last_run or datetime.now()) - timedelta(hours=hours_ago)
+    site, last_run = ReportSite(spark, scratch.new_folder(spark)), _last_run(events)
+    for hours_ago in (2, 1, 0) if last_run else ():
+        generated_at = last_run - timedelta(hours=hours_ago)
         loaded = events.where(F.col("ingested_at") < wall_clock(generated_at))
         site.store_fleet_report(loaded, generated_at)
-    served = site.fleet.latest_snapshot().select("generated_at").scalar()
-    listing = site.fleet.snapshots().select(
-        "generated_at",
-        (F.col("generated_at") == served).alias("is_latest"),
-        "status",
-        *(f"summary.{name}" for name in ("total", "errors", "warnings", "security", "latest")),
-        "noise.z_score",
-        "noise.verdict",
-    )
-    return listing.where(F.lit(last_run is not None))
+    return site.fleet_history()
 
 
 def report_page(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,12 +41,12 @@ def remove_reloaded_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archive_old_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move events older than a week to an archive, and describe both tables per date."""
-    live, archive = import_events(spark, sf_dir), EventTable(spark, scratch.new_folder(spark))
-    maintenance.archive_old_events(live, archive)
+    live = import_events(spark, sf_dir)
+    maintenance.archive_old_events(live)
     return (
         live.read()
         .withColumn("store", F.lit("live"))
-        .unionByName(archive.read().withColumn("store", F.lit("archive")))
+        .unionByName(live.archive.read().withColumn("store", F.lit("archive")))
         .groupBy("store", "event_date")
         .agg(
             F.count("*").alias("events"),

@@ -33,6 +33,11 @@ class EventTable:
         self.location = location
         self._versions = CommitLog(spark, location)
 
+    @property
+    def archive(self) -> "EventTable":
+        """The table that old events are moved to. It exists once some have been."""
+        return EventTable(self.spark, f"{self.location}/archive")
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._versions.newest() is not None
@@ -49,6 +54,10 @@ class EventTable:
         """
         return self.spark.read.schema(_STORED_SCHEMA).parquet(storage.escape_glob(self._current()))
 
+    def with_archived(self, events: DataFrame) -> DataFrame:
+        """The result of ``read`` together with the archived events, if there are any."""
+        return events.unionByName(self.archive.read()) if self.archive.exists() else events
+
     def read_stream(self, **options: str) -> DataFrame:
         """The events of the current version, and all later appends to it, as a stream."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.sources.commits import CommitLog
+from fleetlog.sources.tables import no_rows
 
 _SERIAL = "change_serial"
 _WHOLE, _PART = "whole", "part"
@@ -39,8 +40,8 @@ class KeyedTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
 
-        ``where`` is applied before merging, so that it reaches the files. It must not tell the
-        changes of one key apart; any condition on key columns is safe.
+        ``where`` is applied before merging, so that it reaches the files. Any condition on key
+        columns is safe; another one must not hide a change that the merged row depends on.
         """
         folders = self._live_folders()
         changes = self._scan(folders)
@@ -97,5 +98,5 @@ class KeyedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)

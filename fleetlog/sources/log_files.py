@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.sources import storage
+from fleetlog.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError("expected a list with at least one log path")
     found = [pattern for path in dict.fromkeys(paths) if (pattern := _locate(spark, str(path)))]
     if not found:
-        return spark.createDataFrame([], _LINES_SCHEMA)
+        return no_rows(spark, _LINES_SCHEMA)
     text = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True).text(found)
     return text.select(
         *_named_lines(),

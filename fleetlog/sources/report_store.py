@@ -25,6 +25,10 @@ class ReportStore:
         folder = self._log.commit(f"{generated_at:%Y%m%dT%H%M%S%f}", stamped.write.parquet)
         return self._spark.read.schema(stamped.schema).parquet(folder)
 
+    def is_empty(self) -> bool:
+        """Whether no report has been stored yet."""
+        return self._log.newest() is None
+
     def snapshots(self) -> DataFrame:
         """All stored reports."""
         return self._spark.read.parquet(*self._folders())

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlog.sources.storage import escape_glob
 
@@ -38,3 +39,8 @@ def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     # The file source refuses a single file as its path, but accepts a pattern that matches one.
     pattern = f"{escape_glob(folder)}/{{log_events.parquet}}"
     return spark.readStream.schema(EVENT_SCHEMA).parquet(pattern)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)

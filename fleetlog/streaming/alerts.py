@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import MINUTE, add_seconds, event_date, period_number, wall_clock
+from fleetlog.functions.clock import MINUTE, add_seconds, event_date, period_number
 from fleetlog.functions.tags import has_severity
 from fleetlog.operators.logins import remote_failures
 from fleetlog.operators.overview import first_and_last
 from fleetlog.operators.sequences import with_burst_start
 from fleetlog.sources.keyed_table import KeyedTable
-from fleetlog.streaming.base import LiveView, cached, on_dates_of
+from fleetlog.streaming.base import LiveView, cached, dates_between
 
 
 class FailedLoginAlerts(LiveView):
@@ -56,8 +56,9 @@ class FailedLoginAlerts(LiveView):
         self._counts.upsert(batch_id, counts)
 
         touched = self._counts.change(batch_id)
+        dates = dates_between(touched, F.col("window_start"), F.col("window_start"))
         alerts = (
-            self._counts.read(on_dates_of(touched, F.array("event_date")))
+            self._counts.read(F.col("event_date").isin(dates))
             .where(F.col("attempts") >= self._min_attempts)
             .join(touched.select(keys), keys, "left_semi")
         )
@@ -93,11 +94,14 @@ class ErrorBursts(LiveView):
             .drop("period")
         )
         with cached(periods) as arrived:
-            earliest = arrived.agg(F.min("first")).first()[0]
-            if earliest is None:
+            first, last = F.col("first"), F.col("last")
+            dates = dates_between(arrived, add_seconds(first, -self._gap), add_seconds(last, self._gap))
+            if not dates:
                 return
             # A run's end only moves forward, so this filter never hides its newest version.
-            in_reach = F.col("last") >= add_seconds(wall_clock(earliest), -self._gap)
+            in_reach = (last >= F.lit(dates[0]).cast("timestamp_ntz")) & F.arrays_overlap(
+                F.sequence(first.cast("date"), last.cast("date")), F.lit(dates)
+            )
             stored = self._runs.read(in_reach).where(F.col("errors") > 0)
             spans = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
             self._runs.upsert(batch_id, self._changed_runs(spans))

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import MINUTE, add_seconds, event_date
-from fleetlog.operators.services import (
-    kill_and_start_marks,
-    kill_recoveries,
-    service_states,
-)
+from fleetlog.functions.clock import DAY, MINUTE, add_seconds, event_date
+from fleetlog.operators.services import kill_and_start_marks, kill_recoveries, service_states
 from fleetlog.sources.keyed_table import KeyedTable
-from fleetlog.streaming.base import LiveView, on_dates_of
+from fleetlog.streaming.base import LiveView, dates_between
 
 
 class ServiceState(LiveView):
@@ -71,14 +67,14 @@ class MemoryKillRecovery(LiveView):
         self._marks.upsert(batch_id, seconds)
 
         # A mark matters to kills up to `span` earlier, and those look up to `span` ahead.
-        arrived, ts = self._marks.change(batch_id), F.col("ts")
-        first_date = add_seconds(ts, -self._span).cast("date")
-        end_of_day = F.date_add("event_date", 1).cast("timestamp_ntz")
-        needed = F.sequence(first_date, add_seconds(end_of_day, self._span).cast("date"))
+        arrived = self._marks.change(batch_id)
+        since = add_seconds(F.col("ts"), -self._span).cast("date")
+        until = add_seconds(F.col("event_date").cast("timestamp_ntz"), DAY + self._span)
+        marks = self._marks.read(F.col("event_date").isin(dates_between(arrived, since, until)))
         affected = arrived.select(
-            "host", "victim", F.explode(F.sequence(first_date, "event_date")).alias("event_date")
+            "host", "victim", F.explode(F.sequence(since, "event_date")).alias("event_date")
         ).distinct()
-        recoveries = kill_recoveries(self._marks.read(on_dates_of(arrived, needed)), self._span)
+        recoveries = kill_recoveries(marks, self._span)
         changed = recoveries.select("*", event_date("killed_at")).join(affected, affected.columns)
         self._kills.upsert(batch_id, changed.select(recoveries.columns))
 

@@ -9,7 +9,7 @@ from fleetlog.operators.noise import recent_hours
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.plans.summaries import HourlyRollup
 from fleetlog.sources.keyed_table import KeyedTable
-from fleetlog.streaming.base import LiveView, cached
+from fleetlog.streaming.base import LiveView
 
 
 class HourlyVolume(LiveView):
@@ -99,15 +99,14 @@ class SilentHosts(LiveView):
             .when(F.col("silent_seconds") >= self._silent_after, "silent")
             .otherwise("active")
         )
-        with cached(batch) as heard:
-            newest = heard.agg(F.max("last_seen")).scalar()
-            states = (
-                heard.join(self._listed, "host", "full")
-                .fillna({"listed": False})
-                .withColumn("silent_seconds", seconds_between("last_seen", newest))
-                .withColumn("state", state)
-            )
-            self._states.replace(batch_id, states)
+        newest = batch.agg(F.max("last_seen")).scalar()
+        states = (
+            batch.join(self._listed, "host", "full")
+            .fillna({"listed": False})
+            .withColumn("silent_seconds", seconds_between("last_seen", newest))
+            .withColumn("state", state)
+        )
+        self._states.replace(batch_id, states)
 
     def read(self) -> DataFrame:
         return self._states.read()

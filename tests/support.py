@@ -84,6 +84,13 @@ def deliver_events(folder: Path, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table("log_events", rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def forget_last_batch(checkpoint: Path) -> None:
+    """Leave a checkpoint as a stop after publishing would, so that the last batch is replayed."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def comparable(value):
     """A value made hashable, with floats cut to ten digits."""
     if isinstance(value, float):
