@@ -38,7 +38,7 @@ def forecast_volume(
     forecasts = (
         _with_shares(rhythms)
         .withColumn("hour", F.explode(horizon))
-        .select("host", "hour", _expected_volume(weeks).alias("forecast"))
+        .select("host", "hour", F.round(_expected_volume(weeks), 4).alias("forecast"))
     )
     observed = hourly_counts(events.where((ts >= begin) & (ts < end)), ["host"])
     return forecasts.join(observed, ["host", "hour"], "left").select(

@@ -33,9 +33,9 @@ class SeverityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SeverityModel":
-        """Learn from rows of ``message`` and ``label``. Equal examples are merged into a weight."""
+        """Learn from rows of ``message``, ``label`` and ``weight``. Equal examples are merged."""
         target = (F.array_position(F.lit(_CLASSES), F.col("label")) - 1).alias("target")
-        examples = labelled.groupBy(_words(), target).agg(F.count("*").alias("weight"))
+        examples = labelled.groupBy(_words(), target).agg(F.sum("weight").alias("weight"))
         # A faint example of each class keeps the class numbers fixed when a label never occurs.
         every_class = labelled.sparkSession.range(0, len(_CLASSES), 1, 1).select(
             F.lit([WILDCARD]).alias("words"),
@@ -68,10 +68,11 @@ class SeverityModel:
         """One row: the shares of ``labels`` that the model and the stored severity agree with."""
 
         def share(column: str) -> Column:
-            return F.avg((F.col(column) == F.col("label")).cast("int"))
+            agreeing = F.when(F.col(column) == F.col("label"), F.col("weight")).otherwise(0)
+            return F.sum(agreeing) / F.sum("weight")
 
         return self.predict(labelled).agg(
-            F.count("*").alias("labels"),
+            F.zeroifnull(F.sum("weight")).alias("labels"),
             share("predicted").alias("model_agreement"),
             share("severity").alias("stored_agreement"),
         )
@@ -85,9 +86,13 @@ def learn_severity(
     The model is stored at ``location`` together with its held-out agreement. Repeated and
     conflicting labels each count; undecided or unknown ones don't.
     """
-    usable = reviews.where(F.col("label").isin(*SEVERITIES)).withColumnRenamed("event_id", "id")
+    usable = (
+        reviews.where(F.col("label").isin(*SEVERITIES))
+        .groupBy(F.col("event_id").alias("id"), "label")
+        .agg(F.count("*").alias("weight"))
+    )
     is_held_out = (F.col("ts") >= wall_clock(held_out_from)).alias("is_held_out")
-    matched = usable.join(events, "id").select("message", "severity", "label", is_held_out)
+    matched = usable.join(events, "id").select("message", "severity", "label", "weight", is_held_out)
     with scratch.materialized(matched) as labelled:
         model = SeverityModel.fit(labelled.where(~F.col("is_held_out")))
         agreement = scratch.checkpoint(model.agreement(labelled.where("is_held_out")))

@@ -14,31 +14,40 @@ from fleetlog.functions.messages import WILDCARD, message_shape
 from fleetlog.operators.salting import with_group_aggregates
 from fleetlog.sources import scratch
 
+# So many shapes are broadcast. No other shape can hold more than a thousandth of the events.
+_COMMON_SHAPES = 1000
+
 
 def learn_templates(events: DataFrame, min_variety: int = 8) -> DataFrame:
-    """The ``template`` of every distinct message ``shape``.
+    """The ``template`` of every distinct message ``shape``, with its ``count`` of events.
 
     A word is a variable if at least ``min_variety`` different words stand in its place. One word
     of a shape, or fewer than half of them, may be masked, so unrelated messages are not merged.
     """
-    shapes = scratch.materialize(events.select(message_shape()).distinct())
+    shapes = scratch.materialize(events.groupBy(message_shape()).count())
     keyed = shapes.withColumns({"shape_id": F.xxhash64("shape"), "words": F.split("shape", " ")})
     masked = F.transform(
         "words", lambda word, at: F.when(F.array_contains("places", at), WILDCARD).otherwise(word)
     )
     return scratch.materialize(
         keyed.join(_variable_places(keyed, min_variety), "shape_id", "left").select(
-            "shape", F.array_join(masked, " ").alias("template")
+            "shape", "count", F.array_join(masked, " ").alias("template")
         )
     )
 
 
 def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
     """Add ``template`` and its stable ``template_id``. A shape not learned yet is its own template."""
-    template = F.coalesce("template", "shape")
+    common = templates.orderBy(F.desc("count"), "shape").limit(_COMMON_SHAPES)
+    common = common.select("shape", F.col("template").alias("common_template"))
+    # No shape holds a digit, so an id finds no partner and only spreads the events that are done.
+    sought = F.when(F.isnull("common_template"), F.col("shape")).otherwise(F.col("id").cast("string"))
+    template = F.coalesce("common_template", "template", "shape")
     return (
         events.select("*", message_shape())
-        .join(templates, "shape", "left")
+        .join(F.broadcast(common), "shape", "left")
+        .withColumn("sought", sought)
+        .join(templates.select(F.col("shape").alias("sought"), "template"), "sought", "left")
         .select(*events.columns, F.xxhash64(template).alias("template_id"), template.alias("template"))
     )
 

@@ -12,6 +12,7 @@ from fleetlog.functions.clock import hour_start
 from fleetlog.functions.scoring import STRONG_Z
 from fleetlog.learning.templates import assign_templates
 from fleetlog.operators.ranking import Ranking
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.sources import scratch
 
 _FACETS = ("process", "severity", "template")
@@ -90,7 +91,7 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
     )
     fleet_shares = scratch.materialize(
         counts.groupBy("facet", "value")
-        .agg(F.sum("count").alias("fleet_count"))
+        .agg(F.sum("count").alias("fleet_count"), salts_of("host"))
         .withColumn("fleet_share", F.col("fleet_count") / each_event_once.agg(F.sum("count")).scalar())
     )
     elsewhere = F.sum("count").over(Window.partitionBy("host", "facet", "value")) - F.col("count")
@@ -98,7 +99,7 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
         F.col("host_events") - F.col("events") + _FLEET_PRIOR
     )
     return (
-        counts.join(fleet_shares, ["facet", "value"])
+        join_salted(counts, fleet_shares, ["facet", "value"], "host")
         .withColumn("elsewhere", elsewhere)
         .join(volumes, ["host", "hour"])
         .withColumn("usual", usual)

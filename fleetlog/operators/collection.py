@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import DAY, HOUR, seconds_between
 from fleetlog.operators.parsing import Year, date_lines
 from fleetlog.operators.ranking import rank_values, value_at
-from fleetlog.operators.salting import with_group_aggregates
+from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 # What log rotation appends to a file name, as in auth.log.1 and secure-20240305.
@@ -74,13 +74,13 @@ def reloaded_copies(events: DataFrame) -> DataFrame:
         .withColumn("fingerprint", F.xxhash64("base_name", "raw_line"))
     )
     # Most lines occur once, which their hash alone proves. Only the rest are compared as text.
-    repeated = scratch.materialize(named.groupBy("fingerprint").count().where("count > 1"))
+    hashes = named.groupBy("fingerprint").agg(F.count("*").alias("lines"), salts_of("id"))
+    repeated = scratch.materialize(hashes.where(F.col("lines") > 1).drop("lines"))
     copies = with_group_aggregates(
-        scratch.materialize(named.join(repeated, "fingerprint", "left_semi")),
-        ["base_name", "raw_line"],
+        scratch.checkpoint(join_salted(named, repeated, ["fingerprint"], "id")),
+        ["fingerprint", "base_name", "raw_line"],
         {"kept": F.min(F.struct("ingested_at", "id", "source_file"))},
         spread_by="id",
-        having=F.count("*") > 1,
     )
     same_file = F.col("source_file") == F.col("kept.source_file")
     return copies.where(F.col("id") != F.col("kept.id")).select(

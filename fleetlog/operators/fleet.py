@@ -11,6 +11,8 @@ from fleetlog.functions.clock import event_date
 from fleetlog.functions.tags import severity_counts, status_of
 from fleetlog.operators.overview import MOST_ERRORS, event_lists, process_errors
 from fleetlog.operators.ranking import rank_values, value_at
+from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
+from fleetlog.sources import scratch
 
 UNKNOWN = "unknown"
 
@@ -61,7 +63,7 @@ def fleet_severity_rollup(events: DataFrame, fleet: DataFrame) -> DataFrame:
 def error_share_against_peers(events: DataFrame, fleet: DataFrame) -> DataFrame:
     """Each machine's daily share of errors, with the median and its rank among those of its role."""
     roles = fleet.where(F.col("role").isNotNull()).select("host", "role")
-    daily = (
+    daily = scratch.checkpoint(
         events.groupBy("host", event_date())
         .agg(*severity_counts("errors"))
         .join(roles, "host")
@@ -69,13 +71,12 @@ def error_share_against_peers(events: DataFrame, fleet: DataFrame) -> DataFrame:
         .withColumn("error_share", F.col("errors") / F.col("total"))
     )
     peer_group = ["role", "event_date"]
-    ranks = rank_values(
-        daily, peer_group, "error_share", block=F.floor(F.col("error_share") * _SHARE_BLOCKS)
-    )
+    block = F.floor(F.col("error_share") * _SHARE_BLOCKS)
+    ranks = scratch.checkpoint(rank_values(daily, peer_group, "error_share", block, salts_of("host")))
     peers = F.col("population")
     middle_two = value_at("error_share", peers / 2) + value_at("error_share", (peers + 1) / 2)
-    medians = ranks.groupBy(peer_group).agg((middle_two / 2).alias("peer_median"))
-    return daily.join(ranks.join(medians, peer_group), [*peer_group, "error_share"]).select(
+    ranks = with_group_aggregates(ranks, peer_group, {"peer_median": middle_two / 2}, "error_share")
+    return join_salted(daily, ranks, [*peer_group, "error_share"], "host").select(
         *daily.columns,
         peers.alias("peers"),
         "peer_median",

@@ -1,7 +1,9 @@
 """Graph searches as loops of joins.
 
-Every step is written to scratch space. Plans stay short, a lost executor costs one step at most, and
-Spark knows the true size of each side when it chooses how to join.
+Every step is written to scratch space. Plans stay short, a lost executor costs one step at most,
+and Spark knows the true size of each side when it chooses how to join. Within a step, each task
+also follows paths among the edges that it happens to hold. Like a map-side combine, that changes no
+result and needs no shuffle, but it saves many steps.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.sources import scratch
 
-# A task shortens paths among this many Arrow batches of edges at a time, which bounds its memory.
+# A task follows paths among this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
@@ -48,18 +50,16 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest time ``ts`` at which each ``node`` can be reached.
 
     ``starts`` holds ``(node, ts)``. An edge ``(origin, node, ts)`` leads to its node at its time if
-    its origin was reached by then. Each step follows only the edges of nodes whose time has just
-    improved, and the search ends when none has.
+    its origin was reached by then. Each step sets out from the nodes whose time has just improved,
+    and the search ends when none has. ``edges`` is read once per step.
     """
     known = starts.groupBy("node").agg(F.min("ts").alias("ts"), F.lit(True).alias("improved"))
     while not (known := scratch.materialize(known)).where("improved").isEmpty():
-        frontier = known.where("improved").select(
-            F.col("node").alias("origin"), F.col("ts").alias("since")
-        )
-        offers = edges.join(frontier, "origin").where(F.col("ts") >= F.col("since"))
+        frontier = known.where("improved").select("node", "ts").toDF("origin", "since")
+        offers = _followed(edges.join(frontier, "origin", "left"))
         known = (
             known.select("node", "ts", F.col("ts").alias("before"))
-            .unionByName(offers.select("node", "ts"), allowMissingColumns=True)
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("node")
             .agg(
                 F.min("ts").alias("ts"),
@@ -69,6 +69,27 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return known.drop("improved")
 
 
+def _followed(edges: DataFrame) -> DataFrame:
+    """Arrivals ``(node, ts)`` from origins reached ``since`` a time, as far as a task's edges go."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        never = np.iinfo(np.int64).max
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            rows = pa.concat_batches(chunk)
+            ends = pa.concat_arrays([rows["origin"], rows["node"]]).dictionary_encode()
+            origin, node = np.split(ends.indices.to_numpy(), 2)
+            ts = rows["ts"].cast("int64").to_numpy()
+            arrival = np.full(len(ends.dictionary), never)
+            arrival[origin] = rows["since"].cast("int64").fill_null(never).to_numpy()
+            while (helps := (arrival[origin] <= ts) & (ts < arrival[node])).any():
+                np.minimum.at(arrival, node[helps], ts[helps])
+            times = pa.array(arrival).cast(rows["ts"].type)
+            yield pa.record_batch({"node": ends.dictionary, "ts": times}).filter(arrival < never)
+
+    arrivals = edges.select("node", "ts").schema
+    return edges.select("origin", "node", "ts", "since").mapInArrow(follow, arrivals)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return edges.where(F.col("a") != F.col("b")).select(ends).distinct()
@@ -79,10 +100,7 @@ def _hashed(end: str, seed: int) -> Column:
 
 
 def _shortened(edges: DataFrame, seed: int) -> DataFrame:
-    """Link every node straight to the least-hashed node that its own task can reach from it.
-
-    Like a map-side combine this changes no result and needs no shuffle, but it saves many steps.
-    """
+    """Link every node straight to the least-hashed node that its own task can reach from it."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):

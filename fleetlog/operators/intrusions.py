@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import hour_start
 from fleetlog.operators.graphs import connected_components, earliest_arrivals
 from fleetlog.operators.logins import login_after_failures, remote_failures, remote_logins
-from fleetlog.operators.salting import with_group_aggregates
+from fleetlog.operators.salting import look_up, with_group_aggregates
 from fleetlog.sources import scratch
 
 
@@ -20,15 +20,9 @@ def attack_campaigns(events: DataFrame) -> DataFrame:
     tries = scratch.materialize(
         remote_failures(events).groupBy("host", "account", hour_start(), "address").count()
     )
-    links = with_group_aggregates(
-        tries,
-        target,
-        {"hub": F.min("address")},
-        spread_by="address",
-        having=F.count("*") > 1,
-    )
+    links = with_group_aggregates(tries, target, {"hub": F.min("address")}, "address", min_rows=2)
     components = connected_components(links.select("address", "hub").toDF("a", "b"))
-    members = (
+    members = scratch.checkpoint(
         tries.groupBy("address")
         .agg(F.sum("count").alias("own_attempts"))
         .join(components.withColumnRenamed("node", "address"), "address", "left")
@@ -55,17 +49,20 @@ def intrusion_reach(events: DataFrame, fleet: DataFrame) -> DataFrame:
     break_ins = scratch.checkpoint(
         login_after_failures(events).groupBy("host").agg(F.min("ts").alias("ts"))
     )
-    hops = scratch.materialize(
+    logins = scratch.checkpoint(
         remote_logins(events)
+        .where(F.col("ts") >= break_ins.agg(F.min("ts")).scalar())
         .select(F.col("address").alias("origin"), "host", "ts")
         .distinct()
-        .join(own_address.select(F.col("node").alias("origin")), "origin", "left_semi")
-        .join(own_address, "host", "left")
     )
+    origins = own_address.select(F.col("node").alias("origin")).distinct()
+    each_login = F.struct("origin", "host", "ts")
+    internal = look_up(logins, origins, ["origin"], each_login)
+    hops = scratch.materialize(look_up(internal, own_address, ["host"], each_login, "left"))
     compromised = earliest_arrivals(
         break_ins.join(own_address, "host"), hops.where(F.col("node").isNotNull())
     )
-    followed = hops.join(compromised.toDF("origin", "since"), "origin").where(
+    followed = look_up(hops, compromised.toDF("origin", "since"), ["origin"], each_login).where(
         F.col("ts") >= F.col("since")
     )
     return (

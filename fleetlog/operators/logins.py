@@ -8,7 +8,9 @@ from fleetlog.functions.messages import is_accepted_login, is_failed_login
 from fleetlog.functions.tags import has_type
 from fleetlog.operators.overview import first_and_last
 from fleetlog.operators.ranking import Ranking
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.operators.sequences import with_burst_start, with_neighbours, with_sliding
+from fleetlog.sources import scratch
 
 # The last "ACCOUNT from ADDRESS" of a message; an account name may itself hold " from ".
 _PARTIES = r"(?s)^(?:.* )?([^ ]++ ++from ++[^ ]+)"
@@ -66,14 +68,15 @@ def brute_force_bursts(events: DataFrame, gap: int = 5 * MINUTE, min_attempts: i
     """
     period = [*_ROUTE, "period"]
     bounds = [F.min("first").alias("first"), F.max("last").alias("last")]
-    per_account = (
+    per_account = scratch.checkpoint(
         remote_failures(events)
         .groupBy(*_ROUTE, period_number("ts", gap).alias("period"), "account")
         .agg(F.count("*").alias("attempts"), *first_and_last())
     )
-    chained = with_burst_start(per_account.groupBy(period).agg(*bounds), _ROUTE, gap)
+    periods = per_account.groupBy(period).agg(*bounds, salts_of("account"))
+    chained = with_burst_start(periods, _ROUTE, gap).drop("first", "last")
     return (
-        per_account.join(chained.select(*period, "burst_start"), period)
+        join_salted(per_account, chained, period, "account")
         .groupBy(*_ROUTE, "burst_start")
         .agg(
             *bounds,
@@ -93,11 +96,11 @@ def login_after_failures(
     Failures from ``span`` seconds before the login up to its own second count.
     """
     logins = remote_logins(events)
-    marks = logins.select(*_ROUTE, "ts", F.lit(False).alias("failed")).unionByName(
-        remote_failures(events).select(*_ROUTE, "ts", F.lit(True).alias("failed"))
+    marks = logins.withColumn("failed", F.lit(False)).unionByName(
+        remote_failures(events).withColumn("failed", F.lit(True))
     )
     seconds = marks.groupBy(*_ROUTE, "ts").agg(
-        F.count_if("failed").alias("failed"), F.bool_or(~F.col("failed")).alias("has_login")
+        F.count_if("failed").alias("failed"), salts_of("id", among=~F.col("failed"))
     )
     lead_up = {
         "failures": F.sum("failed"),
@@ -105,10 +108,10 @@ def login_after_failures(
     }
     suspicious = (
         with_sliding(seconds, _ROUTE, (-span, 0), lead_up)
-        .where(F.col("has_login") & (F.col("failures") >= min_failures))
-        .select(*_ROUTE, "ts", *lead_up)
+        .where(F.col("salts").isNotNull() & (F.col("failures") >= min_failures))
+        .select(*_ROUTE, "ts", "salts", *lead_up)
     )
-    return logins.join(suspicious, [*_ROUTE, "ts"]).select(*logins.columns, *lead_up)
+    return join_salted(logins, suspicious, [*_ROUTE, "ts"], "id").select(*logins.columns, *lead_up)
 
 
 def login_sessions(events: DataFrame) -> DataFrame:

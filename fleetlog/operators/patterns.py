@@ -8,7 +8,7 @@ from fleetlog.functions.messages import message_shape
 from fleetlog.functions.tags import has_severity, severity_counts
 from fleetlog.operators.overview import first_and_last
 from fleetlog.operators.ranking import Ranking
-from fleetlog.operators.salting import with_group_aggregates
+from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 _WEEK = 7
@@ -83,19 +83,21 @@ def _overlapping_processes(members: DataFrame, min_together: int) -> DataFrame:
     """
     slot = F.struct("size", "host", "hour")
     crowded = Ranking(("size", "host", "hour")).top(members, min_together, by=["process"])
-    profiles = scratch.checkpoint(
+    totals = members.groupBy("process").agg(F.count("*").alias("slots"), salts_of(slot))
+    profiles = scratch.materialize(
         crowded.groupBy("process")
         .agg(F.sort_array(F.collect_list(slot)).alias("crowded"))
-        .join(members.groupBy("process").agg(F.count("*").alias("slots")), "process")
+        .join(totals, "process")
         .where(F.col("slots") >= min_together)
         .select(
             F.col("crowded")[0].alias("last_paired"),
             "process",
             "slots",
             F.slice("crowded", 2, min_together).alias("set_aside"),
+            "salts",
         )
     )
-    paired = members.join(profiles, "process").where(slot <= F.col("last_paired"))
+    paired = join_salted(members, profiles, ["process"], slot).where(slot <= F.col("last_paired"))
     side_a, side_b = (
         paired.select("host", "hour", F.col("process").alias(f"process_{side}")) for side in "ab"
     )

@@ -43,14 +43,16 @@ class Ranking:
         return [*map(F.desc, self.descending), *map(F.asc, self.ascending)]
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
-    """One row per group and distinct value, saying where the value stands in its group.
+def rank_values(
+    rows: DataFrame, keys: Sequence[str], value: str, block: Column, *aggregates: Column
+) -> DataFrame:
+    """One row per group and distinct value, with ``aggregates`` and the value's place in its group.
 
     ``copies`` rows have the value, ``below`` have a smaller one, and the group has ``population``
     rows. ``block`` must not decrease as the value grows. Each block is ranked on its own and then
     shifted by the size of the blocks before it, so a large group is spread over many tasks.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *aggregates)
     histogram = histogram.withColumn("block", F.zeroifnull(block))
 
     def smaller(window: WindowSpec) -> Column:
@@ -71,7 +73,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, block: Column)
         histogram.withColumn("below", smaller(Window.partitionBy(*keys, "block").orderBy(value)))
         .join(offsets, [*keys, "block"])
         .withColumn("below", F.col("below") + F.col("offset"))
-        .select(*keys, value, "copies", "below", "population")
+        .drop("block", "offset")
     )
 
 

@@ -1,39 +1,70 @@
-"""Giving every row a figure of its group without bringing the group together."""
+"""Joins that give every row a figure of its group without bringing the group together.
+
+Rows are salted by ``spread_by``, a value that varies within a group. A group's figures are copied
+to just the salts that occur in it, so a large group is joined in many tasks and a group of one row
+costs nothing extra. Adaptive execution splits these tasks further, but is not enough alone: it goes
+by compressed size, and a flood of equal lines compresses to almost nothing. Keys must not be null.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 1024
+# One salt per bit of a positive long, so that a plain aggregate can gather the salts of a group.
+_SALTS = 63
+
+
+def salts_of(spread_by: Column | str, among: Column | None = None) -> Column:
+    """Aggregate: the column ``salts`` that ``join_salted`` needs, optionally of some rows only."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
+    return F.bit_or(bit if among is None else F.when(among, bit)).alias("salts")
+
+
+def join_salted(
+    rows: DataFrame,
+    figures: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to ``figures``, which has one row per key and the ``salts_of`` those rows."""
+    only_salt = F.array(F.bit_count(F.col("salts") - 1))
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    candidates = F.when(F.bit_count("salts") == 1, only_salt).otherwise(every_salt)
+    copies = figures.withColumn("salt", F.explode(candidates))
+    needed = copies.where(F.bit_get("salts", "salt") == 1).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(needed, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
-    spread_by: str,
-    having: Column | None = None,
+    spread_by: Column | str,
+    min_rows: int = 1,
 ) -> DataFrame:
-    """Add aggregates of each row's group, keeping only the groups that meet ``having``.
-
-    Rows are salted by ``spread_by``, a column that varies within a group. A group's figures are
-    copied to just the salts that occur in it: a large group is joined in many tasks, and a small
-    one costs nothing extra. Keys must not be null.
-    """
-    salted = rows.withColumns(
-        {"group_hash": F.xxhash64(*keys), "salt": F.pmod(F.hash(spread_by), F.lit(_SALTS))}
-    )
-    # The hash leads so that sorts compare numbers instead of long keys.
-    group = ["group_hash", *keys]
+    """Add aggregates of each row's group, leaving out the groups with fewer than ``min_rows``."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     figures = (
-        salted.groupBy(group)
-        .agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-            F.collect_set("salt").alias("salts"),
-            (F.lit(True) if having is None else having).alias("is_kept"),
-        )
-        .where("is_kept")
-        .select(*group, *aggregates, F.explode("salts").alias("salt"))
+        rows.groupBy(*keys)
+        .agg(*named, salts_of(spread_by), F.count("*").alias("group_rows"))
+        .where(F.col("group_rows") >= min_rows)
     )
-    return salted.join(figures, [*group, "salt"]).select(*rows.columns, *aggregates)
+    return join_salted(rows, figures, keys, spread_by).select(*rows.columns, *aggregates)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to any table with one row per key. The keys of ``rows`` are read twice."""
+    wanted = rows.groupBy(*keys).agg(salts_of(spread_by))
+    return join_salted(rows, wanted.join(table, list(keys)), keys, spread_by, how)
+
+
+def _salt(spread_by: Column | str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(_SALTS))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import MINUTE, period_number
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.operators.sequences import with_neighbours
 from fleetlog.sources import scratch
 
@@ -24,14 +25,14 @@ def search_with_context(events: DataFrame, phrase: str, context: int = 2) -> Dat
     around = Window.partitionBy("host").orderBy("period").rowsBetween(-context, context)
     near_hits = scratch.materialize(
         events.groupBy("host", "period")
-        .agg(F.bool_or(is_hit).alias("has_hit"))
+        .agg(F.bool_or(is_hit).alias("has_hit"), salts_of("id"))
         .withColumn("is_near", F.bool_or("has_hit").over(around))
         .where("is_near")
-        .select("host", "period")
+        .select("host", "period", "salts")
     )
     # Sampled ranges make even blocks, also when a flood puts millions of events in one second.
     nearby = (
-        events.join(near_hits, ["host", "period"], "left_semi")
+        join_salted(events, near_hits, ["host", "period"], "id")
         .repartitionByRange("host", "ts", "id")
         .withColumns({"is_hit": is_hit, "range": F.spark_partition_id()})
     )

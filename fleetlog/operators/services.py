@@ -14,6 +14,7 @@ from fleetlog.functions.messages import (
 from fleetlog.functions.scoring import exact
 from fleetlog.functions.tags import has_severity, has_type
 from fleetlog.operators.overview import first_and_last
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.operators.sequences import latest_before, with_neighbours, with_sliding
 from fleetlog.sources import scratch
 
@@ -116,23 +117,24 @@ def service_failure_context(events: DataFrame, span: int = 10 * MINUTE) -> DataF
     signals = events.where(is_error | is_memory).select(
         "host", "ts", is_error.alias("is_error"), is_memory.alias("is_memory")
     )
-    asked = failures.select("host", "ts", F.lit(True).alias("asked"))
     seconds = (
-        signals.unionByName(asked, allowMissingColumns=True)
+        signals.unionByName(failures, allowMissingColumns=True)
         .groupBy("host", "ts")
         .agg(
             F.count_if("is_error").alias("errors"),
             F.count_if("is_memory").alias("memory"),
-            F.bool_or("asked").alias("asked"),
+            salts_of("id", among=F.col("id").isNotNull()),
         )
     )
     sums = {"errors_before": F.sum("errors"), "memory_before": F.sum("memory")}
-    lead_up = with_sliding(seconds, ["host"], (-span, -1), sums).where("asked")
     last_memory = latest_before(failures, events.where(is_memory), ["host"], "last_memory_at")
-    return (
-        failures.join(lead_up, ["host", "ts"])
+    contexts = (
+        with_sliding(seconds, ["host"], (-span, -1), sums)
+        .where(F.col("salts").isNotNull())
         .join(last_memory, ["host", "ts"])
-        .select(*failures.columns, *(F.zeroifnull(n).alias(n) for n in sums), "last_memory_at")
+    )
+    return join_salted(failures, contexts, ["host", "ts"], "id").select(
+        *failures.columns, *(F.zeroifnull(name).alias(name) for name in sums), "last_memory_at"
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import event_date
-from fleetlog.operators.dedup import IDENTITY
+from fleetlog.operators.dedup import IDENTITY, LINE_ORDER
 from fleetlog.operators.fleet import with_host_attributes
 from fleetlog.operators.overview import hourly_counts
+from fleetlog.operators.salting import look_up
+from fleetlog.sources import scratch
 
 # 2^15 registers: at most 32 KB per sketch and a standard error of 0.6%.
 _HLL_BITS = 15
@@ -106,15 +108,15 @@ def seen_filter(events: DataFrame) -> DataFrame:
     )
 
 
-def with_maybe_stored(identities: DataFrame, bloom: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``, judged by a ``seen_filter`` alone. If it is false, the line is new."""
+def screen_lines(identities: DataFrame, bloom: DataFrame) -> DataFrame:
+    """Each numbered line's ``maybe_stored``, judged by a ``seen_filter`` alone. False means new."""
     header = bloom.select("words").first()
-    all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return (
-        identities.select("*", *_bloom_probe(header.words if header else 1))
-        .join(bloom.select("word", "bits"), "word", "left")
-        .select(*identities.columns, all_set.alias("maybe_stored"))
+    probes = scratch.checkpoint(
+        identities.select(*LINE_ORDER, *_bloom_probe(header.words if header else 1))
     )
+    found = look_up(probes, bloom.drop("words"), ["word"], F.struct(*LINE_ORDER), "left")
+    all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return found.select(*LINE_ORDER, all_set.alias("maybe_stored"))
 
 
 def _bloom_probe(words: int) -> list[Column]:

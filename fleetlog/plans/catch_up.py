@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import hour_start
 from fleetlog.operators import dedup
+from fleetlog.operators.multiline import BLOCK_LINES
 from fleetlog.operators.parsing import Year, date_lines
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.plans.ingest import load_lines, on_line_days_of
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
@@ -36,7 +38,7 @@ def catch_up(
     entries = list(log.entries().values())
     if entries and not storage.exists(spark, f"{entries[-1]}/{_APPENDED}"):
         unfinished = _logged_files(spark, entries[-1:])
-        load_lines(lines.join(unfinished, "file_id"), table, _RUN_ORDER, year)
+        load_lines(_lines_of(unfinished, lines), table, _RUN_ORDER, year)
         storage.make_marker(spark, f"{entries[-1]}/{_APPENDED}")
 
     pending = files.select(
@@ -47,7 +49,7 @@ def catch_up(
     if entries:
         pending = pending.join(_logged_files(spark, entries), "file_id", "left_anti")
     if not entries or not pending.isEmpty():
-        _load_runs(pending, lines.join(pending, "file_id"), table, log, year)
+        _load_runs(pending, _lines_of(pending, lines), table, log, year)
     return read_run_log(spark, run_log)
 
 
@@ -81,6 +83,13 @@ def _load_runs(
     storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
 
 
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the files with their ``run_hour``. Only long files need more than one salt."""
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    runs = lines.groupBy("file_id").agg(salts_of(block)).join(files.drop("is_missing"), "file_id")
+    return join_salted(lines, scratch.materialize(runs), ["file_id"], block)
+
+
 def _logged_files(spark: SparkSession, entries: list[str]) -> DataFrame:
     return spark.read.schema(_FILES_SCHEMA).parquet(*(f"{entry}/files" for entry in entries))
 

@@ -82,10 +82,10 @@ class SeenLines:
         self._log.commit_next(sketches.seen_filter(events).write.parquet)
 
     def screen(self, lines: DataFrame, year: Year = None) -> DataFrame:
-        """The lines that parse, with ``maybe_stored``. Where it is false the line is surely new."""
+        """``maybe_stored`` for each numbered line that parses. If false, the line is surely new."""
         folder = self._log.newest()
         if folder is None:
             raise FileNotFoundError(f"no filter has been stored at {self._location}")
         bloom = self._spark.read.schema("word BIGINT, bits BIGINT, words BIGINT").parquet(folder)
         parsing = identify_lines(lines, year).where(F.col("ts").isNotNull())
-        return sketches.with_maybe_stored(parsing, bloom).select(*lines.columns, "maybe_stored")
+        return sketches.screen_lines(parsing, bloom)

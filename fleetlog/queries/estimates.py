@@ -44,8 +44,7 @@ def approx_seen_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Screen the delivery against a stored Bloom filter of all history."""
     seen = SeenLines(spark, scratch.new_folder(spark))
     seen.rebuild(read_events(spark, sf_dir))
-    screened = seen.screen(read_table(spark, sf_dir, "log_lines"), DELIVERY_YEAR)
-    return screened.select("file_id", "line_no", "maybe_stored")
+    return seen.screen(read_table(spark, sf_dir, "log_lines"), DELIVERY_YEAR)
 
 
 def learned_severity(spark: SparkSession, sf_dir: str) -> DataFrame:

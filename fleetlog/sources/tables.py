@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.sources.storage import escape_glob
+from fleetlog.sources.storage import escape_glob, exists
 
 EVENT_SCHEMA = (
     "id BIGINT, ts TIMESTAMP_NTZ, host STRING, process STRING, pid INT, message STRING, "
@@ -26,7 +26,10 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(folder)}/{name}.parquet")
+    location = f"{folder}/{name}.parquet"
+    if not exists(spark, location):
+        raise FileNotFoundError(f"no table {name} at {location}")
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(location))
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

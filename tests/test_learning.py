@@ -52,7 +52,7 @@ def test_held_out_labels_only_measure_the_stored_model(spark, tmp_path):
 
 def test_without_labels_everything_is_info(spark):
     events = frame(spark, [event(message=text) for text in ("fatal error 5", "")])
-    model = SeverityModel.fit(events.limit(0).withColumn("label", F.lit("ERROR")))
+    model = SeverityModel.fit(events.limit(0).withColumns({"label": F.lit(""), "weight": F.lit(1)}))
     assert bag(model.predict(events).select("predicted")) == {("INFO",): 2}
 
 
