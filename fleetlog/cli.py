@@ -1,18 +1,36 @@
 """The command line: ``python -m fleetlog``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fleetlog import queries
 from fleetlog.plans import maintenance
 from fleetlog.plans.hourly import Mode, run_hourly
 from fleetlog.plans.ingest import backfill_files
 from fleetlog.plans.reporting import ReportSite
 from fleetlog.session import session_builder
 from fleetlog.sources.event_table import EventTable
+from fleetlog.sources.tables import read_table, stream_events
+from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
 from fleetlog.streaming.ingest import ingest_stream
+from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
+from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
+
+_VIEWS = {
+    "noise": NoiseMonitor,
+    "hourly-volume": HourlyVolume,
+    "silent-hosts": SilentHosts,
+    "failed-logins": FailedLoginAlerts,
+    "error-bursts": ErrorBursts,
+    "service-state": ServiceState,
+    "memory-kills": MemoryKillRecovery,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,6 +44,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"fleetlog: {problem}") from problem
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made queries of ``fleetlog.queries`` by name."""
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new log lines, then store the report and publish its page."""
     options = {name: getattr(args, name) for name in ("mode", "quiet", "per_host", "year")}
@@ -43,10 +72,32 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_stream(args.landing, table, args.checkpoint, args.year, args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live view of the events current."""
+    kind = _VIEWS[args.view]
+    inputs = [read_table(spark, args.data, "fleet_hosts")] if kind is SilentHosts else []
+    view = kind(spark, args.output, *inputs)
+    view.start(stream_events(spark, args.data), args.every).awaitTermination()
+    if not args.quiet:
+        view.read().show()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.output is None:
+        result.show(args.rows, truncate=80)
+    else:
+        result.write.parquet(args.output)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the latest stored report as JSON."""
     site = ReportSite(spark, args.reports)
-    report = site.fleet.latest_snapshot() if args.host is None else site.hosts.host_report(args.host)
+    if args.host is None:
+        report = site.fleet.latest_snapshot()
+    else:
+        report = site.hosts.host_report(args.host)
     found = report.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
     if found is None:
         raise ValueError(f"the latest reports include none for {args.host}")
@@ -76,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlog", description="System-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, **locations: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, **locations: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for option, meaning in locations.items():
@@ -85,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     table, reports = "the event table", "stored reports and their pages"
+    data = "the tables, among them the event table as log_events"
+    every = {"help": "an interval such as '1 hour'; without it, stop when done"}
     logs = {"nargs": "+", "metavar": "PATH", "help": "log files, folders or glob patterns"}
     year = {"type": int, "help": "the year of the lines; by default the current one"}
 
@@ -103,7 +156,16 @@ def _parser() -> argparse.ArgumentParser:
         "follow", _follow, table=table, landing="where files arrive", checkpoint="progress so far"
     )
     follow.add_argument("--year", **year)
-    follow.add_argument("--every", help="an interval such as '1 hour'; without it, stop when done")
+    follow.add_argument("--every", **every)
+
+    watch = command("watch", _watch, data=data, output="the view and its progress")
+    watch.add_argument("view", choices=_VIEWS)
+    watch.add_argument("--every", **every)
+
+    query = command("query", _query, data=data)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
+    query.add_argument("--rows", type=int, default=50, help="or print this many (default: 50)")
 
     command("show", _show, reports=reports).add_argument("--host", help="one machine's report")
 

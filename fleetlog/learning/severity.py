@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import wall_clock
 from fleetlog.functions.messages import WILDCARD, message_shape
 from fleetlog.functions.tags import SEVERITIES
-from fleetlog.sources import scratch
+from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 
 logger = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def learn_severity(
 
 def held_out_agreement(spark: SparkSession, location: str) -> DataFrame:
     """The held-out agreement of the model that was stored last at ``location``."""
-    return spark.read.parquet(f"{_newest(spark, location)}/agreement")
+    return storage.read_parquet(spark, [f"{_newest(spark, location)}/agreement"])
 
 
 def _newest(spark: SparkSession, location: str) -> str:

@@ -59,7 +59,7 @@ def read_run_log(spark: SparkSession, run_log: str) -> DataFrame:
     if not entries:
         raise FileNotFoundError(f"no run has been logged at {run_log}")
     # Files that turn up after their hour was loaded add a second record for that run.
-    records = spark.read.parquet(*(f"{entry}/runs" for entry in entries))
+    records = storage.read_parquet(spark, [f"{entry}/runs" for entry in entries])
     return records.groupBy("run_hour").agg(
         *(F.sum(name).alias(name) for name in _COUNTS), F.max("total_rows").alias("total_rows")
     )
@@ -91,7 +91,7 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _logged_files(spark: SparkSession, entries: list[str]) -> DataFrame:
-    return spark.read.schema(_FILES_SCHEMA).parquet(*(f"{entry}/files" for entry in entries))
+    return storage.read_parquet(spark, [f"{entry}/files" for entry in entries], _FILES_SCHEMA)
 
 
 def _run_counts(files: DataFrame, dated: DataFrame, fresh: DataFrame, rows_before: int) -> DataFrame:

@@ -9,7 +9,7 @@ from fleetlog.operators.pages import host_folder, report_page
 from fleetlog.operators.report import build_report
 from fleetlog.sources.named_files import write_named_files
 from fleetlog.sources.report_store import ReportStore
-from fleetlog.sources.tables import no_rows
+from fleetlog.sources.storage import no_rows
 
 _HISTORY_SCHEMA = (
     "generated_at TIMESTAMP_NTZ, is_latest BOOLEAN, status STRING, total BIGINT, errors BIGINT, "

@@ -9,6 +9,7 @@ from fleetlog.operators.overview import hourly_counts
 from fleetlog.operators.parsing import Year
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.keyed_table import KeyedTable
+from fleetlog.sources.storage import read_parquet
 
 
 class HourlyRollup:
@@ -86,6 +87,6 @@ class SeenLines:
         folder = self._log.newest()
         if folder is None:
             raise FileNotFoundError(f"no filter has been stored at {self._location}")
-        bloom = self._spark.read.schema("word BIGINT, bits BIGINT, words BIGINT").parquet(folder)
+        bloom = read_parquet(self._spark, [folder], "word BIGINT, bits BIGINT, words BIGINT")
         parsing = identify_lines(lines, year).where(F.col("ts").isNotNull())
         return sketches.screen_lines(parsing, bloom)

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Every query is a function ``(spark, sf_dir) -> DataFrame``, where ``sf_dir`` holds the tables
-declared in ``fleetlog.sources.tables``. The folder is only read; a query that needs a table of its
+declared in ``fleetlog.sources.schemas``. The folder is only read; a query that needs a table of its
 own makes one in the session's scratch space.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL for the tests.

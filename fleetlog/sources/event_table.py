@@ -9,9 +9,7 @@ from fleetlog.functions.clock import event_date
 from fleetlog.functions.line_format import line_day
 from fleetlog.sources import storage
 from fleetlog.sources.commits import CommitLog
-from fleetlog.sources.tables import EVENT_SCHEMA
-
-EVENT_COLUMNS = tuple(field.split()[0] for field in EVENT_SCHEMA.split(","))
+from fleetlog.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 _PARTITIONS = ("event_date", "line_day")
 _STORED_SCHEMA = f"{EVENT_SCHEMA}, event_date DATE, line_day INT"
@@ -20,18 +18,20 @@ _STORED_SCHEMA = f"{EVENT_SCHEMA}, event_date DATE, line_day INT"
 class EventTable:
     """Stored events at ``location``. One job at a time may write to a table.
 
-    Files lie under ``<version>/event_date=.../line_day=...``. Queries prune by ``event_date``. Loads
-    prune by ``line_day``, the month and day spelled in the raw line, because a line's identity has
-    no year. The two normally agree, so the second level adds no files.
+    Queries prune by the partition column ``event_date``. Loads prune by ``line_day``, the month and
+    day spelled in the raw line, because a line's identity has no year. The two normally agree, so
+    the second level adds no files.
 
-    Loads append to the current version. Jobs that change or remove rows publish a new version and
-    leave the old one in place for readers that still use it.
+    A job that changes or removes rows writes the whole table anew under ``rewritten``. The table is
+    its latest rewrite plus ``appended/<number of rewrites>``, where loads add their files. Earlier
+    folders stay in place for the readers that still use them.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._versions = CommitLog(spark, location)
+        self._rewrites = CommitLog(spark, f"{location}/rewritten")
+        self._appends = f"{location}/appended"
 
     @property
     def archive(self) -> "EventTable":
@@ -40,62 +40,73 @@ class EventTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._versions.newest() is not None
+        return storage.exists(self.spark, self._appends)
 
     def create(self) -> None:
         """Create an empty table unless there is one."""
-        if not self.exists():
-            self._versions.commit_next(lambda folder: storage.make_folder(self.spark, folder))
+        storage.make_folder(self.spark, self._appends)
 
     def read(self) -> DataFrame:
         """The events with their partition columns.
 
         The list of files is fixed now: every use of the result sees the same rows.
         """
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(storage.escape_glob(self._current()))
+        self._require()
+        events = storage.no_rows(self.spark, _STORED_SCHEMA)
+        for folder in self._versions()[-1]:
+            if storage.exists(self.spark, folder):
+                events = events.union(storage.read_parquet(self.spark, [folder], _STORED_SCHEMA))
+        return events
 
     def with_archived(self, events: DataFrame) -> DataFrame:
         """The result of ``read`` together with the archived events, if there are any."""
         return events.unionByName(self.archive.read()) if self.archive.exists() else events
 
     def read_stream(self, **options: str) -> DataFrame:
-        """The events of the current version, and all later appends to it, as a stream."""
+        """Every event, once, as it was appended. Rewrites don't disturb the stream."""
+        self._require()
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(self._current()))
+        return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(self._appends))
 
     def append(self, events: DataFrame) -> None:
         """Add events that have their id and load time already, creating the table if absent."""
-        self.create()
-        _write(_by_date(events), self._current())
+        _write(_by_date(events), self._append_folder())
 
     def insert(self, events: DataFrame) -> int:
         """Add new events, giving each an id and the load time.
 
         Returns a number that the new ids start from and all older ids stay below.
         """
-        self.create()
         first_id = self._first_free_id()
         # Numbering after the last shuffle keeps ids unique when tasks are retried.
-        stamps = {"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.localtimestamp()}
-        _write(_by_date(events).withColumns(stamps), self._current())
+        numbered = _by_date(events).withColumns(
+            {"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.localtimestamp()}
+        )
+        _write(numbered, self._append_folder())
         return first_id
 
     def replace(self, events: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Publish ``events`` as the whole table in one step. Removed ids are never given again."""
-        if self.exists():
-            self._first_free_id()
+        self._first_free_id()
         laid_out = _by_date(events).sortWithinPartitions(*_PARTITIONS, *sort_by)
-        self._versions.commit_next(lambda folder: _write(laid_out, folder))
+        self._rewrites.commit_next(lambda folder: _write(laid_out, folder))
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions, which may be expired once no reader uses them."""
-        return list(self._versions.entries().values())[:-1]
+        """Folders of earlier versions, which may be expired once no reader or stream needs them."""
+        earlier = [folder for version in self._versions()[:-1] for folder in version]
+        return [folder for folder in earlier if storage.exists(self.spark, folder)]
 
-    def _current(self) -> str:
-        folder = self._versions.newest()
-        if folder is None:
+    def _require(self) -> None:
+        if not self.exists():
             raise FileNotFoundError(f"no event table at {self.location}; load some logs first")
-        return folder
+
+    def _versions(self) -> list[list[str]]:
+        """The folders of each version, oldest first: its rewrite, if any, and then its appends."""
+        rewrites = [[], *([folder] for folder in self._rewrites.entries().values())]
+        return [[*base, f"{self._appends}/{number}"] for number, base in enumerate(rewrites)]
+
+    def _append_folder(self) -> str:
+        return self._versions()[-1][-1]
 
     def _first_free_id(self) -> int:
         """Find and record the first unused id.
@@ -103,6 +114,7 @@ class EventTable:
         Only ids from the last recorded mark on are searched, so Parquet's statistics skip the data
         of all loads but the latest.
         """
+        self.create()
         marks = f"{self.location}/_id_marks"
         mark = max(map(int, storage.list_names(self.spark, marks)), default=1)
         highest = self.read().where(F.col("id") >= mark).agg(F.max("id")).first()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.sources.commits import CommitLog
-from fleetlog.sources.tables import no_rows
+from fleetlog.sources.storage import no_rows, read_parquet
 
 _SERIAL = "change_serial"
 _WHOLE, _PART = "whole", "part"
@@ -99,4 +99,4 @@ class KeyedTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return read_parquet(self._spark, folders, self._schema)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.sources import storage
-from fleetlog.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         raise ValueError("expected a list with at least one log path")
     found = [pattern for path in dict.fromkeys(paths) if (pattern := _locate(spark, str(path)))]
     if not found:
-        return no_rows(spark, _LINES_SCHEMA)
+        return storage.no_rows(spark, _LINES_SCHEMA)
     text = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True).text(found)
     return text.select(
         *_named_lines(),
@@ -55,7 +54,9 @@ def stream_logs(spark: SparkSession, landing: str, **options: str) -> DataFrame:
 
     A file is read once, so land each new copy of a growing log in a new subfolder.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True, **options)
+    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    # By default Spark ignores a file that was last written a week before the newest it has seen.
+    reader = reader.option("maxFileAge", "100000d").options(**options)
     return reader.text(landing).select(_named_lines())
 
 

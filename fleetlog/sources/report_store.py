@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import wall_clock
 from fleetlog.sources.commits import CommitLog
+from fleetlog.sources.storage import read_parquet
 
 
 class ReportStore:
@@ -23,7 +24,7 @@ class ReportStore:
         if "host" in report.columns:
             stamped = stamped.sortWithinPartitions("host")
         folder = self._log.commit(f"{generated_at:%Y%m%dT%H%M%S%f}", stamped.write.parquet)
-        return self._spark.read.schema(stamped.schema).parquet(folder)
+        return read_parquet(self._spark, [folder], stamped.schema)
 
     def is_empty(self) -> bool:
         """Whether no report has been stored yet."""
@@ -31,11 +32,11 @@ class ReportStore:
 
     def snapshots(self) -> DataFrame:
         """All stored reports."""
-        return self._spark.read.parquet(*self._folders())
+        return read_parquet(self._spark, self._folders())
 
     def latest_snapshot(self) -> DataFrame:
         """The report with the greatest stamp. No other snapshot is opened."""
-        return self._spark.read.parquet(self._folders()[-1])
+        return read_parquet(self._spark, self._folders()[-1:])
 
     def host_report(self, host: str) -> DataFrame:
         """One machine's row of the latest snapshot. Files are sorted by machine to find it fast."""

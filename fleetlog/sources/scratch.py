@@ -60,4 +60,4 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return storage.read_parquet(rows.sparkSession, [folder], rows.schema)

@@ -1,9 +1,12 @@
-"""Metadata operations on any file system that the session's Hadoop settings can reach."""
+"""Files and folders on any file system that the session's Hadoop settings can reach."""
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -41,7 +44,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # One string for all paths, since each call into the JVM costs more than listing a name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -59,3 +65,16 @@ def make_marker(spark: SparkSession, location: str) -> None:
 def escape_glob(location: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
+def read_parquet(
+    spark: SparkSession, locations: Iterable[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """Read Parquet from literal paths. Giving the schema spares a job that would look it up."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, locations))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)

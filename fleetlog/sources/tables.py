@@ -1,49 +1,36 @@
-"""The input tables and their declared schemas."""
+"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fleetlog.sources.storage import escape_glob, exists
+In place of ``log_events.parquet`` the folder may hold an ``EventTable`` named ``log_events``.
+"""
 
-EVENT_SCHEMA = (
-    "id BIGINT, ts TIMESTAMP_NTZ, host STRING, process STRING, pid INT, message STRING, "
-    "severity STRING, event_type STRING, source_file STRING, raw_line STRING, "
-    "ingested_at TIMESTAMP_NTZ"
-)
+from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "log_events": EVENT_SCHEMA,
-    "log_lines": "file_id BIGINT, line_no BIGINT, source_file STRING, line STRING",
-    "log_files": (
-        "file_id BIGINT, host STRING, path STRING, collected_at TIMESTAMP_NTZ, size_bytes BIGINT"
-    ),
-    "log_archives": "archive_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, content BINARY",
-    "fleet_hosts": "host STRING, role STRING, site STRING, os_family STRING, address STRING",
-    "severity_reviews": "event_id BIGINT, label STRING",
-    "tag_rules": "rule_id BIGINT, sets_tag STRING, looks_at STRING, keyword STRING, label STRING",
-}
+from fleetlog.sources import storage
+from fleetlog.sources.event_table import EventTable
+from fleetlog.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
+    """Read a Parquet table with its declared schema."""
     location = f"{folder}/{name}.parquet"
-    if not exists(spark, location):
-        raise FileNotFoundError(f"no table {name} at {location}")
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(location))
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    return storage.read_parquet(spark, [location], SCHEMAS[name])
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the table ``log_events``."""
+    """Read the stored events."""
+    table = EventTable(spark, f"{folder}/log_events")
+    if table.exists():
+        return table.read().select(*EVENT_COLUMNS)
     return read_table(spark, folder, "log_events")
 
 
 def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the table ``log_events`` as a stream."""
+    """Read the stored events as a stream."""
+    table = EventTable(spark, f"{folder}/log_events")
+    if table.exists():
+        return table.read_stream()
     # The file source refuses a single file as its path, but accepts a pattern that matches one.
-    pattern = f"{escape_glob(folder)}/{{log_events.parquet}}"
+    pattern = f"{storage.escape_glob(folder)}/{{log_events.parquet}}"
     return spark.readStream.schema(EVENT_SCHEMA).parquet(pattern)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)

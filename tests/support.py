@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlog.sources.tables import SCHEMAS
+from fleetlog.sources.schemas import SCHEMAS
 
 START = datetime(2024, 3, 9)
 

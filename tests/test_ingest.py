@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.plans.catch_up import catch_up
-from fleetlog.plans.ingest import backfill_files, ingest, on_line_days_of, quarantine_rejects
+from fleetlog.plans.ingest import (
+    backfill_archives,
+    backfill_files,
+    ingest,
+    on_line_days_of,
+    quarantine_rejects,
+)
 from fleetlog.plans.maintenance import archive_old_events
 from fleetlog.queries import loading, loading_sql
 from fleetlog.sources.event_table import EventTable
@@ -102,7 +108,7 @@ def test_only_missing_paths_give_an_empty_table(table, tmp_path):
 def test_a_load_that_stopped_halfway_is_completed(table, tmp_path):
     log = write_log(tmp_path / "syslog", A, B, C)
     ingest([log], table, 2024)
-    next(Path(table.location).glob("*/event_date=2024-03-11/*/*.parquet")).unlink()
+    next(Path(table.location).rglob("event_date=2024-03-11/*/*.parquet")).unlink()
     assert counts(ingest([log], table, 2024)) == (1, 2, 0)
     assert stored_lines(table) == [A, B, C]
 
@@ -126,6 +132,16 @@ def test_backfilled_archives_match_brute_force(spark, request, tables):
     assert bag(loading.backfill_archives(spark, folder)) == bag(expected)
 
 
+def test_a_second_backfill_adds_nothing_and_missing_archives_are_named(spark, table, caplog):
+    rows = [
+        {"archive_id": 1, "path": "h1/syslog.1", "modified_at": at(), "content": A.encode()},
+        {"archive_id": 2, "path": "h2/syslog.1", "modified_at": at(), "content": None},
+    ]
+    archives = frame(spark, rows, "log_archives")
+    assert [counts(backfill_archives(archives, table)) for _ in range(2)] == [(1, 0, 0), (0, 1, 0)]
+    assert "h2/syslog.1" in caplog.text
+
+
 def test_a_delivery_is_quarantined_once(spark, tmp_path):
     lines = frame(spark, numbered_lines(A, "junk", None), "log_lines")
     for _ in range(2):
@@ -167,7 +183,8 @@ def test_streamed_files_are_stored_once_across_restarts_and_replays(table, tmp_p
     run_stream()
     assert stored_lines(table) == [A, B]
 
-    write_log(landing / "2" / "deeper" / "auth.log", A, B, C, late)
+    copied_with_its_old_time = write_log(landing / "2" / "deeper" / "auth.log", A, B, C, late)
+    os.utime(copied_with_its_old_time, (at().timestamp(),) * 2)
     run_stream()
     forget_last_batch(checkpoint)
     run_stream()

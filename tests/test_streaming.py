@@ -5,9 +5,11 @@ from random import Random
 import pytest
 
 from fleetlog.operators.overview import hourly_counts
+from fleetlog.plans.maintenance import compact_events
 from fleetlog.queries import live_sql, noise_sql, overview_sql
 from fleetlog.sources.event_table import EventTable
-from fleetlog.sources.tables import EVENT_SCHEMA, read_table
+from fleetlog.sources.schemas import EVENT_SCHEMA
+from fleetlog.sources.tables import read_table
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
@@ -89,7 +91,7 @@ def test_a_machine_turns_silent_in_a_batch_that_it_is_absent_from(spark, tmp_pat
     assert states(event(at(hours=6), host="h2"))["h1"] == "silent"
 
 
-def test_the_monitor_follows_appends_to_the_event_table(spark, tmp_path):
+def test_the_monitor_follows_the_event_table_across_a_rewrite(spark, tmp_path):
     table = EventTable(spark, str(tmp_path / "events"))
     monitor = NoiseMonitor(spark, str(tmp_path / "view"))
     table.insert(frame(spark, [event(at(hours=hour)) for hour in range(5)]))
@@ -97,6 +99,7 @@ def test_the_monitor_follows_appends_to_the_event_table(spark, tmp_path):
     try:
         query.processAllAvailable()
         assert not monitor.read().first().available
+        compact_events(table)
         table.insert(frame(spark, [event(at(days=-20))]))
         query.processAllAvailable()
     finally:

@@ -11,8 +11,9 @@ from fleetlog.plans.summaries import HourlyRollup
 from fleetlog.queries.loading import import_events
 from fleetlog.sources import scratch
 from fleetlog.sources.commits import CommitLog
-from fleetlog.sources.event_table import EVENT_COLUMNS, EventTable
+from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.keyed_table import KeyedTable
+from fleetlog.sources.schemas import EVENT_COLUMNS
 from fleetlog.sources.tables import read_events, read_table
 from tests.support import at, bag, event, frame, physical_plan
 
