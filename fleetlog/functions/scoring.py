@@ -99,7 +99,7 @@ class Baseline:
         return self._scaled_excess(count) > 0
 
     def is_far_from(self, count: Column, deviations: float) -> Column:
-        """Whether ``count`` lies strictly more than ``deviations`` from the mean, on either side."""
+        """Whether ``count`` lies strictly more than ``deviations`` above or below the mean."""
         numerator, denominator = deviations.as_integer_ratio()
         excess = exact(self._scaled_excess(count) * denominator)
         return excess * excess > self._scaled_variance * numerator**2

@@ -87,7 +87,8 @@ def _with_shares(rhythms: DataFrame) -> DataFrame:
         return (own + prior * fleet_share) / (F.col("volume") + prior)
 
     hour_shares = [
-        pulled(F.col("by_hour")[hour], fleet, _RHYTHM_PRIOR) for hour, fleet in enumerate(fleet_hours)
+        pulled(F.col("by_hour")[hour], fleet, _RHYTHM_PRIOR)
+        for hour, fleet in enumerate(fleet_hours)
     ]
     return rhythms.select(
         "host",

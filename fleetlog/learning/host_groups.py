@@ -33,13 +33,14 @@ def group_hosts(
 ) -> DataFrame:
     """Each machine's ``group_id``, and the ``distance`` from its profile to its group's mean.
 
-    k-means can settle in a poor local optimum, so the best of ``starts`` seeded runs is taken. There
-    are fewer than ``groups`` groups only if there are fewer distinct profiles.
+    k-means can settle in a poor local optimum, so the best of ``starts`` seeded runs is taken.
+    There are fewer than ``groups`` groups only if there are fewer distinct profiles.
     """
     profiles = scratch.checkpoint(host_profiles(events, min_events))
     assigned = _assign(profiles.withColumn("features", array_to_vector("profile")), groups, starts)
     mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(_DIMENSIONS)))
     means = assigned.groupBy("group_id").agg(mean.alias("mean"))
+    # There is one mean per group, so the broadcast has at most `groups` rows.
     return assigned.join(F.broadcast(means), "group_id").select(
         "host", "events", "group_id", _distance(F.col("profile"), F.col("mean")).alias("distance")
     )

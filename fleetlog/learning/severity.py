@@ -92,7 +92,7 @@ def learn_severity(
         .agg(F.count("*").alias("weight"))
     )
     is_held_out = (F.col("ts") >= wall_clock(held_out_from)).alias("is_held_out")
-    matched = usable.join(events, "id").select("message", "severity", "label", "weight", is_held_out)
+    matched = usable.join(events.select("id", "message", "severity", is_held_out), "id")
     with scratch.materialized(matched) as labelled:
         model = SeverityModel.fit(labelled.where(~F.col("is_held_out")))
         agreement = scratch.checkpoint(model.agreement(labelled.where("is_held_out")))

@@ -1,10 +1,10 @@
 """Message templates learned from the logs themselves.
 
 A message's shape masks numbers and paths, but not names. To find those, the words of each shape are
-ordered from common to rare, which puts its fixed wording first. Where shapes that agree so far go on
-with many different words, that word and all rarer ones are variables. This is the frequent template
-tree of Zhang et al., "Syslog processing for switch failure diagnosis and prediction" (2017), with
-the tree held as a table of word prefixes.
+ordered from common to rare, which puts its fixed wording first. Where shapes that agree so far go
+on with many different words, that word and all rarer ones are variables. This is the frequent
+template tree of Zhang et al., "Syslog processing for switch failure diagnosis and prediction in
+datacenter networks" (2017), with the tree held as a table of word prefixes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -37,18 +37,18 @@ def learn_templates(events: DataFrame, min_variety: int = 8) -> DataFrame:
 
 
 def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add ``template`` and its stable ``template_id``. A shape not learned yet is its own template."""
+    """Add ``template`` and a stable ``template_id``. An unknown shape is its own template."""
     common = templates.orderBy(F.desc("count"), "shape").limit(_COMMON_SHAPES)
-    common = common.select("shape", F.col("template").alias("common_template"))
+    common = common.select("shape", F.col("template").alias("common"))
     # No shape holds a digit, so an id finds no partner and only spreads the events that are done.
-    sought = F.when(F.isnull("common_template"), F.col("shape")).otherwise(F.col("id").cast("string"))
-    template = F.coalesce("common_template", "template", "shape")
+    sought = F.when(F.isnull("common"), F.col("shape")).otherwise(F.col("id").cast("string"))
     return (
         events.select("*", message_shape())
         .join(F.broadcast(common), "shape", "left")
         .withColumn("sought", sought)
         .join(templates.select(F.col("shape").alias("sought"), "template"), "sought", "left")
-        .select(*events.columns, F.xxhash64(template).alias("template_id"), template.alias("template"))
+        .withColumn("template", F.coalesce("common", "template", "shape"))
+        .select(*events.columns, F.xxhash64("template").alias("template_id"), "template")
     )
 
 

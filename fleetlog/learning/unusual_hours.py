@@ -17,7 +17,7 @@ from fleetlog.sources import scratch
 
 _FACETS = ("process", "severity", "template")
 
-# A machine's usual mix is blended with this many events of the fleet's mix, so nothing is impossible.
+# A machine's usual mix is blended with this many of the fleet's events, so nothing is impossible.
 _FLEET_PRIOR = 20
 
 # An hour's mix is blended with this many usual events, so a handful of events proves little.
@@ -39,7 +39,7 @@ def unusual_hours(
 
 
 def score_hours(events: DataFrame, templates: DataFrame) -> DataFrame:
-    """The figures of ``unusual_hours`` for every hour of every machine, with its number of ``hours``."""
+    """The figures of ``unusual_hours`` for all hours, with the machine's number of ``hours``."""
     values = F.create_map(*(part for name in _FACETS for part in (F.lit(name), F.col(name))))
     counts = scratch.materialize(
         assign_templates(events, templates)
@@ -89,10 +89,11 @@ def _with_usual_shares(counts: DataFrame) -> DataFrame:
             }
         )
     )
+    fleet_events = each_event_once.agg(F.sum("count")).scalar()
     fleet_shares = scratch.materialize(
         counts.groupBy("facet", "value")
         .agg(F.sum("count").alias("fleet_count"), salts_of("host"))
-        .withColumn("fleet_share", F.col("fleet_count") / each_event_once.agg(F.sum("count")).scalar())
+        .withColumn("fleet_share", F.col("fleet_count") / fleet_events)
     )
     elsewhere = F.sum("count").over(Window.partitionBy("host", "facet", "value")) - F.col("count")
     usual = (F.col("elsewhere") + _FLEET_PRIOR * F.col("fleet_share")) / (

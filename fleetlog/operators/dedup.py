@@ -52,7 +52,7 @@ def unstored(distinct: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def first_copies(distinct: DataFrame) -> DataFrame:
-    """Turn parsing rows of ``distinct_lines`` into events, with their first copy's order columns."""
+    """Parsing rows of ``distinct_lines`` as events, with their first copy's order columns."""
     line = F.concat("raw_line", "first.overflow").alias("line")
     return to_events(distinct.select("source_file", "first.*", line).drop("overflow"))
 
@@ -60,7 +60,7 @@ def first_copies(distinct: DataFrame) -> DataFrame:
 def new_events(
     lines: DataFrame, history: DataFrame, order: Sequence[str] = LINE_ORDER, year: Year = None
 ) -> DataFrame:
-    """The events that loading ``lines`` would add to ``history``. Only these are split and tagged."""
+    """The events that loading ``lines`` would add to ``history``; only these get tagged."""
     return first_copies(unstored(distinct_lines(lines, order, year), history))
 
 

@@ -61,7 +61,7 @@ def fleet_severity_rollup(events: DataFrame, fleet: DataFrame) -> DataFrame:
 
 
 def error_share_against_peers(events: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Each machine's daily share of errors, with the median and its rank among those of its role."""
+    """Each machine's daily share of errors, with the median and its rank within its role."""
     roles = fleet.where(F.col("role").isNotNull()).select("host", "role")
     daily = scratch.checkpoint(
         events.groupBy("host", event_date())
@@ -72,7 +72,9 @@ def error_share_against_peers(events: DataFrame, fleet: DataFrame) -> DataFrame:
     )
     peer_group = ["role", "event_date"]
     block = F.floor(F.col("error_share") * _SHARE_BLOCKS)
-    ranks = scratch.checkpoint(rank_values(daily, peer_group, "error_share", block, salts_of("host")))
+    ranks = scratch.checkpoint(
+        rank_values(daily, peer_group, "error_share", block, salts_of("host"))
+    )
     peers = F.col("population")
     middle_two = value_at("error_share", peers / 2) + value_at("error_share", (peers + 1) / 2)
     ranks = with_group_aggregates(ranks, peer_group, {"peer_median": middle_two / 2}, "error_share")

@@ -70,7 +70,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _followed(edges: DataFrame) -> DataFrame:
-    """Arrivals ``(node, ts)`` from origins reached ``since`` a time, as far as a task's edges go."""
+    """Arrivals ``(node, ts)`` from origins reached ``since`` a time, along a task's own edges."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         never = np.iinfo(np.int64).max

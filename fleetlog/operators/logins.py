@@ -60,7 +60,9 @@ def targeted_accounts(events: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select("event_date", "position", "account", "attempts", "addresses", "hosts")
 
 
-def brute_force_bursts(events: DataFrame, gap: int = 5 * MINUTE, min_attempts: int = 5) -> DataFrame:
+def brute_force_bursts(
+    events: DataFrame, gap: int = 5 * MINUTE, min_attempts: int = 5
+) -> DataFrame:
     """Runs of failed logins from one address on one machine, at most ``gap`` seconds apart.
 
     Attempts within one period of ``gap`` seconds always share a burst, so periods are chained
@@ -115,7 +117,7 @@ def login_after_failures(
 
 
 def login_sessions(events: DataFrame) -> DataFrame:
-    """Session openings, each with the closing that follows under the same pid before it is reused."""
+    """Session openings, each with the next closing under its pid, unless that is reused first."""
     owner = ["host", "process", "pid"]
     message = F.col("message")
     opens, closes = message.contains(_OPENED), message.contains(_CLOSED)

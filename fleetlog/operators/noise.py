@@ -4,7 +4,7 @@ Events are counted per hour before anything else happens. A window therefore see
 per hour of the calendar, 8,760 a year, however much one machine or process logs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -60,8 +60,8 @@ def noise_by_hour_of_day(events: DataFrame, by: Sequence[str] = ("host",)) -> Da
 def noise_alerts_zero_filled(events: DataFrame, by: Sequence[str] = ("host",)) -> DataFrame:
     """Loud and quiet hours when silent hours count as zero, so that an outage scores as quiet.
 
-    A group's series runs from its first hour to the newest hour of all ``events``. Only the first 24
-    hours of a silence are filled in: after that, count and baseline are all zero, which is normal.
+    A group's series runs from its first hour to the newest hour of all ``events``. Only the first
+    24 hours of a silence are filled in: then count and baseline are all zero, which is normal.
     """
     series = Window.partitionBy(*by).orderBy("number")
     number = F.col("number")
@@ -79,9 +79,9 @@ def noise_alerts_zero_filled(events: DataFrame, by: Sequence[str] = ("host",)) -
             F.when(F.col("step") == 0, F.col("total")).otherwise(0).alias("total"),
         )
     )
-    present = Baseline.before(F.col("total"), partial(series.rangeBetween, Window.unboundedPreceding))
+    up_to = partial(series.rangeBetween, Window.unboundedPreceding)
     size = F.least(number - F.first(number).over(series), F.lit(BASELINE_HOURS))
-    with_zeros = replace(present, size=size)
+    with_zeros = replace(Baseline.before(F.col("total"), up_to), size=size)
     scored = filled.withColumn("baseline", with_zeros.as_struct())
     return _figures(scored.where(_has_verdict(LOUD, QUIET)), by)
 
@@ -212,7 +212,9 @@ def clipped_noise_baseline(events: DataFrame) -> DataFrame:
         .groupBy("host", "total")
         .agg(F.count("*").alias("hours"))
         .groupBy("host")
-        .agg(F.sum("hours").alias("hours"), F.collect_list(F.struct("total", "hours")).alias("bars"))
+        .agg(
+            F.sum("hours").alias("hours"), F.collect_list(F.struct("total", "hours")).alias("bars")
+        )
         .where(F.col("hours") > MIN_BASELINE_HOURS)
     )
     clipped = histograms.select("host", "hours", F.inline(F.array(_clip_outliers(F.col("bars")))))
@@ -234,7 +236,7 @@ def _clip_outliers(bars: Column) -> Column:
         squares = so_far.squares + exact(events) * exact(bar["total"])
         return Baseline(so_far.size + bar["hours"], so_far.total + events, squares).as_struct()
 
-    def sums(kept: Column, finish=None) -> Column:
+    def sums(kept: Column, finish: Callable[[Column], Column] | None = None) -> Column:
         zero = F.lit(0).cast("long")
         return F.aggregate(kept, Baseline(zero, zero, exact(zero)).as_struct(), add_bar, finish)
 
@@ -261,7 +263,8 @@ def _clip_outliers(bars: Column) -> Column:
 
 
 def _with_baseline(hourly: DataFrame, *series: Column | str) -> DataFrame:
-    up_to = partial(Window.partitionBy(*series).orderBy("hour").rowsBetween, Window.unboundedPreceding)
+    in_order = Window.partitionBy(*series).orderBy("hour")
+    up_to = partial(in_order.rowsBetween, Window.unboundedPreceding)
     return hourly.withColumn("baseline", Baseline.before(F.col("total"), up_to).as_struct())
 
 

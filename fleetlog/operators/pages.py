@@ -61,7 +61,7 @@ _LISTS = {
     "service_flaps": ("Newest service changes", _EVENT),
     "memory_events": ("Newest memory events", _EVENT),
     "errors_by_hour": ("Hours with most errors", {"hour": "Hour", "count": "Errors"}),
-    "noisiest_processes": ("Processes with most errors", {"process": "Process", "errors": "Errors"}),
+    "noisiest_processes": ("Noisiest processes", {"process": "Process", "errors": "Errors"}),
     "hourly_volume": (
         "Newest hours with events",
         {"hour": "Hour", "total": "Events", "errors": "Errors", "security": "Security"},

@@ -1,15 +1,12 @@
-"""Patterns in what is logged: kinds of message, error trends and errors that come together."""
+"""Patterns in what is logged: kinds of message, and trends in errors."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import event_date, hour_start
+from fleetlog.functions.clock import event_date
 from fleetlog.functions.messages import message_shape
-from fleetlog.functions.tags import has_severity, severity_counts
+from fleetlog.functions.tags import severity_counts
 from fleetlog.operators.overview import first_and_last
-from fleetlog.operators.ranking import Ranking
-from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
-from fleetlog.sources import scratch
 
 _WEEK = 7
 
@@ -55,73 +52,3 @@ def daily_error_trend(events: DataFrame) -> DataFrame:
         .withColumn("mean_errors_7d", errors_between(-_WEEK, -1) / _WEEK)
         .withColumn("change", F.try_divide("errors", "mean_errors_7d"))
     )
-
-
-def error_process_pairs(events: DataFrame, min_together: int = 3) -> DataFrame:
-    """Pairs of processes that logged errors in the same *slot*, a machine and hour, repeatedly.
-
-    ``lift`` says how many times more often that happened than chance would have it.
-    """
-    members = (
-        events.where(has_severity("ERROR")).select("host", hour_start(), "process").distinct()
-    )
-    members = scratch.materialize(
-        with_group_aggregates(members, ["host", "hour"], {"size": F.count("*")}, "process")
-    )
-    all_slots = members.agg(F.count_distinct("host", "hour")).scalar()
-    expected = F.col("slots_a").cast("double") * F.col("slots_b")
-    pairs = _overlapping_processes(members, min_together)
-    return pairs.withColumn("lift", F.col("together").cast("double") * all_slots / expected)
-
-
-def _overlapping_processes(members: DataFrame, min_together: int) -> DataFrame:
-    """An exact overlap join by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
-
-    Processes that share ``min_together`` slots still share one after each has set aside its
-    ``min_together - 1`` most crowded slots. So only the other slots produce candidates, and a storm
-    in which everything fails at once produces none. The slots set aside are then looked up.
-    """
-    slot = F.struct("size", "host", "hour")
-    crowded = Ranking(("size", "host", "hour")).top(members, min_together, by=["process"])
-    totals = members.groupBy("process").agg(F.count("*").alias("slots"), salts_of(slot))
-    profiles = scratch.materialize(
-        crowded.groupBy("process")
-        .agg(F.sort_array(F.collect_list(slot)).alias("crowded"))
-        .join(totals, "process")
-        .where(F.col("slots") >= min_together)
-        .select(
-            F.col("crowded")[0].alias("last_paired"),
-            "process",
-            "slots",
-            F.slice("crowded", 2, min_together).alias("set_aside"),
-            "salts",
-        )
-    )
-    paired = join_salted(members, profiles, ["process"], slot).where(slot <= F.col("last_paired"))
-    side_a, side_b = (
-        paired.select("host", "hour", F.col("process").alias(f"process_{side}")) for side in "ab"
-    )
-    candidates = (
-        side_a.join(side_b, ["host", "hour"])
-        .where(F.col("process_a") < F.col("process_b"))
-        .groupBy("process_a", "process_b")
-        .agg(F.count("*").alias("paired"))
-    )
-    for side in "ab":
-        profile = profiles.select(F.col("process").alias(f"process_{side}"), F.struct("*").alias(side))
-        candidates = candidates.join(profile, f"process_{side}")
-
-    # Every shared slot not counted yet was set aside by the process that stopped pairing first.
-    stopped_first, other = F.least("a", "b"), F.greatest("a", "b")
-    pair = ["process_a", "process_b", "paired", "slots_a", "slots_b"]
-    lookups = candidates.withColumns({"slots_a": F.col("a.slots"), "slots_b": F.col("b.slots")}).select(
-        *pair, other["process"].alias("process"), F.inline_outer(stopped_first["set_aside"])
-    )
-    present = members.select("host", "hour", "process", F.lit(True).alias("is_shared"))
-    return (
-        lookups.join(present, ["host", "hour", "process"], "left")
-        .groupBy(pair)
-        .agg((F.col("paired") + F.count("is_shared")).alias("together"))
-        .where(F.col("together") >= min_together)
-        .select("process_a", "process_b", "together", "slots_a", "slots_b")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Ranking:
-    """An order of rows: by the ``descending`` columns, with ties broken by the ``ascending`` ones."""
+    """An order of rows: by the ``descending`` columns, and then by the ``ascending`` ones."""
 
     descending: tuple[str, ...]
     ascending: tuple[str, ...] = ()
@@ -30,7 +30,7 @@ class Ranking:
         return rows.withColumn("position", position).where(F.col("position") <= limit)
 
     def collect(self, structs: str) -> Column:
-        """Aggregate: the non-null values of the struct column ``structs``, as an array in this order."""
+        """Aggregate: the non-null values of a struct column, as an array in this order."""
         tests = [(name, ">", "<") for name in self.descending]
         tests += [(name, "<", ">") for name in self.ascending]
         cases = " ".join(
@@ -56,7 +56,7 @@ def rank_values(
     histogram = histogram.withColumn("block", F.zeroifnull(block))
 
     def smaller(window: WindowSpec) -> Column:
-        return F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")
+        return F.zeroifnull(F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     group = Window.partitionBy(*keys)
     offsets = (

@@ -65,8 +65,10 @@ def with_sliding(
     )
 
 
-def latest_before(moments: DataFrame, marks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """As-of join: each distinct ``(keys, ts)`` of ``moments`` with the last earlier ts in ``marks``.
+def latest_before(
+    moments: DataFrame, marks: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """As-of join: each distinct ``(keys, ts)`` of ``moments`` with the last earlier of ``marks``.
 
     The answer is sought in the moment's own day, and failing that in one row per earlier day.
     """

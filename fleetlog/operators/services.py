@@ -31,7 +31,7 @@ def service_signals(events: DataFrame) -> DataFrame:
 
 
 def memory_kills(events: DataFrame) -> DataFrame:
-    """The events that report a killed program, with its name ``victim`` and, if given, size ``kb``."""
+    """Events that report a killed program, with its name ``victim`` and, if given, size ``kb``."""
     return events.where(has_type("memory") & F.col("message").rlike(_KILL)).select(
         "host",
         "ts",
@@ -47,14 +47,18 @@ def service_states(events: DataFrame) -> DataFrame:
     latest = (
         service_signals(events)
         .groupBy(_SERVICE)
-        .agg(F.max(F.when(is_up, ts)).alias("last_up"), F.max(F.when(~is_up, ts)).alias("last_down"))
+        .agg(
+            F.max(F.when(is_up, ts)).alias("last_up"), F.max(F.when(~is_up, ts)).alias("last_down")
+        )
     )
     ends_up = F.col("last_up") == F.greatest("last_up", "last_down")
     state = F.when(ends_up, "up").otherwise("down").alias("state")
     return latest.select(*_SERVICE, state, "last_up", "last_down")
 
 
-def flapping_services(events: DataFrame, span: int = 10 * MINUTE, min_changes: int = 5) -> DataFrame:
+def flapping_services(
+    events: DataFrame, span: int = 10 * MINUTE, min_changes: int = 5
+) -> DataFrame:
     """Services that changed state at least ``min_changes`` times within ``span`` seconds.
 
     A line that was stored twice counts as one change.

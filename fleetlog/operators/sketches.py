@@ -39,7 +39,7 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct counts per date from ``daily_sketches``, and for all dates in a row with a null one."""
+    """Distinct counts from ``daily_sketches``: per date, and overall under a null date."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED]
     return sketches.rollup("event_date").agg(F.sum("total").alias("total"), *estimates)
 

@@ -94,7 +94,9 @@ def _logged_files(spark: SparkSession, entries: list[str]) -> DataFrame:
     return storage.read_parquet(spark, [f"{entry}/files" for entry in entries], _FILES_SCHEMA)
 
 
-def _run_counts(files: DataFrame, dated: DataFrame, fresh: DataFrame, rows_before: int) -> DataFrame:
+def _run_counts(
+    files: DataFrame, dated: DataFrame, fresh: DataFrame, rows_before: int
+) -> DataFrame:
     per_run = (
         files.groupBy("run_hour")
         .agg(F.count("*").alias("files"), F.count_if("is_missing").alias("missing_files"))

@@ -33,7 +33,7 @@ def run_hourly(
     year: Year = None,
     generated_at: datetime | None = None,
 ) -> DataFrame:
-    """Run the job once and return one row: ``inserted``, and the report's headlines if one was made.
+    """Run the job once. Returns one row: ``inserted``, and the headlines of the report, if any.
 
     ``per_host`` also makes a report and a page for every machine. After a stop at any point, just
     run the job again.

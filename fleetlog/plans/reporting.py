@@ -20,8 +20,8 @@ _HISTORY_SCHEMA = (
 class ReportSite:
     """The reports under one location.
 
-    ``fleet`` and ``hosts`` hold the snapshots. The fleet's pages lie in ``pages`` and each machine's
-    in ``pages/hosts/<machine>``, as ``<stamp>.html`` and ``latest.html``.
+    ``fleet`` and ``hosts`` hold the snapshots. The fleet's pages lie in ``pages`` and each
+    machine's in ``pages/hosts/<machine>``, as ``<stamp>.html`` and ``latest.html``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -39,7 +39,7 @@ class ReportSite:
         return self.hosts.write_snapshot(build_report(events, by=["host"]), generated_at)
 
     def fleet_history(self) -> DataFrame:
-        """The headline figures of every stored fleet report, and which one is served as the latest."""
+        """The headline figures of every stored fleet report, and which is served as the latest."""
         if self.fleet.is_empty():
             return no_rows(self._spark, _HISTORY_SCHEMA)
         served = self.fleet.latest_snapshot().select("generated_at").scalar()
@@ -74,5 +74,6 @@ class ReportSite:
             report_page(subject).alias("html"),
         )
         paths = F.array("page_path", "latest_path").alias("paths")
-        write_named_files(pages.select(paths, F.col("html").cast("binary").alias("content")), self.pages)
+        content = F.col("html").cast("binary").alias("content")
+        write_named_files(pages.select(paths, content), self.pages)
         return pages

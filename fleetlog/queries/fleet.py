@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlog.operators import fleet, patterns, search
+from fleetlog.operators import cooccurrence, fleet, patterns, search
 from fleetlog.queries.loading import new_events
 from fleetlog.sources.tables import read_events, read_table
 
@@ -36,7 +36,7 @@ def daily_error_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_process_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Processes that tend to fail together, on the same machine in the same hour."""
-    return patterns.error_process_pairs(read_events(spark, sf_dir))
+    return cooccurrence.error_process_pairs(read_events(spark, sf_dir))
 
 
 def message_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ FROM (
 
 DAILY_ERROR_TREND = f"""
 WITH days AS (
-    SELECT process, ts::DATE AS event_date, count(*) AS total, {ERRORS} FROM log_events GROUP BY 1, 2
+    SELECT process, ts::DATE AS event_date, count(*) AS total, {ERRORS}
+    FROM log_events GROUP BY 1, 2
 )
 SELECT *, errors / nullif(mean_errors_7d, 0) AS change
 FROM (

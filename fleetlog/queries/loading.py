@@ -12,7 +12,8 @@ from fleetlog.sources.tables import read_events, read_table
 # Lines carry no year; these queries read the delivery in ``log_lines`` as of this one.
 DELIVERY_YEAR = 2024
 
-LOADED_COLUMNS = (*dedup.IDENTITY, "ts", "host", "process", "pid", "message", "severity", "event_type")
+_PARSED_COLUMNS = ("ts", "host", "process", "pid", "message", "severity", "event_type")
+LOADED_COLUMNS = (*dedup.IDENTITY, *_PARSED_COLUMNS)
 
 
 def parse_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def backfill_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_and_load_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move the events into a table laid out by date, and give check figures per date as read back."""
+    """Move the events into a table laid out by date, and describe each date as read back."""
     stored = import_events(spark, sf_dir).read()
     return stored.groupBy("event_date").agg(
         F.count("*").alias("events"),

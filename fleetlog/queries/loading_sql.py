@@ -22,7 +22,8 @@ SELECT file_id, line_no, source_file, line, left(line, 2000) AS raw_line, part.h
        left(whole_message, 2000) AS message
 FROM (
     SELECT *, regexp_extract(
-               line, '{_GRAMMAR}', ['mon', 'dd', 'hh', 'mm', 'ss', 'host', 'process', 'pid', 'message']
+               line, '{_GRAMMAR}',
+               ['mon', 'dd', 'hh', 'mm', 'ss', 'host', 'process', 'pid', 'message']
            ) AS part,
            CASE WHEN regexp_matches(line, '^(Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)')
                 THEN left(line, 3) ELSE 'Jan' END AS month_name
@@ -96,8 +97,9 @@ FROM (
 """
 
 HOURLY_RUNS = f"""
-WITH files AS (SELECT file_id, size_bytes, date_trunc('hour', collected_at) AS run_hour FROM log_files),
-lines AS (FROM ({_SPLIT_LINES}) JOIN files USING (file_id)),
+WITH files AS (
+    SELECT file_id, size_bytes, date_trunc('hour', collected_at) AS run_hour FROM log_files
+), lines AS (FROM ({_SPLIT_LINES}) JOIN files USING (file_id)),
 first_seen AS (
     SELECT min(run_hour) AS run_hour FROM lines ANTI JOIN log_events USING (source_file, raw_line)
     WHERE ts IS NOT NULL GROUP BY source_file, raw_line
@@ -121,7 +123,8 @@ WITH marked AS (
         AS continues
     FROM log_lines
 ), owned AS (
-    SELECT *, max(line_no) FILTER (NOT continues) OVER (PARTITION BY file_id ORDER BY line_no) AS head
+    SELECT *, max(line_no) FILTER (NOT continues) OVER (PARTITION BY file_id ORDER BY line_no)
+        AS head
     FROM marked
 )
 SELECT file_id, line_no, ts, host, process, message, extra_lines, trace

@@ -32,7 +32,10 @@ FROM (
     SELECT *, count(*) OVER (
         PARTITION BY host, unit ORDER BY ts RANGE INTERVAL 600 SECONDS PRECEDING
     ) AS recent
-    FROM (SELECT DISTINCT host, ts, process, message, {_UNIT} FROM log_events WHERE {IS_SERVICE_CHANGE})
+    FROM (
+        SELECT DISTINCT host, ts, process, message, {_UNIT}
+        FROM log_events WHERE {IS_SERVICE_CHANGE}
+    )
 ) GROUP BY host, unit HAVING max(recent) >= 5
 """
 
@@ -53,7 +56,8 @@ SELECT failure.id, failure.ts, failure.host, failure.message,
 FROM (
     SELECT *, ts - INTERVAL 600 SECONDS AS since FROM log_events
     WHERE event_type = 'service' AND contains(lower(message), 'failed to start')
-) AS failure LEFT JOIN log_events AS earlier ON earlier.host = failure.host AND earlier.ts < failure.ts
+) AS failure
+LEFT JOIN log_events AS earlier ON earlier.host = failure.host AND earlier.ts < failure.ts
 GROUP BY 1, 2, 3, 4
 """
 

@@ -14,7 +14,7 @@ from fleetlog.sources.tables import read_events, read_table
 
 
 def hourly_rollup_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the table of hourly counts per machine, merge the delivery in, and show what changed."""
+    """Store the hourly counts per machine, merge the delivery in, and show what changed."""
     rollup = HourlyRollup(spark, scratch.new_folder(spark))
     rollup.merge("log_events", read_events(spark, sf_dir))
     rollup.merge("log_lines", new_events(spark, sf_dir))

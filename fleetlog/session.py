@@ -19,5 +19,5 @@ SETTINGS = {
 
 
 def session_builder(app_name: str = "fleetlog") -> SparkSession.Builder:
-    """A builder with ``SETTINGS``. Master, memory and ``spark.checkpoint.dir`` are the cluster's."""
+    """A builder with ``SETTINGS``. The cluster sets master, sizes and ``spark.checkpoint.dir``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)

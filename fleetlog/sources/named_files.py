@@ -12,8 +12,8 @@ from fleetlog.sources import storage
 def write_named_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` bytes under ``root``, once for every relative path in ``paths``.
 
-    Executors write their own rows through ``pyarrow.fs``. A file is moved into place only when it is
-    complete, so readers never see half of one and a retried task does no harm.
+    Executors write their own rows through ``pyarrow.fs``. A file is moved into place only when it
+    is complete, so readers never see half of one and a retried task does no harm.
     """
     # Hadoop's s3a and Arrow's s3 name the same storage.
     uri = re.sub(r"^s3[an]:", "s3:", storage.qualified_uri(files.sparkSession, root))

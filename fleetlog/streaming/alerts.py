@@ -95,7 +95,8 @@ class ErrorBursts(LiveView):
         )
         with cached(periods) as arrived:
             first, last = F.col("first"), F.col("last")
-            dates = dates_between(arrived, add_seconds(first, -self._gap), add_seconds(last, self._gap))
+            reach = add_seconds(first, -self._gap), add_seconds(last, self._gap)
+            dates = dates_between(arrived, *reach)
             if not dates:
                 return
             # A run's end only moves forward, so this filter never hides its newest version.

@@ -1,8 +1,8 @@
 """Tables built to trip queries up.
 
-Few machines, accounts and addresses meet at times that lie exactly on, and one second off, the limits
-that the queries use, around midnight and in an hour that daylight saving skips. All names, addresses
-and damaged text are made up for the tests.
+Few machines, accounts and addresses meet at times that lie exactly on, and one second off, the
+limits that the queries use, around midnight and in an hour that daylight saving skips. All names,
+addresses and damaged text are made up for the tests.
 """
 
 from datetime import datetime, timedelta
@@ -52,7 +52,14 @@ _MESSAGES = {
         "killed process 1 (web) and killed process 2 (db) holding 5 kB",
         "room  4/b is free",
     ],
-    "general": ["", "hello", "error-page 100% full", "<script>&é😀" * 12, "terror; Error", "a_b  ٣ /"],
+    "general": [
+        "",
+        "hello",
+        "error-page 100% full",
+        "<script>&é😀" * 12,
+        "terror; Error",
+        "a_b  ٣ /",
+    ],
 }
 
 _NBSP, _WIDE, _SEPARATOR = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{LINE SEPARATOR}"
@@ -117,9 +124,10 @@ def _clustered_events(random: Random) -> list[dict]:
         kind = random.choice(["auth", "auth", "auth", "service", "service", "memory", "general"])
         ts = random.choice(_ANCHORS) + timedelta(seconds=random.choice(_OFFSETS))
         is_rare = random.random() < 0.15
+        rare_address = f"198.51.100.{random.randrange(40)}"
         message = random.choice(_MESSAGES[kind]).format(
             account=f"u{random.randrange(4)}" if is_rare else random.choice(_ACCOUNTS),
-            address=f"198.51.100.{random.randrange(40)}" if is_rare else _skewed(random, _ADDRESSES),
+            address=rare_address if is_rare else _skewed(random, _ADDRESSES),
             unit=_skewed(random, _UNITS),
             size=random.choice([1, 999_999_999_999]),
         )

@@ -36,7 +36,8 @@ def event(ts: datetime = START, **fields) -> dict:
         "source_file": "syslog",
         "ingested_at": ts,
     } | fields
-    return {"raw_line": f"{ts:%b %d %H:%M:%S} {row['host']} {row['process']}: {row['message']}"} | row
+    raw_line = f"{ts:%b %d %H:%M:%S} {row['host']} {row['process']}: {row['message']}"
+    return {"raw_line": raw_line} | row
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

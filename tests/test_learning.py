@@ -68,7 +68,8 @@ def test_the_forecast_beats_last_weeks_average(spark, large_sample):
     hours = [FORECAST_START + timedelta(hours=hour) for hour in range(72)]
 
     result = estimates.learned_volume_forecast(spark, large_sample).collect()
-    assert bag(row[:3] for row in result) == bag((*key, actual[key]) for key in product(hosts, hours))
+    expected = [(*key, actual[key]) for key in product(hosts, hours)]
+    assert bag(row[:3] for row in result) == bag(expected)
     assert all(0 <= row.forecast < float("inf") for row in result)
     error = sum((row.actual - row.forecast) ** 2 for row in result)
     assert error <= 0.8 * sum((row.actual - last_week[row.host] / 168) ** 2 for row in result)
@@ -91,7 +92,8 @@ def test_a_machine_that_has_long_been_silent_is_forecast_to_stay_so(spark):
 def test_host_groups_are_tight_and_hold_the_nearest_machines(spark, large_sample):
     tallies = defaultdict(Counter)
     for row in read_rows(large_sample, "log_events"):
-        tallies[row["host"]].update(["all", row["severity"], row["event_type"], row["ts"].hour // 6])
+        quarter = row["ts"].hour // 6
+        tallies[row["host"]].update(["all", row["severity"], row["event_type"], quarter])
     result = estimates.learned_host_groups(spark, large_sample).collect()
     assert bag(row[:2] for row in result) == bag(
         (host, tally["all"]) for host, tally in tallies.items() if tally["all"] >= 50
@@ -133,12 +135,14 @@ def test_templates_mask_names_but_keep_wording(spark):
     expected |= {"disk 7 is  full": "disk <*> is  full", "": "", "something rare": "something rare"}
     events = frame(spark, [event(message=message) for message in expected])
     templates = learn_templates(events.where(F.col("message") != "something rare"))
-    assert dict(assign_templates(events, templates).select("message", "template").collect()) == expected
+    assigned = assign_templates(events, templates).select("message", "template")
+    assert dict(assigned.collect()) == expected
 
 
 def test_every_event_fits_one_of_few_templates(spark, sample):
     result = estimates.learned_message_templates(spark, sample).collect()
-    assert sorted(row.id for row in result) == sorted(r["id"] for r in read_rows(sample, "log_events"))
+    events = read_rows(sample, "log_events")
+    assert sorted(row.id for row in result) == sorted(row["id"] for row in events)
     for row in result:
         pairs = zip(row.message.split(" "), row.template.split(" "), strict=True)
         assert all(slot in (word, "<*>") for word, slot in pairs)

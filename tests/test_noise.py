@@ -53,13 +53,15 @@ def test_verdicts_stay_exact_for_trillions_of_events_per_hour(spark):
 
 def test_an_outage_is_quiet_until_it_has_become_the_baseline(spark):
     events = hourly_events(spark, {"down": UNEVEN * 4, "up": [1] * 100})
-    alerts = noise.noise_alerts_zero_filled(events).select("host", "hour", "latest_count", "verdict")
-    assert bag(alerts) == bag(("down", at(hours=hour), 0, QUIET) for hour in range(24, 31))
+    alerts = noise.noise_alerts_zero_filled(events)
+    assert bag(alerts.select("host", "hour", "latest_count", "verdict")) == bag(
+        ("down", at(hours=hour), 0, QUIET) for hour in range(24, 31)
+    )
 
 
 def test_clipping_goes_on_until_nothing_is_removed(spark):
-    events = hourly_events(spark, {"spiky": [1] * 30 + [4, 15, 60], "flat": [2] * 6, "young": [1] * 5})
-    assert bag(noise.clipped_noise_baseline(events)) == bag(
+    series = {"spiky": [1] * 30 + [4, 15, 60], "flat": [2] * 6, "young": [1] * 5}
+    assert bag(noise.clipped_noise_baseline(hourly_events(spark, series))) == bag(
         [("spiky", 33, 30, 3, 1.0, 0.0), ("flat", 6, 6, 0, 2.0, 0.0)]
     )
 

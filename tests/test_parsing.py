@@ -19,7 +19,8 @@ def parsed(spark, lines, *columns, year=2024) -> dict:
     """The chosen columns of each line that parses, by line."""
     lines = list(lines)
     events = parse_lines(frame(spark, numbered_lines(*lines), "log_lines"), year)
-    return {lines[row[0] - 1]: tuple(row[1:]) for row in events.select("line_no", *columns).collect()}
+    rows = events.select("line_no", *columns).collect()
+    return {lines[line_no - 1]: tuple(values) for line_no, *values in rows}
 
 
 def test_process_pid_and_message(spark):
@@ -86,7 +87,7 @@ def test_rejected_lines_get_their_reason(spark):
         ],
         "bad_timestamp": [
             f"{stamp} h1 app: hello"
-            for stamp in ("Feb 29 03:14:07", "Jan  0 03:14:07", "Jan  5 24:00:00", "Jan  5 23:59:60")
+            for stamp in ("Feb 29 03:14:07", "Jan 0 03:14:07", "Jan 5 24:00:00", "Jan 5 23:59:60")
         ],
     }
     expected = {line: reason for reason, lines in reasons.items() for line in lines}
@@ -111,7 +112,7 @@ def test_stripping_and_the_grammar_agree_on_white_space(spark):
 
 
 _NOISE = st.text(WHITE_SPACE.replace("\n", "").replace("\r", "") + "[]:09aÉ_\x1c😀", max_size=2)
-_PARTS = ("Feb", " ", "29", " ", "23:5", "9", ":", "59", " ", "h", " ", "su", "[", "1", "]", ":", " ", "oom")
+_PARTS = "Feb| |29| |23:5|9|:|59| |h| |su|[|1|]|:| |oom".split("|")
 
 
 @st.composite

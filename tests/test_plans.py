@@ -40,7 +40,8 @@ def test_parsing_runs_one_regular_expression_and_no_shuffle(plan_of, query):
 
 @each(noise.noise_score_by_host, noise.noise_history_by_host, noise.clipped_noise_baseline)
 def test_noise_reads_only_time_and_host(plan_of, query):
-    assert re.findall("ReadSchema: (.*)", plan_of(query)) == ["struct<ts:timestamp_ntz,host:string>"]
+    scans = re.findall("ReadSchema: (.*)", plan_of(query))
+    assert scans == ["struct<ts:timestamp_ntz,host:string>"]
 
 
 @each(fleet.host_recent_events, fleet.host_noisiest_processes, security.targeted_accounts)

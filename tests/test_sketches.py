@@ -40,7 +40,8 @@ def test_sketches_of_several_loads_combine(spark, tmp_path):
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     roles = {row["host"]: row["role"] for row in read_rows(folder, "fleet_hosts")}
-    hours = Counter((r["host"], r["ts"].date(), r["ts"].hour) for r in read_rows(folder, "log_events"))
+    events = read_rows(folder, "log_events")
+    hours = Counter((row["host"], row["ts"].date(), row["ts"].hour) for row in events)
     volumes = defaultdict(list)
     for (host, *_), count in hours.items():
         volumes[roles.get(host) or "unknown"].append(count)
@@ -72,7 +73,7 @@ def test_messages_on_the_limits_are_told_apart_among_a_million_rare_ones(spark):
         .when(number < 1000, "just rare")
         .otherwise(number.cast("string"))
     )
-    events = spark.range(0, 10**6, 1, 20).select(F.lit("").alias("process"), message.alias("message"))
+    events = spark.range(0, 10**6, 1, 20).withColumns({"process": F.lit(""), "message": message})
     (row,) = frequent_messages(events).collect()
     assert row.message == "just frequent" and abs(row.estimate - 2000) < 500
 

@@ -48,7 +48,7 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", VIEWS, ids=lambda kind: kind.__name__)
-def test_shuffled_batches_restarts_and_a_replay_change_nothing(spark, awkward, tmp_path, feed, kind):
+def test_shuffling_restarts_and_a_replay_change_nothing(spark, awkward, tmp_path, feed, kind):
     fleet = [read_table(spark, awkward, "fleet_hosts")] if kind is SilentHosts else []
     view = kind(spark, str(tmp_path / "view"), *fleet)
     rows = read_rows(awkward, "log_events")

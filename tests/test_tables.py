@@ -100,7 +100,8 @@ def test_retagging_changes_only_the_listed_tags_and_is_final(spark, awkward, tmp
 
 def test_rules_give_the_same_tags_in_one_pass_or_several(spark, awkward):
     events, rules = read_events(spark, awkward), read_table(spark, awkward, "tag_rules")
-    assert bag(apply_tag_rules(events, rules, rules_per_pass=2)) == bag(apply_tag_rules(events, rules))
+    in_passes = apply_tag_rules(events, rules, rules_per_pass=2)
+    assert bag(in_passes) == bag(apply_tag_rules(events, rules))
 
 
 def test_a_load_is_merged_into_the_rollup_once(spark, tmp_path):
@@ -121,7 +122,7 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     schema = "name STRING, total BIGINT, note STRING"
     table = KeyedTable(spark, str(tmp_path), schema, ["name"], {"total": F.sum}, compact_after=2)
     assert table.read().isEmpty()
-    changes = {"1": ("a", 1, "x"), "a-b": ("b", 2, "y"), "c/d.e": ("a", 4, "z"), "4": ("b", 8, None)}
+    changes = {1: ("a", 1, "x"), "a-b": ("b", 2, "y"), "c/d.e": ("a", 4, "z"), 4: ("b", 8, None)}
     for change_id, row in [*changes.items()] * 2:
         table.upsert(change_id, spark.createDataFrame([row], schema))
     assert bag(table.read()) == bag([("a", 5, "z"), ("b", 10, None)])
