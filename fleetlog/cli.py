@@ -15,6 +15,7 @@ from fleetlog.plans.hourly import Mode, run_hourly
 from fleetlog.plans.ingest import backfill_files
 from fleetlog.plans.reporting import ReportSite
 from fleetlog.session import session_builder
+from fleetlog.sources import storage
 from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("fleetlog").setLevel(logging.WARNING if args.quiet else logging.INFO)
     try:
         args.action(session_builder().getOrCreate(), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         raise SystemExit(f"fleetlog: {problem}") from problem
 
 
@@ -84,6 +85,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query."""
+    if args.output is not None and storage.exists(spark, args.output):
+        raise FileExistsError(f"{args.output} exists already")
     result = named_queries()[args.name](spark, args.data)
     if args.output is None:
         result.show(args.rows, truncate=80)

@@ -50,7 +50,7 @@ def _assign(profiles: DataFrame, groups: int, starts: int) -> DataFrame:
     groups = profiles.select("profile").distinct().limit(groups).count()
     if groups < 2:
         return profiles.withColumn("group_id", F.lit(0))
-    k_means = KMeans(k=groups, predictionCol="group_id", maxIter=100, tol=1e-5)
+    k_means = KMeans(k=groups, predictionCol="group_id", initSteps=groups, maxIter=100, tol=1e-5)
     models = [k_means.setSeed(seed).fit(profiles) for seed in range(starts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 

@@ -18,6 +18,7 @@ from fleetlog.sources import scratch
 
 _SLOT = ["host", "hour"]
 _CROWDING = ("size", *_SLOT)
+_TILE_PROCESSES = 500
 
 
 def error_process_pairs(events: DataFrame, min_together: int = 3) -> DataFrame:
@@ -65,10 +66,18 @@ def _profiles(members: DataFrame, min_together: int) -> DataFrame:
 def _candidates(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pairs that meet in slots which neither has set aside, and in how many (``paired``)."""
     with_profile = join_salted(members, profiles, ["process"], _crowding())
-    paired = with_profile.where(_crowding() <= F.col("last_paired")).select(*_SLOT, "process")
+    paired = with_profile.where(_crowding() <= F.col("last_paired"))
+    # A slot that is still large is cut into tiles. Spark would size tasks by their small input, so
+    # their number is fixed here.
+    tiles = F.ceil(F.col("size") / _TILE_PROCESSES)
+    own_tile = F.pmod(F.hash("process"), tiles).alias("tile")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side_a = paired.select(*_SLOT, own_tile, F.col("process").alias("process_a"))
+    side_b = paired.select(*_SLOT, every_tile, F.col("process").alias("process_b"))
     return (
-        paired.toDF(*_SLOT, "process_a")
-        .join(paired.toDF(*_SLOT, "process_b"), _SLOT)
+        side_a.repartition(tasks, *_SLOT, "tile")
+        .join(side_b, [*_SLOT, "tile"])
         .where(F.col("process_a") < F.col("process_b"))
         .groupBy("process_a", "process_b")
         .agg(F.count("*").alias("paired"))

@@ -55,7 +55,8 @@ class EventTable:
         events = storage.no_rows(self.spark, _STORED_SCHEMA)
         for folder in self._versions()[-1]:
             if storage.exists(self.spark, folder):
-                events = events.union(storage.read_parquet(self.spark, [folder], _STORED_SCHEMA))
+                stored = storage.read_parquet(self.spark, [folder], _STORED_SCHEMA)
+                events = events.unionByName(stored)
         return events
 
     def with_archived(self, events: DataFrame) -> DataFrame:

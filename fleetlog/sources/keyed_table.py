@@ -50,7 +50,7 @@ class KeyedTable:
         columns = changes.columns[:-1]
         if len(folders) > 1:
             values = [self._merged(name) for name in columns if name not in self._keys]
-            changes = changes.groupBy(self._keys).agg(F.max(_SERIAL), *values)
+            changes = changes.groupBy(self._keys).agg(*values)
         return changes.select(columns)
 
     def change(self, change_id: str | int) -> DataFrame:

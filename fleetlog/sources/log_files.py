@@ -18,8 +18,8 @@ logger = logging.getLogger(__name__)
 FILE_ORDER = ("path", "block_start", "position")
 
 _LINES_SCHEMA = (
-    "source_file STRING, line STRING, path STRING, block_start BIGINT, position BIGINT, "
-    "modified_at TIMESTAMP_NTZ"
+    "source_file STRING, line STRING, path STRING, modified_at TIMESTAMP_NTZ, "
+    "block_start BIGINT, position BIGINT"
 )
 
 # Names that Spark hides, that Hadoop can't address, or that would be taken for compressed files.
@@ -40,24 +40,25 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not found:
         return storage.no_rows(spark, _LINES_SCHEMA)
     text = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True).text(found)
-    return text.select(
-        *_named_lines(),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-    )
+    return with_positions(text.select(_described_lines()))
 
 
 def stream_logs(spark: SparkSession, landing: str, **options: str) -> DataFrame:
-    """The ``source_file`` and ``line`` of every file that appears under ``landing``.
+    """The lines of every file that appears under ``landing``, without their ``position``.
 
     A file is read once, so land each new copy of a growing log in a new subfolder.
     """
+    if not storage.exists(spark, landing):
+        raise FileNotFoundError(f"no landing folder at {landing}")
     reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     # By default Spark ignores a file that was last written a week before the newest it has seen.
     reader = reader.option("maxFileAge", "100000d").options(**options)
-    return reader.text(landing).select(_named_lines())
+    return reader.text(storage.escape_glob(landing)).select(_described_lines())
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add ``position`` to lines that come straight from their files. It grows within a block."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def _locate(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def _named_lines() -> list[Column]:
+def _described_lines() -> list[Column]:
     # Spark gives the name as it stands in a URI, where a plus sign is not a space.
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -105,4 +106,10 @@ def _named_lines() -> list[Column]:
         F.when(encoded.contains("%"), decoded),
         encoded,
     )
-    return [name.alias("source_file"), F.make_valid_utf8("value").alias("line")]
+    return [
+        name.alias("source_file"),
+        F.make_valid_utf8("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ]

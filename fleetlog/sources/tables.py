@@ -12,10 +12,8 @@ from fleetlog.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a Parquet table with its declared schema."""
-    location = f"{folder}/{name}.parquet"
-    if not storage.exists(spark, location):
-        raise FileNotFoundError(f"no table {name} in {folder}")
-    return storage.read_parquet(spark, [location], SCHEMAS[name])
+    _require(spark, folder, name)
+    return storage.read_parquet(spark, [f"{folder}/{name}.parquet"], SCHEMAS[name])
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +29,12 @@ def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     table = EventTable(spark, f"{folder}/log_events")
     if table.exists():
         return table.read_stream()
+    _require(spark, folder, "log_events")
     # The file source refuses a single file as its path, but accepts a pattern that matches one.
     pattern = f"{storage.escape_glob(folder)}/{{log_events.parquet}}"
     return spark.readStream.schema(EVENT_SCHEMA).parquet(pattern)
+
+
+def _require(spark: SparkSession, folder: str, name: str) -> None:
+    if not storage.exists(spark, f"{folder}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {folder}")
