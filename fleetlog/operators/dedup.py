@@ -24,28 +24,42 @@ LINE_ORDER = ("file_id", "line_no")
 _KEY = ["fingerprint", *IDENTITY]
 
 
+def fingerprint() -> Column:
+    """A hash of a row's identity. It can prove two lines different, but never equal."""
+    return F.xxhash64(*IDENTITY)
+
+
 def identify_lines(lines: DataFrame, year: Year = None) -> DataFrame:
     """Add ``ts`` and ``raw_line``, both null for lines that don't parse."""
     raw_line = F.when(F.col("ts").isNotNull(), clip(F.col("line"), STORED_TEXT_LENGTH))
     return date_lines(lines, year).drop("header").withColumn("raw_line", raw_line)
 
 
-def distinct_lines(lines: DataFrame, order: Sequence[str], year: Year = None) -> DataFrame:
+def distinct_lines(
+    lines: DataFrame, order: Sequence[str], year: Year = None, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per identity, with its number of ``copies`` and its ``first`` copy by ``order``.
 
     Lines that don't parse are counted in one row per file name, with a null ``raw_line``. The text
-    is shuffled once, as the key: ``first`` adds only what lies beyond the stored length.
+    is shuffled once, as the key: ``first`` adds only what lies beyond the stored length. With
+    ``by``, each group of lines is reduced on its own.
     """
     is_long = F.col("ts").isNotNull() & (F.octet_length("line") > STORED_TEXT_LENGTH)
     overflow = F.when(is_long, F.substr("line", F.lit(STORED_TEXT_LENGTH + 1))).otherwise("")
     copy = F.struct(*order, "ts", overflow.alias("overflow"))
     return (
         _with_key(identify_lines(lines, year))
-        .groupBy(_KEY)
+        .groupBy(*_KEY, *by)
         .agg(F.count("*").alias("copies"), F.min(copy).alias("first"))
     )
 
 
+def across_groups(distinct: DataFrame) -> DataFrame:
+    """Merge rows of ``distinct_lines`` from several groups or deliveries into one per identity."""
+    merged = F.sum("copies").alias("copies"), F.min("first").alias("first")
+    return distinct.groupBy(_KEY).agg(*merged)
+
+
 def unstored(distinct: DataFrame, history: DataFrame) -> DataFrame:
     """The parsing rows of ``distinct_lines`` whose identity ``history`` lacks."""
     return distinct.where(_parses()).join(_stored_keys(history), _KEY, "left_anti")
@@ -131,7 +145,7 @@ def _parses() -> Column:
 
 
 def _with_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fingerprint", F.xxhash64(*IDENTITY))
+    return rows.withColumn("fingerprint", fingerprint())
 
 
 def _stored_keys(history: DataFrame) -> DataFrame:

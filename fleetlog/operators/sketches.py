@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import event_date
-from fleetlog.operators.dedup import IDENTITY, LINE_ORDER
+from fleetlog.operators.dedup import LINE_ORDER, fingerprint
 from fleetlog.operators.fleet import with_host_attributes
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.operators.salting import look_up
@@ -120,8 +120,7 @@ def screen_lines(identities: DataFrame, bloom: DataFrame) -> DataFrame:
 
 
 def _bloom_probe(words: int) -> list[Column]:
-    fingerprint = F.xxhash64(*IDENTITY)
-    bit_numbers = F.xxhash64(fingerprint)
+    bit_numbers = F.xxhash64(fingerprint())
     bits = [
         F.call_function(
             "shiftleft",
@@ -131,4 +130,4 @@ def _bloom_probe(words: int) -> list[Column]:
         for index in range(_BITS_PER_IDENTITY)
     ]
     mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
-    return [F.pmod(fingerprint, F.lit(words)).alias("word"), mask.alias("mask")]
+    return [F.pmod(fingerprint(), F.lit(words)).alias("word"), mask.alias("mask")]

@@ -1,14 +1,14 @@
 """Catching up on hourly loads that were missed, with a record of each."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import hour_start
 from fleetlog.operators import dedup
 from fleetlog.operators.multiline import BLOCK_LINES
-from fleetlog.operators.parsing import Year, date_lines
+from fleetlog.operators.parsing import Year
 from fleetlog.operators.salting import join_salted, salts_of
-from fleetlog.plans.ingest import load_lines, on_line_days_of
+from fleetlog.plans.ingest import comparable_history, lines_per_day, load_lines
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
@@ -69,17 +69,19 @@ def _load_runs(
     files: DataFrame, lines: DataFrame, table: EventTable, log: CommitLog, year: Year
 ) -> None:
     before = table.read()
-    with scratch.materialized(dedup.distinct_lines(lines, _RUN_ORDER, year)) as distinct:
-        history = table.with_archived(before).where(on_line_days_of(distinct))
-        with scratch.materialized(dedup.first_copies(dedup.unstored(distinct, history))) as fresh:
-            runs = _run_counts(files, date_lines(lines, year), fresh, before.count())
+    per_run = dedup.distinct_lines(lines, _RUN_ORDER, year, by=["run_hour"])
+    with scratch.materialized(per_run) as distinct:
+        days = lines_per_day(distinct)
+        history = comparable_history(table.with_archived(before), distinct, days)
+        with scratch.materialized(dedup.unstored(dedup.across_groups(distinct), history)) as fresh:
+            runs = _run_counts(files, distinct, fresh, before.count())
 
             def record(folder: str) -> None:
                 files.write.parquet(f"{folder}/files")
                 runs.write.parquet(f"{folder}/runs")
 
             entry = log.commit_next(record)
-            table.insert(fresh)
+            table.insert(dedup.first_copies(fresh))
     storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
 
 
@@ -95,23 +97,25 @@ def _logged_files(spark: SparkSession, entries: list[str]) -> DataFrame:
 
 
 def _run_counts(
-    files: DataFrame, dated: DataFrame, fresh: DataFrame, rows_before: int
+    files: DataFrame, distinct: DataFrame, fresh: DataFrame, rows_before: int
 ) -> DataFrame:
+    def lines_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
+
+    lines = distinct.select("run_hour", "copies", F.isnotnull("first.ts").alias("parses"))
+    new_lines = fresh.select("first.run_hour", F.lit(True).alias("is_new"))
     per_run = (
-        files.groupBy("run_hour")
-        .agg(F.count("*").alias("files"), F.count_if("is_missing").alias("missing_files"))
-        .join(
-            dated.groupBy("run_hour").agg(
-                F.count("ts").alias("parsed"), F.count_if(F.isnull("ts")).alias("unparsed")
-            ),
-            "run_hour",
-            "left",
+        files.unionByName(lines, allowMissingColumns=True)
+        .unionByName(new_lines, allowMissingColumns=True)
+        .groupBy("run_hour")
+        .agg(
+            F.count("file_id").alias("files"),
+            F.count_if("is_missing").alias("missing_files"),
+            F.count("is_new").alias("inserted"),
+            (lines_where(F.col("parses")) - F.count("is_new")).alias("duplicates"),
+            lines_where(~F.col("parses")).alias("unparsed"),
         )
-        .join(fresh.groupBy("run_hour").agg(F.count("*").alias("inserted")), "run_hour", "left")
-        .fillna(0)
     )
     # There is one row per hour of the backlog, so the running total needs no partitioning.
     inserted_so_far = F.sum("inserted").over(Window.orderBy("run_hour"))
-    return per_run.withColumn("duplicates", F.col("parsed") - F.col("inserted")).select(
-        "run_hour", *_COUNTS, (inserted_so_far + rows_before).alias("total_rows")
-    )
+    return per_run.withColumn("total_rows", inserted_so_far + rows_before)

@@ -1,7 +1,7 @@
 """Jobs that keep the event table correct and small.
 
-Each publishes its result as a new version of the target table in one step, so a stop leaves the
-table as it was. The target may be the table that the events were read from.
+Each changes its target table in one step, so a stop leaves that table as it was. The target may be
+the table that the events were read from.
 """
 
 from datetime import date, timedelta
@@ -45,7 +45,7 @@ def archive_old_events(live: EventTable, keep_days: int = 7) -> date | None:
         is_old = F.col("event_date") < cutoff
         archived = archive.read().where(is_old & (F.col("event_date") >= oldest)).select("id")
         archive.append(events.where(is_old).join(archived, "id", "left_anti"))
-        live.replace(events.where(~is_old))
+        live.drop_dates_before(cutoff)
     return cutoff
 
 

@@ -1,6 +1,7 @@
 """The event table: Parquet files partitioned by date."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from fleetlog.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 _PARTITIONS = ("event_date", "line_day")
 _STORED_SCHEMA = f"{EVENT_SCHEMA}, event_date DATE, line_day INT"
 
+# The label of a change that rewrites the table. Any other label is the date of a cutoff.
+_REWRITE = "rewrite"
+
 
 class EventTable:
     """Stored events at ``location``. One job at a time may write to a table.
@@ -22,15 +26,15 @@ class EventTable:
     day spelled in the raw line, because a line's identity has no year. The two normally agree, so
     the second level adds no files.
 
-    A job that changes or removes rows writes the whole table anew under ``rewritten``. The table is
-    its latest rewrite plus ``appended/<number of rewrites>``, where loads add their files. Earlier
-    folders stay in place for the readers that still use them.
+    Loads add their files under ``appended``. Rewriting the table or dropping old dates is recorded
+    under ``changes``, and takes effect in that one step. Neither deletes a file, so readers that
+    started earlier can finish.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._rewrites = CommitLog(spark, f"{location}/rewritten")
+        self._changes = CommitLog(spark, f"{location}/changes")
         self._appends = f"{location}/appended"
 
     @property
@@ -53,10 +57,10 @@ class EventTable:
         """
         self._require()
         events = storage.no_rows(self.spark, _STORED_SCHEMA)
-        for folder in self._versions()[-1]:
-            if storage.exists(self.spark, folder):
+        for folder, cutoff in self._parts().items():
+            if any(day >= cutoff for day in self._dates_in(folder)):
                 stored = storage.read_parquet(self.spark, [folder], _STORED_SCHEMA)
-                events = events.unionByName(stored)
+                events = events.unionByName(stored.where(F.col("event_date") >= str(cutoff)))
         return events
 
     def with_archived(self, events: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ class EventTable:
         return events.unionByName(self.archive.read()) if self.archive.exists() else events
 
     def read_stream(self, **options: str) -> DataFrame:
-        """Every event, once, as it was appended. Rewrites don't disturb the stream."""
+        """Every event, once, as it was appended. Later changes don't disturb the stream."""
         self._require()
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
         return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(self._appends))
@@ -90,24 +94,47 @@ class EventTable:
         """Publish ``events`` as the whole table in one step. Removed ids are never given again."""
         self._first_free_id()
         laid_out = _by_date(events).sortWithinPartitions(*_PARTITIONS, *sort_by)
-        self._rewrites.commit_next(lambda folder: _write(laid_out, folder))
+        self._changes.commit_next(lambda folder: _write(laid_out, folder), _REWRITE)
+
+    def drop_dates_before(self, cutoff: date) -> None:
+        """Remove the rows that are now stored under earlier dates, without rewriting the others."""
+        self._first_free_id()
+        self._changes.commit_next(lambda _folder: None, cutoff.isoformat())
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions, which may be expired once no reader or stream needs them."""
-        earlier = [folder for version in self._versions()[:-1] for folder in version]
-        return [folder for folder in earlier if storage.exists(self.spark, folder)]
+        """Folders that the table no longer uses. Expire them once no reader or stream does."""
+        parts = self._parts()
+        appends = [f"{self._appends}/{n}" for n in storage.list_names(self.spark, self._appends)]
+        return [
+            f"{folder}/event_date={day}"
+            for folder in [*appends, *self._changes.entries().values()]
+            for day in self._dates_in(folder)
+            if folder not in parts or day < parts[folder]
+        ]
 
     def _require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"no event table at {self.location}; load some logs first")
 
-    def _versions(self) -> list[list[str]]:
-        """The folders of each version, oldest first: its rewrite, if any, and then its appends."""
-        rewrites = [[], *([folder] for folder in self._rewrites.entries().values())]
-        return [[*base, f"{self._appends}/{number}"] for number, base in enumerate(rewrites)]
+    def _parts(self) -> dict[str, date]:
+        """The folders that make up the table, each with the first date that counts in it."""
+        parts = {f"{self._appends}/0": date.min}
+        for number, (name, folder) in enumerate(self._changes.entries().items(), 1):
+            label = name.partition("-")[2]
+            if label == _REWRITE:
+                parts = {folder: date.min}
+            else:
+                parts = {part: max(day, date.fromisoformat(label)) for part, day in parts.items()}
+            # Later loads get a folder of their own, so that a late line of a dropped date counts.
+            parts[f"{self._appends}/{number}"] = date.min
+        return parts
 
     def _append_folder(self) -> str:
-        return self._versions()[-1][-1]
+        return next(reversed(self._parts()))
+
+    def _dates_in(self, folder: str) -> list[date]:
+        names = [name.partition("=") for name in storage.list_names(self.spark, folder)]
+        return [date.fromisoformat(value) for column, _, value in names if column == "event_date"]
 
     def _first_free_id(self) -> int:
         """Find and record the first unused id.

@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlog.operators.dedup import distinct_lines
 from fleetlog.plans.catch_up import catch_up
 from fleetlog.plans.ingest import (
     backfill_archives,
     backfill_files,
+    comparable_history,
     ingest,
-    on_line_days_of,
+    lines_per_day,
     quarantine_rejects,
 )
 from fleetlog.plans.maintenance import archive_old_events
@@ -93,11 +95,18 @@ def test_a_line_stored_under_another_date_is_still_recognised(spark, table, tmp_
     assert counts(ingest([write_log(tmp_path / "syslog", A)], table, 2024)) == (0, 1, 0)
 
 
-def test_only_partitions_of_the_delivered_days_are_compared(spark, table):
-    table.append(frame(spark, [event(raw_line=line) for line in (A, B, C)]))
-    history = table.read().where(on_line_days_of(frame(spark, [event(raw_line=B)])))
-    assert [row.raw_line for row in history.collect()] == [B]
-    assert "= 311)" in physical_plan(history).partition("PartitionFilters")[2]
+@pytest.mark.parametrize(
+    ("max_broadcast", "compared"),
+    [(0, [B, f"{B}!", C, f"{C}!"]), (2, [B, C, f"{C}!"]), (3, [B, C])],
+)
+def test_history_is_narrowed_as_far_as_the_broadcast_limit_allows(
+    spark, table, max_broadcast, compared
+):
+    table.append(frame(spark, [event(raw_line=line) for line in (A, B, f"{B}!", C, f"{C}!")]))
+    distinct = distinct_lines(frame(spark, numbered_lines(B, C, f"{C}?"), "log_lines"), (), 2024)
+    history = comparable_history(table.read(), distinct, lines_per_day(distinct), max_broadcast)
+    assert sorted(row.raw_line for row in history.collect()) == compared
+    assert "PartitionFilters: []" not in physical_plan(history)
 
 
 def test_only_missing_paths_give_an_empty_table(table, tmp_path):

@@ -1,5 +1,6 @@
 """The event table, its maintenance, and the other stores."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -26,17 +27,26 @@ def stop(*_arguments):
     raise InterruptedError
 
 
-def test_events_come_back_unchanged_also_after_compaction(spark, awkward):
+def expire(table: EventTable) -> None:
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+
+
+def test_events_come_back_unchanged_also_after_compaction(spark, awkward, tmp_path):
     original = bag(read_events(spark, awkward))
-    table = import_events(spark, awkward)
+    table = EventTable(spark, str(tmp_path))
+    table.append(read_events(spark, awkward))
     reader_from_before = table.read()
     assert rows_of(table) == original
 
     maintenance.compact_events(table)
     assert rows_of(table) == original
-    assert len(table.superseded_folders()) == 1
     assert reader_from_before.count() == original.total()
 
+    expire(table)
+    assert rows_of(table) == original
+    assert not list(Path(table.location, "appended").rglob("*.parquet"))
+
 
 def test_one_date_is_read_without_the_others(spark, tmp_path):
     table = EventTable(spark, str(tmp_path / "a [table]"))
@@ -67,10 +77,25 @@ def test_ids_are_not_reused_after_their_rows_are_gone(spark, tmp_path):
     assert table.read().first().id > 500
 
 
+def test_dropping_dates_writes_no_rows_and_spares_later_loads(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    table.append(frame(spark, [event(at(days=day), message=str(day)) for day in range(4)]))
+    files = set(tmp_path.rglob("*.parquet"))
+    table.drop_dates_before(at(days=2).date())
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+    table.insert(frame(spark, [event(at(days=day), message=f"late {day}") for day in (0, 1)]))
+    table.drop_dates_before(at(days=1).date())
+    for _ in range(2):
+        assert sorted(row.message for row in table.read().collect()) == ["2", "3", "late 1"]
+        expire(table)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_archiving_after_a_stop_neither_loses_nor_doubles_rows(spark, awkward, monkeypatch):
     live = import_events(spark, awkward)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(live, "replace", stop)
+        patch.setattr(live, "drop_dates_before", stop)
         maintenance.archive_old_events(live, keep_days=10)
     for _ in range(2):
         cutoff = maintenance.archive_old_events(live, keep_days=10)
