@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with DuckDB's answer on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetlog.queries import (
@@ -110,9 +112,24 @@ SORTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run several at a time: a small query mostly waits for Spark's planner."""
+
+    def compare(query, folder: str) -> list:
+        result = query(spark, folder)
+        return assert_matches_sql(result, STATED_IN_SQL[query], folder, query in SORTED)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(query, tables): pool.submit(compare, query, folders[tables]) for query, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    rows = assert_matches_sql(query(spark, folder), STATED_IN_SQL[query], folder, query in SORTED)
+def test_query_matches_sql(comparisons, query, tables):
+    rows = comparisons[query, tables].result()
     assert rows or tables == "empty", "these tables should give the query something to find"
