@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.messages import WILDCARD, message_shape
-from fleetlog.operators.salting import with_group_aggregates
+from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 # So many shapes are broadcast. No other shape can hold more than a thousandth of the events.
@@ -72,14 +72,14 @@ def _variable_places(shapes: DataFrame, min_variety: int) -> DataFrame:
     )
     forks = (
         branches.groupBy("prefix", "place")
-        .agg((F.count_distinct("token") >= min_variety).alias("is_fork"))
+        .agg(F.count_distinct("token").alias("variety"), salts_of("shape_id"))
+        .groupBy("prefix")
+        .agg((F.max("variety") >= min_variety).alias("is_fork"), F.bit_or("salts").alias("salts"))
         .where("is_fork")
-        .drop("place")
-        .distinct()
     )
     past_fork = F.bool_or("is_fork").over(Window.partitionBy("shape_id").orderBy("depth"))
     return (
-        branches.join(scratch.checkpoint(forks), "prefix", "left")
+        join_salted(branches, forks, ["prefix"], "shape_id", "left")
         .withColumn("is_variable", past_fork)
         .where("is_variable")
         .groupBy("shape_id")

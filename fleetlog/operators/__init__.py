@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them changes a stored table. Those that use an intermediate result several times compute it
+when they are called, and keep it in scratch space.
+"""

@@ -98,11 +98,11 @@ def login_after_failures(
     Failures from ``span`` seconds before the login up to its own second count.
     """
     logins = remote_logins(events)
-    marks = logins.withColumn("failed", F.lit(False)).unionByName(
-        remote_failures(events).withColumn("failed", F.lit(True))
-    )
-    seconds = marks.groupBy(*_ROUTE, "ts").agg(
-        F.count_if("failed").alias("failed"), salts_of("id", among=~F.col("failed"))
+    failed, accepted = is_failed_login(), is_accepted_login()
+    seconds = (
+        _with_parties(events, failed | accepted, failed.alias("failed"), accepted.alias("accepted"))
+        .groupBy(*_ROUTE, "ts")
+        .agg(F.count_if("failed").alias("failed"), salts_of("id", among=F.col("accepted")))
     )
     lead_up = {
         "failures": F.sum("failed"),
@@ -140,17 +140,13 @@ def login_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_parties(events: DataFrame, condition: Column) -> DataFrame:
+def _with_parties(events: DataFrame, condition: Column, *extra: Column) -> DataFrame:
     # Exploding the one match or none filters and extracts with a single run of the pattern.
     parties = F.explode(F.regexp_extract_all("message", F.lit(_PARTIES), 1)).alias("parties")
     return (
         events.where(condition)
-        .select("id", "ts", "host", parties)
-        .select(
-            "id",
-            "ts",
-            "host",
-            F.substring_index("parties", " ", -1).alias("address"),
-            F.substring_index("parties", " ", 1).alias("account"),
-        )
+        .select("id", "ts", "host", *extra, parties)
+        .withColumn("address", F.substring_index("parties", " ", -1))
+        .withColumn("account", F.substring_index("parties", " ", 1))
+        .drop("parties")
     )

@@ -81,7 +81,7 @@ def _load_runs(
                 runs.write.parquet(f"{folder}/runs")
 
             entry = log.commit_next(record)
-            table.insert(dedup.first_copies(fresh))
+            table.insert(dedup.first_copies(fresh), before)
     storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
 
 

@@ -77,12 +77,13 @@ class EventTable:
         """Add events that have their id and load time already, creating the table if absent."""
         _write(_by_date(events), self._append_folder())
 
-    def insert(self, events: DataFrame) -> int:
+    def insert(self, events: DataFrame, current: DataFrame | None = None) -> int:
         """Add new events, giving each an id and the load time.
 
-        Returns a number that the new ids start from and all older ids stay below.
+        Returns a number that the new ids start from and all older ids stay below. A caller that
+        has ``read`` the table since its last change can pass ``current`` to spare a listing.
         """
-        first_id = self._first_free_id()
+        first_id = self._first_free_id(current)
         # Numbering after the last shuffle keeps ids unique when tasks are retried.
         numbered = _by_date(events).withColumns(
             {"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.localtimestamp()}
@@ -136,7 +137,7 @@ class EventTable:
         names = [name.partition("=") for name in storage.list_names(self.spark, folder)]
         return [date.fromisoformat(value) for column, _, value in names if column == "event_date"]
 
-    def _first_free_id(self) -> int:
+    def _first_free_id(self, current: DataFrame | None = None) -> int:
         """Find and record the first unused id.
 
         Only ids from the last recorded mark on are searched, so Parquet's statistics skip the data
@@ -145,7 +146,8 @@ class EventTable:
         self.create()
         marks = f"{self.location}/_id_marks"
         mark = max(map(int, storage.list_names(self.spark, marks)), default=1)
-        highest = self.read().where(F.col("id") >= mark).agg(F.max("id")).first()[0]
+        events = self.read() if current is None else current
+        highest = events.where(F.col("id") >= mark).agg(F.max("id")).first()[0]
         if highest is None:
             return mark
         storage.make_marker(self.spark, f"{marks}/{highest + 1}")

@@ -26,7 +26,8 @@ class HourlyVolume(LiveView):
         return hourly_counts(events)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch_id, batch)
+        # One row per changed hour is too little for a file per state partition.
+        self._hours.upsert(batch_id, batch.coalesce(1))
 
     def read(self) -> DataFrame:
         return self._hours.read()
