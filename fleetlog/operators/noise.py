@@ -32,17 +32,17 @@ from fleetlog.operators.overview import NEWEST_HOURS, first_and_last, hourly_cou
 from fleetlog.operators.sequences import with_burst_start
 
 
-def recent_hours(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the array ``hours``: the ``(hour, total)`` that a score needs, newest first."""
+def score_hourly_counts(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: the ``hours`` that a score needs, newest first, and the score of the newest."""
     newest = NEWEST_HOURS.top(hourly, BASELINE_HOURS + 1, by)
     hours = F.sort_array(F.collect_list(F.struct("hour", "total")), asc=False)
-    return newest.groupBy(*by).agg(hours.alias("hours"))
+    score = F.inline(F.array(score_newest(F.col("hours"))))
+    return newest.groupBy(*by).agg(hours.alias("hours")).select("*", score)
 
 
 def noise_score(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score the newest non-empty hour against the up to 24 non-empty hours before it."""
-    recent = recent_hours(hourly_counts(events, by), by)
-    return recent.select(*by, F.inline(F.array(score_newest(F.col("hours")))))
+    return score_hourly_counts(hourly_counts(events, by), by).drop("hours")
 
 
 def noise_history(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import HOUR, seconds_between
-from fleetlog.functions.scoring import score_newest
-from fleetlog.operators.noise import recent_hours
+from fleetlog.operators.noise import score_hourly_counts
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.plans.summaries import HourlyRollup
 from fleetlog.sources.keyed_table import KeyedTable
@@ -32,6 +31,10 @@ class HourlyVolume(LiveView):
     def read(self) -> DataFrame:
         return self._hours.read()
 
+    def noise_score(self) -> DataFrame:
+        """The score of the fleet's newest hour, from the published counts."""
+        return score_hourly_counts(self.read()).drop("hours")
+
 
 class NoiseMonitor(LiveView):
     """Every machine's hourly ``counts``, and the noise score of its newest hour.
@@ -63,8 +66,7 @@ class NoiseMonitor(LiveView):
             .groupBy("host", "hour")
             .agg(F.sum("total").alias("total"))
         )
-        score = F.inline(F.array(score_newest(F.col("hours"))))
-        self._scores.upsert(batch_id, recent_hours(hourly, ["host"]).select("*", score))
+        self._scores.upsert(batch_id, score_hourly_counts(hourly, ["host"]))
 
     def read(self) -> DataFrame:
         return self._scores.read().drop("hours")

@@ -141,6 +141,13 @@ def test_backfilled_archives_match_brute_force(spark, request, tables):
     assert bag(loading.backfill_archives(spark, folder)) == bag(expected)
 
 
+def test_spreading_large_archives_keeps_their_first_copies(spark, awkward, table):
+    archives = read_table(spark, awkward, "log_archives")
+    events = backfill_archives(archives, table, spread_above_bytes=100).events
+    expected = brute_force.backfill(read_rows(awkward, "log_archives"))
+    assert bag(events.select(*loading.LOADED_COLUMNS)) == bag(expected)
+
+
 def test_a_second_backfill_adds_nothing_and_missing_archives_are_named(spark, table, caplog):
     rows = [
         {"archive_id": 1, "path": "h1/syslog.1", "modified_at": at(), "content": A.encode()},

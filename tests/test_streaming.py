@@ -60,6 +60,14 @@ def test_shuffling_restarts_and_a_replay_change_nothing(spark, awkward, tmp_path
     assert_matches_sql(feed(view, *rows[-100:]), VIEWS[kind], awkward)
 
 
+def test_a_late_hour_completes_the_fleets_baseline(spark, tmp_path, feed):
+    view = HourlyVolume(spark, str(tmp_path / "view"))
+    feed(view, *(event(at(hours=hour), host=f"h{hour}") for hour in range(5)))
+    assert not view.noise_score().first().available
+    feed(view, event(at(days=-60)))
+    assert view.noise_score().select("hour", "verdict").first() == (at(hours=4), "normal range")
+
+
 def test_a_late_error_joins_two_bursts_across_midnight(spark, tmp_path, feed):
     view = ErrorBursts(spark, str(tmp_path / "view"))
     before, between, after = (event(at(seconds=s), severity="ERROR") for s in (-301, -1, 299))
