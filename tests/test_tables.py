@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,10 @@ def test_scratch_uses_the_shared_folder_and_removes_only_its_own_copy(spark, tmp
         assert len(list(tmp_path.glob("fleetlog-*"))) == 1
     assert not list(tmp_path.glob("fleetlog-*"))
     assert (tmp_path / "keep").exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}))
