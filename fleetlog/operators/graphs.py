@@ -1,13 +1,11 @@
-"""Graph searches as loops of joins.
+"""Graph searches as loops of salted joins, so that a hub's edges never meet in one task.
 
-Every step is written to scratch space. Plans stay short, a lost executor costs one step at most,
-and Spark knows the true size of each side when it chooses how to join. Within a step, each task
-also follows paths among the edges that it happens to hold. Like a map-side combine, that changes no
-result and needs no shuffle, but it saves many steps.
+Every step is written to scratch space and removed once it is no longer read. Plans stay short, a
+lost executor costs one step at most, and Spark knows the true size of each side of a join.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.operators.salting import join_salted, look_up, salts_of
 from fleetlog.sources import scratch
 
 # A task follows paths among this many Arrow batches of edges at a time, which bounds its memory.
@@ -26,68 +25,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into the neighbour, or itself, with the least hash. That removes
     a constant share of the nodes in expectation, so even a long chain takes a logarithmic number of
-    steps (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Nodes
-    that are linked only to themselves are left out.
+    steps (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Before
+    that, each task contracts the edges it happens to hold, like a map-side combine. Nodes that are
+    linked only to themselves are left out.
     """
     merges: list[DataFrame] = []
-    while True:
-        seed = len(merges)
-        edges = scratch.materialize(_shortened(_simplified(edges), seed))
-        if edges.isEmpty():
-            break
-        merges.append(scratch.materialize(_least_neighbours(edges, seed)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-    if not merges:
-        return edges.toDF("node", "component")
-    # Composed from the last step back, the joins start with the smallest tables.
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels)
-    return labels
+    with scratch.Workspace() as workspace:
+        remaining = workspace.save(_shortened(_simplified(edges), 0))
+        while not remaining.isEmpty():
+            merges.append(workspace.save(_least_neighbours(remaining, len(merges))))
+            finished, contracted = remaining, _contracted(remaining, merges[-1])
+            remaining = workspace.save(_shortened(_simplified(contracted), len(merges)))
+            workspace.release(finished)
+        labels = merges.pop().drop("salts") if merges else remaining.toDF("node", "component")
+        # Composed from the last step back, the joins start with the smallest tables.
+        for earlier in reversed(merges):
+            later = labels.toDF("component", "label")
+            labels = look_up(earlier.drop("salts"), later, ["component"], "node", "left").select(
+                "node", F.coalesce("label", "component").alias("component")
+            )
+        return scratch.materialize(labels)
 
 
 def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The earliest time ``ts`` at which each ``node`` can be reached.
 
     ``starts`` holds ``(node, ts)``. An edge ``(origin, node, ts)`` leads to its node at its time if
-    its origin was reached by then. Each step sets out from the nodes whose time has just improved,
-    and the search ends when none has. ``edges`` is read once per step.
+    its origin was reached by then. Each step follows just the edges that the last step opened, so
+    no edge is followed twice, and the search ends when no time improves.
     """
-    known = starts.groupBy("node").agg(F.min("ts").alias("ts"), F.lit(True).alias("improved"))
-    while not (known := scratch.materialize(known)).where("improved").isEmpty():
-        frontier = known.where("improved").select("node", "ts").toDF("origin", "since")
-        offers = _followed(edges.join(frontier, "origin", "left"))
-        known = (
-            known.select("node", "ts", F.col("ts").alias("before"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.min("ts").alias("ts"),
-                (~F.min("ts").eqNullSafe(F.min("before"))).alias("improved"),
+    edges = edges.select("origin", "node", "ts")
+    each_edge = F.struct("origin", "node", "ts")
+    with scratch.Workspace() as workspace:
+        origins = workspace.save(edges.groupBy("origin").agg(salts_of(each_edge)))
+        unreached = F.lit(None).cast(edges.schema["ts"].dataType).alias("before")
+        known = workspace.save(_best_times(starts.select("node", "ts", unreached)))
+        for step in count(1):
+            frontier = known.where(~F.col("ts").eqNullSafe(F.col("before")))
+            if frontier.isEmpty():
+                return scratch.materialize(known.drop("before"))
+            # Rewriting the edges pays off only in a long search, so it is done ever more rarely.
+            if step >= 4 and step.bit_count() == 1:
+                finished, edges = edges, workspace.save(_still_useful(edges, known, each_edge))
+                workspace.release(finished)
+            opened = frontier.toDF("origin", "since", "until").join(origins, "origin")
+            offers = join_salted(edges, opened, ["origin"], each_edge).where(
+                "ts >= since AND (until IS NULL OR ts < until)"
+            )
+            times = known.select("node", "ts", F.col("ts").alias("before")).unionByName(
+                offers.select("node", "ts", unreached)
             )
-        )
-    return known.drop("improved")
+            finished, known = known, workspace.save(_best_times(times))
+            workspace.release(finished)
 
 
-def _followed(edges: DataFrame) -> DataFrame:
-    """Arrivals ``(node, ts)`` from origins reached ``since`` a time, along a task's own edges."""
+def _best_times(times: DataFrame) -> DataFrame:
+    return times.groupBy("node").agg(F.min("ts").alias("ts"), F.min("before").alias("before"))
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        never = np.iinfo(np.int64).max
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-            rows = pa.concat_batches(chunk)
-            ends = pa.concat_arrays([rows["origin"], rows["node"]]).dictionary_encode()
-            origin, node = np.split(ends.indices.to_numpy(), 2)
-            ts = rows["ts"].cast("int64").to_numpy()
-            arrival = np.full(len(ends.dictionary), never)
-            arrival[origin] = rows["since"].cast("int64").fill_null(never).to_numpy()
-            while (helps := (arrival[origin] <= ts) & (ts < arrival[node])).any():
-                np.minimum.at(arrival, node[helps], ts[helps])
-            times = pa.array(arrival).cast(rows["ts"].type)
-            yield pa.record_batch({"node": ends.dictionary, "ts": times}).filter(arrival < never)
 
-    arrivals = edges.select("node", "ts").schema
-    return edges.select("origin", "node", "ts", "since").mapInArrow(follow, arrivals)
+def _still_useful(edges: DataFrame, known: DataFrame, each_edge: Column) -> DataFrame:
+    """The edges that would reach their node earlier than it has been reached so far."""
+    reached = known.select("node", F.col("ts").alias("reached"))
+    timed = look_up(edges, reached, ["node"], each_edge, "left")
+    return timed.where("reached IS NULL OR ts < reached").select(edges.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -118,15 +118,18 @@ def _shortened(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``component`` after one step, with the salts of the other ends of its edges."""
     least = F.least(_hashed("a", seed), _hashed("b", seed)).alias("least")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), least)
+        edges.select(both_ways, least)
         .groupBy("node")
-        .agg(F.min("least")["id"].alias("component"))
+        .agg(F.min("least")["id"].alias("component"), salts_of("other"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` that have a label with that label."""
-    joined = rows.join(labels.toDF(column, "label"), column, "left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The same edges between the components of their ends."""
+    for end, other in ("ab", "ba"):
+        edges = join_salted(edges, merges.toDF(end, f"new_{end}", "salts"), [end], other)
+    return edges.select("new_a", "new_b").toDF("a", "b")

@@ -1,5 +1,10 @@
 """The Spark settings that the jobs are tuned for."""
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +26,27 @@ SETTINGS = {
 def session_builder(app_name: str = "fleetlog") -> SparkSession.Builder:
     """A builder with ``SETTINGS``. The cluster sets master, sizes and ``spark.checkpoint.dir``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+_lock = threading.Lock()
+_users: Counter = Counter()
+_values_before: dict[tuple[int, str], str] = {}
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on until the last thread has left its ``with`` block."""
+    key = (id(spark), setting)
+    with _lock:
+        if not _users[key]:
+            _values_before[key] = spark.conf.get(setting)
+            spark.conf.set(setting, "true")
+        _users[key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _users[key] -= 1
+            if not _users[key]:
+                del _users[key]
+                spark.conf.set(setting, _values_before.pop(key))

@@ -1,6 +1,5 @@
 """A sink for files whose names matter, such as web pages. Spark's own writers choose the names."""
 
-import re
 import uuid
 
 from pyarrow.fs import FileSystem
@@ -15,8 +14,7 @@ def write_named_files(files: DataFrame, root: str) -> None:
     Executors write their own rows through ``pyarrow.fs``. A file is moved into place only when it
     is complete, so readers never see half of one and a retried task does no harm.
     """
-    # Hadoop's s3a and Arrow's s3 name the same storage.
-    uri = re.sub(r"^s3[an]:", "s3:", storage.qualified_uri(files.sparkSession, root))
+    uri = storage.task_uri(files.sparkSession, root)
 
     def write_batches(batches):
         file_system, base = FileSystem.from_uri(uri)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlog.session import switched_on
 from fleetlog.sources import storage
 
 _SETTING = "spark.checkpoint.dir"
@@ -47,17 +48,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession))
 
 
+class Workspace:
+    """The intermediate tables of one job. They are removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for as long as the workspace lasts."""
+        own_folder = new_folder(rows.sparkSession)
+        table = _written(rows, own_folder)
+        self._tables.append((table, own_folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove saved tables that no later step reads. Other DataFrames are ignored."""
+        done = {id(table) for table in tables}
+        for table, own_folder in self._tables:
+            if id(table) in done:
+                file_system, path = storage.resolve(table.sparkSession, own_folder)
+                file_system.delete(path, True)
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in done]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the ``with`` block ends."""
-    own_folder = new_folder(rows.sparkSession)
-    try:
-        yield _written(rows, own_folder)
-    finally:
-        file_system, path = storage.resolve(rows.sparkSession, own_folder)
-        file_system.delete(path, True)
+    with Workspace() as workspace:
+        yield workspace.save(rows)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return storage.read_parquet(rows.sparkSession, [folder], rows.schema)
+    spark = rows.sparkSession
+    # Nothing reads the shuffles behind a finished copy again, so Spark may free their disk at once.
+    with switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
+        rows.write.parquet(folder)
+    return storage.read_parquet(spark, [folder], rows.schema)

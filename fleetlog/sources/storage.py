@@ -21,6 +21,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which tasks reach a location through ``pyarrow.fs.FileSystem.from_uri``."""
+    # Hadoop's s3a and Arrow's s3 name the same storage.
+    return re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, location))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder of exactly this name exists."""
     file_system, path = resolve(spark, location)
@@ -62,6 +68,16 @@ def make_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if the file exists."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def escape_glob(location: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
