@@ -90,13 +90,22 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join with texts.
+
+    Spark would judge it by its compressed size, which is tens of times less than it takes in
+    memory. Hashing it partition by partition is safe at every size, and the texts are not sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the columns of ``findings`` to the rows whose ``keys`` they match; others get nulls.
 
     ``findings`` has one row at most for each value of the columns named in ``keys``.
     """
     found = unused_name(rows, "found")
-    packed = findings.select(F.struct(*findings.columns).alias(found))
+    packed = never_broadcast(findings.select(F.struct(*findings.columns).alias(found)))
     joined = rows.join(packed, [value == F.col(found)[key] for key, value in keys.items()], "left")
     added = {name: F.col(found)[name] for name in findings.columns if name not in keys}
     return joined.withColumns(added).drop(found)
