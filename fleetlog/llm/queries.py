@@ -3,24 +3,27 @@
 They return counts and digests in place of texts, so that two runs are cheap to store and compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.llm import recipes
 from fleetlog.llm.decontamination import find_benchmark_passages
+from fleetlog.llm.jaccard_join import jaccard_components
 from fleetlog.llm.line_dedup import remove_repeated_lines
+from fleetlog.llm.neighbours import nearest_neighbours
+from fleetlog.llm.pii import BASIC_KINDS, find_personal_data
+from fleetlog.llm.quality import score_quality
+from fleetlog.llm.recipes import read_table
 from fleetlog.llm.substring_dedup import remove_repeated_substrings
-from fleetlog.sources import storage
-
-
-def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``benchmark``, ``labels``, ``embeddings`` or ``pages``."""
-    return storage.read_parquet(spark, [f"{sf_dir}/{name}.parquet"])
+from fleetlog.llm.url_filter import judge_urls
+from fleetlog.llm.warc import read_warc, write_warc
+from fleetlog.sources import scratch
 
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return find_benchmark_passages(docs, benchmark, window=10).select(
+    return find_benchmark_passages(docs, benchmark, recipes.BENCHMARK_WINDOW).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -30,10 +33,21 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 90% of their three-word shingles."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def neighbour_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all vectors, for each vector whose id is divisible by 100."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without the long lines that five or more documents share."""
     docs = read_table(spark, sf_dir, "documents")
-    return remove_repeated_lines(docs, min_chars=40, min_documents=5, keep="last").select(
+    return remove_repeated_lines(docs, **recipes.REPEATED_LINES).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
@@ -48,3 +62,52 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's e-mail and IP addresses, cards and phone numbers, and all its other spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASIC_KINDS),
+        F.sha2(listed(of_kinds(*BASIC_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of good quality, by a model that never saw a fifth of the labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_quality(docs, recipes.quality_model(docs, sf_dir)).select(
+        "doc_id",
+        recipes.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= recipes.QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which site rule or pattern."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages"), recipes.SITE_RULES, recipes.GLOB_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, storing equal ones once, and describe each record as read back."""
+    folder = scratch.new_folder(spark)
+    write_warc(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=0)
+    return read_warc(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to draw each document so that the languages get their target shares of tokens."""
+    rated = recipes.language_mix(read_table(spark, sf_dir, "documents"), sf_dir)
+    return rated.select("doc_id", "source", "domain", "n_tokens", "rate", "copies")
