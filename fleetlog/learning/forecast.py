@@ -1,6 +1,6 @@
 """A forecast of every machine's hourly volume.
 
-The model is a product: the machine's weekly volume, its share by hour of the day, and its share on
+The model is a product: the machine's volume, its share by hour of the day, and its share on
 weekends. Both shares are pulled towards those of the fleet, strongly for machines that log little.
 All machines are fitted at once by aggregation.
 """
@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import wall_clock
+from fleetlog.functions.clock import DAY, seconds_between, wall_clock
 from fleetlog.functions.scoring import STRONG_Z
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.sources import scratch
@@ -22,23 +22,27 @@ _WEEK_DAYS, _WEEKEND_DAYS = 7, 2
 _RHYTHM_PRIOR = 100
 _WEEKEND_PRIOR = 1000
 
+# Each week of the past counts this much of the week after it.
+_WEEKLY_DECAY = 0.5
+
 
 def forecast_volume(
-    events: DataFrame, start: datetime, hours: int = 72, weeks: int = 1, min_dates: int = 7
+    events: DataFrame, start: datetime, hours: int = 72, min_dates: int = 7
 ) -> DataFrame:
     """``forecast`` and ``actual`` volume of each machine for ``hours`` hours from ``start``.
 
-    The model sees only the ``weeks`` before ``start``. Machines that had logged on fewer than
-    ``min_dates`` dates by then are left out.
+    The model learns from all events before ``start``, and most from the newest. Machines that had
+    logged on fewer than ``min_dates`` dates by then are left out, and one that has been silent for
+    a whole week is taken to be retired.
     """
     ts, begin = F.col("ts"), wall_clock(start)
     end = wall_clock(start + timedelta(hours=hours))
-    rhythms = scratch.checkpoint(_fit_rhythms(events.where(ts < begin), start, weeks, min_dates))
+    rhythms = scratch.checkpoint(_fit_rhythms(events.where(ts < begin), begin, min_dates))
     horizon = F.slice(F.sequence(begin, end, F.expr("INTERVAL 1 HOUR")), 1, hours)
     forecasts = (
         _with_shares(rhythms)
         .withColumn("hour", F.explode(horizon))
-        .select("host", "hour", F.round(_expected_volume(weeks), 4).alias("forecast"))
+        .select("host", "hour", F.round(_expected_volume(), 4).alias("forecast"))
     )
     observed = hourly_counts(events.where((ts >= begin) & (ts < end)), ["host"])
     return forecasts.join(observed, ["host", "hour"], "left").select(
@@ -46,29 +50,38 @@ def forecast_volume(
     )
 
 
-def _fit_rhythms(past: DataFrame, start: datetime, weeks: int, min_dates: int) -> DataFrame:
-    """Per machine, its recent ``volume``, and that volume on the ``weekend`` and ``by_hour``."""
+def _fit_rhythms(past: DataFrame, begin: Column, min_dates: int) -> DataFrame:
+    """Per machine and weighted by age: its ``volume``, also on the ``weekend`` and ``by_hour``.
+
+    ``weekdays`` and ``weekend_days`` are the days that this volume was seen over: all of the last
+    week, and before that those on which the machine logged, since it may not have existed on others.
+    """
     machine = Window.partitionBy("host")
-    is_recent = F.col("hour") >= wall_clock(start - timedelta(weeks=weeks))
-    count = F.when(is_recent, F.col("total").cast("double")).otherwise(0.0)
-    recent_hours = weeks * _WEEK_DAYS * _DAY_HOURS
-    mean = F.sum(count).over(machine) / recent_hours
-    variance = F.greatest(F.sum(count * count).over(machine) / recent_hours - mean * mean, F.lit(0))
+    day = F.col("hour").cast("date")
+    weeks_ago = F.floor((seconds_between("hour", begin) - 1) / (_WEEK_DAYS * DAY))
+    weight, count = F.pow(F.lit(_WEEKLY_DECAY), weeks_ago), F.col("total")
+    opens_day = ~day.eqNullSafe(F.lag(day).over(machine.orderBy("hour")))
+    observed_hours = (F.sum("earlier_day").over(machine) + _WEEK_DAYS) * _DAY_HOURS
+    mean, mean_square = (F.sum(weight * count**n).over(machine) / observed_hours for n in (1, 2))
     # Incidents don't recur on schedule, so an hour counts only up to the limit of the usual.
-    usual = F.least(count, mean + STRONG_Z * F.sqrt(variance) + 1)
+    limit = mean + STRONG_Z * F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0))) + 1
 
-    def volume_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("usual")).otherwise(0.0))
+    def sum_where(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0.0))
 
-    by_hour = [volume_where(F.col("hour_of_day") == hour) for hour in range(_DAY_HOURS)]
+    by_hour = [sum_where("usual", F.col("hour_of_day") == hour) for hour in range(_DAY_HOURS)]
     return (
         hourly_counts(past, ["host"])
-        .withColumns({"usual": usual, "hour_of_day": F.hour("hour")})
+        .withColumn("earlier_day", F.when(opens_day & (weeks_ago > 0), weight).otherwise(0.0))
+        .withColumns({"usual": weight * F.least(count, limit), "hour_of_day": F.hour("hour")})
         .groupBy("host")
         .agg(
-            F.count_distinct(F.col("hour").cast("date")).alias("dates"),
+            F.count_distinct(day).alias("dates"),
+            (F.min(weeks_ago) > 0).alias("is_retired"),
+            (sum_where("earlier_day", ~_is_weekend()) + _WEEK_DAYS - _WEEKEND_DAYS).alias("weekdays"),
+            (sum_where("earlier_day", _is_weekend()) + _WEEKEND_DAYS).alias("weekend_days"),
             F.sum("usual").alias("volume"),
-            volume_where(_is_weekend()).alias("weekend"),
+            sum_where("usual", _is_weekend()).alias("weekend"),
             F.array(*by_hour).alias("by_hour"),
         )
         .where(F.col("dates") >= min_dates)
@@ -91,23 +104,22 @@ def _with_shares(rhythms: DataFrame) -> DataFrame:
         for hour, fleet in enumerate(fleet_hours)
     ]
     return rhythms.select(
-        "host",
-        "volume",
+        "*",
         pulled(F.col("weekend"), fleet_weekend, _WEEKEND_PRIOR).alias("weekend_share"),
         F.array(*hour_shares).alias("hour_shares"),
     )
 
 
-def _expected_volume(weeks: int) -> Column:
+def _expected_volume() -> Column:
     before, own, after = (
         F.get("hour_shares", F.pmod(F.hour("hour") + offset, F.lit(_DAY_HOURS)))
         for offset in (-1, 0, 1)
     )
     hour_share = (before + 2 * own + after) / 4
-    day_share = F.when(_is_weekend(), F.col("weekend_share") / _WEEKEND_DAYS).otherwise(
-        (1 - F.col("weekend_share")) / (_WEEK_DAYS - _WEEKEND_DAYS)
+    day_share = F.when(_is_weekend(), F.col("weekend_share") / F.col("weekend_days")).otherwise(
+        (1 - F.col("weekend_share")) / F.col("weekdays")
     )
-    return F.col("volume") / weeks * day_share * hour_share
+    return F.when(F.col("is_retired"), 0.0).otherwise(F.col("volume") * day_share * hour_share)
 
 
 def _is_weekend() -> Column:

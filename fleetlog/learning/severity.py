@@ -3,14 +3,15 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import wall_clock
-from fleetlog.functions.messages import WILDCARD, message_shape
+from fleetlog.functions.messages import message_shape
 from fleetlog.functions.tags import SEVERITIES
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
@@ -20,34 +21,36 @@ logger = logging.getLogger(__name__)
 # INFO comes first because ties, as without any training, go to the first class.
 _CLASSES = list(reversed(SEVERITIES))
 
-# Bounds the model that every task receives at a few megabytes.
-_VOCABULARY_SIZE = 1 << 17
-_SMOOTHING = 0.1
+# Every token is hashed to one of so many features, which keeps the model at a few megabytes.
+_FEATURES = 1 << 17
+_SMOOTHING = 0.002
 
 
 class SeverityModel:
-    """Naive Bayes over the words of a message's shape. It trains in two passes and has no seed."""
+    """Naive Bayes over a process and the words of its message's shape. It has no seed."""
 
     def __init__(self, pipeline: PipelineModel):
         self._pipeline = pipeline
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "SeverityModel":
-        """Learn from rows of ``message``, ``label`` and ``weight``. Equal examples are merged."""
+        """Learn from ``process``, ``message``, ``label`` and ``weight``, merging equal examples."""
         target = (F.array_position(F.lit(_CLASSES), F.col("label")) - 1).alias("target")
-        examples = labelled.groupBy(_words(), target).agg(F.sum("weight").alias("weight"))
+        examples = labelled.groupBy("process", message_shape(), target).agg(
+            F.sum("weight").alias("weight")
+        )
         # A faint example of each class keeps the class numbers fixed when a label never occurs.
         every_class = labelled.sparkSession.range(0, len(_CLASSES), 1, 1).select(
-            F.lit([WILDCARD]).alias("words"),
-            F.col("id").alias("target"),
-            F.lit(1e-9).alias("weight"),
-        )
-        vectorizer = CountVectorizer(
-            inputCol="words", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE
+            F.array().alias("tokens"), F.col("id").alias("target"), F.lit(1e-9).alias("weight")
         )
+        hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=_FEATURES)
+        tokens = examples.select(_tokens(), "target", "weight").unionByName(every_class)
+        training = hasher.transform(scratch.checkpoint(tokens))
         classifier = NaiveBayes(labelCol="target", weightCol="weight", smoothing=_SMOOTHING)
-        training = scratch.checkpoint(examples.unionByName(every_class))
-        return cls(Pipeline(stages=[vectorizer, classifier]).fit(training))
+        # A token that no example has would speak for the rarest class, so such tokens are muted.
+        seen = training.select(Summarizer.max(F.col("features"))).first()[0]
+        mute = ElementwiseProduct(scalingVec=seen, inputCol="features", outputCol="known")
+        return cls(PipelineModel([hasher, mute, classifier.fit(training).setFeaturesCol("known")]))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "SeverityModel":
@@ -59,8 +62,8 @@ class SeverityModel:
         self._pipeline.save(folder)
 
     def predict(self, events: DataFrame) -> DataFrame:
-        """Add ``predicted``, which depends on the message alone."""
-        scored = self._pipeline.transform(events.select("*", _words()))
+        """Add ``predicted``, which depends on process and message alone."""
+        scored = self._pipeline.transform(events.select("*", message_shape()).select("*", _tokens()))
         predicted = F.get(F.lit(_CLASSES), F.col("prediction").cast("int"))
         return scored.select(*events.columns, predicted.alias("predicted"))
 
@@ -92,7 +95,7 @@ def learn_severity(
         .agg(F.count("*").alias("weight"))
     )
     is_held_out = (F.col("ts") >= wall_clock(held_out_from)).alias("is_held_out")
-    matched = usable.join(events.select("id", "message", "severity", is_held_out), "id")
+    matched = usable.join(events.select("id", "process", "message", "severity", is_held_out), "id")
     with scratch.materialized(matched) as labelled:
         model = SeverityModel.fit(labelled.where(~F.col("is_held_out")))
         agreement = scratch.checkpoint(model.agreement(labelled.where("is_held_out")))
@@ -118,5 +121,8 @@ def _newest(spark: SparkSession, location: str) -> str:
     return folder
 
 
-def _words() -> Column:
-    return F.split(F.lower(message_shape()), " ").alias("words")
+def _tokens() -> Column:
+    """The words of a ``shape``, its ``process``, and each word as said by that process."""
+    words = F.split(F.lower("shape"), " ")
+    said = F.transform(words, lambda word: F.concat_ws(" ", word, "process"))
+    return F.concat(words, F.array(F.concat(F.lit("  "), "process")), said).alias("tokens")

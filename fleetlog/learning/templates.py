@@ -14,7 +14,7 @@ from fleetlog.functions.messages import WILDCARD, message_shape
 from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
-# So many shapes are broadcast. No other shape can hold more than a thousandth of the events.
+# So many shapes are broadcast. The others, with a thousandth of the events at most, are salted.
 _COMMON_SHAPES = 1000
 
 
@@ -40,13 +40,13 @@ def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
     """Add ``template`` and a stable ``template_id``. An unknown shape is its own template."""
     common = templates.orderBy(F.desc("count"), "shape").limit(_COMMON_SHAPES)
     common = common.select("shape", F.col("template").alias("common"))
+    shaped = events.select("*", message_shape()).join(F.broadcast(common), "shape", "left")
+    rest = shaped.where(F.isnull("common")).groupBy("shape").agg(salts_of("id"))
+    wanted = rest.join(templates, "shape").select(F.col("shape").alias("sought"), "template", "salts")
     # No shape holds a digit, so an id finds no partner and only spreads the events that are done.
     sought = F.when(F.isnull("common"), F.col("shape")).otherwise(F.col("id").cast("string"))
     return (
-        events.select("*", message_shape())
-        .join(F.broadcast(common), "shape", "left")
-        .withColumn("sought", sought)
-        .join(templates.select(F.col("shape").alias("sought"), "template"), "sought", "left")
+        join_salted(shaped.withColumn("sought", sought), wanted, ["sought"], "id", "left")
         .withColumn("template", F.coalesce("common", "template", "shape"))
         .select(*events.columns, F.xxhash64("template").alias("template_id"), "template")
     )

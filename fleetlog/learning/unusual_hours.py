@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import hour_start
 from fleetlog.functions.scoring import STRONG_Z
 from fleetlog.learning.templates import assign_templates
-from fleetlog.operators.ranking import Ranking
 from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.sources import scratch
 
@@ -24,18 +23,20 @@ _FLEET_PRIOR = 20
 _HOUR_PRIOR = 20
 
 
-def unusual_hours(
-    events: DataFrame, templates: DataFrame, limit: int = 10, min_hours: int = 24
-) -> DataFrame:
-    """The ``limit`` oddest hours of each machine that has logged in at least ``min_hours``.
+def unusual_hours(events: DataFrame, templates: DataFrame, reliable_hours: int = 24) -> DataFrame:
+    """Every hour in which a machine logged, with its ``position`` from the machine's oddest on.
 
     ``score`` is the sum of the three divergences in bits. ``odd_process`` and ``odd_template`` add
     most to it. ``normal_volume`` marks the hours whose number of ``events`` lies within three
-    deviations of the machine's mean, which a count alone would not have found.
+    deviations of the machine's mean, which a count alone would not have found. ``short_history``
+    marks machines with fewer than ``reliable_hours``, whose usual mix is largely the fleet's.
     """
-    scored = score_hours(events, templates).where(F.col("hours") >= min_hours).drop("hours")
-    ranked = Ranking(("score",), ("hour",)).numbered(scored, limit, ["host"])
-    return ranked.select("host", "position", *scored.columns[1:])
+    scored = score_hours(events, templates)
+    # The window sees one row per hour, so the calendar bounds it.
+    position = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("score"), "hour"))
+    short_history = (F.col("hours") < reliable_hours).alias("short_history")
+    ranked = scored.select("host", position.alias("position"), *scored.columns[1:], short_history)
+    return ranked.drop("hours")
 
 
 def score_hours(events: DataFrame, templates: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import hour_start
 from fleetlog.functions.tags import has_severity
 from fleetlog.operators.ranking import Ranking
-from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
+from fleetlog.operators.salting import join_salted, look_up, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 _SLOT = ["host", "hour"]
@@ -33,11 +33,9 @@ def error_process_pairs(events: DataFrame, min_together: int = 3) -> DataFrame:
     profiles = scratch.materialize(_profiles(members, min_together))
     all_slots = members.agg(F.count_distinct(*_SLOT)).scalar()
     together, by_chance = F.col("together"), F.col("slots_a").cast("double") * F.col("slots_b")
-    return (
-        _count_shared_slots(_candidates(members, profiles), members, profiles)
-        .where(together >= min_together)
-        .withColumn("lift", together.cast("double") * all_slots / by_chance)
-    )
+    with scratch.materialized(_candidates(members, profiles)) as pairs:
+        counted = _count_shared_slots(pairs, members, profiles).where(together >= min_together)
+    return counted.withColumn("lift", together.cast("double") * all_slots / by_chance)
 
 
 def _crowding() -> Column:
@@ -86,19 +84,22 @@ def _candidates(members: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _count_shared_slots(pairs: DataFrame, members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Complete the counts. What is missing was set aside by the side that stopped pairing first."""
-    packed = profiles.select("process", F.struct("*"))
-    for side in "ab":
-        pairs = pairs.join(packed.toDF(f"process_{side}", side), f"process_{side}")
-        pairs = pairs.withColumn(f"slots_{side}", F.col(side)["slots"])
+    packed, described = profiles.select("process", F.struct("*")), pairs
+    # A common process is in very many pairs, so each side's join is spread by the other side.
+    for side, partner in (("a", "process_b"), ("b", "process_a")):
+        own = f"process_{side}"
+        wanted = pairs.groupBy(own).agg(salts_of(partner)).join(packed.toDF(own, side), own)
+        described = join_salted(described, wanted, [own], partner)
+        described = described.withColumn(f"slots_{side}", F.col(side)["slots"])
     # Profiles compare by their first field, `last_paired`.
     stopped_first, other = F.least("a", "b"), F.greatest("a", "b")
     pair = ["process_a", "process_b", "paired", "slots_a", "slots_b"]
-    sought = pairs.select(
+    sought = described.select(
         *pair, other["process"].alias("process"), F.inline_outer(stopped_first["set_aside"])
     )
     present = members.select(*_SLOT, "process", F.lit(True).alias("is_shared"))
     return (
-        sought.join(present, [*_SLOT, "process"], "left")
+        look_up(scratch.materialize(sought), present, [*_SLOT, "process"], F.struct(*pair), "left")
         .groupBy(pair)
         .agg((F.col("paired") + F.count("is_shared")).alias("together"))
         .select("process_a", "process_b", "together", "slots_a", "slots_b")

@@ -50,6 +50,14 @@ def test_held_out_labels_only_measure_the_stored_model(spark, tmp_path):
     assert bag(held_out_agreement(spark, str(tmp_path))) == bag([(10, 0.1, 0.1)])
 
 
+def test_the_process_can_decide_alone_or_together_with_a_word(spark):
+    labels = {("db", "tick"): "ERROR", ("web", "tick"): "INFO", ("db", "slow"): "WARN"}
+    labels |= {("web", "slow"): "INFO", ("db", "gone"): "INFO", ("web", "gone"): "WARN"}
+    rows = [event(process=p, message=m, severity=label) for (p, m), label in labels.items()]
+    events = frame(spark, rows).withColumns({"label": F.col("severity"), "weight": F.lit(200)})
+    assert SeverityModel.fit(events).predict(events).where("predicted != label").isEmpty()
+
+
 def test_without_labels_everything_is_info(spark):
     events = frame(spark, [event(message=text) for text in ("fatal error 5", "")])
     model = SeverityModel.fit(events.limit(0).withColumns({"label": F.lit(""), "weight": F.lit(1)}))
@@ -82,6 +90,14 @@ def test_the_forecast_ignores_the_hours_that_it_predicts(spark, sample):
     assert bag(with_future.drop("actual")) == bag(without.drop("actual"))
 
 
+def test_the_forecast_learns_its_rhythm_from_earlier_weeks_too(spark):
+    recent = [event(at(days=-day, hours=3)) for day in range(1, 8)]
+    earlier = [event(at(days=-day, hours=15)) for day in range(15, 22)]
+    result = forecast_volume(frame(spark, recent + earlier), at())
+    forecast = dict(result.select("hour", "forecast").collect())
+    assert forecast[at(hours=3)] > forecast[at(hours=15)] > forecast[at(hours=9)] == 0
+
+
 def test_a_machine_that_has_long_been_silent_is_forecast_to_stay_so(spark):
     events = frame(spark, [event(at(days=-day)) for day in range(20, 27)])
     assert bag(forecast_volume(events, at(), hours=30).select("hour", "forecast")) == bag(
@@ -161,12 +177,23 @@ def test_an_odd_mix_outranks_a_loud_hour_with_the_usual_mix(spark, tmp_path):
     ]
     events += [event(at(hours=hour), host="mine", **odd) for hour in range(48) for _ in range(20)]
     result = estimates.learned_unusual_hours(spark, write_tables(tmp_path, log_events=events))
-    first, second, *_ = result.orderBy(F.desc("score")).collect()
+    first, second, *others = result.orderBy(F.desc("score")).collect()
+    assert len(others) == 2 * 48 - 2
     assert first[:5] == ("h1", 1, at(hours=20), 20, True)
     assert (first.odd_process, first.odd_template) == ("miner", "found a block")
     assert first.score > 20 * second.score
 
 
+def test_every_hour_is_ranked_and_short_histories_are_marked(spark, awkward):
+    hours = defaultdict(set)
+    for row in read_rows(awkward, "log_events"):
+        hours[row["host"]].add(row["ts"].replace(minute=0, second=0))
+    ranked = estimates.learned_unusual_hours(spark, awkward)
+    assert bag(ranked.select("host", "position", "short_history")) == bag(
+        (host, place + 1, len(own) < 24) for host, own in hours.items() for place in range(len(own))
+    )
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize(
     "query",
