@@ -22,6 +22,7 @@ class HourlyRollup:
             "host STRING, hour TIMESTAMP_NTZ, total BIGINT, errors BIGINT, security BIGINT",
             keys=["host", "hour"],
             merge={"total": F.sum, "errors": F.sum, "security": F.sum},
+            dated_by="hour",
         )
 
     def merge(self, load_id: str | int, events: DataFrame) -> None:

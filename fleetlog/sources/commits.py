@@ -35,9 +35,15 @@ class CommitLog:
         """Have ``write`` fill a folder for ``name``, unless one is committed; return the folder."""
         return self.entries().get(name) or self._write(name, write)
 
-    def commit_next(self, write: Callable[[str], None], label: str = "data") -> str:
-        """Commit under the name ``<next serial number>-<label>``; return the folder."""
-        return self._write(f"{len(self.entries()):010d}-{label}", write)
+    def commit_next(
+        self, write: Callable[[str], None], label: str = "data", serial: int | None = None
+    ) -> str:
+        """Commit under the name ``<serial>-<label>``; return the folder.
+
+        ``serial`` is the number of entries so far. A caller that knows it spares a listing.
+        """
+        serial = len(self.entries()) if serial is None else serial
+        return self._write(f"{serial:010d}-{label}", write)
 
     def _write(self, name: str, write: Callable[[str], None]) -> str:
         attempt = f"{quote(name, safe='')}.{uuid.uuid4().hex[:12]}"

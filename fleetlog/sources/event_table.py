@@ -67,11 +67,36 @@ class EventTable:
         """The result of ``read`` together with the archived events, if there are any."""
         return events.unionByName(self.archive.read()) if self.archive.exists() else events
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """Every event, once, as it was appended. Later changes don't disturb the stream."""
+    def read_stream(self, view_location: str | None = None, **options: str) -> DataFrame:
+        """The table's rows as they are when the stream is first opened, and then every append.
+
+        Later rewrites don't disturb the stream. For that to hold across restarts, give the location
+        of the view that reads it: the version of the table that it began with is recorded there.
+        """
         self._require()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(self._appends))
+        version = len(self._changes.entries())
+        if view_location is not None:
+            marks = f"{view_location}/_table_version"
+            version = min(map(int, storage.list_names(self.spark, marks)), default=version)
+            storage.make_marker(self.spark, f"{marks}/{version}")
+
+        def stream(folder: str) -> DataFrame:
+            reader = storage.file_stream(self.spark).options(recursiveFileLookup=True, **options)
+            return reader.schema(EVENT_SCHEMA).parquet(storage.escape_glob(folder))
+
+        appended = stream(self._appends)
+        if version == 0:
+            return appended
+        # A file lies at appended/<number>/<event_date>/<line_day>/<name>.
+        number = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-4)).cast("int")
+        parts = self._parts(version)
+        cutoffs = [parts.pop(f"{self._appends}/{n}", date.max) for n in range(version + 1)]
+        cutoff = F.get(F.lit(list(map(str, cutoffs))), F.least(number, F.lit(version)))
+        oldest_in_use = cutoffs.count(date.max)
+        events = appended.where(number >= oldest_in_use).where(event_date() >= cutoff.cast("date"))
+        for rewritten, first_day in parts.items():
+            events = events.union(stream(rewritten).where(event_date() >= str(first_day)))
+        return events
 
     def append(self, events: DataFrame) -> None:
         """Add events that have their id and load time already, creating the table if absent."""
@@ -117,10 +142,11 @@ class EventTable:
         if not self.exists():
             raise FileNotFoundError(f"no event table at {self.location}; load some logs first")
 
-    def _parts(self) -> dict[str, date]:
-        """The folders that make up the table, each with the first date that counts in it."""
+    def _parts(self, version: int | None = None) -> dict[str, date]:
+        """The table's folders, now or after so many changes, each with its first date that counts."""
         parts = {f"{self._appends}/0": date.min}
-        for number, (name, folder) in enumerate(self._changes.entries().items(), 1):
+        changes = list(self._changes.entries().items())[:version]
+        for number, (name, folder) in enumerate(changes, 1):
             label = name.partition("-")[2]
             if label == _REWRITE:
                 parts = {folder: date.min}

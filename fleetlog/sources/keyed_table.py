@@ -1,15 +1,19 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.sources import storage
 from fleetlog.sources.commits import CommitLog
-from fleetlog.sources.storage import no_rows, read_parquet
 
-_SERIAL = "change_serial"
-_WHOLE, _PART = "whole", "part"
+_SERIAL, _DATE = "change_serial", "state_date"
+# Each commit lists, for every date, the folders that hold its rows, relative to the table.
+_LIVE = "live.json"
 
 
 class KeyedTable:
@@ -19,6 +23,9 @@ class KeyedTable:
     newest value of a column wins; ``merge`` names other aggregates, such as ``sum`` for counters.
     Every change has an id and is applied once, so a replayed batch does nothing. After
     ``compact_after`` changes they are folded into one, which bounds the work of reading.
+
+    With ``dated_by``, a key column that holds a date or time, every date is stored and folded on
+    its own. The cost of a change then depends on the dates that it touches, not on all history.
     """
 
     def __init__(
@@ -29,74 +36,105 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         compact_after: int = 24,
+        dated_by: str | None = None,
     ):
         self._spark = spark
+        self._location = location
         self._log = CommitLog(spark, location)
         self._schema = f"{schema}, {_SERIAL} INT"
         self._keys = list(keys)
         self._merge = merge or {}
         self._compact_after = compact_after
+        self._dated_by = dated_by
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
-
-        ``where`` is applied before merging, so that it reaches the files. Any condition on key
-        columns is safe; another one must not hide a change that the merged row depends on.
-        """
-        folders = self._live_folders()
-        changes = self._scan(folders)
-        if where is not None:
-            changes = changes.where(where)
-        columns = changes.columns[:-1]
-        if len(folders) > 1:
-            values = [self._merged(name) for name in columns if name not in self._keys]
-            changes = changes.groupBy(self._keys).agg(*values)
-        return changes.select(columns)
+    def read(self, where: Column | None = None, dates: Iterable[date] | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition on keys. Only ``dates`` are opened."""
+        live = self._live(self._log.entries())
+        days = live if dates is None else map(str, dates)
+        return self._current([live.get(day, []) for day in days], where)
 
     def change(self, change_id: str | int) -> DataFrame:
         """The rows that one change brought."""
-        return self._scan([self._changes()[str(change_id)]]).drop(_SERIAL)
+        folder = _by_change_id(self._log.entries())[str(change_id)]
+        return self._scan([f"{folder}/rows"]).drop(_SERIAL, _DATE)
 
     def upsert(self, change_id: str | int, rows: DataFrame) -> None:
         """Merge ``rows``, at most one per key, into the table."""
-        if str(change_id) in self._changes():
-            return
-        if len(self._live_folders()) >= self._compact_after:
-            self._commit(_WHOLE, self.read())
-        self._commit(f"{_PART}-{change_id}", rows)
+        entries = self._log.entries()
+        self._commit(change_id, rows, entries, self._live(entries))
 
     def replace(self, change_id: str | int, rows: DataFrame) -> None:
         """Make ``rows``, at most one per key, the whole table."""
-        if str(change_id) not in self._changes():
-            self._commit(f"{_WHOLE}-{change_id}", rows)
+        self._commit(change_id, rows, self._log.entries(), {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that reading no longer needs, which may be expired."""
-        live = set(self._live_folders())
-        return [folder for folder in self._log.entries().values() if folder not in live]
+        entries = self._log.entries()
+        written = [
+            part
+            for folder in entries.values()
+            for name in ("folded", "rows")
+            if storage.exists(self._spark, f"{folder}/{name}")
+            for part in self._parts(f"{folder}/{name}").values()
+        ]
+        live = set(chain.from_iterable(self._live(entries).values()))
+        return [f"{self._location}/{part}" for part in written if part not in live]
+
+    def _commit(
+        self, change_id: str | int, rows: DataFrame, entries: dict, live: dict[str, list[str]]
+    ) -> None:
+        def write(folder: str) -> None:
+            added = self._write(rows, f"{folder}/rows", len(entries))
+            crowded = [live[day] for day in added if len(live.get(day, ())) >= self._compact_after]
+            if crowded:
+                folded = self._write(self._current(crowded), f"{folder}/folded", len(entries) - 1)
+                live.update({day: [part] for day, part in folded.items()})
+            live.update({day: [*live.get(day, ()), part] for day, part in added.items()})
+            storage.write_bytes(self._spark, f"{folder}/{_LIVE}", json.dumps(live).encode())
+
+        if str(change_id) not in _by_change_id(entries):
+            self._log.commit_next(write, str(change_id), serial=len(entries))
+
+    def _write(self, rows: DataFrame, folder: str, serial: int) -> dict[str, str]:
+        numbered = rows.withColumn(_SERIAL, F.lit(serial))
+        if self._dated_by is None:
+            numbered.write.parquet(folder)
+        else:
+            dated = numbered.withColumn(_DATE, F.col(self._dated_by).cast("date"))
+            dated.hint("rebalance", _DATE).write.partitionBy(_DATE).parquet(folder)
+        return self._parts(folder)
+
+    def _parts(self, folder: str) -> dict[str, str]:
+        """The subfolder of each date that was written. An undated table has the one date ""."""
+        relative = folder.removeprefix(f"{self._location}/")
+        if self._dated_by is None:
+            return {"": relative}
+        names = [name for name in storage.list_names(self._spark, folder) if name.startswith(_DATE)]
+        return {name.partition("=")[2]: f"{relative}/{name}" for name in names}
+
+    def _live(self, entries: dict[str, str]) -> dict[str, list[str]]:
+        newest = next(reversed(entries.values()), None)
+        return json.loads(storage.read_bytes(self._spark, f"{newest}/{_LIVE}")) if newest else {}
+
+    def _current(self, parts_by_day: list[list[str]], where: Column | None = None) -> DataFrame:
+        changes = self._scan([f"{self._location}/{part}" for part in chain(*parts_by_day)])
+        if where is not None:
+            changes = changes.where(where)
+        columns = changes.columns[:-1]
+        if any(len(parts) > 1 for parts in parts_by_day):
+            values = [self._merged(name) for name in columns if name not in self._keys]
+            changes = changes.groupBy(self._keys).agg(*values)
+        return changes.select(columns)
 
     def _merged(self, name: str) -> Column:
         merged = self._merge[name](name) if name in self._merge else F.max_by(name, _SERIAL)
         return merged.alias(name)
 
-    def _commit(self, label: str, rows: DataFrame) -> None:
-        numbered = rows.withColumn(_SERIAL, F.lit(len(self._log.entries())))
-        self._log.commit_next(numbered.write.parquet, label)
-
-    def _changes(self) -> dict[str, str]:
-        """Folders by change id. Commits are named ``<serial>-<whole or part>[-<change id>]``."""
-        names = {folder: name.split("-", 2) for name, folder in self._log.entries().items()}
-        return {parts[2]: folder for folder, parts in names.items() if len(parts) == 3}
-
-    def _live_folders(self) -> list[str]:
-        folders: list[str] = []
-        for name, folder in self._log.entries().items():
-            if name.split("-")[1] == _WHOLE:
-                folders.clear()
-            folders.append(folder)
-        return folders
-
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return no_rows(self._spark, self._schema)
-        return read_parquet(self._spark, folders, self._schema)
+            return storage.no_rows(self._spark, self._schema)
+        return storage.read_parquet(self._spark, folders, self._schema)
+
+
+def _by_change_id(entries: dict[str, str]) -> dict[str, str]:
+    return {name.partition("-")[2]: folder for name, folder in entries.items()}

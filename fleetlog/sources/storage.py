@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -33,16 +34,30 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_hidden_file(spark: SparkSession, location: str) -> bool:
-    """Whether an existing path is a file that Spark's readers would pass over in silence."""
-    file_system, path = resolve(spark, location)
-    return path.getName().startswith(("_", ".")) and file_system.getFileStatus(path).isFile()
-
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The location of exactly this name if there is one, or else those that match it as a glob.
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches at least one file or folder."""
-    file_system, path = resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+    Hadoop's own expansion fails in any folder that holds a name with a colon.
+    """
+    if exists(spark, pattern):
+        return [pattern]
+    if escape_glob(pattern) == pattern:
+        return []
+    parent, slash, wanted = pattern.rstrip("/").rpartition("/")
+    regex = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(wanted).pattern()
+    return [
+        f"{folder.rstrip('/')}/{name}"
+        for folder in expand(spark, parent or slash or ".")
+        if is_folder(spark, folder)
+        for name in list_names(spark, folder)
+        if re.fullmatch(regex, name, re.DOTALL)
+    ]
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -78,6 +93,16 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def escape_glob(location: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
@@ -91,6 +116,14 @@ def read_parquet(
     return reader.parquet(*map(escape_glob, locations))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes files of any age.
+
+    By default Spark ignores a file that was last written a week before the newest it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, unlike one made from an empty list."""
     return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)

@@ -4,7 +4,9 @@ In place of ``log_events.parquet`` the folder may hold an ``EventTable`` named `
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlog.functions.line_format import line_day
 from fleetlog.sources import storage
 from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SCHEMAS
@@ -24,15 +26,23 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_events")
 
 
-def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the stored events as a stream."""
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All that a load compares its lines with: stored and archived events, with ``line_day``."""
     table = EventTable(spark, f"{folder}/log_events")
     if table.exists():
-        return table.read_stream()
+        return table.with_archived(table.read())
+    return read_table(spark, folder, "log_events").withColumn("line_day", line_day(F.col("raw_line")))
+
+
+def stream_events(spark: SparkSession, folder: str, view_location: str | None = None) -> DataFrame:
+    """Read the stored events as a stream; see ``EventTable.read_stream``."""
+    table = EventTable(spark, f"{folder}/log_events")
+    if table.exists():
+        return table.read_stream(view_location)
     _require(spark, folder, "log_events")
     # The file source refuses a single file as its path, but accepts a pattern that matches one.
     pattern = f"{storage.escape_glob(folder)}/{{log_events.parquet}}"
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(pattern)
+    return storage.file_stream(spark).schema(EVENT_SCHEMA).parquet(pattern)
 
 
 def _require(spark: SparkSession, folder: str, name: str) -> None:

@@ -1,5 +1,7 @@
 """Live views of trouble: password guessing and bursts of errors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from fleetlog.operators.sequences import with_burst_start
 from fleetlog.sources.keyed_table import KeyedTable
 from fleetlog.streaming.base import LiveView, cached, dates_between
 
+_WINDOW = ["address", "window_start", "window_end"]
+
 
 class FailedLoginAlerts(LiveView):
     """Addresses with many failed logins anywhere in the fleet within a sliding window."""
@@ -30,39 +34,28 @@ class FailedLoginAlerts(LiveView):
             "address STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
             "attempts BIGINT, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ"
         )
-        keys = ["address", "window_start", "window_end"]
-        self._alerts = KeyedTable(spark, f"{location}/alerts", schema, keys)
-        self._counts = KeyedTable(
-            spark,
-            f"{location}/counts",
-            f"{schema}, event_date DATE",
-            keys=["event_date", *keys],
-            merge={"attempts": F.sum, "first": F.min, "last": F.max},
+        table = partial(KeyedTable, spark, schema=schema, keys=_WINDOW, dated_by="window_start")
+        self._alerts = table(f"{location}/alerts")
+        self._counts = table(
+            f"{location}/counts", merge={"attempts": F.sum, "first": F.min, "last": F.max}
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         windowed = remote_failures(events).select("address", "ts", self._window.alias("window"))
-        return windowed.select(
-            "address",
-            "ts",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            event_date("window.start"),
-        )
+        return windowed.select("ts", "address", "window.*").toDF("ts", *_WINDOW)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["event_date", "address", "window_start", "window_end"]
-        counts = batch.groupBy(keys).agg(F.count("*").alias("attempts"), *first_and_last())
+        counts = batch.groupBy(_WINDOW).agg(F.count("*").alias("attempts"), *first_and_last())
         self._counts.upsert(batch_id, counts)
 
         touched = self._counts.change(batch_id)
         dates = dates_between(touched, F.col("window_start"), F.col("window_start"))
         alerts = (
-            self._counts.read(F.col("event_date").isin(dates))
+            self._counts.read(dates=dates)
             .where(F.col("attempts") >= self._min_attempts)
-            .join(touched.select(keys), keys, "left_semi")
+            .join(touched.select(_WINDOW), _WINDOW, "left_semi")
         )
-        self._alerts.upsert(batch_id, alerts.drop("event_date"))
+        self._alerts.upsert(batch_id, alerts)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -72,7 +65,8 @@ class ErrorBursts(LiveView):
     """Runs of one machine's errors that lie at most ``gap`` seconds apart.
 
     Runs of every size are stored, since a late error can join two small ones. A run that has been
-    absorbed by an earlier one is set to zero errors.
+    absorbed by an earlier one is set to zero errors. Stored runs end at midnight and are joined up
+    when read, so a batch needs only its own dates, even in a burst that has lasted for months.
     """
 
     def __init__(
@@ -82,33 +76,34 @@ class ErrorBursts(LiveView):
         self._gap = gap
         self._min_errors = min_errors
         schema = "host STRING, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, errors BIGINT"
-        self._runs = KeyedTable(spark, f"{location}/runs", schema, keys=["first", "host"])
+        self._runs = KeyedTable(
+            spark, f"{location}/runs", schema, keys=["first", "host"], dated_by="first"
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(has_severity("ERROR")).select("host", "ts")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         periods = (
-            batch.groupBy("host", period_number("ts", self._gap).alias("period"))
+            batch.groupBy("host", event_date(), period_number("ts", self._gap).alias("period"))
             .agg(*first_and_last(), F.count("*").alias("errors"), F.lit(True).alias("is_new"))
-            .drop("period")
+            .drop("event_date", "period")
         )
         with cached(periods) as arrived:
-            first, last = F.col("first"), F.col("last")
-            reach = add_seconds(first, -self._gap), add_seconds(last, self._gap)
-            dates = dates_between(arrived, *reach)
+            dates = dates_between(arrived, F.col("first"), F.col("last"))
             if not dates:
                 return
-            # A run's end only moves forward, so this filter never hides its newest version.
-            in_reach = (last >= F.lit(dates[0]).cast("timestamp_ntz")) & F.arrays_overlap(
-                F.sequence(first.cast("date"), last.cast("date")), F.lit(dates)
-            )
-            stored = self._runs.read(in_reach).where(F.col("errors") > 0)
+            stored = self._runs.read(dates=dates).where(F.col("errors") > 0)
             spans = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
             self._runs.upsert(batch_id, self._changed_runs(spans))
 
     def read(self) -> DataFrame:
-        return self._runs.read().where(F.col("errors") >= self._min_errors)
+        return (
+            with_burst_start(self._runs.read().where(F.col("errors") > 0), ["host"], self._gap)
+            .groupBy("host", F.col("burst_start").alias("first"))
+            .agg(F.max("last").alias("last"), F.sum("errors").alias("errors"))
+            .where(F.col("errors") >= self._min_errors)
+        )
 
     def _changed_runs(self, spans: DataFrame) -> DataFrame:
         is_absorbed = ~F.col("is_new") & (F.col("first") > F.col("burst_start"))
@@ -118,9 +113,10 @@ class ErrorBursts(LiveView):
             F.max("last").alias("last"),
             F.sum("errors").alias("errors"),
         )
+        day = ["host", "event_date"]
         return (
-            with_burst_start(spans, ["host"], self._gap)
-            .groupBy("host", "burst_start")
+            with_burst_start(spans.select("*", event_date("first")), day, self._gap)
+            .groupBy(*day, "burst_start")
             .agg(
                 F.array_append(F.collect_list(F.when(is_absorbed, emptied)), joined).alias("runs"),
                 F.bool_or("is_new").alias("has_changed"),

@@ -48,6 +48,7 @@ class MemoryKillRecovery(LiveView):
             "killed BOOLEAN, started BOOLEAN",
             keys=["event_date", "host", "victim", "ts"],
             merge={"killed": F.bool_or, "started": F.bool_or},
+            dated_by="event_date",
         )
         self._kills = KeyedTable(
             spark,
@@ -55,6 +56,7 @@ class MemoryKillRecovery(LiveView):
             "host STRING, victim STRING, killed_at TIMESTAMP_NTZ, restarted_at TIMESTAMP_NTZ, "
             "seconds BIGINT",
             keys=["killed_at", "host", "victim"],
+            dated_by="killed_at",
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ class MemoryKillRecovery(LiveView):
         arrived = self._marks.change(batch_id)
         since = add_seconds(F.col("ts"), -self._span).cast("date")
         until = add_seconds(F.col("event_date").cast("timestamp_ntz"), DAY + self._span)
-        marks = self._marks.read(F.col("event_date").isin(dates_between(arrived, since, until)))
+        marks = self._marks.read(dates=dates_between(arrived, since, until))
         affected = arrived.select(
             "host", "victim", F.explode(F.sequence(since, "event_date")).alias("event_date")
         ).distinct()

@@ -1,15 +1,18 @@
 """Live views end up equal to the batch answer, whatever the order, batching and restarts."""
 
+import os
+import shutil
+import time
 from random import Random
 
 import pytest
 
 from fleetlog.operators.overview import hourly_counts
-from fleetlog.plans.maintenance import compact_events
+from fleetlog.plans.maintenance import archive_old_events, compact_events, remove_reloaded_events
 from fleetlog.queries import live_sql, noise_sql, overview_sql
 from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.schemas import EVENT_SCHEMA
-from fleetlog.sources.tables import read_table
+from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
@@ -114,3 +117,41 @@ def test_the_monitor_follows_the_event_table_across_a_rewrite(spark, tmp_path):
         query.stop()
     assert monitor.read().select("hour", "verdict").first() == (at(hours=4), "normal range")
     assert bag(monitor.counts.read()) == bag(hourly_counts(table.read(), ["host"]))
+
+
+def test_a_new_view_starts_from_the_table_as_it_is_and_counts_nothing_twice(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path / "events"))
+
+    def counted(name: str):
+        view = HourlyVolume(spark, str(tmp_path / name))
+        return bag(view.catch_up(table.read_stream(view.location)))
+
+    table.append(frame(spark, [event(at(days=-30)), event(), event(), event(at(hours=1))]))
+    remove_reloaded_events(table.read(), table)
+    table.append(frame(spark, [event(at(days=-20), id=8), event(at(hours=2), id=9)]))
+    archive_old_events(table)
+    table.append(frame(spark, [event(at(days=-10), id=10)]))
+    assert table.read().count() == 4
+    assert counted("early") == bag(hourly_counts(table.read()))
+
+    compact_events(table)
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.append(frame(spark, [event(id=11)]))
+    assert counted("early") == counted("late") == bag(hourly_counts(table.read()))
+
+
+def test_a_file_that_was_written_nine_days_ago_still_counts(spark, tmp_path):
+    view, events = HourlyVolume(spark, str(tmp_path / "view")), tmp_path / "log_events.parquet"
+    deliver_events(events, [event()])
+    query = view.start(stream_events(spark, str(tmp_path)), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver_events(tmp_path / "late", [event()])
+        (late,) = (tmp_path / "late").iterdir()
+        os.utime(late, (time.time() - 9 * 86_400,) * 2)
+        late.rename(events / late.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert view.read().first().total == 2

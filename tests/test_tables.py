@@ -28,7 +28,7 @@ def stop(*_arguments):
     raise InterruptedError
 
 
-def expire(table: EventTable) -> None:
+def expire(table: EventTable | KeyedTable) -> None:
     for folder in table.superseded_folders():
         shutil.rmtree(folder)
 
@@ -156,6 +156,23 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_change_reads_and_folds_only_the_dates_that_it_touches(spark, tmp_path):
+    schema = "hour TIMESTAMP_NTZ, total BIGINT"
+    table = KeyedTable(spark, str(tmp_path), schema, ["hour"], {"total": F.sum}, 2, dated_by="hour")
+    table.upsert(0, spark.createDataFrame([(at(days=-1), 7), (at(), 1)], schema))
+    (yesterday,) = tmp_path.rglob("state_date=2024-03-08/*.parquet")
+    content = yesterday.read_bytes()
+    yesterday.write_bytes(b"made unreadable, so that opening it would fail")
+    for change_id in (1, 2, 3):
+        table.upsert(change_id, spark.createDataFrame([(at(), 1)], schema))
+    assert bag(table.read(dates=[at().date()])) == bag([(at(), 4)])
+    assert {folder.name for folder in tmp_path.glob("*/folded/state*")} == {"state_date=2024-03-09"}
+
+    yesterday.write_bytes(content)
+    expire(table)
+    assert bag(table.read()) == bag([(at(days=-1), 7), (at(), 4)])
+
+
 def test_a_stopped_write_is_never_visible(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     with pytest.raises(InterruptedError):
@@ -167,7 +184,8 @@ def test_a_stopped_write_is_never_visible(spark, tmp_path):
 
 
 def test_scratch_uses_the_shared_folder_and_removes_only_its_own_copy(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda _conf, _name, _default=None: str(tmp_path))
+    get, named = spark.conf.get, {"spark.checkpoint.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *a: named.get(name) or get(name, *a))
     (tmp_path / "keep").touch()
     assert Path(scratch.new_folder(spark)).parent == tmp_path
     with scratch.materialized(spark.range(3)) as copy:
