@@ -1,16 +1,19 @@
 """Log files as DataFrames of lines.
 
 Text is read as UTF-8. A leading byte-order mark is dropped, undecodable bytes become U+FFFD, and a
-line ends at LF, CRLF or a lone CR.
+line ends at LF, CRLF or a lone CR. Spark's text source reads the files with ordinary names, and
+``task_files`` all others.
 """
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.sources import storage
+from fleetlog.sources import scratch, storage, task_files
 
 logger = logging.getLogger(__name__)
 
@@ -22,38 +25,69 @@ _LINES_SCHEMA = (
     "block_start BIGINT, position BIGINT"
 )
 
-# Names that Spark hides, that Hadoop can't address, or that would be taken for compressed files.
-_ESCAPE_PREFIX = "hexname-"
-_AWKWARD_NAME = rf"^$|^[_.]|^{_ESCAPE_PREFIX}|:|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zstd?)$"
+
+class LogFiles:
+    """The files that a list of files, folders (with their subfolders) or glob patterns names.
+
+    ``listing`` has their rows of ``task_files.list_files``. ``missing`` are the paths that name
+    nothing; each is skipped with a warning.
+    """
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        if isinstance(paths, str) or not paths:
+            raise ValueError("expected a list with at least one log path")
+        paths = list(dict.fromkeys(map(str, paths)))
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            matches = list(pool.map(partial(storage.expand, spark), paths))
+            self._roots = list(dict.fromkeys(root for found in matches for root in found))
+            self._all_names = not self._roots or reads_all_names(spark, self._roots[0])
+            uris = list(pool.map(partial(storage.task_uri, spark), self._roots))
+        self.missing = [path for path, found in zip(paths, matches, strict=True) if not found]
+        for path in self.missing:
+            logger.warning("log path %s does not exist and is skipped", path)
+        self.listing = scratch.checkpoint(task_files.list_files(spark, uris if self._all_names else []))
+
+    def lines(self) -> DataFrame:
+        """See ``read_logs``."""
+        spark = self.listing.sparkSession
+        if not self._roots:
+            return storage.no_rows(spark, _LINES_SCHEMA)
+        reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        text = reader.text(list(map(storage.escape_glob, self._roots)))
+        lines = with_positions(_described(text, self._all_names))
+        unusual = self.listing.where("is_unusual AND size > 0")
+        return lines if unusual.isEmpty() else lines.unionByName(task_files.read_lines(unusual))
 
 
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per line of the given files, folders (with their subfolders) or glob patterns.
+    """One row per line of the ``LogFiles``, whatever their names.
 
     ``source_file`` is the file's name without its folder and ``modified_at`` its last write in the
-    session's time zone. Large files are split over tasks, and compressed ones are unpacked. A
-    missing path is skipped with a warning, as is a file that is rotated away while the job runs.
+    session's time zone. Large files are split over tasks, and compressed ones are unpacked. A file
+    that is rotated away while the job runs is skipped.
     """
-    if isinstance(paths, str) or not paths:
-        raise ValueError("expected a list with at least one log path")
-    found = [pattern for path in dict.fromkeys(paths) if (pattern := _locate(spark, str(path)))]
-    if not found:
-        return storage.no_rows(spark, _LINES_SCHEMA)
-    text = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True).text(found)
-    return with_positions(text.select(_described_lines()))
+    return LogFiles(spark, paths).lines()
 
 
 def stream_logs(spark: SparkSession, landing: str, **options: str) -> DataFrame:
-    """The lines of every file that appears under ``landing``, without their ``position``.
+    """The lines, without ``position``, of each file that appears under ``landing``.
 
-    A file is read once, so land each new copy of a growing log in a new subfolder.
+    The files that ``task_files`` calls unusual are left to the caller. A file is read once, so land
+    each new copy of a growing log in a new subfolder.
     """
     if not storage.exists(spark, landing):
         raise FileNotFoundError(f"no landing folder at {landing}")
-    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    # By default Spark ignores a file that was last written a week before the newest it has seen.
-    reader = reader.option("maxFileAge", "100000d").options(**options)
-    return reader.text(storage.escape_glob(landing)).select(_described_lines())
+    reader = storage.file_stream(spark).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    text = reader.options(**options).text(storage.escape_glob(landing))
+    return _described(text, reads_all_names(spark, landing))
+
+
+def reads_all_names(spark: SparkSession, location: str) -> bool:
+    """Whether files with unusual names can be read at a location. If not, warn of it."""
+    reachable = task_files.can_reach(spark, location)
+    if not reachable:
+        logger.warning("pyarrow can't reach %s: names that start with _ or . are not seen", location)
+    return reachable
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -76,40 +110,21 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def landing_name(source_file: Column) -> Column:
-    """The name under which to land a plain-text log so that it is read back as ``source_file``.
-
-    Ordinary names stay. Awkward ones, such as ``_app.log`` or ``app:1.log``, are spelled in hex.
-    """
-    escaped = F.concat(F.lit(_ESCAPE_PREFIX), F.hex(source_file))
-    return F.when(source_file.rlike(_AWKWARD_NAME), escaped).otherwise(source_file)
-
-
-def _locate(spark: SparkSession, path: str) -> str | None:
-    if storage.exists(spark, path):
-        if storage.is_hidden_file(spark, path):
-            raise ValueError(f"Spark does not read files named like {path}; see landing_name")
-        return storage.escape_glob(path)
-    if storage.escape_glob(path) != path and storage.matches_any(spark, path):
-        return path
-    logger.warning("log path %s does not exist and is skipped", path)
-    return None
+def uri_decoded(encoded: Column) -> Column:
+    """Undo the percent-encoding of a URI, in which a plus sign is not a space."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _described_lines() -> list[Column]:
-    # Spark gives the name as it stands in a URI, where a plus sign is not a space.
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    from_hex = F.unhex(F.substr(encoded, F.lit(len(_ESCAPE_PREFIX) + 1))).cast("string")
-    name = F.coalesce(
-        F.when(encoded.startswith(_ESCAPE_PREFIX), from_hex),
-        F.when(encoded.contains("%"), decoded),
-        encoded,
-    )
-    return [
-        name.alias("source_file"),
+def _described(text: DataFrame, only_ordinary: bool) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    if only_ordinary:
+        # A filter on metadata is applied to the list of files, so the others are never opened.
+        text = text.where(~name.rlike(task_files.UNUSUAL_NAME))
+    return text.select(
+        uri_decoded(name).alias("source_file"),
         F.make_valid_utf8("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-    ]
+    )

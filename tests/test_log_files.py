@@ -1,12 +1,16 @@
 """Reading log files. The broken bytes are made up for the tests."""
 
+import bz2
 import gzip
+import lzma
+from functools import partial
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from fleetlog.sources.log_files import FILE_ORDER, landing_name, read_logs, unpack_archives
+from fleetlog.sources.log_files import FILE_ORDER, read_logs, unpack_archives
 from fleetlog.sources.tables import read_table
+from fleetlog.sources.task_files import list_files, read_lines
 from tests.awkward import FILE_NAMES
 from tests.brute_force import split_lines
 from tests.support import bag, read_rows, write_log
@@ -56,22 +60,34 @@ def test_paths_may_be_patterns_or_merely_look_like_them(spark, tmp_path):
 
 
 def test_compressed_files_are_unpacked(spark, tmp_path):
-    (tmp_path / "syslog.2.gz").write_bytes(gzip.compress(b"a\n"))
-    assert named_lines(spark, tmp_path) == bag([("syslog.2.gz", "a")])
-
-
-def test_any_file_name_survives_landing(spark, tmp_path):
-    names = [*FILE_NAMES, "hexname-41", ""]
-    landed = spark.range(1).select(F.transform(F.lit(names), landing_name)).first()[0]
-    for name, landed_as in zip(names, landed, strict=True):
-        write_log(tmp_path / landed_as, name)
-    assert landed[:3] == names[:3]
-    assert named_lines(spark, tmp_path) == bag((name, name) for name in names)
-
-
-def test_a_file_that_spark_would_hide_is_refused_rather_than_lost(spark, tmp_path):
-    with pytest.raises(ValueError, match="landing_name"):
-        read_logs(spark, [write_log(tmp_path / "_app.log", "a")])
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "xz": lzma.compress}
+    packers["zst"] = partial(pa.compress, codec="zstd", asbytes=True)
+    for suffix, pack in packers.items():
+        (tmp_path / f"syslog.2.{suffix}").write_bytes(pack(b"a\n"))
+    assert named_lines(spark, tmp_path) == bag((f"syslog.2.{suffix}", "a") for suffix in packers)
+
+
+def test_every_file_is_read_once_under_its_real_name(spark, tmp_path):
+    names = [*FILE_NAMES, "hexname-41", ".hid.log", "app-03:00.log", "_a=b", "_metadata"]
+    folders = ["_spool", ".cache/deep", "a/_b", "_day=1", "_metadata_x", "03:00", "a b%41"]
+    names += [f"{folder}/auth.log" for folder in folders]
+    paths = [write_log(tmp_path / "_root" / name, name) for name in names]
+    (tmp_path / "_root" / ".gone.crc").write_bytes(b"a checksum that Hadoop left")
+    expected = bag((name.rpartition("/")[2], name) for name in names)
+    assert named_lines(spark, tmp_path / "_root") == expected
+    assert named_lines(spark, tmp_path / "_r*" / "{*[!c],.cache}") == expected
+    assert named_lines(spark, *paths) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [3, 1 << 20])
+def test_tasks_decode_and_split_files_as_by_brute_force(spark, awkward, tmp_path, split_bytes):
+    contents = [(archive["content"] or b"")[:400] for archive in read_rows(awkward, "log_archives")]
+    for number, content in enumerate(contents):
+        (tmp_path / f"_{number:02}").write_bytes(content)
+    lines = read_lines(list_files(spark, [tmp_path.as_uri()]), split_bytes).orderBy(*FILE_ORDER)
+    assert lines.select("source_file", "line").collect() == [
+        (f"_{number:02}", line) for number, c in enumerate(contents) for line in split_lines(c)
+    ]
 
 
 def test_line_order_survives_splitting_a_file(spark, tmp_path, configure):
