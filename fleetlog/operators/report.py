@@ -1,19 +1,28 @@
-"""The report: the answers to all everyday questions in one nested row."""
+"""The report: the answers to all everyday questions in one nested row.
+
+The events are read twice, once for all counts and once for the four lists. What is gathered can be
+merged, so the reports of every machine, of the fleet and of earlier hours need no further scan.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.functions.clock import hour_start
+from fleetlog.functions.messages import is_refused_credential
 from fleetlog.functions.scoring import score_newest
-from fleetlog.functions.tags import status_of
+from fleetlog.functions.tags import has_severity, status_of
 from fleetlog.functions.text import clip
 from fleetlog.operators import overview
+from fleetlog.sources import scratch
 
-# How much of the event lists a report shows.
+# How much of the lists a report shows.
 SHOWN_ENTRIES = 15
 SHOWN_MESSAGE_LENGTH = 80
+_WORST_HOURS, _NEWEST_HOURS, _NOISIEST = 24, 48, 10
 
 LIST_SECTIONS = (
     "failed_logins",
@@ -34,44 +43,60 @@ _EVENT_SECTIONS = {
     "recent_security": overview.recent_security_events,
     "memory_events": overview.memory_events,
 }
-_COUNT_SECTIONS = {
-    "failed_login_sources": (overview.failed_login_sources, overview.MOST_ATTEMPTS),
-    "errors_by_hour": (overview.errors_by_hour, overview.WORST_HOURS),
-    "noisiest_processes": (overview.noisiest_processes, overview.MOST_ERRORS),
-    "severity_split": (overview.severity_split, overview.COMMONEST_SEVERITY),
-    "event_type_split": (overview.event_type_split, overview.COMMONEST_TYPE),
-    "hourly_volume": (overview.hourly_volume, overview.NEWEST_HOURS),
+# The figures of a tally, and how two tallies are merged.
+_FIGURES = {
+    **dict.fromkeys(["total", "errors", "warnings", "security", "attempts"], F.sum),
+    **dict.fromkeys(["earliest", "first"], F.min),
+    **dict.fromkeys(["latest", "last"], F.max),
 }
 
 
-def build_report(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row with ``status``, ``summary``, ``noise`` and the lists; with ``by``, one per group.
-
-    All sections are branches of one plan over the same files. Each reads only its own columns and
-    is cut to its length before the branches meet, so nothing needs caching or joining.
-    """
-    summary = overview.summary(events, by)
-    branches = [_as_entries(summary, "summary", by), _event_entries(events, by)]
-    sections = [F.first("summary", ignorenulls=True).alias("summary")]
-    for name, (question, ranking) in _COUNT_SECTIONS.items():
-        branches.append(_as_entries(question(events, by=by), name, by))
-        sections.append(ranking.collect(name).alias(name))
-    for name in _EVENT_SECTIONS:
-        entry = F.when(F.col("section") == name, F.struct("position", "event"))
-        sections.append(F.sort_array(F.collect_list(entry))["event"].alias(name))
+class Findings(NamedTuple):
+    """All that reports need to know about some events: tallies, and the newest listed events."""
 
-    entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches)
-    return (
-        entries.groupBy(*by)
-        .agg(*sections)
-        .select(
-            *by,
-            status_of(F.col("summary.errors"), F.col("summary.security")),
-            "summary",
-            score_newest(F.col("hourly_volume")).alias("noise"),
-            *LIST_SECTIONS,
+    tallies: DataFrame
+    listed: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, by: Sequence[str] = ()) -> "Findings":
+        """Gather them for each group."""
+        listed = overview.event_lists(events, _EVENT_SECTIONS, by).drop("position")
+        return cls(scratch.checkpoint(_tallies(events, by)), scratch.checkpoint(listed))
+
+    def where(self, condition: Column) -> "Findings":
+        """The findings of the groups that meet a condition."""
+        return Findings(*(rows.where(condition) for rows in self))
+
+    def report(self, by: Sequence[str] = ()) -> DataFrame:
+        """The report of all groups together, or one for each value of some of their keys."""
+        merged = _merged(self.tallies, by)
+        failing = merged.where("facet = 'process' AND errors > 0").withColumnRenamed("name", "process")
+        noisiest = overview.MOST_ERRORS.top(failing, _NOISIEST, by).select(
+            *by, F.struct("process", "errors").alias("noisiest_processes")
         )
-    )
+        branches = merged.withColumns(_count_entries()), noisiest, _event_entries(self.listed, by)
+        entries = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), branches)
+
+        def with_share(entry: Column) -> Column:
+            return entry.withField("pct", F.round(entry["count"] * 100 / F.col("summary.total"), 1))
+
+        return (
+            entries.groupBy(*by)
+            .agg(_summary(), *(section.alias(name) for name, section in _sections().items()))
+            .withColumn("severity_split", F.transform("severity_split", with_share))
+            .select(
+                *by,
+                status_of(F.col("summary.errors"), F.col("summary.security")),
+                "summary",
+                score_newest(F.col("hourly_volume")).alias("noise"),
+                *LIST_SECTIONS,
+            )
+        )
+
+
+def build_report(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row with ``status``, ``summary``, ``noise`` and the lists; with ``by``, one per group."""
+    return Findings.of(events, by).report(by)
 
 
 def host_overview(reports: DataFrame) -> DataFrame:
@@ -87,13 +112,90 @@ def host_overview(reports: DataFrame) -> DataFrame:
     )
 
 
-def _as_entries(rows: DataFrame, section: str, by: Sequence[str]) -> DataFrame:
-    fields = [name for name in rows.columns if name not in by]
-    return rows.select(*by, F.struct(*fields).alias(section))
+def _merged_figures() -> list[Column]:
+    return [merge(name).alias(name) for name, merge in _FIGURES.items()]
+
+
+def _tallies(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The figures per hour and pair of tags, per process and per machine, from one scan."""
+    attempted_at = F.when(is_refused_credential(), F.col("ts"))
+    figures = {
+        "total": F.lit(1),
+        "errors": has_severity("ERROR").cast("int"),
+        "warnings": has_severity("WARN").cast("int"),
+        "security": has_severity("SECURITY").cast("int"),
+        "attempts": attempted_at.isNotNull().cast("int"),
+        **dict.fromkeys(["earliest", "latest"], F.col("ts")),
+        **dict.fromkeys(["first", "last"], attempted_at),
+    }
+    # Renamed, so that any of them can also be one of the keys.
+    facets = {f"of_{name}": F.col(name) for name in ("severity", "event_type", "process", "host")}
+    rows = events.select(*by, hour_start(), *(c.alias(n) for n, c in (facets | figures).items()))
+    sets = [["hour", "of_severity", "of_event_type"], ["of_process"], ["of_host"]]
+    grouped = rows.groupingSets([[*by, *keys] for keys in sets], *by, "hour", *facets)
+    return grouped.agg(*_merged_figures())
+
+
+def _merged(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The figures of each ``hour``, and of each ``name`` of the other facets."""
+    named = ", ".join(
+        f"'{facet}', NULL, of_{facet}" for facet in ("severity", "event_type", "process", "host")
+    )
+    facets = F.expr(f"stack(5, 'hour', hour, NULL, {named})").alias("facet", "hour", "name")
+    return (
+        tallies.select(*by, facets, *_FIGURES)
+        .where("hour IS NOT NULL OR name IS NOT NULL")
+        .groupBy(*by, "facet", "hour", "name")
+        .agg(*_merged_figures())
+    )
+
+
+def _of(facet: str, value: Column) -> Column:
+    return F.when(F.col("facet") == facet, value)
+
 
+def _count_entries() -> dict[str, Column]:
+    name, count = F.col("name"), F.col("total").alias("count")
+    attempts = F.struct(name.alias("process"), "attempts", "first", "last")
+    errors = F.struct("hour", F.col("errors").alias("count"))
+    return {
+        "failed_login_sources": _of("process", F.when(F.col("attempts") > 0, attempts)),
+        "errors_by_hour": _of("hour", F.when(F.col("errors") > 0, errors)),
+        "severity_split": _of("severity", F.struct(name.alias("severity"), count)),
+        "event_type_split": _of("event_type", F.struct(name.alias("event_type"), count)),
+        "hourly_volume": _of("hour", F.struct("hour", "total", "errors", "security")),
+    }
 
-def _event_entries(events: DataFrame, by: Sequence[str]) -> DataFrame:
+
+def _event_entries(listed: DataFrame, by: Sequence[str]) -> DataFrame:
     message = clip(F.col("message"), SHOWN_MESSAGE_LENGTH).alias("message")
     event = F.struct("ts", "host", "process", message).alias("event")
-    listed = overview.event_lists(events, _EVENT_SECTIONS, by)
-    return listed.select(*by, "section", "position", event)
+    numbered = overview.NEWEST_EVENTS.numbered(listed, SHOWN_ENTRIES, [*by, "section"])
+    return numbered.select(*by, "section", "position", event)
+
+
+def _summary() -> Column:
+    counted = ("total", "errors", "warnings", "security")
+    return F.struct(
+        *(F.zeroifnull(F.sum(_of("hour", F.col(name)))).alias(name) for name in counted),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.count_if(F.col("facet") == "host").alias("hosts"),
+        F.count_if(F.col("facet") == "process").alias("processes"),
+    ).alias("summary")
+
+
+def _sections() -> dict[str, Column]:
+    """Aggregates for the lists. All hours are collected, which the calendar keeps few."""
+    sections = {
+        "failed_login_sources": overview.MOST_ATTEMPTS.collect("failed_login_sources"),
+        "errors_by_hour": F.slice(overview.WORST_HOURS.collect("errors_by_hour"), 1, _WORST_HOURS),
+        "noisiest_processes": overview.MOST_ERRORS.collect("noisiest_processes"),
+        "severity_split": overview.COMMONEST_SEVERITY.collect("severity_split"),
+        "event_type_split": overview.COMMONEST_TYPE.collect("event_type_split"),
+        "hourly_volume": F.slice(overview.NEWEST_HOURS.collect("hourly_volume"), 1, _NEWEST_HOURS),
+    }
+    for name, event_list in _EVENT_SECTIONS.items():
+        entry = F.when(F.col("section") == name, F.struct("position", "event"))
+        sections[name] = F.slice(F.sort_array(F.collect_list(entry))["event"], 1, event_list.limit)
+    return sections

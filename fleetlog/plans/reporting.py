@@ -1,12 +1,14 @@
 """Building, storing and publishing reports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.functions.clock import wall_clock
 from fleetlog.operators.pages import host_folder, report_page
-from fleetlog.operators.report import build_report
+from fleetlog.operators.report import Findings, build_report
 from fleetlog.sources.named_files import write_named_files
 from fleetlog.sources.report_store import ReportStore
 from fleetlog.sources.storage import no_rows
@@ -21,7 +23,7 @@ class ReportSite:
     """The reports under one location.
 
     ``fleet`` and ``hosts`` hold the snapshots. The fleet's pages lie in ``pages`` and each
-    machine's in ``pages/hosts/<machine>``, as ``<stamp>.html`` and ``latest.html``.
+    machine's in ``pages/hosts/<machine>``, under their time stamp and as ``latest.html``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -30,6 +32,30 @@ class ReportSite:
         self.hosts = ReportStore(spark, f"{location}/hosts")
         self.pages = f"{location}/pages"
 
+    def update(
+        self, events: DataFrame, generated_at: datetime, per_host: bool = False
+    ) -> tuple[DataFrame, str]:
+        """Store and publish the fleet's report, and if asked every machine's from the same scans.
+
+        Returns the fleet's report as stored, and the location of the newest page.
+        """
+        findings = Findings.of(events, ["host"] if per_host else [])
+        report = self.fleet.write_snapshot(findings.report(), generated_at)
+        page = self.publish_fleet_page().select("page_path").first()[0]
+        if per_host:
+            self.hosts.write_snapshot(findings.report(["host"]), generated_at)
+            self.publish_host_pages()
+        return report, f"{self.pages}/{page}"
+
+    def store_past_reports(self, events: DataFrame, moments: Sequence[datetime]) -> None:
+        """For each moment, store the fleet's report over the events that were loaded before it."""
+        seen_from = [F.when(F.col("ingested_at") < wall_clock(m), wall_clock(m)) for m in moments]
+        dated = events.withColumn("seen_from", F.array_min(F.array(*seen_from)))
+        findings = Findings.of(dated, ["seen_from"])
+        for moment in moments:
+            loaded = findings.where(F.col("seen_from") <= wall_clock(moment))
+            self.fleet.write_snapshot(loaded.report(), moment)
+
     def store_fleet_report(self, events: DataFrame, generated_at: datetime) -> DataFrame:
         """Store the report over all events, and return it as stored."""
         return self.fleet.write_snapshot(build_report(events), generated_at)
@@ -54,22 +80,23 @@ class ReportSite:
 
     def publish_fleet_page(self) -> DataFrame:
         """Write the page of the latest fleet report; returns its paths and ``html``."""
-        return self._publish(self.fleet.latest_snapshot(), [], F.lit("all machines"), F.lit(""))
+        name = F.concat(F.lit("report_"), _stamp("_"))
+        return self._publish(self.fleet.latest_snapshot(), [], F.lit("all machines"), F.lit(""), name)
 
     def publish_host_pages(self) -> DataFrame:
         """Write the page of every machine's latest report; returns their paths and ``html``."""
         folder = F.concat(F.lit("hosts/"), host_folder(F.col("host")), F.lit("/"))
-        return self._publish(self.hosts.latest_snapshot(), ["host"], F.col("host"), folder)
+        reports = self.hosts.latest_snapshot()
+        return self._publish(reports, ["host"], F.col("host"), folder, _stamp("T"))
 
     def _publish(
-        self, reports: DataFrame, keys: list[str], subject: Column, folder: Column
+        self, reports: DataFrame, keys: list[str], subject: Column, folder: Column, name: Column
     ) -> DataFrame:
-        stamp = F.translate(F.col("generated_at").cast("string"), " -:", "T")
         pages = reports.select(
             *keys,
             "generated_at",
             "status",
-            F.concat(folder, stamp, F.lit(".html")).alias("page_path"),
+            F.concat(folder, name, F.lit(".html")).alias("page_path"),
             F.concat(folder, F.lit("latest.html")).alias("latest_path"),
             report_page(subject).alias("html"),
         )
@@ -77,3 +104,8 @@ class ReportSite:
         content = F.col("html").cast("binary").alias("content")
         write_named_files(pages.select(paths, content), self.pages)
         return pages
+
+
+def _stamp(separator: str) -> Column:
+    """The digits of ``generated_at``, with the separator between date and time."""
+    return F.translate(F.col("generated_at").cast("string"), " -:", separator)

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import wall_clock
 from fleetlog.operators import overview, report
 from fleetlog.plans.reporting import ReportSite
 from fleetlog.sources import scratch
@@ -84,10 +83,8 @@ def report_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     events = read_events(spark, sf_dir)
     site, last_run = ReportSite(spark, scratch.new_folder(spark)), _last_run(events)
-    for hours_ago in (2, 1, 0) if last_run else ():
-        generated_at = last_run - timedelta(hours=hours_ago)
-        loaded = events.where(F.col("ingested_at") < wall_clock(generated_at))
-        site.store_fleet_report(loaded, generated_at)
+    if last_run:
+        site.store_past_reports(events, [last_run - timedelta(hours=ago) for ago in (2, 1, 0)])
     return site.fleet_history()
 
 
