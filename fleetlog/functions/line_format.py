@@ -22,6 +22,26 @@ _TIME_AND_HOST = r"\s+[0-9][0-9]:[0-9][0-9]:[0-9][0-9]\s+\S+"
 _PROCESS_PID_AND_MESSAGE = r"\s[^\[:]+(?:\[[0-9]+\])?:\s."
 _LINE = rf"(?sU)^({_MONTH_AND_DAY}{_TIME_AND_HOST}){_PROCESS_PID_AND_MESSAGE}"
 
+# What some senders write instead: a priority in front, and a full stamp with its zone.
+_PRIORITY = r"^<[0-9]{1,3}>"
+_FULL_STAMP = (
+    r"^(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})"
+)
+
+
+def classic_form(line: Column) -> tuple[Column, Column]:
+    """A line without its priority and with a full stamp written the classic way, and that year.
+
+    The time stays as written, without fraction or offset. The year is null without a full stamp.
+    """
+    bare = F.regexp_replace(line, _PRIORITY, "")
+    stamp = F.regexp_substr(bare, F.lit(_FULL_STAMP))
+    month = F.get(F.lit(list(MONTH_NAMES)), F.substring(stamp, 6, 2).cast("int") - 1)
+    day_and_time = F.translate(F.substring(stamp, 8, 12), "-T", "  ")
+    rewritten = F.concat(month, day_and_time, F.substr(bare, F.length(stamp) + 1))
+    return F.coalesce(rewritten, bare), F.substring(stamp, 1, 4).cast("int")
+
 
 def line_header(line: Column) -> Column:
     """The line up to the end of its host, or an empty string if it is off the grammar."""

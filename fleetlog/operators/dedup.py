@@ -2,17 +2,21 @@
 
 A line is identified by the exact pair ``(source_file, raw_line)``. Both the delivery and the stored
 history are reduced to distinct pairs before they meet, so a line that was repeated a billion times
-crosses the network once per task.
+crosses the network once per task. Stored text never does: only the days that the delivery spells are
+read, and their lines are joined by SHA-256 digest.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.line_format import STORED_TEXT_LENGTH
+from fleetlog.functions.line_format import STORED_TEXT_LENGTH, line_day
 from fleetlog.functions.text import clip
 from fleetlog.operators.parsing import Year, date_lines, to_events
+from fleetlog.sources import scratch
 
 IDENTITY = ("source_file", "raw_line")
 
@@ -54,15 +58,62 @@ def distinct_lines(
     )
 
 
+def distinct_events(events: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Of events that are parsed already, the first by ``order`` for each identity."""
+    others = [name for name in events.columns if name not in (*order, *IDENTITY)]
+    firsts = _with_key(events).groupBy(_KEY).agg(F.min(F.struct(*order, *others)).alias("first"))
+    return firsts.select(*_KEY, "first.*")
+
+
 def across_groups(distinct: DataFrame) -> DataFrame:
     """Merge rows of ``distinct_lines`` from several groups or deliveries into one per identity."""
     merged = F.sum("copies").alias("copies"), F.min("first").alias("first")
     return distinct.groupBy(_KEY).agg(*merged)
 
 
-def unstored(distinct: DataFrame, history: DataFrame) -> DataFrame:
-    """The parsing rows of ``distinct_lines`` whose identity ``history`` lacks."""
-    return distinct.where(_parses()).join(_stored_keys(history), _KEY, "left_anti")
+def lines_per_day(distinct: DataFrame) -> dict[int, int]:
+    """The number of distinct lines for each month and day that they spell."""
+    parsing = distinct.where(F.col("raw_line").isNotNull())
+    return dict(parsing.groupBy(line_day(F.col("raw_line"))).count().collect())
+
+
+def comparable_history(
+    stored: DataFrame, distinct: DataFrame, days: dict[int, int], max_broadcast: int = 1_000_000
+) -> DataFrame:
+    """The rows of an event table that might equal one of the ``distinct`` lines.
+
+    Only the partitions of the delivered ``days`` are read. A few late lines must not send a whole
+    day of digests through a shuffle, so the thinnest days are screened against the fingerprints of
+    their lines. At most ``max_broadcast`` of these are broadcast; other days are passed on whole.
+    """
+    thinnest_first = sorted(days, key=days.get)
+    fitting = bisect_right(list(accumulate(days[day] for day in thinnest_first)), max_broadcast)
+    thin, busy = thinnest_first[:fitting], thinnest_first[fitting:]
+    hashes = distinct.where(line_day(F.col("raw_line")).isin(thin)).select("fingerprint")
+    screened = stored.where(F.col("line_day").isin(thin)).join(
+        F.broadcast(hashes), fingerprint() == F.col("fingerprint"), "left_semi"
+    )
+    return screened.unionByName(stored.where(F.col("line_day").isin(busy)))
+
+
+def unstored(distinct: DataFrame, history: DataFrame, days: dict[int, int] | None = None) -> DataFrame:
+    """The parsing rows of ``distinct_lines`` whose identity ``history`` lacks; see ``mark_stored``."""
+    marked = mark_stored(distinct.where(_parses()), history, days)
+    return marked.where(~F.col("already_stored")).drop("already_stored")
+
+
+def mark_stored(
+    distinct: DataFrame, history: DataFrame, days: dict[int, int] | None = None
+) -> DataFrame:
+    """Add ``already_stored``. Loads and dry runs all look their lines up through this function.
+
+    ``distinct`` is read several times, and ``history`` has a ``line_day``. A caller that has
+    ``lines_per_day`` already can pass them.
+    """
+    compared = comparable_history(history, distinct, lines_per_day(distinct) if days is None else days)
+    stored = compared.select(_digest()).distinct().withColumn("already_stored", F.lit(True))
+    marked = distinct.select("*", _digest()).join(stored, "digest", "left")
+    return marked.drop("digest").fillna({"already_stored": False})
 
 
 def first_copies(distinct: DataFrame) -> DataFrame:
@@ -75,7 +126,7 @@ def new_events(
     lines: DataFrame, history: DataFrame, order: Sequence[str] = LINE_ORDER, year: Year = None
 ) -> DataFrame:
     """The events that loading ``lines`` would add to ``history``; only these get tagged."""
-    return first_copies(unstored(distinct_lines(lines, order, year), history))
+    return first_copies(unstored(scratch.materialize(distinct_lines(lines, order, year)), history))
 
 
 def line_copies(lines: DataFrame, history: DataFrame, year: Year = None) -> DataFrame:
@@ -91,21 +142,34 @@ def line_copies(lines: DataFrame, history: DataFrame, year: Year = None) -> Data
         F.min("file_id").alias("first_file_id"),
         F.min_by("line_no", "file_id").alias("first_line_no"),
     )
-    return _mark_stored(per_line, history).drop("fingerprint")
+    return mark_stored(scratch.materialize(per_line), history).drop("fingerprint")
 
 
-def ingest_stats(lines: DataFrame, history: DataFrame, year: Year = None) -> DataFrame:
-    """What loading ``lines`` would do, without doing it; see ``account_for_lines``."""
-    marked = _mark_stored(distinct_lines(lines, (), year), history)
+def ingest_stats(
+    lines: DataFrame, events: DataFrame, history: DataFrame, year: Year = None
+) -> DataFrame:
+    """What loading ``lines`` would do to ``events``, without doing it; see ``account_for_lines``."""
+    marked = mark_stored(scratch.materialize(distinct_lines(lines, (), year)), history)
     is_new = _parses() & ~F.col("already_stored")
     tallies = tally_lines(marked, inserted=is_new.cast("long"))
-    return account_for_lines(tallies, rows_before=history.agg(F.count("*")).scalar())
+    return account_for_lines(tallies, rows_before=events.agg(F.count("*")).scalar())
 
 
-def tally_lines(distinct: DataFrame, inserted: Column) -> DataFrame:
+def group_counts(distinct: DataFrame, fresh: DataFrame, by: str) -> DataFrame:
+    """Inserted, duplicate and unparsed lines per group. A new line counts for its first copy's."""
+    credited = fresh.select(F.col("first")[by].alias(by), F.lit(1).alias("inserted"))
+    tallies = tally_lines(distinct, F.lit(0), by).unionByName(credited, allowMissingColumns=True)
+    return tallies.groupBy(by).agg(
+        F.sum("inserted").alias("inserted"),
+        (F.zeroifnull(F.sum("parsed")) - F.sum("inserted")).alias("duplicates"),
+        F.zeroifnull(F.sum("unparsed")).alias("unparsed"),
+    )
+
+
+def tally_lines(distinct: DataFrame, inserted: Column, by: str = "source_file") -> DataFrame:
     """Rows of ``distinct_lines`` as the input of ``account_for_lines``."""
     return distinct.select(
-        "source_file",
+        by,
         inserted.alias("inserted"),
         F.when(_parses(), F.col("copies")).alias("parsed"),
         F.when(~_parses(), F.col("copies")).alias("unparsed"),
@@ -148,10 +212,7 @@ def _with_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", fingerprint())
 
 
-def _stored_keys(history: DataFrame) -> DataFrame:
-    return _with_key(history).select(_KEY).distinct()
-
-
-def _mark_stored(distinct: DataFrame, history: DataFrame) -> DataFrame:
-    stored = _stored_keys(history).withColumn("already_stored", F.lit(True))
-    return distinct.join(stored, _KEY, "left").fillna({"already_stored": False})
+def _digest() -> Column:
+    """SHA-256 of a row's identity. The length keeps the end of the name apart from the line."""
+    identity = F.concat_ws(":", F.octet_length("source_file"), *IDENTITY)
+    return F.unhex(F.sha2(identity, 256)).alias("digest")

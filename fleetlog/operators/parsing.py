@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.line_format import (
     STORED_TEXT_LENGTH,
+    classic_form,
     line_fields,
     line_header,
     log_timestamp,
@@ -21,10 +22,9 @@ Year = int | Column | None
 
 def date_lines(lines: DataFrame, year: Year = None) -> DataFrame:
     """Add each line's ``header`` and its time ``ts``, which is null unless the line parses."""
-    year_column = F.year(F.current_date()) if year is None else F.lit(year)
     matched = lines.withColumn("matched", F.nullif(line_header(F.col("line")), F.lit("")))
     header = F.col("matched")
-    dated = F.struct(header.alias("header"), log_timestamp(header, year_column).alias("ts"))
+    dated = F.struct(header.alias("header"), log_timestamp(header, _year(year)).alias("ts"))
     # Filters are not pushed through a generator, so none of them repeats the regular expression.
     return matched.select(*lines.columns, F.inline(F.array(dated)))
 
@@ -79,7 +79,26 @@ def parse_lines(lines: DataFrame, year: Year = None) -> DataFrame:
     return to_events(parsing)
 
 
+def parse_extended_lines(lines: DataFrame, year: Year = None) -> DataFrame:
+    """Like ``parse_lines``, but a line may also start with a priority or have a full date stamp.
+
+    An example with both is ``<13>2024-03-12T07:15:02.5+01:00 HOST PROCESS: MESSAGE``. ``raw_line``
+    keeps the line as it came.
+    """
+    classic, stated_year = classic_form(F.col("line"))
+    rewritten = lines.withColumns(
+        {"as_it_came": F.col("line"), "line": classic, "stated_year": stated_year}
+    )
+    events = parse_lines(rewritten, F.coalesce("stated_year", _year(year)))
+    raw_line = clip(F.col("as_it_came"), STORED_TEXT_LENGTH)
+    return events.withColumn("raw_line", raw_line).drop("as_it_came", "stated_year")
+
+
 def rejected_lines(lines: DataFrame, year: Year = None) -> DataFrame:
     """The lines that ``parse_lines`` leaves out, unchanged, each with its ``reason``."""
     _, rejected = split_rejects(date_lines(lines, year))
     return rejected
+
+
+def _year(year: Year) -> Column:
+    return F.year(F.current_date()) if year is None else F.lit(year)

@@ -8,7 +8,7 @@ from fleetlog.operators import dedup
 from fleetlog.operators.multiline import BLOCK_LINES
 from fleetlog.operators.parsing import Year
 from fleetlog.operators.salting import join_salted, salts_of
-from fleetlog.plans.ingest import comparable_history, lines_per_day, load_lines
+from fleetlog.plans.ingest import load_lines
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
@@ -71,9 +71,8 @@ def _load_runs(
     before = table.read()
     per_run = dedup.distinct_lines(lines, _RUN_ORDER, year, by=["run_hour"])
     with scratch.materialized(per_run) as distinct:
-        days = lines_per_day(distinct)
-        history = comparable_history(table.with_archived(before), distinct, days)
-        with scratch.materialized(dedup.unstored(dedup.across_groups(distinct), history)) as fresh:
+        unstored = dedup.unstored(distinct, table.with_archived(before))
+        with scratch.materialized(dedup.across_groups(unstored)) as fresh:
             runs = _run_counts(files, distinct, fresh, before.count())
 
             def record(folder: str) -> None:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.operators import collection, dedup, multiline, parsing
-from fleetlog.plans import catch_up, ingest
+from fleetlog.plans import catch_up, ingest, quarantine, tails
 from fleetlog.sources import scratch
 from fleetlog.sources.event_table import EventTable
-from fleetlog.sources.tables import read_events, read_table
+from fleetlog.sources.tables import read_events, read_history, read_table
 
 # Lines carry no year; these queries read the delivery in ``log_lines`` as of this one.
 DELIVERY_YEAR = 2024
@@ -31,26 +31,43 @@ def tag_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the lines that can't become events in quarantine, each with its reason."""
     lines = read_table(spark, sf_dir, "log_lines")
-    return ingest.quarantine_rejects(lines, scratch.new_folder(spark), "log_lines", DELIVERY_YEAR)
+    folder = scratch.new_folder(spark)
+    return quarantine.quarantine_rejects(lines, folder, "log_lines", DELIVERY_YEAR)
+
+
+def recover_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Win back, into a copy of the event table, the lines rejected for a priority or a full date."""
+    lines, folder = read_table(spark, sf_dir, "log_lines"), scratch.new_folder(spark)
+    quarantine.quarantine_rejects(lines, folder, "log_lines", DELIVERY_YEAR)
+    recovered = quarantine.replay(folder, "log_lines", import_events(spark, sf_dir), DELIVERY_YEAR)
+    return recovered.select(*LOADED_COLUMNS)
+
+
+def follow_growing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pass on the new tail of each copy of a log file, and say how it changed since the last."""
+    follower = tails.FileFollower(spark, scratch.new_folder(spark))
+    follower.follow(read_table(spark, sf_dir, "log_files"), read_table(spark, sf_dir, "log_lines"))
+    return follower.changes()
 
 
 def dedupe_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct lines of the delivery: how often each came, and whether it is stored already."""
     lines = read_table(spark, sf_dir, "log_lines")
-    return dedup.line_copies(lines, read_events(spark, sf_dir), DELIVERY_YEAR)
+    return dedup.line_copies(lines, read_history(spark, sf_dir), DELIVERY_YEAR)
 
 
 def new_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of a load: the events that it would append."""
     lines = read_table(spark, sf_dir, "log_lines")
-    fresh = dedup.new_events(lines, read_events(spark, sf_dir), year=DELIVERY_YEAR)
+    fresh = dedup.new_events(lines, read_history(spark, sf_dir), year=DELIVERY_YEAR)
     return fresh.select(*LOADED_COLUMNS)
 
 
 def ingest_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserted, duplicate and unparsed lines of a load, per file name and in total."""
     lines = read_table(spark, sf_dir, "log_lines")
-    return dedup.ingest_stats(lines, read_events(spark, sf_dir), DELIVERY_YEAR)
+    events, history = read_events(spark, sf_dir), read_history(spark, sf_dir)
+    return dedup.ingest_stats(lines, events, history, DELIVERY_YEAR)
 
 
 def ingest_hourly_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,48 +2,68 @@
 
 _SPACES = r"\t-\r\x{85}\pZ"
 _GAP = f"[{_SPACES}]+"
-_GRAMMAR = (
-    rf"(?s)^([\pL\pN_]{{3}}){_GAP}(\d\d?){_GAP}(\d\d):(\d\d):(\d\d){_GAP}([^{_SPACES}]+){_GAP}"
-    rf"([^\[:]+)(?:\[(\d+)\])?:{_GAP}(.+)$"
-)
+_SENDER_AND_MESSAGE = rf"{_GAP}([^{_SPACES}]+){_GAP}([^\[:]+)(?:\[(\d+)\])?:{_GAP}(.+)$"
+_STAMP = rf"([\pL\pN_]{{3}}){_GAP}(\d\d?){_GAP}(\d\d):(\d\d):(\d\d)"
+_FULL_STAMP = r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 
 
 def _stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{_GAP}|{_GAP}$', '', 'g')"
 
 
-_SPLIT_LINES = f"""
-SELECT file_id, line_no, source_file, line, left(line, 2000) AS raw_line, part.host <> '' AS fits,
-       CASE WHEN part.hh < '24' AND part.mm < '60' AND part.ss < '60' THEN try_strptime(
-           concat_ws(' ', 2024, month_name, part.dd, part.hh, part.mm, part.ss), '%Y %b %d %H %M %S'
-       ) END AS ts,
-       part.host AS host, {_stripped("part.process")} AS process,
-       try_cast(part.pid AS INTEGER) AS pid, {_stripped("part.message")} AS whole_message,
-       left(whole_message, 2000) AS message
-FROM (
-    SELECT *, regexp_extract(
-               line, '{_GRAMMAR}',
-               ['mon', 'dd', 'hh', 'mm', 'ss', 'host', 'process', 'pid', 'message']
-           ) AS part,
-           CASE WHEN regexp_matches(line, '^(Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)')
-                THEN left(line, 3) ELSE 'Jan' END AS month_name
-    FROM log_lines
-)
-"""
-
-TAGGED_EVENTS = f"""
-SELECT *,
-       CASE WHEN regexp_matches(said, 'error|failed|failure|critical|fatal|panic') THEN 'ERROR'
-            WHEN regexp_matches(said, 'warn|warning|deprecated') THEN 'WARN'
-            WHEN regexp_matches(said, 'invalid|refused|denied|unauthorized|reject') THEN 'SECURITY'
-            ELSE 'INFO' END AS severity,
-       CASE WHEN regexp_matches(lower(process), 'sshd|su|sudo|pam|login') THEN 'auth'
-            WHEN regexp_matches(said, 'oom|out of memory|killed process') THEN 'memory'
-            WHEN regexp_matches(lower(process), 'systemd|kernel|init')
-              OR regexp_matches(said, 'started|stopped|restart|failed to start') THEN 'service'
-            ELSE 'general' END AS event_type
-FROM (SELECT *, lower(whole_message) AS said FROM ({_SPLIT_LINES}) WHERE ts IS NOT NULL)
-"""
+def _split(lines: str, stamp: str) -> str:
+    """The fields of ``lines``. The pattern ``stamp`` captures a full stamp, then a classic one."""
+    return f"""
+    SELECT file_id, line_no, source_file, line, left(line, 2000) AS raw_line,
+           part.host <> '' AS fits,
+           CASE WHEN part.whole >= '0001' THEN try_cast(part.whole AS TIMESTAMP)
+                WHEN part.hh < '24' AND part.mm < '60' AND part.ss < '60' THEN try_strptime(
+                    concat_ws(' ', 2024, month_name, part.dd, part.hh, part.mm, part.ss),
+                    '%Y %b %d %H %M %S'
+                ) END AS ts,
+           part.host AS host, {_stripped("part.process")} AS process,
+           try_cast(part.pid AS INTEGER) AS pid, {_stripped("part.message")} AS whole_message,
+           left(whole_message, 2000) AS message
+    FROM (
+        SELECT *, regexp_extract(
+                   line, '(?s)^{stamp}{_SENDER_AND_MESSAGE}',
+                   ['whole', 'mon', 'dd', 'hh', 'mm', 'ss', 'host', 'process', 'pid', 'message']
+               ) AS part,
+               CASE WHEN regexp_matches(part['mon'], 'Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec')
+                    THEN part['mon'] ELSE 'Jan' END AS month_name
+        FROM {lines}
+    )
+    """
+
+
+def _tagged(split_lines: str) -> str:
+    return f"""
+    SELECT *, CASE
+        WHEN regexp_matches(said, 'error|failed|failure|critical|fatal|panic') THEN 'ERROR'
+        WHEN regexp_matches(said, 'warn|warning|deprecated') THEN 'WARN'
+        WHEN regexp_matches(said, 'invalid|refused|denied|unauthorized|reject') THEN 'SECURITY'
+        ELSE 'INFO'
+    END AS severity, CASE
+        WHEN regexp_matches(lower(process), 'sshd|su|sudo|pam|login') THEN 'auth'
+        WHEN regexp_matches(said, 'oom|out of memory|killed process') THEN 'memory'
+        WHEN regexp_matches(lower(process), 'systemd|kernel|init')
+          OR regexp_matches(said, 'started|stopped|restart|failed to start') THEN 'service'
+        ELSE 'general'
+    END AS event_type
+    FROM (SELECT *, lower(whole_message) AS said FROM ({split_lines}) WHERE ts IS NOT NULL)
+    """
+
+
+def _unstored(events: str) -> str:
+    return f"""
+    SELECT source_file, raw_line, ts, host, process, pid, message, severity, event_type
+    FROM ({events}) ANTI JOIN log_events USING (source_file, raw_line)
+    QUALIFY row_number() OVER (PARTITION BY source_file, raw_line ORDER BY file_id, line_no) = 1
+    """
+
+
+_SPLIT_LINES = _split("log_lines", f"(){_STAMP}")
+TAGGED_EVENTS = _tagged(_SPLIT_LINES)
 
 PARSED_LINES = f"""
 SELECT file_id, line_no, source_file, ts, host, process, pid, message, raw_line
@@ -69,10 +89,35 @@ USING (source_file, raw_line)
 GROUP BY source_file, raw_line
 """
 
-NEW_EVENTS = f"""
-SELECT source_file, raw_line, ts, host, process, pid, message, severity, event_type
-FROM ({TAGGED_EVENTS}) ANTI JOIN log_events USING (source_file, raw_line)
-QUALIFY row_number() OVER (PARTITION BY source_file, raw_line ORDER BY file_id, line_no) = 1
+NEW_EVENTS = _unstored(TAGGED_EVENTS)
+
+RECOVERED_EVENTS = _unstored(
+    _tagged(_split(f"({REJECTED_LINES})", rf"(?:<\d{{1,3}}>)?(?:{_FULL_STAMP}|{_STAMP})"))
+)
+
+FILE_CHANGES = """
+WITH copies AS (
+    SELECT file_id, host, string_split(path, '/')[-1] AS file_name, coalesce(text, []) AS text,
+           CASE WHEN host IS NOT NULL THEN lag(file_id) OVER (
+               PARTITION BY host, file_name ORDER BY collected_at, file_id
+           ) END AS previous_id
+    FROM log_files
+    LEFT JOIN (SELECT file_id, list(line ORDER BY line_no) AS text FROM log_lines GROUP BY file_id)
+    USING (file_id)
+    WHERE size_bytes IS NOT NULL
+), compared AS (
+    SELECT own.*, len(own.text) AS lines, coalesce(len(earlier.text), 0) AS lines_before,
+           [i FOR i IN range(len(own.text))
+            IF own.text[i + 1] IS DISTINCT FROM earlier.text[i + 1]][1] AS differs_at
+    FROM copies AS own LEFT JOIN copies AS earlier ON earlier.file_id = own.previous_id
+)
+SELECT file_id, host, file_name, previous_id, lines,
+       least(differs_at, lines, lines_before) AS kept, lines - kept AS new_lines,
+       CASE WHEN previous_id IS NULL THEN 'first'
+            WHEN kept = lines AND kept = lines_before THEN 'unchanged'
+            WHEN kept = lines_before THEN 'grew'
+            WHEN kept = 0 THEN 'replaced' ELSE 'altered' END AS change
+FROM compared
 """
 
 INGEST_STATS = f"""

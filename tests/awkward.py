@@ -194,7 +194,12 @@ def _lines(random: Random) -> list[dict]:
             line = random.choice(pool)
             rows.append({"file_id": file_id, "line_no": line_no, "source_file": name, "line": line})
     random.shuffle(rows)
-    return rows
+    stamps = ["2024-03-10T02:30:00.5+01:00", "<7>1999-12-31T23:59:59Z", "2023-02-29T00:00:00Z"]
+    others = [f"<13>{line}" for line in pool[-40:]] + [f"{s} h1 su: denied" for s in stamps] * 2
+    return rows + [
+        {"file_id": 18, "line_no": number, "source_file": "syslog", "line": line}
+        for number, line in enumerate(others, 1)
+    ]
 
 
 def _files(random: Random) -> list[dict]:
@@ -202,7 +207,7 @@ def _files(random: Random) -> list[dict]:
         {
             "file_id": file_id,
             "host": random.choice(["h1", "h2", "H1", "", None]),
-            "path": f"landing/{file_id}",
+            "path": f"landing/{file_id}/{FILE_NAMES[file_id % 2]}",
             "collected_at": at(hours=24, minutes=random.randrange(400)),
             "size_bytes": random.choice([None, 0, 10, 10]),
         }

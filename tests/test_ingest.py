@@ -7,17 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlog.operators.dedup import distinct_lines
+from fleetlog.operators.dedup import comparable_history, distinct_lines, lines_per_day
 from fleetlog.plans.catch_up import catch_up
-from fleetlog.plans.ingest import (
-    backfill_archives,
-    backfill_files,
-    comparable_history,
-    ingest,
-    lines_per_day,
-    quarantine_rejects,
-)
+from fleetlog.plans.ingest import backfill_archives, backfill_files, ingest, load_lines
 from fleetlog.plans.maintenance import archive_old_events
+from fleetlog.plans.quarantine import quarantine_rejects
 from fleetlog.queries import loading, loading_sql
 from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.tables import read_table
@@ -34,6 +28,7 @@ from tests.support import (
     physical_plan,
     read_rows,
     write_log,
+    write_tables,
 )
 
 A, B, C = (f"Mar {day} 02:30:00 h1 app[1]: {text}" for day, text in zip((10, 11, 12), "abc"))
@@ -141,9 +136,10 @@ def test_backfilled_archives_match_brute_force(spark, request, tables):
     assert bag(loading.backfill_archives(spark, folder)) == bag(expected)
 
 
-def test_spreading_large_archives_keeps_their_first_copies(spark, awkward, table):
+def test_spreading_large_archives_keeps_their_first_copies(spark, awkward, table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     archives = read_table(spark, awkward, "log_archives")
-    events = backfill_archives(archives, table, spread_above_bytes=100).events
+    events = backfill_archives(archives, table).events
     expected = brute_force.backfill(read_rows(awkward, "log_archives"))
     assert bag(events.select(*loading.LOADED_COLUMNS)) == bag(expected)
 
@@ -214,3 +210,31 @@ def test_archived_lines_are_not_loaded_again(table, tmp_path):
     archive_old_events(table)
     assert counts(ingest([log], table, 2020)) == (0, 2, 0)
     assert (stored_lines(table), stored_lines(table.archive)) == ([], [A, B])
+
+
+def test_dry_runs_agree_with_the_load_after_archiving(spark, tmp_path):
+    folder = write_tables(tmp_path, log_lines=numbered_lines(A, C))
+    table = EventTable(spark, f"{folder}/log_events")
+    table.append(frame(spark, [event(at(days=-99), raw_line=A), event(raw_line=B)]))
+    archive_old_events(table)
+    assert [row.raw_line for row in loading.new_events(spark, folder).collect()] == [C]
+    copies = loading.dedupe_lines(spark, folder).select("raw_line", "already_stored")
+    assert dict(copies.collect()) == {A: True, C: False}
+    foretold, lines = bag(loading.ingest_stats(spark, folder)), read_table(spark, folder, "log_lines")
+    assert foretold == bag(load_lines(lines, table, (), 2024).stats)
+
+
+def test_the_stream_loads_files_of_any_name(table, tmp_path):
+    landing, checkpoint = tmp_path / "landing", str(tmp_path / "checkpoint")
+    names = ["syslog", "_app.log", ".hid.log", "_spool/auth.log", "hexname-41", "app-03:00.log"]
+    write_log(landing / names[1], A)
+    query = ingest_stream(str(landing), table, checkpoint, 2024, every="200 milliseconds")
+    try:
+        assert stored_lines(table) == [A]
+        for name in names:
+            write_log(tmp_path / "delivery" / name, A)
+        (tmp_path / "delivery").rename(landing / "2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(table.read().select("source_file")) == bag((Path(name).name,) for name in names)

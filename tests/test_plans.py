@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetlog.queries import fleet, loading, noise, overview, security, services, upkeep
+from fleetlog.sources import scratch
 from tests.support import physical_plan
 
 
@@ -51,8 +52,6 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of, query):
 
 @each(
     overview.build_report,
-    loading.new_events,
-    loading.ingest_stats,
     loading.collection_coverage,
     loading.stitch_multiline_events,
     noise.noise_alerts_zero_filled,
@@ -67,3 +66,25 @@ def test_top_lists_per_group_are_cut_before_the_shuffle(plan_of, query):
 )
 def test_nothing_is_broadcast_crossed_or_run_in_python(plan_of, query):
     assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow", plan_of(query))
+
+
+@each(loading.new_events, loading.ingest_stats, loading.dedupe_lines)
+def test_history_is_shuffled_as_digests_and_only_fingerprints_are_broadcast(plan_of, query):
+    plan = plan_of(query)
+    assert re.search(r"Exchange hashpartitioning\(digest.*\n.*Aggregate\(keys=\[digest#\d+\]", plan)
+    assert not re.search(r"Exchange.*raw_line|Cartesian|Python|InPandas|InArrow", plan)
+    assert re.findall(r"BroadcastExchange.*\n.*Project \[(\w+)#\d+L\]", plan) == ["fingerprint"]
+    assert plan.count("BroadcastExchange") == 1
+
+
+@each(overview.build_report, overview.host_reports, overview.report_snapshots)
+def test_reports_are_built_from_two_scans(plan_of, query, monkeypatch):
+    plans, checkpoint = [], scratch.checkpoint
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(scratch, "checkpoint", recorded)
+    assert "log_events" not in plan_of(query)
+    assert [plan.count("log_events.parquet") for plan in plans] == [1, 1]
