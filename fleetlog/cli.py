@@ -14,6 +14,7 @@ from fleetlog.plans import maintenance
 from fleetlog.plans.hourly import Mode, run_hourly
 from fleetlog.plans.ingest import backfill_files
 from fleetlog.plans.reporting import ReportSite
+from fleetlog.plans.run_log import RunLog
 from fleetlog.session import session_builder
 from fleetlog.sources import storage
 from fleetlog.sources.event_table import EventTable
@@ -78,7 +79,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = _VIEWS[args.view]
     inputs = [read_table(spark, args.data, "fleet_hosts")] if kind is SilentHosts else []
     view = kind(spark, args.output, *inputs)
-    view.start(stream_events(spark, args.data), args.every).awaitTermination()
+    view.start(stream_events(spark, args.data, view.location), args.every).awaitTermination()
     if not args.quiet:
         view.read().show()
 
@@ -107,6 +108,12 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     print(found[0])
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what each file gave in the latest run, those with most unparsed lines first."""
+    record = RunLog(EventTable(spark, args.table)).latest().drop("page_path")
+    record.orderBy(record.unparsed.desc(), "location").show(args.rows, truncate=False)
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old events to the table's archive."""
     table = EventTable(spark, args.table)
@@ -172,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("show", _show, reports=reports).add_argument("--host", help="one machine's report")
 
+    files = command("files", _files, table=table)
+    files.add_argument("--rows", type=int, default=50, help="print this many (default: 50)")
+
     archive = command("archive", _archive, table=table)
     archive.add_argument("--keep-days", type=int, default=7, help="days that stay (default: 7)")
 

@@ -1,5 +1,6 @@
-"""The scheduled job: load new lines, store the report, publish its page and print a summary."""
+"""The scheduled job: load new lines, store the report, publish its page and keep a record."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum
@@ -8,9 +9,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.operators.parsing import Year
-from fleetlog.plans.ingest import ingest
+from fleetlog.plans.ingest import load_lines
 from fleetlog.plans.reporting import ReportSite
+from fleetlog.plans.run_log import RunLog, file_outcomes
 from fleetlog.sources.event_table import EventTable
+from fleetlog.sources.log_files import FILE_ORDER, LogFiles
+
+logger = logging.getLogger(__name__)
 
 
 class Mode(Enum):
@@ -32,32 +37,35 @@ def run_hourly(
     per_host: bool = False,
     year: Year = None,
     generated_at: datetime | None = None,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """Run the job once. Returns one row: ``inserted``, and the headlines of the report, if any.
 
+    What each file gave is kept in the table's ``RunLog``; see ``file_outcomes`` for ``expected``.
     ``per_host`` also makes a report and a page for every machine. After a stop at any point, just
     run the job again.
     """
     table = EventTable(spark, table_location)
-    inserted = 0 if mode is Mode.REPORT_ONLY else ingest(log_paths, table, year).inserted
-    inserted_column = F.lit(inserted).cast("long").alias("inserted")
-    if mode is Mode.LOAD_ONLY:
-        return spark.range(1).select(inserted_column)
-
-    events = table.read()
     generated_at = generated_at or datetime.now().replace(microsecond=0)
-    site = ReportSite(spark, report_location)
-    report = site.store_fleet_report(events, generated_at)
-    site.publish_fleet_page()
-    if per_host:
-        site.store_host_reports(events, generated_at)
-        site.publish_host_pages()
+    inserted, outcomes, page = 0, None, None
+    if mode is not Mode.REPORT_ONLY:
+        files = LogFiles(spark, log_paths)
+        load = load_lines(files.lines(), table, FILE_ORDER, year, by="path")
+        inserted, outcomes = load.inserted, file_outcomes(files, load.groups, expected)
 
-    outcome = report.select(inserted_column, "summary.*", "status", "noise.*").drop(
-        "earliest", "latest", "hosts", "processes", "baseline_mean", "baseline_stdev"
-    )
-    if not quiet:
-        print(describe_run(outcome.first()))
+    headlines = spark.range(1).select()
+    if mode is not Mode.LOAD_ONLY:
+        report, page = ReportSite(spark, report_location).update(table.read(), generated_at, per_host)
+        logger.info("the report page is %s", page)
+        headlines = report.select("summary.*", "status", "noise.*").drop(
+            "earliest", "latest", "hosts", "processes", "baseline_mean", "baseline_stdev"
+        )
+    if outcomes is not None:
+        RunLog(table).record(outcomes, generated_at, page)
+
+    outcome = headlines.select(F.lit(inserted).cast("long").alias("inserted"), "*")
+    if page and not quiet:
+        print(f"{describe_run(outcome.first())}\nPage:   {page}")
     return outcome
 
 
