@@ -1,8 +1,8 @@
-"""Flapping, outages and memory kills."""
+"""Flapping, outages, memory kills and the incidents that they are part of."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlog.operators import services
+from fleetlog.operators import incidents, services
 from fleetlog.sources.tables import read_events
 
 
@@ -24,3 +24,8 @@ def service_failure_context(spark: SparkSession, sf_dir: str) -> DataFrame:
 def memory_kill_victims(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The programs that get killed for lack of memory: how often, where and at what size."""
     return services.memory_kill_victims(read_events(spark, sf_dir))
+
+
+def host_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each machine's attacks, error bursts, memory kills and failed starts, merged into incidents."""
+    return incidents.host_incidents(read_events(spark, sf_dir))

@@ -7,6 +7,7 @@ import pytest
 from fleetlog.queries import (
     fleet,
     fleet_sql,
+    incidents_sql,
     live,
     live_sql,
     loading,
@@ -28,6 +29,8 @@ STATED_IN_SQL = {
     loading.parse_lines: loading_sql.PARSED_LINES,
     loading.tag_lines: loading_sql.TAGGED_LINES,
     loading.rejected_lines: loading_sql.REJECTED_LINES,
+    loading.recover_rejected_lines: loading_sql.RECOVERED_EVENTS,
+    loading.follow_growing_files: loading_sql.FILE_CHANGES,
     loading.dedupe_lines: loading_sql.DISTINCT_LINES,
     loading.new_events: loading_sql.NEW_EVENTS,
     loading.ingest_stats: loading_sql.INGEST_STATS,
@@ -74,6 +77,7 @@ STATED_IN_SQL = {
     services.service_downtime: services_sql.SERVICE_DOWNTIME,
     services.service_failure_context: services_sql.SERVICE_FAILURE_CONTEXT,
     services.memory_kill_victims: services_sql.MEMORY_KILL_VICTIMS,
+    services.host_incidents: incidents_sql.HOST_INCIDENTS,
     fleet.host_recent_events: fleet_sql.HOST_RECENT_EVENTS,
     fleet.host_noisiest_processes: fleet_sql.HOST_NOISIEST_PROCESSES,
     fleet.fleet_severity_rollup: fleet_sql.FLEET_SEVERITY_ROLLUP,
