@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fleetlog.llm.arrays import scramble
+from fleetlog.llm.arrays import enumerate_runs, run_heads, scramble
 
 _BITS_PER_KEY = 32
 
@@ -47,11 +47,15 @@ class RepeatFilters:
         self.twice = np.zeros(words, np.uint64)
 
     def add(self, word: np.ndarray, bits: np.ndarray) -> None:
-        """Add located hashes. Those that share a word take turns."""
-        while len(word):
-            _, turn = np.unique(word, return_index=True)
-            self.merge(word[turn], bits[turn], np.uint64(0))
-            word, bits = np.delete(word, turn), np.delete(bits, turn)
+        """Add located hashes. Those that share a word are merged in pairs until one is left."""
+        order = np.argsort(word)
+        word, once, twice = word[order], bits[order], np.zeros_like(bits)
+        while len(firsts := np.flatnonzero(run_heads(word))) < len(word):
+            second = np.flatnonzero(enumerate_runs(np.diff(firsts, append=len(word)))[1] % 2)
+            twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
+            once[second - 1] |= once[second]
+            word, once, twice = (np.delete(values, second) for values in (word, once, twice))
+        self.merge(word, once, twice)
 
     def merge(self, word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
         """Take in distinct words of another pair."""

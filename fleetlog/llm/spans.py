@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 def without_spans(content: Column, spans: Column) -> Column:
     """The bytes of ``content`` outside ``spans``, an ordered array of disjoint ``(start, end)``."""
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(content).cast("long"))
 
-    # Casts between binary and string keep every byte, and only strings can be joined in one step.
-    def gap(start: Column, end: Column) -> Column:
-        return F.substring(content, start + 1, end - start).cast("string")
+    def cut(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.length(data).cast("long"))
+        # Casts between binary and string keep every byte, and only strings are joined in one step.
+        gaps = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        return F.array_join(gaps, "").cast("binary")
 
-    return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
+    # Bound to a variable, the content is computed once instead of once per span.
+    return F.transform(F.array(content), cut)[0]

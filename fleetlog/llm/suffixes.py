@@ -18,11 +18,13 @@ COVER = np.array([0, 1, 3, 7, 15, 31, 36, 54, 63])
 def suffix_ranks(symbols: np.ndarray, stride: int = 1) -> np.ndarray:
     """The rank of each suffix ``symbols[i::stride]`` among all of them, by prefix doubling.
 
-    The symbols and their number must stay below ``MAX_SYMBOLS``, and each of the last ``stride``
-    must occur nowhere else. Every round sorts only the suffixes that are still tied.
+    There may be ``MAX_SYMBOLS`` at most, and each of the last ``stride`` must occur nowhere else.
+    Every step sorts only the suffixes that are still tied.
     """
     if len(symbols) > MAX_SYMBOLS:
         raise ValueError(f"at most {MAX_SYMBOLS} symbols can be sorted at once")
+    if symbols.max() >= MAX_SYMBOLS:
+        _, symbols = np.unique(symbols, return_inverse=True)
     ranks = symbols.astype(np.int32)
     tied = np.arange(len(symbols))
     slots = tied.astype(np.int32)

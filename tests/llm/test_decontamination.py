@@ -13,6 +13,8 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, digest, documents, prose, table_rows, with_clashes
 from tests.support import bag, physical_plan
 
+SYMBOLS = st.sampled_from([1, 2, 3, 9, 2**21 + 1, 2**30])
+
 
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id BIGINT, text STRING").coalesce(1)
@@ -26,7 +28,7 @@ def assert_as_brute_force(spark, docs, items, window, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 9), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_locates_every_occurrence(text, phrase):
     index = FMIndex(np.array(text, int), sampling=4)
     [(first, end)] = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))

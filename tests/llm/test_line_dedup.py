@@ -19,7 +19,7 @@ def test_merged_filters_suspect_every_repeat_and_few_other_hashes():
     hashes = np.random.default_rng(0).integers(0, 2**63, 50_000, np.uint64)
     layout = Layout.sized_for(len(hashes), 1 << 20)
     left, right = RepeatFilters(layout.words), RepeatFilters(layout.words)
-    left.add(*layout.locate(np.concatenate([hashes[:30_000], hashes[:100]])))
+    left.add(*layout.locate(np.concatenate([hashes[:30_000], hashes[:100], hashes[[0] * 10**5]])))
     right.add(*layout.locate(np.concatenate([hashes[30_000:], hashes[100:200]])))
     left.merge(np.arange(layout.words), right.once, right.twice)
     suspected = layout.holds(left.twice, hashes)
