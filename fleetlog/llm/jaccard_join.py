@@ -224,6 +224,8 @@ def _verified(tiles: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
     """Links ``(a, b)`` between the labels of the similar sets in each tile."""
 
     def verify(tile: pa.Table) -> pa.Table:
+        # The links chosen depend on the order, and a retried task must choose the same ones.
+        tile = tile.sort_by("node")
         members = ShingleSets.unpacked(tile["shingles"].combine_chunks())
         links = list(spanning_links(members, tile["label"].to_numpy(), bands))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
