@@ -31,13 +31,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the long lines that many documents share, and recount ``n_chars`` where any went.
 
-    Every row stays, even if none of its lines does.
+    A document goes only if it loses lines and is left with nothing but whitespace.
     """
     cleaned = remove_repeated_lines(_wrapped(docs), **recipes.REPEATED_LINES)
     n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
     edited = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
     row = F.when(F.col("n_dropped") > 0, edited).otherwise(F.col("row"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    has_content = (F.col("n_dropped") == 0) | F.col("kept_text").rlike(r"\S")
+    return cleaned.where(has_content).select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Columns named like those of ``with_mixing_rates`` are replaced.
     """
-    return draw_copies(recipes.language_mix(docs, sf_dir).drop("posteriors"))
+    return draw_copies(recipes.balanced_mix(docs, sf_dir).drop("posteriors"))
 
 
 STAGES = [

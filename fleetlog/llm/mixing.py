@@ -1,11 +1,13 @@
-"""Resamples a corpus so that its domains have given shares of the tokens.
+"""Resamples a corpus so that its domains and its sources have given shares of the tokens.
 
 A document with ``n`` tokens and posteriors ``p`` that is drawn ``rate`` times adds ``rate * n * p``
-to the expected tokens of the domains. The rates minimise the squared gaps between those totals and
-their targets, by projected gradient descent from equal rates.
+to the expected tokens of the domains, and ``rate * n`` to those of its source. The rates minimise
+the squared gaps between all these totals and their targets, by projected gradient descent from
+equal rates.
 
-Each step is one aggregate over all documents. It moves a rate by ``p`` times one short vector, and
-clips it. So these vectors are the whole fit, and no rate has to be stored or joined back.
+Each step is one aggregate over all documents. It moves a rate by the document's memberships times
+one short vector, and clips it. So these vectors are the whole fit, and no rate has to be stored or
+joined back.
 """
 
 import logging
@@ -19,24 +21,27 @@ from pyspark.sql import functions as F
 from fleetlog.llm.domains import DomainModel, with_posteriors
 from fleetlog.sources import scratch
 
-_log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
+
+# Relative weights by name. That of ``None`` is for whatever has none of its own, and defaults to 0.
+Weights = Mapping[str | None, float]
 
 
 class Mixture(NamedTuple):
-    """A fit of rates, with the tokens per domain that were wanted and that it gives."""
+    """A fit of rates. Its vectors have an entry for each domain, and then one for each source."""
 
+    domains: int
     first_rate: float
     max_rate: float
     steps: list[list[float]]
-    target_tokens: np.ndarray
-    expected_tokens: np.ndarray
 
-    def rate(self) -> Column:
-        """The rate of a row with ``posteriors``."""
+    def rate(self, source: Column) -> Column:
+        """The rate of a row with ``posteriors`` that comes from the source of the given number."""
 
         def moved(rate: Column, step: Column) -> Column:
-            terms = (F.col("posteriors")[d] * step[d] for d in range(len(self.target_tokens)))
-            return F.least(F.greatest(sum(terms, rate), F.lit(0.0)), F.lit(self.max_rate))
+            terms = (F.col("posteriors")[domain] * step[domain] for domain in range(self.domains))
+            unclipped = sum(terms, rate + step[source + self.domains])
+            return F.least(F.greatest(unclipped, F.lit(0.0)), F.lit(self.max_rate))
 
         steps = F.from_json(F.lit(str(self.steps)), "ARRAY<ARRAY<DOUBLE>>")
         return F.aggregate(steps, F.lit(self.first_rate), moved)
@@ -44,91 +49,130 @@ class Mixture(NamedTuple):
 
 def fit_mixture(
     scored: DataFrame,
-    shares: np.ndarray,
+    domain_weights: np.ndarray,
+    source_weights: np.ndarray,
     total_tokens: float | None = None,
     max_rate: float = 8.0,
     tolerance: float = 1e-5,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit rates for rows ``(n_tokens, posteriors)``, which are read once per step.
+    """Fit rates for rows ``(n_tokens, posteriors, source)``, which are read once per step.
 
-    ``total_tokens`` defaults to those of the rows. The search ends when no domain is further from
-    its target, or still moves by more, than ``tolerance`` of the total. If the targets can't be met
-    with rates up to ``max_rate``, the result is the closest fit and a warning is logged.
+    ``source`` is a number, and a source without tokens gets no share. ``total_tokens`` defaults to
+    those of the rows. The search ends when nothing is further from its target than ``tolerance`` of
+    the total. If the targets can't be met with rates up to ``max_rate``, it ends when the totals
+    have stopped moving, with a warning.
     """
-    overlap = _overlap(scored, len(shares))
-    present = overlap.sum(axis=1)
-    total = present.sum() if total_tokens is None else total_tokens
-    first_rate = min(total / present.sum() if present.any() else 1, max_rate)
-    fit = Mixture(float(first_rate), float(max_rate), [], total * shares, first_rate * present)
-    if not present.any():
-        return fit
-    # The gaps are weighted by the inverse of this matrix. It is at least the curvature of the loss,
-    # so a whole step never overshoots; its diagonal part damps domains that can't be told apart.
-    weighting = np.linalg.pinv(0.9 * overlap + 0.1 * np.diag(np.maximum(present, fit.target_tokens)))
+    domains, sources = len(domain_weights), len(source_weights)
+    overlap = _overlap(scored, domains, sources)
+    present = overlap[:, domains:].sum(axis=1)
+    available = present[domains:].sum()
+    if not available:
+        return Mixture(domains, 1.0, float(max_rate), [])
+    total = available if total_tokens is None else total_tokens
+    shares = _shares(domain_weights), _shares(source_weights * (present[domains:] > 0))
+    targets = total * np.concatenate(shares)
+    fit = Mixture(domains, float(min(total / available, max_rate)), float(max_rate), [])
+    # The gaps are weighted by the inverse of this matrix. It exceeds the curvature of the loss, so a
+    # whole step never overshoots, and its diagonal part damps domains that can't be told apart.
+    weighting = np.linalg.pinv(overlap + 0.03 * np.diag(np.maximum(present, targets)))
+    expected = fit.first_rate * present
     for _ in range(max_steps):
-        gap = fit.target_tokens - fit.expected_tokens
-        if np.abs(gap).max() <= tolerance * total:
+        if np.abs(targets - expected).max() <= tolerance * total:
             return fit
-        before, fit = fit.expected_tokens, fit._replace(steps=[*fit.steps, (weighting @ gap).tolist()])
-        drawn = scored.select("posteriors", (fit.rate() * F.col("n_tokens")).alias("tokens"))
-        fit = fit._replace(expected_tokens=np.array(drawn.agg(_by_domain(len(shares))).first()[0]))
-        if np.abs(fit.expected_tokens - before).max() <= tolerance * total / 10:
+        fit.steps.append((weighting @ (targets - expected)).tolist())
+        before, expected = expected, _totals(scored, fit.rate(F.col("source")), domains, sources)
+        if np.abs(expected - before).max() <= tolerance * total / 10:
             break
-    _log.warning("wanted %s tokens per domain, got %s", fit.target_tokens, fit.expected_tokens)
+    logger.warning("wanted %s tokens per domain and source, got %s", targets, expected)
     return fit
 
 
 def with_mixing_rates(
     docs: DataFrame,
     model: DomainModel,
-    weights: Mapping[str, float],
-    other_weight: float = 0.0,
+    domain_weights: Weights,
+    source_weights: Weights | None = None,
     total_tokens: float | None = None,
     max_rate: float = 8.0,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``copies`` to ``(doc_id, text)``.
 
-    The model's domains get tokens in proportion to their ``weights``, or to ``other_weight`` if they
-    have none; weights of domains that it doesn't know are ignored. ``posteriors`` maps each domain
-    to its probability, and ``domain`` is the likeliest, or the first by name of a tie. ``copies`` is
-    the rate rounded up or down by a hash of id and text, so that its expected value is the rate and
-    repeated rows agree. With a model without domains, ``domain`` is null and every rate is 1.
+    Each of the model's domains gets tokens in proportion to its weight. With ``source_weights`` so
+    does each named value of ``source``; all other values, and null, count as one source together.
+
+    ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first by
+    name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a hash
+    of id and text, so that its expected value is the rate and repeated rows agree.
     """
-    shares = np.array([weights.get(domain, other_weight) for domain in model.domains], float)
-    if len(shares) and not (shares.min() >= 0 and 0 < shares.sum() < np.inf):
-        raise ValueError(f"the weights of {model.domains} must not be negative, nor all zero")
+    by_domain = [domain_weights.get(name, domain_weights.get(None, 0)) for name in model.domains]
+    source, by_source = F.lit(0), [1]
+    if source_weights:
+        named = [name for name in source_weights if name is not None]
+        source = F.zeroifnull(F.array_position(_texts(named), F.col("source").cast("string")))
+        by_source = [source_weights.get(name, 0) for name in [None, *named]]
     scored = with_posteriors(docs, model)
-    with scratch.materialized(scored.select("n_tokens", "posteriors")) as table:
-        mixture = fit_mixture(table, shares / shares.sum(), total_tokens, max_rate)
-    names = F.array(*map(F.lit, model.domains)).cast("ARRAY<STRING>")
+    with scratch.materialized(scored.select("n_tokens", "posteriors", source.alias("source"))) as rows:
+        mixture = fit_mixture(rows, np.array(by_domain), np.array(by_source), total_tokens, max_rate)
+
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    return scored.withColumn("rate", mixture.rate()).withColumns(
+    return scored.withColumn("rate", mixture.rate(source)).withColumns(
         {
-            "domain": F.get(names, likeliest - 1),
-            "posteriors": F.map_from_arrays(names, "posteriors"),
+            "domain": F.get(_texts(model.domains), likeliest - 1),
+            "posteriors": F.map_from_arrays(_texts(model.domains), "posteriors"),
             "copies": F.floor(F.col("rate") + chance).cast("int"),
         }
     )
 
 
+def flattened_source_weights(docs: DataFrame, power: float = 0.5, max_named: int = 200) -> Weights:
+    """Weigh each ``source`` by a power of its number of documents, so that none drowns the others.
+
+    The sources beyond the ``max_named`` largest are weighed together, along with null.
+    """
+    sizes = scratch.checkpoint(docs.groupBy(F.col("source").cast("string").alias("name")).count())
+    named = dict(sizes.dropna().orderBy(F.desc("count"), "name").take(max_named))
+    rest = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(named.values())
+    return {name: size**power for name, size in (named | {None: rest}).items()}
+
+
 def draw_copies(rated: DataFrame) -> DataFrame:
     """Repeat each row as often as its ``copies`` say, numbered by ``copy`` from 1."""
     return rated.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _by_domain(domains: int) -> Column:
-    """Aggregate: ``tokens`` shared out among the domains by ``posteriors``."""
-    return F.array(*(F.sum(F.col("tokens") * F.col("posteriors")[d]) for d in range(domains)))
+def _texts(names: list[str] | tuple[str, ...]) -> Column:
+    return F.lit(list(names)).cast("ARRAY<STRING>")
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    if len(weights) and not (weights.min() >= 0 and 0 < weights.sum() < np.inf):
+        raise ValueError(f"weights must not be negative, nor all zero where there is text: {weights}")
+    return weights / weights.sum()
+
+
+def _sums_by(rows: DataFrame, key: str, keys: int, domains: int) -> np.ndarray:
+    """For each number in ``key``: its ``tokens`` shared out among the domains, and then in all."""
+    shared = (F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(domains))
+    sums = np.zeros((keys, domains + 1))
+    for number, *values in rows.groupBy(key).agg(*shared, F.sum("tokens")).collect():
+        sums[number] = values
+    return sums
+
+
+def _totals(scored: DataFrame, rate: Column, domains: int, sources: int) -> np.ndarray:
+    """The expected tokens of each domain and source."""
+    sums = _sums_by(scored.withColumn("tokens", rate * F.col("n_tokens")), "source", sources, domains)
+    return np.concatenate([sums[:, :-1].sum(axis=0), sums[:, -1]])
 
 
-def _overlap(scored: DataFrame, domains: int) -> np.ndarray:
-    """For each two domains, the sum of tokens times both posteriors."""
+def _overlap(scored: DataFrame, domains: int, sources: int) -> np.ndarray:
+    """For each two domains or sources, the sum of tokens times the memberships in both."""
     parts = scored.select("*", F.posexplode("posteriors").alias("domain", "share"))
-    rows = parts.withColumn("tokens", F.col("n_tokens") * F.col("share")).groupBy("domain")
-    overlap = np.zeros((domains, domains))
-    for domain, sums in rows.agg(_by_domain(domains)).collect():
-        overlap[domain] = sums
-    return overlap
+    weighted = parts.withColumn("tokens", F.col("n_tokens") * F.col("share"))
+    among_domains = _sums_by(weighted, "domain", domains, domains)[:, :-1]
+    by_source = _sums_by(scored.withColumnRenamed("n_tokens", "tokens"), "source", sources, domains)
+    across = by_source[:, :-1]
+    return np.block([[among_domains, across.T], [across, np.diag(by_source[:, -1])]])

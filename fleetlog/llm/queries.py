@@ -108,6 +108,6 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often to draw each document so that the languages get their target shares of tokens."""
-    rated = recipes.language_mix(read_table(spark, sf_dir, "documents"), sf_dir)
+    """How often to draw each document so that languages and sources get their shares of tokens."""
+    rated = recipes.balanced_mix(read_table(spark, sf_dir, "documents"), sf_dir)
     return rated.select("doc_id", "source", "domain", "n_tokens", "rate", "copies")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlog.llm.byte_network import ByteNetwork
 from fleetlog.llm.domains import fit_domain_model
 from fleetlog.llm.labels import labelled_sample
-from fleetlog.llm.mixing import with_mixing_rates
+from fleetlog.llm.mixing import flattened_source_weights, with_mixing_rates
 from fleetlog.llm.quality import fit_quality_model
 from fleetlog.llm.url_filter import GlobRule, SiteRule
 from fleetlog.sources import storage
@@ -21,7 +21,7 @@ BENCHMARK_WINDOW = 10
 REPEATED_LINES = {"min_chars": 40, "min_documents": 5, "keep": "last"}
 
 # English gets twice the tokens of each other language.
-LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT = {"en": 2.0}, 1.0
+LANGUAGE_WEIGHTS = {"en": 2.0, None: 1.0}
 
 SITE_RULES = (
     SiteRule("allow", "com", "/"),
@@ -64,8 +64,10 @@ def quality_model(docs: DataFrame, sf_dir: str) -> ByteNetwork:
     return fit_quality_model(docs, labels.where(~is_held_out()))
 
 
-def language_mix(docs: DataFrame, sf_dir: str, max_labelled: int = 50_000) -> DataFrame:
-    """Add rates that keep the number of tokens and share them by ``LANGUAGE_WEIGHTS``.
+def balanced_mix(docs: DataFrame, sf_dir: str, max_labelled: int = 50_000) -> DataFrame:
+    """Add rates that keep the number of tokens, but share them out anew.
+
+    Languages get them by ``LANGUAGE_WEIGHTS``, and sources by the square root of their size.
 
     The classifier learns ``lang`` from up to ``max_labelled`` documents that are labelled as good.
     All documents then count by their text, so one in two languages counts for both, and a wrong or
@@ -74,4 +76,4 @@ def language_mix(docs: DataFrame, sf_dir: str, max_labelled: int = 50_000) -> Da
     good = read_table(docs.sparkSession, sf_dir, "labels").where("quality = 1").select("doc_id")
     tagged = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     model = fit_domain_model(labelled_sample(tagged, good.distinct(), max_labelled))
-    return with_mixing_rates(docs, model, LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT)
+    return with_mixing_rates(docs, model, LANGUAGE_WEIGHTS, flattened_source_weights(docs))

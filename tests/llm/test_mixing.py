@@ -15,25 +15,27 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "text STRING, domain STRING").coalesce(1)
 
 
-def fitted_rates(spark, tokens, posteriors, shares, **options) -> np.ndarray:
-    rows = list(zip(tokens, posteriors, strict=True))
-    scored = spark.createDataFrame(rows, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>").coalesce(1)
-    mixture = fit_mixture(scored.cache(), np.array(shares), **options)
-    return np.array([rate for (rate,) in scored.select(mixture.rate()).collect()])
+def fitted_rates(spark, rows, domain_weights, source_weights, **options) -> np.ndarray:
+    scored = spark.createDataFrame(rows, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>, source INT")
+    scored = scored.coalesce(1).cache()
+    mixture = fit_mixture(scored, np.array(domain_weights), np.array(source_weights), **options)
+    return np.array([rate for (rate,) in scored.select(mixture.rate(scored.source)).collect()])
 
 
-def test_soft_members_meet_the_targets_while_some_rates_rest_at_zero(spark):
+def test_soft_members_meet_all_targets_while_some_rates_rest_at_zero(spark):
     random = np.random.default_rng(0)
     tokens, posteriors = random.integers(1, 500, 300), random.dirichlet([0.6, 0.3, 0.2], 300)
-    rates = fitted_rates(
-        spark, tokens.tolist(), posteriors.tolist(), [0.2, 0.3, 0.5], total_tokens=50_000
-    )
+    sources = (random.random(300) < 0.3).astype(int)
+    rows = list(zip(tokens.tolist(), posteriors.tolist(), sources.tolist(), strict=True))
+    rates = fitted_rates(spark, rows, [2, 3, 5], [1, 1, 9], total_tokens=50_000)
     assert (rates * tokens) @ posteriors == pytest.approx([10_000, 15_000, 25_000], abs=1)
+    assert np.bincount(sources, rates * tokens) == pytest.approx([25_000, 25_000], abs=1)
     assert rates.min() == 0
 
 
 def test_targets_out_of_reach_give_the_closest_rates_and_a_warning(spark, caplog):
-    rates = fitted_rates(spark, [90, 10], [[1.0, 0.0], [0.0, 1.0]], [0.45, 0.55], max_rate=2)
+    rows = [(90, [1.0, 0.0], 0), (10, [0.0, 1.0], 1)]
+    rates = fitted_rates(spark, rows, [45, 55], [45, 55], max_rate=2)
     assert rates == pytest.approx([0.5, 2.0], abs=1e-4)
     assert "wanted" in caplog.text
 
@@ -62,13 +64,16 @@ def test_without_labels_every_document_is_drawn_once(spark):
     assert rated.select("domain", "rate", "copies").collect() == [(None, 1.0, 1)]
 
 
-def test_the_query_gives_the_true_languages_their_shares(spark, large_sample):
+def test_the_query_gives_the_true_languages_and_the_sources_their_shares(spark, large_sample):
     language = dict(table_rows(large_sample, "documents", "doc_id", "lang"))
     learned_from = {doc_id for (doc_id,) in table_rows(large_sample, "labels", "doc_id")}
     rows = queries.mixing_rates(spark, large_sample).collect()
     held_out = [row for row in rows if row.doc_id not in learned_from]
     assert np.mean([row.domain == language[row.doc_id] for row in held_out]) > 0.95
-    total, drawn = sum(row.n_tokens for row in rows), Counter()
+    total, drawn, expected = sum(row.n_tokens for row in rows), Counter(), Counter()
     for row in rows:
         drawn[language[row.doc_id]] += row.copies * row.n_tokens / total
+        expected[row.source] += row.rate * row.n_tokens / total
     assert drawn == pytest.approx({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, abs=0.02)
+    roots = {source: size**0.5 for source, size in Counter(row.source for row in rows).items()}
+    assert expected == pytest.approx({s: r / sum(roots.values()) for s, r in roots.items()}, abs=1e-4)

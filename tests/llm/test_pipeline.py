@@ -36,9 +36,10 @@ def test_every_stage_matches_brute_force_on_its_own_input(spark, sample, stage_i
     assert set(good) < set(raw)
     assert sum((doc_id in kept) == label for doc_id, label in quality.items()) > 0.97 * len(quality)
 
-    assert bag(trimmed) == bag((row[0], row[3]) for row in brute_force.kept_lines(good, 40, 5))
+    lines = brute_force.kept_lines(good, 40, 5)
+    assert bag(trimmed) == bag((n, text) for n, _, lost, text in lines if text.strip() or not lost)
     groups = brute_force.jaccard_components(trimmed, 5, 0.8)
-    assert set(dict(distinct)) == {component for *_, component in groups} != set(kept)
+    assert set(dict(distinct)) == {component for *_, component in groups} != set(dict(trimmed))
     hits = brute_force.benchmark_hits(distinct, table_rows(sample, "benchmark", "item_id", "text"), 10)
     assert set(dict(clean)) == {row[0] for row in hits if not row[2]} != set(dict(distinct))
 
@@ -52,7 +53,7 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, tmp_path, sta
     texts = [None, "", prose(random, 300_000), "the planted item", *[prose(random, 30)] * 2]
     texts += [prose(random, 30) + footer for _ in range(5)]
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
-    rows += [rows[6], (None, None, "en", "web", 0)]
+    rows += [rows[6], (None, None, "en", "web", 0), (-1, footer, None, None, None)]
     extra = ("score", "n_lines", "row", "spans", "n_hit", "component_id", "rate")
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA).coalesce(2), *extra)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
