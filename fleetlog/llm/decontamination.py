@@ -4,7 +4,6 @@ Each task indexes its documents in shards and searches every benchmark window in
 the corpus is never shuffled. Words are compared by their bytes, not by hashes.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +43,7 @@ def find_benchmark_passages(
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("string"), "text"
     )
-    blocks = _blocks(items.distinct(), max_block_bytes)
+    blocks = tasks.collected_blocks(items.distinct(), F.octet_length("text"), max_block_bytes)
     marked = _searched(docs, next(blocks), window)
     earlier = tasks.unused_name(docs, "earlier")
     for block in blocks:
@@ -85,19 +84,8 @@ class _Windows(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, item, item_ids)
 
 
-def _blocks(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
-    """Halve the items by hash until each part is small enough to collect. Gives one at least."""
-    size, texts = items.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    if texts > 1 and size > max_bytes:
-        half = F.xxhash64(F.lit(depth), "item_id", "text") < 0
-        yield from _blocks(items.where(half), max_bytes, depth + 1)
-        yield from _blocks(items.where(~half), max_bytes, depth + 1)
-    elif texts or not depth:
-        yield items
-
-
-def _searched(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(items.toArrow(), window))
+def _searched(docs: DataFrame, items: pa.Table, window: int) -> DataFrame:
+    windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(items, window))
 
     def search(texts: pa.Array) -> tasks.Columns:
         return _search_shard(texts, windows.value, window)

@@ -72,6 +72,24 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def collected_blocks(
+    rows: DataFrame, size: Column, max_size: int, seed: int = 0
+) -> Iterator[pa.Table]:
+    """Distinct rows in blocks that are safe to broadcast; without rows, one empty block.
+
+    A block is collected only once it has been measured to fit ``max_size``, or to be a single row.
+    """
+    total, count = rows.agg(F.sum(size), F.count("*")).first()
+    if count <= 1 or total <= max_size:
+        yield rows.toArrow()
+        return
+    parts = total * 5 // (max_size * 4) + 1
+    part = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(parts))
+    for number in range(parts):
+        blocks = collected_blocks(rows.where(part == number), size, max_size, seed + 1)
+        yield from filter(len, blocks)
+
+
 def record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     """Arrow, NumPy or Python columns as a batch of exactly the given types."""
     arrays = [
