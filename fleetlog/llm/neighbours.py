@@ -1,58 +1,57 @@
 """Nearest neighbours by a block matrix join on vectors quantised to eight bits.
 
-Queries and candidates are hashed into blocks, and each pair of blocks meets in one task. There a
-product of int8 matrices gives every distance up to a known error. Only the pairs that this can't
-rule out are recomputed in double precision, so the result equals that of an exhaustive search.
+The queries are broadcast a block at a time, and each task streams its candidates past the block in
+tiles, so no vector is shuffled. In a tile, a product of int8 matrices gives every distance up to a
+known error. Only the pairs that this can't rule out are recomputed in double precision and offered
+to their query's heap, so the result equals that of an exhaustive search.
 """
 
 import heapq
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.llm import arrays
-from fleetlog.sources.shipping import ship_package
+from fleetlog.llm import arrays, tasks
+from fleetlog.sources import scratch, storage
 
-_TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
+_TILE_QUERIES, _TILE_CANDIDATES = 128, 2048
 _VALUES_RECOMPUTED_AT_ONCE = 1 << 19
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 1 << 20
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 1 << 22
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, as ``(query_id, rank, vec_id, score)``.
 
-    Both tables have ``(vec_id, embedding)``. ``score`` is the Euclidean distance, and ties go to the
-    smaller id. A query is not compared with its own id, nor with vectors of another length. Rows
-    take no part if their id is null, or their vector is null, zero or holds a null or non-finite
-    value. An id that is repeated is listed once, at its least distance. A task holds two blocks of
-    about ``block_values`` numbers, which doesn't affect the result.
+    Both tables have ``(vec_id, embedding)``. ``score`` is the Euclidean distance, and ties go to
+    the smaller id. A query is not compared with its own id, nor with vectors of another length.
+    Rows take no part if their id is null, or their vector is null, zero or holds a null or
+    non-finite value. A repeated candidate is listed as often as it occurs, and queries that share
+    an id share one list.
+
+    A block holds ``block_values`` numbers at most, counting its queries' heaps. Each block takes
+    one pass over the candidates, and their size doesn't affect the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
-    rows, columns = (_block_count(side, block_values) for side in (queries, candidates))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_blocks(asking, offered, k)
-
-    found = (
-        _tiled(queries, _own_block(rows), _every_block(columns))
-        .cogroup(_tiled(candidates, _every_block(rows), _own_block(columns)))
-        .applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    )
+    spark, candidates = queries.sparkSession, _usable(candidates)
+    results = scratch.new_folder(spark)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    with scratch.materialized(_usable(queries).distinct()) as asking:
+        for block in tasks.collected_blocks(asking, F.size("embedding") + 2 * k, block_values):
+            shared = spark.sparkContext.broadcast(block)
+            schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+            found = tasks.map_slices(candidates, partial(_search, shared, k), schema, 4 << 20)
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            ranked.where(F.col("rank") <= k).write.parquet(results, mode="append")
+            shared.destroy()
+    return storage.read_parquet(spark, [results], ranked.schema)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -64,27 +63,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    return (vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0) // block_values + 1
-
-
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _tiled(vectors: DataFrame, row: Column, column: Column):
-    # The aliases keep the two sides apart when both come from one table.
-    own = (F.col(name).alias(alias) for name, alias in [("vec_id", "id"), ("embedding", "vector")])
-    placed = vectors.select(
-        row.alias("row"), column.alias("column"), F.size("embedding").alias("length"), *own
-    )
-    return placed.groupBy("row", "column", "length")
-
-
 class Quantised(NamedTuple):
     """Vectors as ``scale * codes`` around a centre, each off by no more than its ``error``."""
 
@@ -115,30 +93,34 @@ class Quantised(NamedTuple):
         return distance - error, distance + error
 
 
-def _unpacked(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = block["vector"].combine_chunks().flatten().to_numpy()
-    return block["id"].to_numpy(), values.astype(np.float64).reshape(len(block), -1)
-
-
-def _search_blocks(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """Each query's nearest candidates within one pair of blocks."""
-    found = []
-    if len(asking) and len(offered):
-        (query_ids, queries), (ids, candidates) = _unpacked(asking), _unpacked(offered)
-        # All rows of an id are in one block, and must not crowd other ids out of a heap.
-        k = int(np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum())
-        centre = np.median(candidates, axis=0)
-        tiles = [
-            (ids[cut], candidates[cut], Quantised.of(candidates[cut] - centre))
-            for cut in _cuts(len(ids), _TILE_CANDIDATES)
-        ]
-        for cut in _cuts(len(query_ids), _TILE_QUERIES):
-            heaps = _Heaps(query_ids[cut], queries[cut], Quantised.of(queries[cut] - centre), k)
-            for tile in tiles:
-                heaps.offer(*tile)
-            found += heaps.entries()
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(schema)))
+def _search(block: Broadcast, k: int, parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    """The nearest of one task's candidates for each query of a block."""
+    searches = {}
+    for ids, vectors in _by_length(block.value):
+        # Distances don't change with the origin, and one amid the queries makes the errors small.
+        centre = np.median(vectors, axis=0)
+        cuts = _cuts(len(ids), _TILE_QUERIES)
+        searches[len(centre)] = centre, [_Heaps(ids[cut], vectors[cut], centre, k) for cut in cuts]
+    for ids, vectors in (matrix for part in parts for matrix in _by_length(pa.table(part))):
+        if vectors.shape[1] in searches:
+            centre, tiles = searches[vectors.shape[1]]
+            for cut in _cuts(len(ids), _TILE_CANDIDATES):
+                quantised = Quantised.of(vectors[cut] - centre)
+                for heaps in tiles:
+                    heaps.offer(ids[cut], vectors[cut], quantised)
+    for _, tiles in searches.values():
+        for entries in filter(None, map(_Heaps.entries, tiles)):
+            query_ids, vec_ids, scores = zip(*entries, strict=True)
+            yield {"query_id": query_ids, "vec_id": vec_ids, "score": scores}
+
+
+def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the matrix of the vectors of each length."""
+    lengths = rows["embedding"].combine_chunks().value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = rows.filter(lengths == length)
+        values = alike["embedding"].combine_chunks().flatten().to_numpy()
+        yield alike["vec_id"].to_numpy(), values.astype(np.float64).reshape(-1, length)
 
 
 def _cuts(total: int, size: int) -> list[slice]:
@@ -148,8 +130,9 @@ def _cuts(total: int, size: int) -> list[slice]:
 class _Heaps:
     """For each query of a tile, its ``k`` nearest candidates so far, with the worst on top."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, quantised: Quantised, k: int) -> None:
-        self._ids, self._vectors, self._quantised, self._k = ids, vectors, quantised, k
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray, k: int) -> None:
+        self._ids, self._vectors, self._k = ids, vectors, k
+        self._quantised = Quantised.of(vectors - centre)
         self._heaps: list[list[tuple[float, int]]] = [[] for _ in ids]
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray, quantised: Quantised) -> None:

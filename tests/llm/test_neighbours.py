@@ -37,13 +37,13 @@ def test_many_blocks_with_ties_and_a_hot_vector_match_brute_force(spark):
         assert bag(found) == expected
 
 
-def test_odd_vectors_take_no_part_and_repeated_ids_are_listed_once(spark):
+def test_odd_vectors_take_no_part_and_repeated_rows_each_count(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [*enumerate(odd, 10), (None, [1.0, 0.0]), (1, [1.0, 0.0]), (5, [1.0, 0.0, 0.0])]
-    rows += [(2, [1.0, 1.0])] * 3 + [(3, [1.0, 9.0]), (3, [4.0, 4.0]), (4, [1e30, 0.0])]
+    rows += [(2, [1.0, 1.0]), rows[-2]] * 2 + [(3, [1.0, 9.0]), (3, [4.0, 4.0]), (4, [1e30, 0.0])]
     table = with_clashes(vectors(spark, rows), "rank", "score", "row")
-    found = nearest_neighbours(table.where("vec_id NOT IN (2, 3, 4)"), table, k=2)
-    assert sorted(found.collect()) == [(1, 1, 2, 1.0), (1, 2, 3, 5.0)]
+    found = nearest_neighbours(table.where("vec_id NOT IN (2, 3, 4)"), table, k=4)
+    assert bag(found) == bag([(1, 1, 2, 1.0), (1, 2, 2, 1.0), (1, 3, 3, 5.0), (1, 4, 3, 9.0)])
 
 
 def test_empty_tables(spark):
