@@ -42,7 +42,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without an id or without words stay."""
+    """Keep the smallest id of each group of near copies. Rows without id or words stay."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 

@@ -14,7 +14,7 @@ NOT_ALPHANUMERIC = "".join(chr(code) for code in range(128) if not chr(code).isa
 
 
 class Words(NamedTuple):
-    """The words of several texts. Text ``i`` has the words from ``first[i]`` to ``first[i + 1]``."""
+    """The words of several texts. Text ``i`` has those from ``first[i]`` to ``first[i + 1]``."""
 
     data: np.ndarray
     text_offsets: np.ndarray

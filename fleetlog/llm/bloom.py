@@ -18,7 +18,7 @@ class Layout(NamedTuple):
 
     @classmethod
     def sized_for(cls, keys: int, max_bytes: int) -> "Layout":
-        """The shape for so many keys. Beyond ``max_bytes`` a filter only raises more false alarms."""
+        """The shape for so many keys. One cut to ``max_bytes`` raises more false alarms."""
         words = max(1, min(math.ceil(keys * _BITS_PER_KEY / 64), max_bytes // 8))
         return cls(words, max(1, min(6, round(32 * words / max(keys, 1)))))
 

@@ -17,7 +17,7 @@ _BUCKETS = 1 << 15
 
 
 class DomainModel(NamedTuple):
-    """The logarithms of each domain's share of documents, and of each bucket's share of its words."""
+    """Logarithms of each domain's share of documents, and of each bucket's share of its words."""
 
     domains: tuple[str, ...]
     log_priors: np.ndarray
@@ -68,7 +68,8 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         firsts = arrays.offsets_of(sizes)[worded]
         logits = np.tile(model.log_priors, (len(sizes), 1))
         for domain, weights in enumerate(model.log_likelihoods):
-            logits[worded, domain] += np.add.reduceat(weights[buckets], firsts) / sizes[worded] ** 0.5
+            evidence = np.add.reduceat(weights[buckets], firsts)
+            logits[worded, domain] += evidence / np.sqrt(sizes[worded])
         odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
         return {"n_tokens": sizes, "posteriors": list(odds / odds.sum(axis=1, keepdims=True))}
 

@@ -73,7 +73,7 @@ class FMIndex:
         self._sampled_positions = np.argsort(rows[::sampling]) * sampling
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each phrase ``symbols[start:end]``, the range of rows whose suffixes begin with it."""
+        """For each phrase ``symbols[start:end]``, the range of sorted suffixes that it begins."""
         ranges = np.tile([0, self._size], (len(starts), 1))
         alive, cursor = np.arange(len(starts)), ends - 1
         while len(alive):

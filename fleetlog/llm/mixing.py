@@ -11,7 +11,7 @@ joined back.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -49,8 +49,8 @@ class Mixture(NamedTuple):
 
 def fit_mixture(
     scored: DataFrame,
-    domain_weights: np.ndarray,
-    source_weights: np.ndarray,
+    domain_weights: Sequence[float],
+    source_weights: Sequence[float],
     total_tokens: float | None = None,
     max_rate: float = 8.0,
     tolerance: float = 1e-5,
@@ -70,11 +70,11 @@ def fit_mixture(
     if not available:
         return Mixture(domains, 1.0, float(max_rate), [])
     total = available if total_tokens is None else total_tokens
-    shares = _shares(domain_weights), _shares(source_weights * (present[domains:] > 0))
+    shares = _shares(np.array(domain_weights)), _shares((present[domains:] > 0) * source_weights)
     targets = total * np.concatenate(shares)
     fit = Mixture(domains, float(min(total / available, max_rate)), float(max_rate), [])
-    # The gaps are weighted by the inverse of this matrix. It exceeds the curvature of the loss, so a
-    # whole step never overshoots, and its diagonal part damps domains that can't be told apart.
+    # The gaps are weighted by the inverse of this matrix. It exceeds the curvature of the loss, so
+    # a whole step never overshoots, and its diagonal part damps domains that can't be told apart.
     weighting = np.linalg.pinv(overlap + 0.03 * np.diag(np.maximum(present, targets)))
     expected = fit.first_rate * present
     for _ in range(max_steps):
@@ -102,9 +102,9 @@ def with_mixing_rates(
     Each of the model's domains gets tokens in proportion to its weight. With ``source_weights`` so
     does each named value of ``source``; all other values, and null, count as one source together.
 
-    ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first by
-    name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a hash
-    of id and text, so that its expected value is the rate and repeated rows agree.
+    ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first
+    by name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a
+    hash of id and text, so that its expected value is the rate and repeated rows agree.
     """
     by_domain = [domain_weights.get(name, domain_weights.get(None, 0)) for name in model.domains]
     source, by_source = F.lit(0), [1]
@@ -113,8 +113,9 @@ def with_mixing_rates(
         source = F.zeroifnull(F.array_position(_texts(named), F.col("source").cast("string")))
         by_source = [source_weights.get(name, 0) for name in [None, *named]]
     scored = with_posteriors(docs, model)
-    with scratch.materialized(scored.select("n_tokens", "posteriors", source.alias("source"))) as rows:
-        mixture = fit_mixture(rows, np.array(by_domain), np.array(by_source), total_tokens, max_rate)
+    memberships = scored.select("n_tokens", "posteriors", source.alias("source"))
+    with scratch.materialized(memberships) as rows:
+        mixture = fit_mixture(rows, by_domain, by_source, total_tokens, max_rate)
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
@@ -143,13 +144,13 @@ def draw_copies(rated: DataFrame) -> DataFrame:
     return rated.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _texts(names: list[str] | tuple[str, ...]) -> Column:
+def _texts(names: Sequence[str]) -> Column:
     return F.lit(list(names)).cast("ARRAY<STRING>")
 
 
 def _shares(weights: np.ndarray) -> np.ndarray:
     if len(weights) and not (weights.min() >= 0 and 0 < weights.sum() < np.inf):
-        raise ValueError(f"weights must not be negative, nor all zero where there is text: {weights}")
+        raise ValueError(f"the weights that apply are negative or all zero: {weights}")
     return weights / weights.sum()
 
 
@@ -164,7 +165,8 @@ def _sums_by(rows: DataFrame, key: str, keys: int, domains: int) -> np.ndarray:
 
 def _totals(scored: DataFrame, rate: Column, domains: int, sources: int) -> np.ndarray:
     """The expected tokens of each domain and source."""
-    sums = _sums_by(scored.withColumn("tokens", rate * F.col("n_tokens")), "source", sources, domains)
+    drawn = scored.withColumn("tokens", rate * F.col("n_tokens"))
+    sums = _sums_by(drawn, "source", sources, domains)
     return np.concatenate([sums[:, :-1].sum(axis=0), sums[:, -1]])
 
 

@@ -21,10 +21,10 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Train on the documents ``(doc_id, text)`` that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``max_rows`` of them are used, chosen by a hash of their id. Each is represented by eight
-    chunks spread from its start to its end, so the sample takes 3.2 kB a row however long the texts
-    are. Null ids and other labels are ignored, and an id with several labels gets their mean.
-    Without any labelled document the model scores every text one half.
+    At most ``max_rows`` of them are used, chosen by a hash of their id. Each is represented by
+    eight chunks spread from its start to its end, so the task that fits the network holds 3.2 kB a
+    row however long the texts are. Null ids and other labels are ignored, and an id with several
+    labels gets their mean. Without any labelled document the model scores every text one half.
     """
 
     def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -34,7 +34,8 @@ def fit_quality_model(
             chunks = symbols.view(np.int16).reshape(-1, _TRAINING_CHUNKS, CHUNK)
             yield _as_row(train(chunks, rows["quality"].to_numpy(), steps))
 
-    marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    usable = labels.where("quality IN (0, 1)")
+    marks = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id BIGINT, quality FLOAT, chunks BINARY"
     spread = tasks.map_slices(labelled_sample(texts, marks, max_rows), _spread_chunks, schema)

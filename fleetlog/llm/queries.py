@@ -35,7 +35,8 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, linking those that share 90% of their three-word shingles."""
-    return jaccard_components(read_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.9)
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard_components(docs, shingle_words=3, threshold=0.9)
 
 
 def neighbour_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -82,7 +84,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability of good quality, by a model that never saw a fifth of the labels."""
+    """Each document's probability of good quality. A fifth of the labels is held out."""
     docs = read_table(spark, sf_dir, "documents")
     return score_quality(docs, recipes.quality_model(docs, sf_dir)).select(
         "doc_id",

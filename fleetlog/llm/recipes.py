@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth whose labels are kept for measuring the quality model."""
+    """Whether a ``doc_id`` is in the fifth whose labels are kept to measure the quality model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

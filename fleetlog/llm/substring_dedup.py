@@ -7,7 +7,7 @@ of them travels as one piece. A piece whose anchor occurs nowhere else holds no
 travel. All pieces of an anchor meet in a shard, whose suffix array is built blockwise.
 
 The search reports the windows that are unique rather than those that repeat. A unique window has
-one place, so copies can be merged and counted before each shuffle, and never have to be found again.
+one place, so copies can be merged before each shuffle, and never have to be found again.
 """
 
 from collections.abc import Iterator
@@ -92,7 +92,8 @@ def _unique_windows(
         if crowded.isEmpty():
             return reduce(DataFrame.union, found, _sorted_out(pieces, length, shard_bytes))
         marked = join_salted(pieces, crowded, ["anchor"], "doc_id", "left")
-        found.append(workspace.save(_sorted_out(marked.where("total IS NULL"), length, shard_bytes)))
+        fitting = marked.where("total IS NULL")
+        found.append(workspace.save(_sorted_out(fitting, length, shard_bytes)))
         passages = workspace.save(
             marked.where("total IS NOT NULL").select(*_PLACE, "repeated", "data")
         )

@@ -1,4 +1,4 @@
-"""Suffix sorting for one shard of text: by prefix doubling, and blockwise with a difference cover."""
+"""Suffix sorting within a shard: by prefix doubling, and blockwise with a difference cover."""
 
 from collections.abc import Iterator
 

@@ -38,8 +38,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``pattern`` and ``verdict`` to rows with a ``url``.
 
-    The host runs from the first ``://`` to a slash, ``?`` or ``#``, with A to Z lower-cased, and the
-    path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+    The host runs from the first ``://`` to a slash, ``?`` or ``#``, with A to Z lower-cased, and
+    the path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
 
     The longest site rule that fits decides, and is named in ``rule``. Failing that the first glob
     rule does, named in ``pattern``, and failing that ``default``. Of equally long site rules the

@@ -21,7 +21,8 @@ def benchmark(spark, items):
 
 
 def assert_as_brute_force(spark, docs, items, window, **options):
-    found = find_benchmark_passages(documents(spark, docs), benchmark(spark, items), window, **options)
+    tables = documents(spark, docs), benchmark(spark, items)
+    found = find_benchmark_passages(*tables, window, **options)
     expected = brute_force.benchmark_hits(docs, items, window)
     assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids")) == bag(expected)
     return expected

@@ -41,7 +41,8 @@ def test_hamming_distance_never_exceeds_the_symmetric_difference():
 def test_sets_at_the_threshold_differ_in_fewer_blocks_than_either_is_joined_on(part, whole):
     bands = Bands(part / whole)
     for size in range(1, 300):
-        sets = ShingleSets.of_texts(pa.array([numbers(0, size), numbers(0, size * whole // part)]), 1)
+        texts = pa.array([numbers(0, size), numbers(0, size * whole // part)])
+        sets = ShingleSets.of_texts(texts, 1)
         home, visited = (bands.blocks(sets, guest) for guest in (False, True))
         small, needed = set(home.key[home.owner == 0]), bands.needed(sets.sizes(), False)[0]
         assert any(
@@ -64,8 +65,8 @@ def test_odd_rows_and_groups_larger_than_a_tile_match_brute_force(spark):
     random = Random(2)
     texts = ODD_TEXTS * 2 + ["a b", "a b c", "b a", "a a a a", "a a a"]
     for words, copies, edits in [(6, 20, 2), (25, 30, 3), (70, 150, 7), (30_000, 3, 900)]:
-        original = prose(random, words)
-        texts += [edited(random, original, random.randint(edits // 2, edits)) for _ in range(copies)]
+        text = prose(random, words)
+        texts += [edited(random, text, random.randint(edits // 2, edits)) for _ in range(copies)]
     texts += [numbers(start, start + 60) for start in range(0, 200, 5)] + texts[-5:-3]
     docs = list(zip(random.sample(range(-999, 999), len(texts)), texts, strict=True))
     groups = jaccard_components(documents(spark, docs), 3, 0.8, chunk_weight=20_000)

@@ -53,8 +53,9 @@ def test_odd_rows_match_brute_force_even_with_a_full_filter(spark, keep, min_cha
 
 
 def test_missing_and_shared_ids(spark):
-    docs = [(None, "same\nnameless"), (None, "nameless"), (1, "same"), (1, "a\nsame"), (2, "same\nb")]
-    kept = remove_repeated_lines(documents(spark, [*docs, (2, "c\nsame")]), 2, min_documents=2)
+    docs = [(None, "same\nnameless"), (None, "nameless"), (1, "same"), (1, "a\nsame")]
+    docs += [(2, "same\nb"), (2, "c\nsame")]
+    kept = remove_repeated_lines(documents(spark, docs), min_chars=2, min_documents=2)
     assert bag(kept.select("doc_id", "kept_text")) == bag(
         [(None, "nameless"), (None, "nameless"), (1, "same"), (1, "a\nsame"), (2, "b"), (2, "c")]
     )

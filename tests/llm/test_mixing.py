@@ -18,7 +18,7 @@ def labelled(spark, rows):
 def fitted_rates(spark, rows, domain_weights, source_weights, **options) -> np.ndarray:
     scored = spark.createDataFrame(rows, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>, source INT")
     scored = scored.coalesce(1).cache()
-    mixture = fit_mixture(scored, np.array(domain_weights), np.array(source_weights), **options)
+    mixture = fit_mixture(scored, domain_weights, source_weights, **options)
     return np.array([rate for (rate,) in scored.select(mixture.rate(scored.source)).collect()])
 
 
@@ -76,4 +76,5 @@ def test_the_query_gives_the_true_languages_and_the_sources_their_shares(spark,
         expected[row.source] += row.rate * row.n_tokens / total
     assert drawn == pytest.approx({"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}, abs=0.02)
     roots = {source: size**0.5 for source, size in Counter(row.source for row in rows).items()}
-    assert expected == pytest.approx({s: r / sum(roots.values()) for s, r in roots.items()}, abs=1e-4)
+    shares = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert expected == pytest.approx(shares, abs=1e-4)

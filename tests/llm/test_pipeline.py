@@ -40,7 +40,8 @@ def test_every_stage_matches_brute_force_on_its_own_input(spark, sample, stage_i
     assert bag(trimmed) == bag((n, text) for n, _, lost, text in lines if text.strip() or not lost)
     groups = brute_force.jaccard_components(trimmed, 5, 0.8)
     assert set(dict(distinct)) == {component for *_, component in groups} != set(dict(trimmed))
-    hits = brute_force.benchmark_hits(distinct, table_rows(sample, "benchmark", "item_id", "text"), 10)
+    items = table_rows(sample, "benchmark", "item_id", "text")
+    hits = brute_force.benchmark_hits(distinct, items, 10)
     assert set(dict(clean)) == {row[0] for row in hits if not row[2]} != set(dict(distinct))
 
     assert {row[:2] for row in mixed} < set(clean) < set(trimmed)

@@ -15,6 +15,7 @@ from tests.llm.support import ODD_TEXTS, digest, documents, prose, table_rows, w
 from tests.support import bag
 
 RESULT = ("doc_id", "n_bytes", "spans", "kept")
+RUNS = st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xffb"]), st.integers(1, 170))
 
 
 def assert_as_brute_force(spark, docs, length, **options):
@@ -27,7 +28,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xffb"]), st.integers(1, 170)), max_size=6))
+@given(st.lists(RUNS, max_size=6))
 def test_buckets_are_bounded_and_join_up_to_the_suffix_array(runs):
     text = b"".join(piece * times for piece, times in runs)
     sorter = BlockwiseSorter(np.frombuffer(text, np.uint8))

@@ -42,9 +42,9 @@ def test_a_pattern_may_span_several_words():
 
 
 def test_rules_fit_subdomains_and_the_longest_wins(spark):
-    long = "/es/" + "x" * 20_000
+    long, www = "/es/" + "x" * 20_000, "www.example.com"
     expected = {
-        "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/a?b#c": (www, "/en/a", f"{www}/en/", "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -59,8 +59,9 @@ def test_rules_fit_subdomains_and_the_longest_wins(spark):
         None: ("", "", None, "allow"),
     }
     table = with_clashes(pages(spark, [*expected] * 2), "host", "rule")
-    judged = judge_urls(table, SITE_RULES, GLOB_RULES).select("url", "host", "path", "rule", "verdict")
-    assert bag(judged) == bag([(url, *outcome) for url, outcome in expected.items()] * 2)
+    judged = judge_urls(table, SITE_RULES, GLOB_RULES)
+    outcomes = judged.select("url", "host", "path", "rule", "verdict")
+    assert bag(outcomes) == bag([(url, *outcome) for url, outcome in expected.items()] * 2)
 
 
 def test_ties_literal_wildcards_and_empty_input(spark):

@@ -84,10 +84,10 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_the_query_describes_every_page(spark, sample):
-    rows = sorted(table_rows(sample, "pages", "page_id", "html"))
+    rows = sorted((n, html.encode()) for n, html in table_rows(sample, "pages", "page_id", "html"))
     response = {html: page_id for page_id, html in rows}
     expected = [
-        (page_id, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode())
+        (page_id, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode())
         + (("response", None) if response[html] == page_id else ("revisit", response[html]))
         for page_id, html in rows
     ]
