@@ -16,7 +16,7 @@ from fleetlog.operators.overview import hourly_counts
 from fleetlog.sources import scratch
 
 _DAY_HOURS = 24
-_WEEK_DAYS, _WEEKEND_DAYS = 7, 2
+_WEEK_DAYS, _WORKING_DAYS, _WEEKEND_DAYS = 7, 5, 2
 
 # The fleet's shares weigh as much as this many of a machine's own events.
 _RHYTHM_PRIOR = 100
@@ -54,7 +54,7 @@ def _fit_rhythms(past: DataFrame, begin: Column, min_dates: int) -> DataFrame:
     """Per machine and weighted by age: its ``volume``, also on the ``weekend`` and ``by_hour``.
 
     ``weekdays`` and ``weekend_days`` are the days that this volume was seen over: all of the last
-    week, and before that those on which the machine logged, since it may not have existed on others.
+    week, and before that those on which the machine logged, as it may not have existed on others.
     """
     machine = Window.partitionBy("host")
     day = F.col("hour").cast("date")
@@ -78,7 +78,7 @@ def _fit_rhythms(past: DataFrame, begin: Column, min_dates: int) -> DataFrame:
         .agg(
             F.count_distinct(day).alias("dates"),
             (F.min(weeks_ago) > 0).alias("is_retired"),
-            (sum_where("earlier_day", ~_is_weekend()) + _WEEK_DAYS - _WEEKEND_DAYS).alias("weekdays"),
+            (sum_where("earlier_day", ~_is_weekend()) + _WORKING_DAYS).alias("weekdays"),
             (sum_where("earlier_day", _is_weekend()) + _WEEKEND_DAYS).alias("weekend_days"),
             F.sum("usual").alias("volume"),
             sum_where("usual", _is_weekend()).alias("weekend"),
@@ -123,4 +123,4 @@ def _expected_volume() -> Column:
 
 
 def _is_weekend() -> Column:
-    return F.weekday(F.col("hour").cast("date")) >= _WEEK_DAYS - _WEEKEND_DAYS
+    return F.weekday(F.col("hour").cast("date")) >= _WORKING_DAYS

@@ -43,7 +43,9 @@ class SeverityModel:
         every_class = labelled.sparkSession.range(0, len(_CLASSES), 1, 1).select(
             F.array().alias("tokens"), F.col("id").alias("target"), F.lit(1e-9).alias("weight")
         )
-        hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=_FEATURES)
+        hasher = HashingTF(
+            inputCol="tokens", outputCol="features", binary=True, numFeatures=_FEATURES
+        )
         tokens = examples.select(_tokens(), "target", "weight").unionByName(every_class)
         training = hasher.transform(scratch.checkpoint(tokens))
         classifier = NaiveBayes(labelCol="target", weightCol="weight", smoothing=_SMOOTHING)
@@ -63,7 +65,8 @@ class SeverityModel:
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted``, which depends on process and message alone."""
-        scored = self._pipeline.transform(events.select("*", message_shape()).select("*", _tokens()))
+        shaped = events.select("*", message_shape())
+        scored = self._pipeline.transform(shaped.select("*", _tokens()))
         predicted = F.get(F.lit(_CLASSES), F.col("prediction").cast("int"))
         return scored.select(*events.columns, predicted.alias("predicted"))
 

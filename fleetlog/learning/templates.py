@@ -42,7 +42,7 @@ def assign_templates(events: DataFrame, templates: DataFrame) -> DataFrame:
     common = common.select("shape", F.col("template").alias("common"))
     shaped = events.select("*", message_shape()).join(F.broadcast(common), "shape", "left")
     rest = shaped.where(F.isnull("common")).groupBy("shape").agg(salts_of("id"))
-    wanted = rest.join(templates, "shape").select(F.col("shape").alias("sought"), "template", "salts")
+    wanted = rest.join(templates, "shape").drop("count").withColumnRenamed("shape", "sought")
     # No shape holds a digit, so an id finds no partner and only spreads the events that are done.
     sought = F.when(F.isnull("common"), F.col("shape")).otherwise(F.col("id").cast("string"))
     return (

@@ -2,8 +2,8 @@
 
 A line is identified by the exact pair ``(source_file, raw_line)``. Both the delivery and the stored
 history are reduced to distinct pairs before they meet, so a line that was repeated a billion times
-crosses the network once per task. Stored text never does: only the days that the delivery spells are
-read, and their lines are joined by SHA-256 digest.
+crosses the network once per task. Stored text never does: only the days that the delivery spells
+are read, and their lines are joined by SHA-256 digest.
 """
 
 from bisect import bisect_right
@@ -96,8 +96,10 @@ def comparable_history(
     return screened.unionByName(stored.where(F.col("line_day").isin(busy)))
 
 
-def unstored(distinct: DataFrame, history: DataFrame, days: dict[int, int] | None = None) -> DataFrame:
-    """The parsing rows of ``distinct_lines`` whose identity ``history`` lacks; see ``mark_stored``."""
+def unstored(
+    distinct: DataFrame, history: DataFrame, days: dict[int, int] | None = None
+) -> DataFrame:
+    """The parsing rows of ``distinct_lines`` that ``mark_stored`` doesn't find in ``history``."""
     marked = mark_stored(distinct.where(_parses()), history, days)
     return marked.where(~F.col("already_stored")).drop("already_stored")
 
@@ -110,7 +112,8 @@ def mark_stored(
     ``distinct`` is read several times, and ``history`` has a ``line_day``. A caller that has
     ``lines_per_day`` already can pass them.
     """
-    compared = comparable_history(history, distinct, lines_per_day(distinct) if days is None else days)
+    days = lines_per_day(distinct) if days is None else days
+    compared = comparable_history(history, distinct, days)
     stored = compared.select(_digest()).distinct().withColumn("already_stored", F.lit(True))
     marked = distinct.select("*", _digest()).join(stored, "digest", "left")
     return marked.drop("digest").fillna({"already_stored": False})
@@ -148,7 +151,7 @@ def line_copies(lines: DataFrame, history: DataFrame, year: Year = None) -> Data
 def ingest_stats(
     lines: DataFrame, events: DataFrame, history: DataFrame, year: Year = None
 ) -> DataFrame:
-    """What loading ``lines`` would do to ``events``, without doing it; see ``account_for_lines``."""
+    """What loading ``lines`` would do to ``events``; see ``account_for_lines``."""
     marked = mark_stored(scratch.materialize(distinct_lines(lines, (), year)), history)
     is_new = _parses() & ~F.col("already_stored")
     tallies = tally_lines(marked, inserted=is_new.cast("long"))

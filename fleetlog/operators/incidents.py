@@ -36,7 +36,8 @@ def alarm_signals(events: DataFrame) -> DataFrame:
     for kind, rows in moments.items():
         spans[kind] = rows.withColumns({"first": F.col("ts"), "last": F.col("ts")})
     signals = (
-        rows.select("host", F.lit(kind).alias("kind"), "first", "last") for kind, rows in spans.items()
+        rows.select("host", F.lit(kind).alias("kind"), "first", "last")
+        for kind, rows in spans.items()
     )
     return reduce(DataFrame.union, signals).distinct()
 

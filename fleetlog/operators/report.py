@@ -70,8 +70,8 @@ class Findings(NamedTuple):
     def report(self, by: Sequence[str] = ()) -> DataFrame:
         """The report of all groups together, or one for each value of some of their keys."""
         merged = _merged(self.tallies, by)
-        failing = merged.where("facet = 'process' AND errors > 0").withColumnRenamed("name", "process")
-        noisiest = overview.MOST_ERRORS.top(failing, _NOISIEST, by).select(
+        processes = merged.where("facet = 'process'").withColumnRenamed("name", "process")
+        noisiest = overview.MOST_ERRORS.top(processes.where("errors > 0"), _NOISIEST, by).select(
             *by, F.struct("process", "errors").alias("noisiest_processes")
         )
         branches = merged.withColumns(_count_entries()), noisiest, _event_entries(self.listed, by)

@@ -80,8 +80,8 @@ class ReportSite:
 
     def publish_fleet_page(self) -> DataFrame:
         """Write the page of the latest fleet report; returns its paths and ``html``."""
-        name = F.concat(F.lit("report_"), _stamp("_"))
-        return self._publish(self.fleet.latest_snapshot(), [], F.lit("all machines"), F.lit(""), name)
+        report, name = self.fleet.latest_snapshot(), F.concat(F.lit("report_"), _stamp("_"))
+        return self._publish(report, [], F.lit("all machines"), F.lit(""), name)
 
     def publish_host_pages(self) -> DataFrame:
         """Write the page of every machine's latest report; returns their paths and ``html``."""

@@ -15,7 +15,7 @@ _CHANGES_SCHEMA = (
 
 
 class FileFollower:
-    """The tails of all copies followed so far, and how each copy had changed, under one location."""
+    """The tails of all copies followed so far, and how each had changed, under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark

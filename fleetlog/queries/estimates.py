@@ -72,6 +72,6 @@ def learned_message_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_unusual_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each machine's hours, ranked by how odd their mix of processes, severities and messages is."""
+    """Each machine's hours, oddest mix of processes, severities and messages first."""
     events = read_events(spark, sf_dir)
     return unusual_hours(events, learn_templates(events))

@@ -36,7 +36,7 @@ def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recover_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Win back, into a copy of the event table, the lines rejected for a priority or a full date."""
+    """Load the lines rejected for a priority or a full date into a copy of the event table."""
     lines, folder = read_table(spark, sf_dir, "log_lines"), scratch.new_folder(spark)
     quarantine.quarantine_rejects(lines, folder, "log_lines", DELIVERY_YEAR)
     recovered = quarantine.replay(folder, "log_lines", import_events(spark, sf_dir), DELIVERY_YEAR)

@@ -27,5 +27,5 @@ def memory_kill_victims(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def host_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each machine's attacks, error bursts, memory kills and failed starts, merged into incidents."""
+    """Each machine's attacks, error bursts, memory kills and failed starts, as incidents."""
     return incidents.host_incidents(read_events(spark, sf_dir))

@@ -143,7 +143,7 @@ class EventTable:
             raise FileNotFoundError(f"no event table at {self.location}; load some logs first")
 
     def _parts(self, version: int | None = None) -> dict[str, date]:
-        """The table's folders, now or after so many changes, each with its first date that counts."""
+        """The folders now, or after so many changes, each with its first date that counts."""
         parts = {f"{self._appends}/0": date.min}
         changes = list(self._changes.entries().items())[:version]
         for number, (name, folder) in enumerate(changes, 1):

@@ -45,7 +45,8 @@ class LogFiles:
         self.missing = [path for path, found in zip(paths, matches, strict=True) if not found]
         for path in self.missing:
             logger.warning("log path %s does not exist and is skipped", path)
-        self.listing = scratch.checkpoint(task_files.list_files(spark, uris if self._all_names else []))
+        listing = task_files.list_files(spark, uris if self._all_names else [])
+        self.listing = scratch.checkpoint(listing)
 
     def lines(self) -> DataFrame:
         """See ``read_logs``."""
@@ -86,7 +87,7 @@ def reads_all_names(spark: SparkSession, location: str) -> bool:
     """Whether files with unusual names can be read at a location. If not, warn of it."""
     reachable = task_files.can_reach(spark, location)
     if not reachable:
-        logger.warning("pyarrow can't reach %s: names that start with _ or . are not seen", location)
+        logger.warning("pyarrow can't reach %s: files named _* or .* are not seen", location)
     return reachable
 
 

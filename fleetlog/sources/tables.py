@@ -31,7 +31,8 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
     table = EventTable(spark, f"{folder}/log_events")
     if table.exists():
         return table.with_archived(table.read())
-    return read_table(spark, folder, "log_events").withColumn("line_day", line_day(F.col("raw_line")))
+    events = read_table(spark, folder, "log_events")
+    return events.withColumn("line_day", line_day(F.col("raw_line")))
 
 
 def stream_events(spark: SparkSession, folder: str, view_location: str | None = None) -> DataFrame:

@@ -116,7 +116,8 @@ def _opened(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.R
                 inside = FileSelector(base, allow_not_found=True, recursive=recursive)
                 listed = file_system.get_file_info(inside)
                 found = [info for info in listed if not _NO_LOG.search(info.base_name)]
-            yield pa.RecordBatch.from_pylist([_entry(info, entry, base) for info in found], _ENTRIES)
+            entries = [_entry(info, entry, base) for info in found]
+            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
 def _entry(info: FileInfo, root: dict, base: str) -> dict:

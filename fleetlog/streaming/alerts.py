@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import MINUTE, add_seconds, event_date, period_number
+from fleetlog.functions.clock import MINUTE, event_date, period_number
 from fleetlog.functions.tags import has_severity
 from fleetlog.operators.logins import remote_failures
 from fleetlog.operators.overview import first_and_last

@@ -220,7 +220,8 @@ def test_dry_runs_agree_with_the_load_after_archiving(spark, tmp_path):
     assert [row.raw_line for row in loading.new_events(spark, folder).collect()] == [C]
     copies = loading.dedupe_lines(spark, folder).select("raw_line", "already_stored")
     assert dict(copies.collect()) == {A: True, C: False}
-    foretold, lines = bag(loading.ingest_stats(spark, folder)), read_table(spark, folder, "log_lines")
+    foretold = bag(loading.ingest_stats(spark, folder))
+    lines = read_table(spark, folder, "log_lines")
     assert foretold == bag(load_lines(lines, table, (), 2024).stats)
 
 

@@ -52,8 +52,9 @@ def test_a_replay_that_stops_before_it_clears_the_quarantine_can_be_rerun(
 
 def test_each_tail_is_passed_on_once(spark, tmp_path):
     copies = [["a", None], ["a", None], ["a", None, "b"], ["a", "", "b"], ["a"], ["z"], [], ["z"]]
+    delivered = {"host": "h1", "size_bytes": 1}
     files = [
-        {"file_id": n, "host": "h1", "path": f"{n}/log", "collected_at": at(hours=9 * n), "size_bytes": 1}
+        delivered | {"file_id": n, "path": f"{n}/log", "collected_at": at(hours=9 * n)}
         for n in range(len(copies))
     ]
     rows = [row for n, texts in enumerate(copies) for row in numbered_lines(*texts, file_id=n)]

@@ -185,7 +185,7 @@ def test_a_stopped_write_is_never_visible(spark, tmp_path):
 
 def test_scratch_uses_the_shared_folder_and_removes_only_its_own_copy(spark, tmp_path, monkeypatch):
     get, named = spark.conf.get, {"spark.checkpoint.dir": str(tmp_path)}
-    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *a: named.get(name) or get(name, *a))
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, k, *a: named.get(k) or get(k, *a))
     (tmp_path / "keep").touch()
     assert Path(scratch.new_folder(spark)).parent == tmp_path
     with scratch.materialized(spark.range(3)) as copy:

@@ -1,4 +1,4 @@
-"""Small cases whose rows were worked out by hand, most of them on a boundary. The logs are made up."""
+"""Small cases worked out by hand, most of them on a boundary. The logs are made up."""
 
 from datetime import datetime
 
@@ -46,7 +46,8 @@ def guess(number: int, address: str = "A", account: str = "root", **fields) -> d
 
 
 def volume(counts: list[int], hours_apart: int = 1, **fields) -> list[dict]:
-    return [event(at(hours=n * hours_apart), **fields) for n, c in enumerate(counts) for _ in range(c)]
+    hours = [step * hours_apart for step, count in enumerate(counts) for _ in range(count)]
+    return [event(at(hours=hour), **fields) for hour in hours]
 
 
 def machines(spark, *rows: tuple):
@@ -81,8 +82,8 @@ def test_the_counts_of_eight_lines(eight):
 
 
 def test_the_lists_of_eight_lines(eight):
-    listed = [[row.ts.second for row in ask(eight).collect()] for ask in overview.EVENT_LISTS.values()]
-    assert listed == [[3, 2, 1], [5], [2], [8, 4]]
+    lists = [event_list(eight).collect() for event_list in overview.EVENT_LISTS.values()]
+    assert [[row.ts.second for row in rows] for rows in lists] == [[3, 2, 1], [5], [2], [8, 4]]
 
 
 def test_no_events(spark):
@@ -118,7 +119,8 @@ def test_addresses_and_accounts_stand_around_the_last_from(spark):
 
 def test_a_burst_survives_a_gap_of_300_seconds_but_not_301(spark):
     rows = [guess(300 * n, account=f"u{n % 2}") for n in range(5)] + [guess(1501)] * 4
-    assert_rows(logins.brute_force_bursts(frame(spark, rows)), ("h1", "A", START, second(1200), 5, 2))
+    bursts = logins.brute_force_bursts(frame(spark, rows))
+    assert_rows(bursts, ("h1", "A", START, second(1200), 5, 2))
 
 
 def test_failures_count_at_both_ends_of_the_ten_minutes_before_a_login(spark):
@@ -269,7 +271,8 @@ def test_a_keyword_is_inside_a_word_only_if_all_its_occurrences_are(spark):
     rows = [event(message=text, process="Supervisor") for text in ("Room", "room OOM", "1oom_")]
     audit = tag_rules.keyword_match_audit(frame(spark, rows)).collect()
     assert len(audit) == 29
-    assert_rows([row for row in audit if row.events], ("oom", "message", 3, 1), ("su", "process", 3, 3))
+    occurring = [row for row in audit if row.events]
+    assert_rows(occurring, ("oom", "message", 3, 1), ("su", "process", 3, 3))
 
 
 def test_every_level_of_the_fleet_adds_up(spark):
@@ -288,7 +291,8 @@ def test_every_level_of_the_fleet_adds_up(spark):
 
 
 def test_peers_with_equal_shares_tie(spark):
-    tags = {"a": ["ERROR"], "b": ["ERROR"] * 2, "c": ["ERROR", "INFO"], "d": ["WARN"], "e": ["ERROR"]}
+    tags = {"a": ["ERROR"], "b": ["ERROR"] * 2, "c": ["ERROR", "INFO"], "d": ["WARN"]}
+    tags["unlisted"] = ["ERROR"]
     rows = [event(host=host, severity=tag) for host, own in tags.items() for tag in own]
     listed = machines(spark, *((host, None, "web") for host in "abcd"))
     assert_rows(
