@@ -24,8 +24,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
 
 def task_uri(spark: SparkSession, location: str) -> str:
     """The URI by which tasks reach a location through ``pyarrow.fs.FileSystem.from_uri``."""
-    # Hadoop's s3a and Arrow's s3 name the same storage.
-    return re.sub(r"^s3[an]:", "s3:", qualified_uri(spark, location))
+    return arrow_uri(qualified_uri(spark, location))
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same storage in Arrow's spelling, where Hadoop's ``s3a`` is ``s3``."""
+    return re.sub(r"^s3[an]:", "s3:", hadoop_uri)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
