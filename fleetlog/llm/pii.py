@@ -37,6 +37,7 @@ _KINDS = (
     _Kind("phone", parsers.phone, [f"+{digit}" for digit in digits]),
     _Kind("spelled_email", parsers.spelled_email, ["[at]", "(at)"]),
     _Kind("ipv6", parsers.ipv6, [":"]),
+    _Kind("street", parsers.street, [" street", " avenue", " road", " lane", " boulevard"]),
     _Kind("login", parsers.login, ["://"]),
     _Kind("local_phone", parsers.local_phone, ["tel", "telephone", "phone", "mobile", "fax"], True),
     _Kind("iban", parsers.iban, ["iban"], True),

@@ -80,6 +80,20 @@ def local_phone(text: str, start: int, end: int, floor: int) -> Match:
     return Match(first, last, 7 <= len(_digits(text[first:last])) <= 15)
 
 
+def street(text: str, start: int, end: int, floor: int) -> Match | None:
+    """A house number and a name of up to three words, before a word such as ``street``."""
+    first = start
+    for _ in range(0 if text[end : end + 1].isalnum() else 3):
+        word = _back(text, first, ascii_lowercase, floor)
+        if word == first or text[word - 1 : word] != " ":
+            break
+        first = word - 1
+        number = _back(text, first, digits, floor)
+        if number < first:
+            return Match(number, end, first - number <= 5)
+    return None
+
+
 def login(text: str, start: int, end: int, floor: int) -> Match:
     """The user and password between a URL's scheme and its host."""
     last = _skip(text, end, _MAILBOX + "~!$&'()*,;=:")

@@ -143,7 +143,7 @@ def _encoded(page: dict, date: str, level: int) -> bytes:
 
 
 def _decoded_range(path: str, start: int, end: int, payloads: bool) -> Iterator[dict]:
-    file_system, name = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    file_system, name = FileSystem.from_uri(storage.arrow_uri(path))
     with file_system.open_input_file(name) as file:
         try:
             for record in warc_format.Archive(file).records(start, end):
