@@ -160,19 +160,22 @@ def ingest_stats(
 
 def group_counts(distinct: DataFrame, fresh: DataFrame, by: str) -> DataFrame:
     """Inserted, duplicate and unparsed lines per group. A new line counts for its first copy's."""
-    credited = fresh.select(F.col("first")[by].alias(by), F.lit(1).alias("inserted"))
-    tallies = tally_lines(distinct, F.lit(0), by).unionByName(credited, allowMissingColumns=True)
-    return tallies.groupBy(by).agg(
+    keys = ["source_file", by]
+    credited = fresh.select("source_file", f"first.{by}", F.lit(1).alias("inserted"))
+    tallies = tally_lines(distinct, F.lit(0), keys).unionByName(credited, allowMissingColumns=True)
+    return tallies.groupBy(keys).agg(
         F.sum("inserted").alias("inserted"),
         (F.zeroifnull(F.sum("parsed")) - F.sum("inserted")).alias("duplicates"),
         F.zeroifnull(F.sum("unparsed")).alias("unparsed"),
     )
 
 
-def tally_lines(distinct: DataFrame, inserted: Column, by: str = "source_file") -> DataFrame:
+def tally_lines(
+    distinct: DataFrame, inserted: Column, keys: Sequence[str] = ("source_file",)
+) -> DataFrame:
     """Rows of ``distinct_lines`` as the input of ``account_for_lines``."""
     return distinct.select(
-        by,
+        *keys,
         inserted.alias("inserted"),
         F.when(_parses(), F.col("copies")).alias("parsed"),
         F.when(~_parses(), F.col("copies")).alias("unparsed"),

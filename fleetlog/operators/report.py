@@ -5,7 +5,7 @@ merged, so the reports of every machine, of the fleet and of earlier hours need
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from fleetlog.functions.scoring import score_newest
 from fleetlog.functions.tags import has_severity, status_of
 from fleetlog.functions.text import clip
 from fleetlog.operators import overview
+from fleetlog.session import side_by_side
 from fleetlog.sources import scratch
 
 # How much of the lists a report shows.
@@ -61,7 +62,8 @@ class Findings(NamedTuple):
     def of(cls, events: DataFrame, by: Sequence[str] = ()) -> "Findings":
         """Gather them for each group."""
         listed = overview.event_lists(events, _EVENT_SECTIONS, by).drop("position")
-        return cls(scratch.checkpoint(_tallies(events, by)), scratch.checkpoint(listed))
+        scans = (partial(scratch.checkpoint, rows) for rows in (_tallies(events, by), listed))
+        return cls(*side_by_side(events.sparkSession, *scans))
 
     def where(self, condition: Column) -> "Findings":
         """The findings of the groups that meet a condition."""

@@ -1,10 +1,12 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for, and helpers that act on a whole session."""
 
 import threading
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,6 +30,13 @@ def session_builder(app_name: str = "fleetlog") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, under the caller's job group; give their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 _lock = threading.Lock()
 _users: Counter = Counter()
 _values_before: dict[tuple[int, str], str] = {}

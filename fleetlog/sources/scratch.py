@@ -4,6 +4,7 @@ What is written there outlives any executor, so a lost machine never restarts a
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,17 +15,19 @@ from fleetlog.session import switched_on
 from fleetlog.sources import storage
 
 _SETTING = "spark.checkpoint.dir"
+_lock = threading.Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="fleetlog-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    with _lock:
+        root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        if root is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+            root = tempfile.mkdtemp(prefix="fleetlog-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
