@@ -230,5 +230,8 @@ def _verified(tiles: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
         links = list(spanning_links(members, tile["label"].to_numpy(), bands))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
-    filled = tiles.join(sets.select("node", "shingles"), "node")
+    # Left to itself, Spark may keep a group's tiles together, or size tasks by their small input.
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shingles = sets.select("node", "shingles")
+    filled = tiles.join(shingles, "node").repartition(partitions, "group", "tile")
     return filled.groupBy("group", "tile").applyInArrow(verify, "a BIGINT, b BIGINT")
