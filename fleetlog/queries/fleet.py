@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog.operators import cooccurrence, fleet, patterns, search
 from fleetlog.queries.loading import new_events
-from fleetlog.sources.tables import read_events, read_table
+from fleetlog.sources.tables import read_events, read_history, read_table
 
 
 def host_recent_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def message_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def new_message_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Kinds of message in the delivery that the stored history has never shown."""
-    return patterns.new_message_shapes(new_events(spark, sf_dir), read_events(spark, sf_dir))
+    return patterns.new_message_shapes(new_events(spark, sf_dir), read_history(spark, sf_dir))
 
 
 def search_with_context(spark: SparkSession, sf_dir: str) -> DataFrame:
