@@ -82,7 +82,7 @@ def _unique_windows(
     while True:
         lone = workspace.save(_lone_runs(passages, length, choices))
         found.append(lone.select("doc_id", "version", F.inline("lone")))
-        screened = passages.join(lone, list(_PLACE), "left")
+        screened = passages.join(tasks.never_broadcast(lone), list(_PLACE), "left")
         pieces = workspace.save(_distinct_pieces(screened, length, choices))
         crowded = workspace.save(
             pieces.groupBy("anchor")
