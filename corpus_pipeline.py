@@ -25,7 +25,8 @@ from fleetlog.sources import scratch
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects. Without any labels, all stay."""
-    return keep_good_documents(docs, recipes.quality_model(docs, sf_dir), recipes.QUALITY_THRESHOLD)
+    model = recipes.quality_model(spark, sf_dir)
+    return keep_good_documents(docs, model, recipes.QUALITY_THRESHOLD)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,10 +55,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A span is ``(kind, start, end)`` in code points, with the end excluded. Spans are ordered by
     start, and ties as in ``_KINDS``. Within a kind, matches are leftmost and don't overlap, and one
     that fails its check is dropped without a second try. Different kinds may overlap; in
-    ``masked_text`` they become one marker such as ``<EMAIL>``. Every row is judged alone.
+    ``masked_text`` they become one marker such as ``<EMAIL>``. Bytes that are not UTF-8 count as
+    U+FFFD. Every row is judged alone.
     """
     schema = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, masked_text STRING"
-    found = tasks.annotate(docs, "text", _search, schema)
+    found = tasks.annotate(docs, F.make_valid_utf8("text"), _search, schema)
     return found.withColumn("masked_text", F.coalesce("masked_text", "text", F.lit("")))
 
 

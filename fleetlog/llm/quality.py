@@ -1,6 +1,7 @@
 """Learns from labelled documents what good text looks like, and scores a corpus with it."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,33 +13,39 @@ from fleetlog.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
 from fleetlog.llm.labels import labelled_sample
 from fleetlog.sources import storage
 
-_TRAINING_CHUNKS = 8
 _WEIGHTS = ", ".join(f"{name} ARRAY<FLOAT>" for name in ByteNetwork._fields)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, steps: int = 600
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8000,
+    chunks_per_row: int = 8,
+    steps: int = 600,
 ) -> ByteNetwork:
     """Train on the documents ``(doc_id, text)`` that ``labels`` gives a ``quality`` of 0 or 1.
 
     At most ``max_rows`` of them are used, chosen by a hash of their id. Each is represented by
-    eight chunks spread from its start to its end, so the task that fits the network holds 3.2 kB a
-    row however long the texts are. Null ids and other labels are ignored, and an id with several
-    labels gets their mean. Without any labelled document the model scores every text one half.
+    ``chunks_per_row`` chunks spread from its start to its end. That bounds what the task that fits
+    the network holds, 26 MB by default, however long the texts are.
+
+    Null ids and other labels are ignored, and an id with several labels gets their mean. Without
+    any labelled document the model scores every text one half.
     """
 
     def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         if batches := list(parts):
             rows = pa.concat_batches(batches)
             symbols, _ = arrays.flatten(rows["chunks"])
-            chunks = symbols.view(np.int16).reshape(-1, _TRAINING_CHUNKS, CHUNK)
+            chunks = symbols.view(np.int16).reshape(-1, chunks_per_row, CHUNK)
             yield _as_row(train(chunks, rows["quality"].to_numpy(), steps))
 
     usable = labels.where("quality IN (0, 1)")
     marks = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id BIGINT, quality FLOAT, chunks BINARY"
-    spread = tasks.map_slices(labelled_sample(texts, marks, max_rows), _spread_chunks, schema)
+    chosen = labelled_sample(texts, marks, max_rows)
+    spread = tasks.map_slices(chosen, partial(_spread_chunks, chunks_per_row), schema)
     # The order makes the fit repeatable, and the limit holds even if ids are repeated.
     sample = spread.orderBy(F.xxhash64("doc_id"), "chunks").limit(max_rows).coalesce(1)
     weights = tasks.map_slices(sample, fit, _WEIGHTS).collect()
@@ -77,8 +84,8 @@ def _from_row(row: Row) -> ByteNetwork:
     return ByteNetwork(*(np.array(flat, np.float32).reshape(like.shape) for flat, like in shaped))
 
 
-def _spread_chunks(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    shares = (np.arange(_TRAINING_CHUNKS) + 0.5) / _TRAINING_CHUNKS
+def _spread_chunks(count: int, parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    shares = (np.arange(count) + 0.5) / count
     for part in parts:
         chunks, offsets = chunks_of(part["text"])
         picked = offsets[:-1, None] + (np.diff(offsets)[:, None] * shares).astype(np.int64)

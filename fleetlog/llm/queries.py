@@ -86,7 +86,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of good quality. A fifth of the labels is held out."""
     docs = read_table(spark, sf_dir, "documents")
-    return score_quality(docs, recipes.quality_model(docs, sf_dir)).select(
+    return score_quality(docs, recipes.quality_model(spark, sf_dir)).select(
         "doc_id",
         recipes.is_held_out().alias("held_out"),
         "score",

@@ -58,9 +58,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_model(docs: DataFrame, sf_dir: str) -> ByteNetwork:
-    """A model trained on those of ``docs`` whose labels are not held out."""
-    labels = read_table(docs.sparkSession, sf_dir, "labels")
+def quality_model(spark: SparkSession, sf_dir: str) -> ByteNetwork:
+    """A model trained on the ``documents`` whose labels are not held out."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return fit_quality_model(docs, labels.where(~is_held_out()))
 
 
