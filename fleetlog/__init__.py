@@ -1,3 +1,3 @@
 """System-log analytics for a fleet of machines, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
