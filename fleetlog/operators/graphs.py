@@ -18,6 +18,7 @@ from fleetlog.sources import scratch
 
 # A task follows paths among this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
+_EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,12 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     with scratch.Workspace() as workspace:
-        remaining = workspace.save(_shortened(_simplified(edges), 0))
-        while not remaining.isEmpty():
-            merges.append(workspace.save(_least_neighbours(remaining, len(merges))))
-            finished, contracted = remaining, _contracted(remaining, merges[-1])
-            remaining = workspace.save(_shortened(_simplified(contracted), len(merges)))
+
+        def shortened(rows: DataFrame, at_most: int) -> DataFrame:
+            # The more edges a task holds, the more of them it can contract.
+            packed = _simplified(rows).coalesce(at_most // _EDGES_PER_TASK + 1)
+            return workspace.save(_shortened(packed, len(merges)))
+
+        finished = workspace.save(edges)
+        remaining = shortened(finished, finished.count())
+        while size := remaining.count():
             workspace.release(finished)
+            merges.append(workspace.save(_least_neighbours(remaining, len(merges))))
+            finished, remaining = remaining, shortened(_contracted(remaining, merges[-1]), size)
         labels = merges.pop().drop("salts") if merges else remaining.toDF("node", "component")
         # Composed from the last step back, the joins start with the smallest tables.
         for earlier in reversed(merges):
