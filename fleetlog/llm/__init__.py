@@ -1,8 +1,12 @@
 """Preparing text corpora for training language models.
 
-Unless its docstring says otherwise, every operator treats odd input alike:
+The operators take and return DataFrames:
 
-- A null text counts as an empty one. A text of any length is processed whole.
-- An empty table gives an empty result with the usual columns.
-- Operators that add columns keep all other columns, and replace those named like one of their own.
+- ``quality`` and ``url_filter`` judge documents and pages, and ``pii`` masks personal data.
+- ``line_dedup``, ``substring_dedup`` and ``jaccard_join`` remove repeats of growing size.
+- ``decontamination`` finds benchmark passages, and ``neighbours`` finds similar vectors.
+- ``mixing`` resamples to target weights, and ``warc`` writes and reads web archives.
+
+``recipes`` holds their production settings, and ``queries`` applies them to a folder of tables.
+The other modules hold what a single task does with its slice of the data.
 """

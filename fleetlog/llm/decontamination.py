@@ -36,6 +36,10 @@ def find_benchmark_passages(
 
     Every row is judged alone, so repeated rows get the same result. The benchmark is broadcast in
     blocks of ``max_block_bytes`` of text, or of one longer item, with one pass over ``docs`` each.
+
+    A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
+    columns are kept, but those named like an added one are replaced. An empty benchmark hits
+    nothing.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

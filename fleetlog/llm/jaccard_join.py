@@ -40,6 +40,9 @@ def jaccard_components(
 
     Rows without an id are left out. Of rows that share an id, the greatest text counts. A task
     verifies about twice ``chunk_weight`` shingles at a time, which doesn't affect the result.
+
+    A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
+    columns are ignored.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")

@@ -41,6 +41,9 @@ def remove_repeated_lines(
     Repeated rows count as one document and get the same result, and rows that tie for the chosen id
     all keep their lines. A row without an id is counted, but chosen only if no holder has an id.
     ``max_filter_bytes`` bounds what is broadcast; it affects the size of the shuffle, not the rows.
+
+    A long text is read whole, and an empty table gives no rows. Other columns are kept, but those
+    named like an added one are replaced.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")

@@ -105,6 +105,10 @@ def with_mixing_rates(
     ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first
     by name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a
     hash of id and text, so that its expected value is the rate and repeated rows agree.
+
+    A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
+    columns are kept, but those named like an added one are replaced. If there are no tokens at all,
+    every rate is 1.
     """
     by_domain = [domain_weights.get(name, domain_weights.get(None, 0)) for name in model.domains]
     source, by_source = F.lit(0), [1]

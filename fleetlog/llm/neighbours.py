@@ -37,6 +37,8 @@ def nearest_neighbours(
 
     A block holds ``block_values`` numbers at most, counting its queries' heaps. Each block takes
     one pass over the candidates, and their size doesn't affect the result.
+
+    If either table is empty there are no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

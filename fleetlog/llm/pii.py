@@ -57,6 +57,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     that fails its check is dropped without a second try. Different kinds may overlap; in
     ``masked_text`` they become one marker such as ``<EMAIL>``. Bytes that are not UTF-8 count as
     U+FFFD. Every row is judged alone.
+
+    A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
+    columns are kept, but those named like an added one are replaced.
     """
     schema = "spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, masked_text STRING"
     found = tasks.annotate(docs, F.make_valid_utf8("text"), _search, schema)

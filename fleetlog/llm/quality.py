@@ -53,7 +53,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, column: str = "score") -> DataFrame:
-    """Add the probability of good quality, which depends on nothing but the whole ``text``."""
+    """Add the probability of good quality, which depends on nothing but the whole ``text``.
+
+    Equal texts get equal scores. A null text counts as empty, a long one is read whole, and an
+    empty table gives no rows. Other columns are kept, but one named like the score is replaced.
+    """
     return tasks.annotate(
         docs, "text", lambda texts: {column: model.probabilities(texts)}, f"{column} DOUBLE"
     )

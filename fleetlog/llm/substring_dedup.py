@@ -43,6 +43,9 @@ def remove_repeated_substrings(
     ``spans`` are the maximal removed runs ``(start, end)``. ``kept`` is the rest, as binary because
     a cut may fall inside a character. Every row is a document, whatever its id, so a repeated row
     is a copy like any other. A task sorts about twice ``shard_bytes`` of text at once, at most.
+
+    A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
+    columns are kept, but those named like an added one are replaced.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -92,11 +92,11 @@ def collected_blocks(
 
 def record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     """Arrow, NumPy or Python columns as a batch of exactly the given types."""
-    arrays = [
-        values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-        for field in fields
-        for values in [columns[field.name]]
-    ]
+
+    def typed(values: np.ndarray | pa.Array | Sequence, wanted: pa.DataType) -> pa.Array:
+        return values.cast(wanted) if isinstance(values, pa.Array) else pa.array(values, wanted)
+
+    arrays = [typed(columns[field.name], field.type) for field in fields]
     return pa.record_batch(arrays, schema=fields)
 
 

@@ -44,6 +44,9 @@ def judge_urls(
     The longest site rule that fits decides, and is named in ``rule``. Failing that the first glob
     rule does, named in ``pattern``, and failing that ``default``. Of equally long site rules the
     first wins. Every row is judged alone.
+
+    A long URL is matched whole, and an empty table gives no rows. Other columns are kept, but those
+    named like an added one are replaced.
     """
     if any(not site.path.startswith("/") for site in sites):
         raise ValueError("the path of a site rule must start with a slash")

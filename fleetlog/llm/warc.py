@@ -47,6 +47,9 @@ def write_warc(
 
     Each partition becomes one file, compressed at gzip ``level``. A file gets its name only when
     it is complete, so a retried task does no harm.
+
+    A page of any length is one record, an empty table leaves an empty folder, and other columns are
+    ignored.
     """
     spark = pages.sparkSession
     if storage.list_names(spark, folder):
