@@ -115,8 +115,9 @@ class ByteNetwork(NamedTuple):
         return np.ascontiguousarray(strongest.T[:-1]).max(axis=0) + self.filter_bias
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
-        return hidden, hidden @ self.output + self.output_bias
+        # BLAS would round a chunk's sums differently with the number of chunks beside it.
+        hidden = np.maximum(np.einsum("cf,fh->ch", pooled, self.hidden) + self.hidden_bias, 0)
+        return hidden, (hidden * self.output).sum(axis=1) + self.output_bias
 
 
 def train(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0) -> ByteNetwork:

@@ -41,6 +41,13 @@ def test_every_byte_of_a_text_counts(length):
     assert np.abs(np.array(others) - plain).min() > 1e-9
 
 
+def test_a_score_does_not_depend_on_the_texts_beside_it():
+    network = ByteNetwork(*(weights.astype(np.float32) for weights in random_network()))
+    texts = [f"text {number} " * number for number in range(100)]
+    alone = [network.probabilities(pa.array([text]))[0] for text in texts]
+    assert network.probabilities(pa.array(texts)).tolist() == pytest.approx(alone, abs=1e-6)
+
+
 def test_odd_rows_are_learned_from_and_scored(spark, tmp_path):
     rows = [(n, "plain words " * n if n % 2 else "$$$ ### " * n) for n in range(10, 40)]
     rows += [*enumerate(ODD_TEXTS), rows[0], (None, "plain words " * 200_000)]
