@@ -58,6 +58,11 @@ def distinct_lines(
     )
 
 
+def counted_lines(lines: DataFrame, year: Year = None) -> DataFrame:
+    """Like ``distinct_lines`` without the ``first`` copy, which spares Spark a sort of the text."""
+    return _with_key(identify_lines(lines, year)).groupBy(_KEY).agg(F.count("*").alias("copies"))
+
+
 def distinct_events(events: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Of events that are parsed already, the first by ``order`` for each identity."""
     others = [name for name in events.columns if name not in (*order, *IDENTITY)]
@@ -152,7 +157,7 @@ def ingest_stats(
     lines: DataFrame, events: DataFrame, history: DataFrame, year: Year = None
 ) -> DataFrame:
     """What loading ``lines`` would do to ``events``; see ``account_for_lines``."""
-    marked = mark_stored(scratch.materialize(distinct_lines(lines, (), year)), history)
+    marked = mark_stored(scratch.materialize(counted_lines(lines, year)), history)
     is_new = _parses() & ~F.col("already_stored")
     tallies = tally_lines(marked, inserted=is_new.cast("long"))
     return account_for_lines(tallies, rows_before=events.agg(F.count("*")).scalar())

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from fleetlog.operators.dedup import counted_lines
 from fleetlog.queries import fleet, loading, noise, overview, security, services, upkeep
 from fleetlog.sources import scratch
+from fleetlog.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -77,6 +79,11 @@ def test_history_is_shuffled_as_digests_and_only_fingerprints_are_broadcast(plan
     assert plan.count("BroadcastExchange") == 1
 
 
+def test_counting_lines_needs_no_sort(spark, sample):
+    plan = physical_plan(counted_lines(read_table(spark, sample, "log_lines"), 2024))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 @each(overview.build_report, overview.host_reports, overview.report_snapshots)
 def test_reports_are_built_from_two_scans(plan_of, query, monkeypatch):
     plans, checkpoint = [], scratch.checkpoint
