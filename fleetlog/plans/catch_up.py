@@ -80,7 +80,7 @@ def _load_runs(
                 runs.write.parquet(f"{folder}/runs")
 
             entry = log.commit_next(record)
-            table.insert(dedup.first_copies(fresh), before)
+            table.insert(dedup.first_copies(fresh), table.first_free_id(before))
     storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
 
 

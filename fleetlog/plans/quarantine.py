@@ -39,7 +39,8 @@ def replay(quarantine: str, delivery: str, table: EventTable, year: Year = None)
     with scratch.Workspace() as workspace:
         events = workspace.save(parsing.parse_extended_lines(rejected, year))
         distinct = workspace.save(dedup.distinct_events(events))
-        first_id = table.insert(dedup.unstored(distinct, table.with_archived(before)), before)
+        fresh = dedup.unstored(distinct, table.with_archived(before))
+        first_id = table.insert(fresh, table.first_free_id(before))
         remaining = rejected.join(events, list(dedup.LINE_ORDER), "left_anti")
         _replays(table.spark, quarantine).commit(delivery, remaining.write.parquet)
     return table.read().where(F.col("id") >= first_id)

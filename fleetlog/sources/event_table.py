@@ -102,13 +102,13 @@ class EventTable:
         """Add events that have their id and load time already, creating the table if absent."""
         _write(_by_date(events), self._append_folder())
 
-    def insert(self, events: DataFrame, current: DataFrame | None = None) -> int:
+    def insert(self, events: DataFrame, first_id: int | None = None) -> int:
         """Add new events, giving each an id and the load time.
 
         Returns a number that the new ids start from and all older ids stay below. A caller that
-        has ``read`` the table since its last change can pass ``current`` to spare a listing.
+        has found the ``first_free_id`` since the table's last change can pass it.
         """
-        first_id = self._first_free_id(current)
+        first_id = self.first_free_id() if first_id is None else first_id
         # Numbering after the last shuffle keeps ids unique when tasks are retried.
         numbered = _by_date(events).withColumns(
             {"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.localtimestamp()}
@@ -116,15 +116,31 @@ class EventTable:
         _write(numbered, self._append_folder())
         return first_id
 
+    def first_free_id(self, current: DataFrame | None = None) -> int:
+        """Find and record the first unused id.
+
+        Only ids from the last recorded mark on are searched, so Parquet's statistics skip the data
+        of all loads but the latest. Passing the ``current`` result of ``read`` spares a listing.
+        """
+        self.create()
+        marks = f"{self.location}/_id_marks"
+        mark = max(map(int, storage.list_names(self.spark, marks)), default=1)
+        events = self.read() if current is None else current
+        highest = events.where(F.col("id") >= mark).agg(F.max("id")).first()[0]
+        if highest is None:
+            return mark
+        storage.make_marker(self.spark, f"{marks}/{highest + 1}")
+        return highest + 1
+
     def replace(self, events: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Publish ``events`` as the whole table in one step. Removed ids are never given again."""
-        self._first_free_id()
+        self.first_free_id()
         laid_out = _by_date(events).sortWithinPartitions(*_PARTITIONS, *sort_by)
         self._changes.commit_next(lambda folder: _write(laid_out, folder), _REWRITE)
 
     def drop_dates_before(self, cutoff: date) -> None:
         """Remove the rows that are now stored under earlier dates, without rewriting the others."""
-        self._first_free_id()
+        self.first_free_id()
         self._changes.commit_next(lambda _folder: None, cutoff.isoformat())
 
     def superseded_folders(self) -> list[str]:
@@ -163,22 +179,6 @@ class EventTable:
         names = [name.partition("=") for name in storage.list_names(self.spark, folder)]
         return [date.fromisoformat(value) for column, _, value in names if column == "event_date"]
 
-    def _first_free_id(self, current: DataFrame | None = None) -> int:
-        """Find and record the first unused id.
-
-        Only ids from the last recorded mark on are searched, so Parquet's statistics skip the data
-        of all loads but the latest.
-        """
-        self.create()
-        marks = f"{self.location}/_id_marks"
-        mark = max(map(int, storage.list_names(self.spark, marks)), default=1)
-        events = self.read() if current is None else current
-        highest = events.where(F.col("id") >= mark).agg(F.max("id")).first()[0]
-        if highest is None:
-            return mark
-        storage.make_marker(self.spark, f"{marks}/{highest + 1}")
-        return highest + 1
-
 
 def _by_date(events: DataFrame) -> DataFrame:
     """Bring each date's rows together; a rebalance splits large dates over many tasks."""
