@@ -108,10 +108,12 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(map(comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool = False) -> list:
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str, ordered: bool = False, tables: Iterable[str] = SCHEMAS
+) -> list:
     """Check a result against DuckDB's answer over the same tables, and return its rows."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.read_parquet(f"{folder}/{name}.parquet").create(name)
         answer = database.sql(sql)
         columns, expected = answer.columns, answer.fetchall()
