@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, tasks
 
-MAX_DOMAINS = 64
+OTHER_DOMAIN = "other"
 # Every word is hashed into one of so many buckets, so the model has a fixed size.
 _BUCKETS = 1 << 15
 
@@ -24,19 +24,22 @@ class DomainModel(NamedTuple):
     log_likelihoods: np.ndarray
 
 
-def fit_domain_model(labelled: DataFrame) -> DomainModel:
+def fit_domain_model(labelled: DataFrame, max_named: int = 64) -> DomainModel:
     """Count the words of all rows ``(text, domain)``; those with a null domain are ignored.
 
-    Repeated rows count each time. Without any label, the model has no domains. More than
-    ``MAX_DOMAINS`` are an error, which bounds the counts that are collected.
+    Repeated rows count each time. Without any label, the model has no domains. Those beyond the
+    ``max_named`` with most rows, ties going by name, are learned together as ``OTHER_DOMAIN``,
+    which bounds the counts that are collected.
     """
     rows = labelled.where(F.col("domain").isNotNull()).select(
         F.col("domain").cast("string"), F.coalesce("text", F.lit("")).alias("text")
     )
-    documents = dict(rows.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
-    if len(documents) > MAX_DOMAINS:
-        raise ValueError(f"there are more than {MAX_DOMAINS} domains")
-    domains = tuple(documents)
+    documents = _largest_domains(rows, max_named + 1)
+    if len(documents) > max_named:
+        named = F.when(F.col("domain").isin(list(documents)[:max_named]), F.col("domain"))
+        rows = rows.withColumn("domain", named.otherwise(OTHER_DOMAIN))
+        documents = _largest_domains(rows, max_named + 1)
+    domains = tuple(sorted(documents))
     cells = len(domains) * _BUCKETS
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -50,7 +53,7 @@ def fit_domain_model(labelled: DataFrame) -> DomainModel:
     counted = tasks.map_slices(rows, count, "cell INT, words BIGINT")
     cell, words = counted.groupBy("cell").agg(F.sum("words")).toArrow().columns
     smoothed = np.bincount(cell.to_numpy(), words.to_numpy(), cells).reshape(-1, _BUCKETS) + 0.5
-    sizes = np.array(list(documents.values()), float)
+    sizes = np.array([documents[name] for name in domains], float)
     likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
     return DomainModel(domains, np.log(sizes / sizes.sum()), np.log(likelihoods))
 
@@ -76,6 +79,10 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return tasks.annotate(docs, "text", classify, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>")
 
 
+def _largest_domains(rows: DataFrame, limit: int) -> dict[str, int]:
+    return dict(rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(limit))
+
+
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = arrays.split_words(texts, arrays.NOT_ALPHANUMERIC)
     return (words.hashes() & (_BUCKETS - 1)).view(np.int64), np.diff(words.first)

@@ -58,6 +58,17 @@ def test_odd_rows_get_posteriors_rates_and_copies(spark):
         with_mixing_rates(docs, model, {"unknown": 1})
 
 
+def test_rare_domains_are_learned_together_and_keep_their_share(spark):
+    rare = [(f"rare{number} " * 50, f"tongue{number:03}") for number in range(200)]
+    model = fit_domain_model(labelled(spark, [*[("oak " * 50, "trees")] * 50, *rare]), max_named=2)
+    assert model.domains == ("other", "tongue000", "trees")
+    assert np.exp(model.log_priors) * 250 == pytest.approx([199, 1, 50])
+    docs = documents(spark, [(1, "oak " * 3000), (2, "rare77 " * 1000)])
+    rated = with_mixing_rates(docs, model, {"trees": 1, "other": 1}).orderBy("doc_id").collect()
+    assert [row.domain for row in rated] == ["trees", "other"]
+    assert [row.rate for row in rated] == pytest.approx([2 / 3, 2], abs=1e-3)
+
+
 def test_without_labels_every_document_is_drawn_once(spark):
     model = fit_domain_model(labelled(spark, []))
     rated = with_mixing_rates(documents(spark, [(1, "a b")]), model, {"en": 1})
