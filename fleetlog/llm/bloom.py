@@ -8,32 +8,59 @@ import numpy as np
 from fleetlog.llm.arrays import enumerate_runs, run_heads, scramble
 
 _BITS_PER_KEY = 32
+_PROBES = 6
+_MAX_LAYERS = 1024
 
 
 class Layout(NamedTuple):
-    """A filter's shape. All bits of a hash lie in one 64-bit word, so a probe reads memory once."""
+    """A filter's shape. All bits of a hash lie in one 64-bit word, so a probe reads memory once.
+
+    The filters are built ``layers`` times as long as ``words``. Only the twice-seen one is probed,
+    and it is so sparse that every ``layers`` neighbouring words can be folded into one.
+    """
 
     words: int
-    probes: int
+    layers: int
 
     @classmethod
     def sized_for(cls, keys: int, max_bytes: int) -> "Layout":
-        """The shape for so many keys. One cut to ``max_bytes`` raises more false alarms."""
-        words = max(1, min(math.ceil(keys * _BITS_PER_KEY / 64), max_bytes // 8))
-        return cls(words, max(1, min(6, round(32 * words / max(keys, 1)))))
+        """The shape for so many keys, if the folded filter may take ``max_bytes``."""
+        wanted = max(1, math.ceil(keys * _BITS_PER_KEY / 64))
+        words = max(1, min(wanted, max_bytes // 8))
+        # The bits that two different keys happen to share grow with the square of the keys.
+        return cls(words, min(math.ceil((wanted / words) ** 2), _MAX_LAYERS))
 
     def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word of each hash, and its bits in that word."""
+        """The word of each hash before folding, and its bits in that word."""
         choices = scramble(hashes)
         bits = np.zeros(len(hashes), np.uint64)
-        for probe in range(self.probes):
+        for probe in range(_PROBES):
             bits |= np.uint64(1) << ((choices >> 6 * probe) & 63)
-        return (hashes % self.words).astype(np.int64), bits
+        return (hashes % (self.words * self.layers)).astype(np.int64), bits
 
-    def holds(self, filter_words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash may be in the filter. It is never wrong about one that is."""
+    def fold(self, filter_words: np.ndarray) -> np.ndarray:
+        """Unite the layers of a filter, or of a segment of it."""
+        return np.bitwise_or.reduce(filter_words.reshape(-1, self.layers), axis=1)
+
+    def holds(self, folded: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be in a folded filter. It is never wrong about one that is."""
         word, bits = self.locate(hashes)
-        return filter_words[word] & bits == bits
+        return folded[word // self.layers] & bits == bits
+
+
+def used_words(word: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The filters of located hashes without their empty words: ascending ``word, once, twice``.
+
+    Hashes that share a word are merged in pairs until one is left.
+    """
+    order = np.argsort(word)
+    word, once, twice = word[order], bits[order], np.zeros_like(bits)
+    while len(firsts := np.flatnonzero(run_heads(word))) < len(word):
+        second = np.flatnonzero(enumerate_runs(np.diff(firsts, append=len(word)))[1] % 2)
+        twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
+        once[second - 1] |= once[second]
+        word, once, twice = (np.delete(values, second) for values in (word, once, twice))
+    return word, once, twice
 
 
 class RepeatFilters:
@@ -46,18 +73,7 @@ class RepeatFilters:
         self.once = np.zeros(words, np.uint64)
         self.twice = np.zeros(words, np.uint64)
 
-    def add(self, word: np.ndarray, bits: np.ndarray) -> None:
-        """Add located hashes. Those that share a word are merged in pairs until one is left."""
-        order = np.argsort(word)
-        word, once, twice = word[order], bits[order], np.zeros_like(bits)
-        while len(firsts := np.flatnonzero(run_heads(word))) < len(word):
-            second = np.flatnonzero(enumerate_runs(np.diff(firsts, append=len(word)))[1] % 2)
-            twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
-            once[second - 1] |= once[second]
-            word, once, twice = (np.delete(values, second) for values in (word, once, twice))
-        self.merge(word, once, twice)
-
     def merge(self, word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
-        """Take in distinct words of another pair."""
+        """Take in the ``used_words`` of another pair."""
         self.twice[word] |= twice | (self.once[word] & once)
         self.once[word] |= once

@@ -5,6 +5,8 @@ repeats are shuffled. These are counted by their text, so a false alarm never re
 """
 
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -15,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, tasks
-from fleetlog.llm.bloom import Layout, RepeatFilters
+from fleetlog.llm.bloom import Layout, RepeatFilters, used_words
 from fleetlog.operators.salting import with_group_aggregates
 from fleetlog.sources import scratch
 
-# The filters of all tasks are merged in segments of at most this many 64-bit words.
+# The filters of all tasks are merged in segments, each of which folds to this many 64-bit words.
 _SEGMENT_WORDS = 2048
+# A task sends its filters on after so many slices of text, which bounds its memory.
+_SLICES_AT_ONCE = 32
 _TEXT = "coalesce(text, '')"
 
 
@@ -107,38 +111,40 @@ def _most_keys(texts: DataFrame, min_chars: int) -> int:
 
 
 def _twice_seen(texts: DataFrame, min_chars: int, layout: Layout) -> np.ndarray:
-    """The words of a filter that holds every key which occurs more than once."""
+    """The words of a folded filter that holds every key which occurs more than once.
+
+    The unfolded pair is never laid out whole: tasks send the words they use, and merge one segment
+    at a time.
+    """
+    segment_words = _SEGMENT_WORDS * layout.layers
 
     def fill(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        filters = RepeatFilters(layout.words)
-        for part in parts:
-            filters.add(*layout.locate(_keys_of(part["text"], min_chars).hash))
-        # Only the words in use are sent, so a small task sends little however large the filter is.
-        used = np.flatnonzero(filters.once)
-        for chunk in np.array_split(used, len(used) // 250_000 + 1):
-            segment, word = np.divmod(chunk, _SEGMENT_WORDS)
-            edges = np.append(np.flatnonzero(arrays.run_heads(segment)), len(chunk))
+        hashes = (_keys_of(part["text"], min_chars).hash for part in parts)
+        while chunk := list(islice(hashes, _SLICES_AT_ONCE)):
+            used, once, twice = used_words(*layout.locate(np.concatenate(chunk)))
+            segment, word = np.divmod(used, segment_words)
+            edges = np.append(np.flatnonzero(arrays.run_heads(segment)), len(used))
             yield {
                 "segment": segment[edges[:-1]],
-                "word": arrays.binary_array(word.astype(np.uint16), edges),
-                "once": arrays.binary_array(filters.once[chunk], edges),
-                "twice": arrays.binary_array(filters.twice[chunk], edges),
+                "word": arrays.binary_array(word.astype(np.uint32), edges),
+                "once": arrays.binary_array(once, edges),
+                "twice": arrays.binary_array(twice, edges),
             }
 
     def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        merged: dict[int, RepeatFilters] = {}
-        for part in parts:
-            for segment, word, *pair in zip(*part.to_pydict().values(), strict=True):
-                if segment not in merged:
-                    merged[segment] = RepeatFilters(_SEGMENT_WORDS)
+        rows = (row for part in parts for row in zip(*part.to_pydict().values(), strict=True))
+        for segment, pieces in groupby(rows, itemgetter(0)):
+            filters = RepeatFilters(segment_words)
+            for _, word, *pair in pieces:
                 once, twice = (np.frombuffer(words, np.uint64) for words in pair)
-                merged[segment].merge(np.frombuffer(word, np.uint16), once, twice)
-        yield {"segment": list(merged), "twice": [pair.twice.tobytes() for pair in merged.values()]}
+                filters.merge(np.frombuffer(word, np.uint32), once, twice)
+            yield {"segment": [segment], "twice": [layout.fold(filters.twice).tobytes()]}
 
     partial = tasks.map_slices(
         texts.select("text"), fill, "segment INT, word BINARY, once BINARY, twice BINARY"
     )
-    segments = tasks.map_slices(partial.repartition("segment"), merge, "segment INT, twice BINARY")
+    by_segment = partial.repartition("segment").sortWithinPartitions("segment")
+    segments = tasks.map_slices(by_segment, merge, "segment INT, twice BINARY")
     whole = np.zeros((layout.words // _SEGMENT_WORDS + 1, _SEGMENT_WORDS), np.uint64)
     for segment, words in segments.collect():
         whole[segment] = np.frombuffer(words, np.uint64)

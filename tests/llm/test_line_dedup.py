@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleetlog.llm import queries
-from fleetlog.llm.bloom import Layout, RepeatFilters
+from fleetlog.llm.bloom import Layout, RepeatFilters, used_words
 from fleetlog.llm.line_dedup import remove_repeated_lines
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, digest, documents, table_rows, with_clashes
@@ -15,14 +15,18 @@ from tests.support import bag
 RESULT = ("doc_id", "n_lines", "n_dropped", "kept_text")
 
 
-def test_merged_filters_suspect_every_repeat_and_few_other_hashes():
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 1 << 12], ids=["roomy", "under a bit per key"])
+def test_merged_filters_suspect_every_repeat_and_few_other_hashes(filter_bytes):
     hashes = np.random.default_rng(0).integers(0, 2**63, 50_000, np.uint64)
-    layout = Layout.sized_for(len(hashes), 1 << 20)
-    left, right = RepeatFilters(layout.words), RepeatFilters(layout.words)
-    left.add(*layout.locate(np.concatenate([hashes[:30_000], hashes[:100], hashes[[0] * 10**5]])))
-    right.add(*layout.locate(np.concatenate([hashes[30_000:], hashes[100:200]])))
-    left.merge(np.arange(layout.words), right.once, right.twice)
-    suspected = layout.holds(left.twice, hashes)
+    layout = Layout.sized_for(len(hashes), filter_bytes)
+    left = np.concatenate([hashes[:30_000], hashes[:100], hashes[[0] * 10**5]])
+    right = np.concatenate([hashes[30_000:], hashes[100:200]])
+    filters = RepeatFilters(layout.words * layout.layers)
+    for part in (left, right):
+        filters.merge(*used_words(*layout.locate(part)))
+    folded = layout.fold(filters.twice)
+    assert folded.nbytes <= filter_bytes
+    suspected = layout.holds(folded, hashes)
     assert suspected[:200].all() and suspected[200:].mean() < 0.002
 
 
@@ -52,6 +56,16 @@ def test_odd_rows_match_brute_force_even_with_a_full_filter(spark, keep, min_cha
     assert bag(kept.select(*RESULT)) == bag(expected)
 
 
+def test_a_folded_filter_of_several_segments_misses_no_repeat(spark):
+    random = Random(2)
+    texts = ("\n".join(f"l{random.randrange(10**7)}" for _ in range(500)) for _ in range(120))
+    docs = list(enumerate(texts))
+    expected = brute_force.kept_lines(docs, 1, 2, min)
+    assert sum(row[2] for row in expected) > 100
+    kept = remove_repeated_lines(documents(spark, docs), 1, 2, max_filter_bytes=40_000)
+    assert bag(kept.select(*RESULT)) == bag(expected)
+
+
 def test_missing_and_shared_ids(spark):
     docs = [(None, "same\nnameless"), (None, "nameless"), (1, "same"), (1, "a\nsame")]
     docs += [(2, "same\nb"), (2, "c\nsame")]
