@@ -4,8 +4,9 @@ Every step is written to scratch space and removed once it is no longer read. Pl
 lost executor costs one step at most, and Spark knows the true size of each side of a join.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetlog.operators.salting import join_salted, look_up, salts_of
 from fleetlog.sources import scratch
 
-# A task follows paths among this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# A task follows paths among about this many edges at a time, which bounds its memory.
+_EDGES_AT_ONCE = 1_000_000
 _EDGES_PER_TASK = 250_000
 
 
@@ -27,24 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the neighbour, or itself, with the least hash. That removes
     a constant share of the nodes in expectation, so even a long chain takes a logarithmic number of
     steps (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Before
-    that, each task contracts the edges it happens to hold, like a map-side combine. Nodes that are
-    linked only to themselves are left out.
+    that, each task contracts the edges it happens to hold, like a map-side combine, which ends the
+    search once one task's share of edges is left. Nodes linked only to themselves are left out.
     """
     merges: list[DataFrame] = []
     with scratch.Workspace() as workspace:
-
-        def shortened(rows: DataFrame, at_most: int) -> DataFrame:
-            # The more edges a task holds, the more of them it can contract.
-            packed = _simplified(rows).coalesce(at_most // _EDGES_PER_TASK + 1)
-            return workspace.save(_shortened(packed, len(merges)))
-
-        finished = workspace.save(edges)
-        remaining = shortened(finished, finished.count())
-        while size := remaining.count():
+        stored = remaining = workspace.save(edges)
+        while (at_most := stored.count()) > _EDGES_PER_TASK:
+            finished, stored = stored, workspace.save(_shortened(remaining, at_most, len(merges)))
             workspace.release(finished)
-            merges.append(workspace.save(_least_neighbours(remaining, len(merges))))
-            finished, remaining = remaining, shortened(_contracted(remaining, merges[-1]), size)
-        labels = merges.pop().drop("salts") if merges else remaining.toDF("node", "component")
+            merges.append(workspace.save(_least_neighbours(stored, len(merges))))
+            remaining = _contracted(stored, merges[-1])
+        labels = _shortened(remaining, at_most, len(merges)).toDF("node", "component")
         # Composed from the last step back, the joins start with the smallest tables.
         for earlier in reversed(merges):
             later = labels.toDF("component", "label")
@@ -106,11 +101,11 @@ def _hashed(end: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")).alias(end)
 
 
-def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+def _shortened(edges: DataFrame, at_most: int, seed: int) -> DataFrame:
     """Link every node straight to the least-hashed node that its own task can reach from it."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        for chunk in _chunks(batches):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
             nodes = pc.unique(ends.sort().field("id"))
             a, b = np.split(pc.index_in(ends.field("id"), nodes).to_numpy(), 2)
@@ -121,7 +116,21 @@ def _shortened(edges: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pa.record_batch({"a": nodes, "b": nodes.take(root)})
 
-    return edges.select(_hashed("a", seed), _hashed("b", seed)).mapInArrow(shorten, edges.schema)
+    # The more edges a task holds, the more of them it can contract.
+    packed = _simplified(edges).coalesce(max(1, math.ceil(at_most / _EDGES_PER_TASK)))
+    return packed.select(_hashed("a", seed), _hashed("b", seed)).mapInArrow(shorten, packed.schema)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Lists of batches, of which all but the last have ``_EDGES_AT_ONCE`` rows or more."""
+    for first in batches:
+        chunk, rows = [], 0
+        for batch in chain([first], batches):
+            chunk.append(batch)
+            rows += len(batch)
+            if rows >= _EDGES_AT_ONCE:
+                break
+        yield chunk
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
