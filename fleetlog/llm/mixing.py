@@ -5,20 +5,23 @@ to the expected tokens of the domains, and ``rate * n`` to those of its source.
 the squared gaps between all these totals and their targets, by projected gradient descent from
 equal rates.
 
-Each step is one aggregate over all documents. It moves a rate by the document's memberships times
-one short vector, and clips it. So these vectors are the whole fit, and no rate has to be stored or
-joined back.
+A step moves a rate by the document's posteriors times one vector, plus one number for its source,
+and clips it. The sources' numbers stay in a table that is joined to the documents, so there may be
+any number of sources. Only sums per domain are collected.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.llm import tasks
 from fleetlog.llm.domains import DomainModel, with_posteriors
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.sources import scratch
 
 logger = logging.getLogger(__name__)
@@ -26,73 +29,140 @@ logger = logging.getLogger(__name__)
 # Relative weights by name. That of ``None`` is for whatever has none of its own, and defaults to 0.
 Weights = Mapping[str | None, float]
 
+# So many sources fit one task or one broadcast. More are joined by salts, with the same result.
+_SOURCES_AT_ONCE = 10_000
+_DAMPING = 0.03
+
 
 class Mixture(NamedTuple):
-    """A fit of rates. Its vectors have an entry for each domain, and then one for each source."""
+    """A fit of rates: the steps of the domains, and a table with the ``steps`` of each source."""
 
-    domains: int
     first_rate: float
     max_rate: float
-    steps: list[list[float]]
+    domain_steps: list[list[float]]
+    sources: DataFrame
+    source_count: int
+
+    def with_rates(self, scored: DataFrame) -> DataFrame:
+        """Add ``rate`` to the rows ``(posteriors, source, row_hash)`` that were fitted."""
+        return self.moved(scored.withColumn("rate", F.lit(self.first_rate)), 0)
 
-    def rate(self, source: Column) -> Column:
-        """The rate of a row with ``posteriors`` that comes from the source of the given number."""
+    def moved(self, rated: DataFrame, taken: int) -> DataFrame:
+        """Move ``rate`` by the steps that follow the first ``taken``."""
 
-        def moved(rate: Column, step: Column) -> Column:
-            terms = (F.col("posteriors")[domain] * step[domain] for domain in range(self.domains))
-            unclipped = sum(terms, rate + step[source + self.domains])
+        def move(rate: Column, step: Column) -> Column:
+            terms = F.zip_with("posteriors", step["domains"], lambda share, size: share * size)
+            unclipped = F.aggregate(terms, rate + step["source"], lambda total, term: total + term)
             return F.least(F.greatest(unclipped, F.lit(0.0)), F.lit(self.max_rate))
 
-        steps = F.from_json(F.lit(str(self.steps)), "ARRAY<ARRAY<DOUBLE>>")
-        return F.aggregate(steps, F.lit(self.first_rate), moved)
+        left = self.domain_steps[taken:]
+        own = F.slice("steps", taken + 1, len(left)).alias("steps")
+        sources = self.sources.select("source", "salts", own)
+        if self.source_count <= _SOURCES_AT_ONCE:
+            joined = rated.join(F.broadcast(sources.drop("salts")), "source")
+        else:
+            joined = join_salted(rated, tasks.never_broadcast(sources), ["source"], "row_hash")
+        shared = F.from_json(F.lit(str(left)), "ARRAY<ARRAY<DOUBLE>>")
+        steps = F.arrays_zip(shared.alias("domains"), F.col("steps").alias("source"))
+        return joined.withColumn("rate", F.aggregate(steps, "rate", move)).select(rated.columns)
 
 
 def fit_mixture(
     scored: DataFrame,
     domain_weights: Sequence[float],
-    source_weights: Sequence[float],
+    source_weights: DataFrame,
     total_tokens: float | None = None,
     max_rate: float = 8.0,
     tolerance: float = 1e-5,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit rates for rows ``(n_tokens, posteriors, source)``, which are read once per step.
+    """Fit rates for rows ``(n_tokens, posteriors, source, row_hash)``, which are read repeatedly.
 
-    ``source`` is a number, and a source without tokens gets no share. ``total_tokens`` defaults to
-    those of the rows. The search ends when nothing is further from its target than ``tolerance`` of
-    the total. If the targets can't be met with rates up to ``max_rate``, it ends when the totals
-    have stopped moving, with a warning.
+    ``source`` is never null, and ``row_hash`` spreads the rows of a large source over many tasks.
+    ``source_weights`` has one row ``(source, weight)`` at most for each; a source without a weight
+    or without tokens gets no share. ``total_tokens`` defaults to those of the rows.
+
+    The search ends when neither the domains nor the sources have more than ``tolerance`` of the
+    total in the wrong place. If the targets can't be met with rates up to ``max_rate``, it ends
+    when the totals have stopped moving or after ``max_steps``, with a warning.
     """
-    domains, sources = len(domain_weights), len(source_weights)
-    overlap = _overlap(scored, domains, sources)
-    present = overlap[:, domains:].sum(axis=1)
-    available = present[domains:].sum()
-    if not available:
-        return Mixture(domains, 1.0, float(max_rate), [])
-    total = available if total_tokens is None else total_tokens
-    shares = _shares(np.array(domain_weights)), _shares((present[domains:] > 0) * source_weights)
-    targets = total * np.concatenate(shares)
-    fit = Mixture(domains, float(min(total / available, max_rate)), float(max_rate), [])
-    # The gaps are weighted by the inverse of this matrix. It exceeds the curvature of the loss, so
-    # a whole step never overshoots, and its diagonal part damps domains that can't be told apart.
-    weighting = np.linalg.pinv(overlap + 0.03 * np.diag(np.maximum(present, targets)))
-    expected = fit.first_rate * present
-    for _ in range(max_steps):
-        if np.abs(targets - expected).max() <= tolerance * total:
-            return fit
-        fit.steps.append((weighting @ (targets - expected)).tolist())
-        before, expected = expected, _totals(scored, fit.rate(F.col("source")), domains, sources)
-        if np.abs(expected - before).max() <= tolerance * total / 10:
-            break
-    logger.warning("wanted %s tokens per domain and source, got %s", targets, expected)
-    return fit
+    domains = len(domain_weights)
+    with scratch.Workspace() as workspace:
+        sizes = scored.groupBy("source").agg(
+            F.sum("n_tokens").alias("size"),
+            _vector_sum("n_tokens", "posteriors", domains).alias("across"),
+            salts_of("row_hash"),
+        )
+        weighted = sizes.join(tasks.never_broadcast(source_weights), "source", "left")
+        weight = F.zeroifnull(F.when(F.col("size") > 0, F.col("weight").cast("double")))
+        no_steps = F.array().cast("ARRAY<DOUBLE>")
+        saved = workspace.save(weighted.withColumns({"weight": weight, "steps": no_steps}))
+        count, available, least, weights, present = saved.agg(
+            F.count("*"),
+            F.sum("size"),
+            F.min("weight"),
+            F.sum("weight"),
+            _vector_sum("1", "across", domains),
+        ).first()
+        if not available:
+            return Mixture(1.0, float(max_rate), [], scratch.checkpoint(saved), count)
+        _check_weights(least, weights)
+        total = available if total_tokens is None else total_tokens
+        targets = total * _shares(np.array(domain_weights))
+        first_rate = float(min(total / available, max_rate))
+
+        # The gaps are weighted by the inverse of the matrix of tokens that each two domains or
+        # sources share. With its damped diagonal it exceeds the curvature of the loss, so a whole
+        # step never overshoots, even for domains that can't be told apart. Sources share no tokens,
+        # so they are eliminated row by row, and only the domains' Schur complement is inverted.
+        target = F.col("weight") / weights * total
+        sources = saved.withColumns(
+            {
+                "target": target,
+                "diagonal": F.col("size") + _DAMPING * F.greatest("size", target, F.lit(1)),
+                "gap": target - first_rate * F.col("size"),
+                "shared": F.transform("across", lambda tokens: tokens * first_rate),
+                "change": F.lit(np.inf),
+            }
+        )
+        overlap = _outer_sum(scored, "n_tokens", "posteriors", domains)
+        overlap += _DAMPING * np.diag(np.maximum(present, targets))
+        weighting = np.linalg.pinv(overlap - _outer_sum(sources, "1 / diagonal", "across", domains))
+
+        fit = Mixture(first_rate, float(max_rate), [], sources, count)
+        rated, before = scored.withColumn("rate", F.lit(first_rate)), np.zeros(domains)
+        while True:
+            summary = fit.sources.agg(
+                _vector_sum("1", "shared", domains),
+                _vector_sum("gap / diagonal", "across", domains),
+                F.sum(F.abs("gap")),
+                F.sum(F.abs("change")),
+            )
+            expected, by_sources, source_gaps, source_changes = map(np.array, summary.first())
+            # A token in the wrong place shows in two gaps.
+            misplaced = max(np.abs(targets - expected).sum(), source_gaps) / 2
+            moved = max(np.abs(expected - before).sum(), source_changes) / 2
+            if misplaced <= tolerance * total:
+                break
+            if moved <= tolerance * total / 10 or len(fit.domain_steps) >= max_steps:
+                message = "wanted %s tokens per domain, got %s; the sources are off by %s in all"
+                logger.warning(message, targets, expected, source_gaps)
+                break
+            fit = _stepped(fit, (weighting @ (targets - expected - by_sources)).tolist())
+            finished, before = (rated, saved), expected
+            rated = workspace.save(fit.moved(rated, len(fit.domain_steps) - 1))
+            saved = workspace.save(_with_gaps(fit, rated, domains))
+            fit = fit._replace(sources=saved)
+            workspace.release(*finished)
+        steps = scratch.checkpoint(fit.sources.select("source", "salts", "steps"))
+        return fit._replace(sources=steps)
 
 
 def with_mixing_rates(
     docs: DataFrame,
     model: DomainModel,
     domain_weights: Weights,
-    source_weights: Weights | None = None,
+    source_weights: DataFrame | Weights | None = None,
     total_tokens: float | None = None,
     max_rate: float = 8.0,
     seed: int = 0,
@@ -100,7 +170,8 @@ def with_mixing_rates(
     """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``copies`` to ``(doc_id, text)``.
 
     Each of the model's domains gets tokens in proportion to its weight. With ``source_weights`` so
-    does each named value of ``source``; all other values, and null, count as one source together.
+    does each value of ``source``. A table ``(source, weight)`` has one row per value, null too, and
+    a value that it lacks has weight 0. With a mapping, null and all unnamed values are one source.
 
     ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first
     by name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a
@@ -111,36 +182,38 @@ def with_mixing_rates(
     every rate is 1.
     """
     by_domain = [domain_weights.get(name, domain_weights.get(None, 0)) for name in model.domains]
-    source, by_source = F.lit(0), [1]
-    if source_weights:
-        named = [name for name in source_weights if name is not None]
-        source = F.zeroifnull(F.array_position(_texts(named), F.col("source").cast("string")))
-        by_source = [source_weights.get(name, 0) for name in [None, *named]]
-    scored = with_posteriors(docs, model)
-    memberships = scored.select("n_tokens", "posteriors", source.alias("source"))
-    with scratch.materialized(memberships) as rows:
+    source, by_source = _keyed_sources(docs, source_weights)
+    scored = with_posteriors(docs, model).select(
+        F.struct("*").alias("row"),
+        "n_tokens",
+        "posteriors",
+        source.alias("source"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("row_hash"),
+    )
+    with scratch.materialized(scored.drop("row")) as rows:
         mixture = fit_mixture(rows, by_domain, by_source, total_tokens, max_rate)
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    return scored.withColumn("rate", mixture.rate(source)).withColumns(
-        {
-            "domain": F.get(_texts(model.domains), likeliest - 1),
-            "posteriors": F.map_from_arrays(_texts(model.domains), "posteriors"),
-            "copies": F.floor(F.col("rate") + chance).cast("int"),
-        }
-    )
-
-
-def flattened_source_weights(docs: DataFrame, power: float = 0.5, max_named: int = 200) -> Weights:
+    chance = F.shiftrightunsigned("row_hash", 11) / 2**53
+    added = {
+        "rate": F.col("rate"),
+        "domain": F.get(_texts(model.domains), likeliest - 1),
+        "posteriors": F.map_from_arrays(_texts(model.domains), "posteriors"),
+        "copies": F.floor(F.col("rate") + chance).cast("int"),
+    }
+    result = tasks.unused_name(docs, "result")
+    packed = F.struct(*(value.alias(name) for name, value in added.items())).alias(result)
+    rated = mixture.with_rates(scored).select("row.*", packed)
+    return rated.withColumns({name: F.col(result)[name] for name in added}).drop(result)
+
+
+def flattened_source_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     """Weigh each ``source`` by a power of its number of documents, so that none drowns the others.
 
-    The sources beyond the ``max_named`` largest are weighed together, along with null.
+    The result has one row ``(source, weight)`` for every value, null included.
     """
-    sizes = scratch.checkpoint(docs.groupBy(F.col("source").cast("string").alias("name")).count())
-    named = dict(sizes.dropna().orderBy(F.desc("count"), "name").take(max_named))
-    rest = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(named.values())
-    return {name: size**power for name, size in (named | {None: rest}).items()}
+    by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+    return by_source.agg(F.pow(F.count("*"), power).alias("weight"))
 
 
 def draw_copies(rated: DataFrame) -> DataFrame:
@@ -152,33 +225,75 @@ def _texts(names: Sequence[str]) -> Column:
     return F.lit(list(names)).cast("ARRAY<STRING>")
 
 
-def _shares(weights: np.ndarray) -> np.ndarray:
-    if len(weights) and not (weights.min() >= 0 and 0 < weights.sum() < np.inf):
-        raise ValueError(f"the weights that apply are negative or all zero: {weights}")
-    return weights / weights.sum()
+def _keyed_sources(
+    docs: DataFrame, weights: DataFrame | Weights | None
+) -> tuple[Column, DataFrame]:
+    """A document's source as a key that is never null, and the weights under the same keys."""
+
+    def key(name: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), name), F.lit(""))
+
+    own = name = F.col("source").cast("string")
+    if not isinstance(weights, DataFrame):
+        rows = [(source, float(weight)) for source, weight in (weights or {None: 1}).items()]
+        named = [source for source, _ in rows if source is not None]
+        own = F.when(F.array_contains(_texts(named), name), name) if named else F.lit(None)
+        weights = docs.sparkSession.createDataFrame(rows, "source STRING, weight DOUBLE")
+    return key(own), weights.select(key(name).alias("source"), "weight")
+
 
+def _check_weights(least: float, total: float) -> None:
+    if not (least >= 0 and 0 < total < np.inf):
+        raise ValueError(f"the weights that apply are negative or all zero: {least=}, {total=}")
 
-def _sums_by(rows: DataFrame, key: str, keys: int, domains: int) -> np.ndarray:
-    """For each number in ``key``: its ``tokens`` shared out among the domains, and then in all."""
-    shared = (F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(domains))
-    sums = np.zeros((keys, domains + 1))
-    for number, *values in rows.groupBy(key).agg(*shared, F.sum("tokens")).collect():
-        sums[number] = values
-    return sums
 
+def _shares(weights: np.ndarray) -> np.ndarray:
+    if len(weights):
+        _check_weights(float(weights.min()), float(weights.sum()))
+    return weights / weights.sum()
 
-def _totals(scored: DataFrame, rate: Column, domains: int, sources: int) -> np.ndarray:
-    """The expected tokens of each domain and source."""
-    drawn = scored.withColumn("tokens", rate * F.col("n_tokens"))
-    sums = _sums_by(drawn, "source", sources, domains)
-    return np.concatenate([sums[:, :-1].sum(axis=0), sums[:, -1]])
 
+def _stepped(fit: Mixture, step: list[float]) -> Mixture:
+    """Add a step of the domains, and for each source the step that closes the rest of its gap."""
+    sizes = F.from_json(F.lit(str(step)), "ARRAY<DOUBLE>")
+    closed = F.zip_with("across", sizes, lambda tokens, size: tokens * size)
+    own = F.aggregate(closed, "gap", lambda gap, part: gap - part) / F.col("diagonal")
+    sources = fit.sources.withColumn("steps", F.array_append("steps", own))
+    return fit._replace(domain_steps=[*fit.domain_steps, step], sources=sources)
 
-def _overlap(scored: DataFrame, domains: int, sources: int) -> np.ndarray:
-    """For each two domains or sources, the sum of tokens times the memberships in both."""
-    parts = scored.select("*", F.posexplode("posteriors").alias("domain", "share"))
-    weighted = parts.withColumn("tokens", F.col("n_tokens") * F.col("share"))
-    among_domains = _sums_by(weighted, "domain", domains, domains)[:, :-1]
-    by_source = _sums_by(scored.withColumnRenamed("n_tokens", "tokens"), "source", sources, domains)
-    across = by_source[:, :-1]
-    return np.block([[among_domains, across.T], [across, np.diag(by_source[:, -1])]])
+
+def _with_gaps(fit: Mixture, rated: DataFrame, domains: int) -> DataFrame:
+    """The sources with their new ``gap``, its ``change``, and their tokens ``shared`` by domain."""
+    drawn = rated.groupBy("source").agg(
+        F.expr("sum(rate * n_tokens)").alias("tokens"),
+        _vector_sum("rate * n_tokens", "posteriors", domains).alias("shared"),
+    )
+    hinted = F.broadcast if fit.source_count <= _SOURCES_AT_ONCE else tasks.never_broadcast
+    joined = drawn.join(hinted(fit.sources.drop("shared")), "source")
+    gap = F.col("target") - F.col("tokens")
+    updated = joined.withColumns({"gap": gap, "change": gap - F.col("gap")}).drop("tokens")
+    return updated.coalesce(fit.source_count // _SOURCES_AT_ONCE + 1)
+
+
+def _vector_sum(weight: str, vector: str, length: int) -> Column:
+    """Aggregate: the sum of an array column, each row times the SQL expression ``weight``."""
+    sums = ", ".join(f"sum({weight} * {vector}[{place}])" for place in range(length))
+    return F.expr(f"array({sums})").cast("ARRAY<DOUBLE>")
+
+
+def _outer_sum(rows: DataFrame, weight: str, vector: str, length: int) -> np.ndarray:
+    """Like ``_vector_sum``, for the product of each array with itself."""
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        sums = np.zeros((length, length))
+        for part in parts:
+            vectors = part["vector"].flatten().to_numpy().reshape(len(part), length)
+            sums += (vectors.T * part["weight"].to_numpy()) @ vectors
+        yield {"cell": np.flatnonzero(sums), "value": sums[sums != 0]}
+
+    terms = rows.selectExpr(f"{weight} AS weight", f"{vector} AS vector")
+    added = tasks.map_slices(terms, add_up, "cell BIGINT, value DOUBLE")
+    cell, value = added.groupBy("cell").agg(F.sum("value")).toArrow().columns
+    matrix = np.zeros((length, length))
+    matrix.flat[cell.to_numpy()] = value.to_numpy()
+    return matrix

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from fleetlog.llm import queries
+from fleetlog.llm import mixing, queries, recipes
 from fleetlog.llm.domains import fit_domain_model
 from fleetlog.llm.mixing import draw_copies, fit_mixture, with_mixing_rates
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_clashes
@@ -16,10 +18,21 @@ def labelled(spark, rows):
 
 
 def fitted_rates(spark, rows, domain_weights, source_weights, **options) -> np.ndarray:
-    scored = spark.createDataFrame(rows, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>, source INT")
+    schema = "row_hash BIGINT, n_tokens BIGINT, posteriors ARRAY<DOUBLE>, source INT"
+    scored = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
     scored = scored.coalesce(1).cache()
-    mixture = fit_mixture(scored, domain_weights, source_weights, **options)
-    return np.array([rate for (rate,) in scored.select(mixture.rate(scored.source)).collect()])
+    by_source = spark.createDataFrame(enumerate(source_weights), "source INT, weight INT")
+    rated = fit_mixture(scored, domain_weights, by_source, **options).with_rates(scored)
+    return np.array([row.rate for row in sorted(rated.collect())])
+
+
+def balanced(spark, folder, rows) -> list:
+    """The production mix of rows ``(text, lang, source)`` that are all labelled good, in order."""
+    labels = pa.table({"doc_id": range(len(rows)), "quality": [1] * len(rows)})
+    pq.write_table(labels, folder / "labels.parquet")
+    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING"
+    docs = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
+    return sorted(recipes.balanced_mix(docs.coalesce(2), str(folder)).collect())
 
 
 def test_soft_members_meet_all_targets_while_some_rates_rest_at_zero(spark):
@@ -69,6 +82,27 @@ def test_rare_domains_are_learned_together_and_keep_their_share(spark):
     assert [row.rate for row in rated] == pytest.approx([2 / 3, 2], abs=1e-3)
 
 
+def test_a_thousand_sources_each_get_the_root_of_their_size(spark, tmp_path):
+    sizes = {f"site{number}": 1 + number % 3 for number in range(998)} | {None: 4, "": 9}
+    rows = [("oak elm", "en", source) for source in Counter(sizes).elements()]
+    scale = len(rows) / sum(size**0.5 for size in sizes.values())
+    rates = [row.rate for row in balanced(spark, tmp_path, rows)]
+    assert rates == pytest.approx([scale / sizes[source] ** 0.5 for *_, source in rows], abs=1e-3)
+
+
+@pytest.mark.parametrize("at_once", [1, 10])
+def test_named_sources_get_their_shares_whether_salted_or_broadcast(spark, monkeypatch, at_once):
+    monkeypatch.setattr(mixing, "_SOURCES_AT_ONCE", at_once)
+    rows = [(n, "oak", source) for n, source in enumerate(["big"] * 80 + ["small", None] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").coalesce(2)
+    own = ("salt", "salts", "steps", "row", "row_hash", "result")
+    model = fit_domain_model(labelled(spark, [("oak", "trees")]))
+    rated = with_mixing_rates(with_clashes(docs, *own), model, {None: 1}, {"big": 1, None: 1})
+    found = sorted(rated.collect())
+    assert [row.rate for row in found] == pytest.approx([0.625] * 80 + [2.5] * 20, abs=1e-3)
+    assert {row[name] for row in found for name in own} == {"mine"}
+
+
 def test_without_labels_every_document_is_drawn_once(spark):
     model = fit_domain_model(labelled(spark, []))
     rated = with_mixing_rates(documents(spark, [(1, "a b")]), model, {"en": 1})
