@@ -1,6 +1,7 @@
 """A naive Bayes classifier that tells how much a document belongs to each domain."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,51 +12,61 @@ from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, tasks
 
-OTHER_DOMAIN = "other"
-# Every word is hashed into one of so many buckets, so the model has a fixed size.
+# Every word is hashed into one of so many buckets, which bounds the size of a domain's model.
 _BUCKETS = 1 << 15
+_SMOOTHING = 0.5
 
 
 class DomainModel(NamedTuple):
-    """Logarithms of each domain's share of documents, and of each bucket's share of its words."""
+    """The logarithm of each domain's share of documents, and its words per bucket.
+
+    Only the buckets that occur are held, in one run per domain between neighbouring ``offsets``.
+    So a rare domain takes little room, and there are never more counts than labelled words.
+    """
 
     domains: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    offsets: np.ndarray
+    buckets: np.ndarray
+    words: np.ndarray
+
+    def log_likelihoods(self) -> Iterator[np.ndarray]:
+        """For one domain after the other, the logarithm of each bucket's share of its words."""
+        for start, end in pairwise(self.offsets):
+            words = self.words[start:end]
+            total = words.sum() + _SMOOTHING * _BUCKETS
+            weights = np.full(_BUCKETS, np.log(_SMOOTHING / total))
+            weights[self.buckets[start:end]] = np.log((words + _SMOOTHING) / total)
+            yield weights
 
 
-def fit_domain_model(labelled: DataFrame, max_named: int = 64) -> DomainModel:
+def fit_domain_model(labelled: DataFrame) -> DomainModel:
     """Count the words of all rows ``(text, domain)``; those with a null domain are ignored.
 
-    Repeated rows count each time. Without any label, the model has no domains. Those beyond the
-    ``max_named`` with most rows, ties going by name, are learned together as ``OTHER_DOMAIN``,
-    which bounds the counts that are collected.
+    Every domain is a class of its own, however rare. Repeated rows count each time. Without any
+    label, the model has no domains.
     """
     rows = labelled.where(F.col("domain").isNotNull()).select(
         F.col("domain").cast("string"), F.coalesce("text", F.lit("")).alias("text")
     )
-    documents = _largest_domains(rows, max_named + 1)
-    if len(documents) > max_named:
-        named = F.when(F.col("domain").isin(list(documents)[:max_named]), F.col("domain"))
-        rows = rows.withColumn("domain", named.otherwise(OTHER_DOMAIN))
-        documents = _largest_domains(rows, max_named + 1)
+    documents = dict(rows.groupBy("domain").count().collect())
     domains = tuple(sorted(documents))
-    cells = len(domains) * _BUCKETS
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        totals = np.zeros(cells, np.int64)
         for part in parts:
             buckets, sizes = _word_buckets(part["text"])
-            domain = pc.index_in(part["domain"], pa.array(domains)).to_numpy()
-            totals += np.bincount(np.repeat(domain * _BUCKETS, sizes) + buckets, minlength=cells)
-        yield {"cell": np.flatnonzero(totals), "words": totals[totals > 0]}
-
-    counted = tasks.map_slices(rows, count, "cell INT, words BIGINT")
-    cell, words = counted.groupBy("cell").agg(F.sum("words")).toArrow().columns
-    smoothed = np.bincount(cell.to_numpy(), words.to_numpy(), cells).reshape(-1, _BUCKETS) + 0.5
+            domain = pc.index_in(part["domain"], pa.array(domains)).to_numpy().astype(np.int64)
+            cells = np.repeat(domain * _BUCKETS, sizes) + buckets
+            cell, words = np.unique(cells, return_counts=True)
+            yield {"cell": cell, "words": words}
+
+    counted = tasks.map_slices(rows, count, "cell BIGINT, words BIGINT")
+    totals = counted.groupBy("cell").agg(F.sum("words")).toArrow().sort_by("cell")
+    cell, words = (column.to_numpy() for column in totals.columns)
+    offsets = np.searchsorted(cell, np.arange(len(domains) + 1) * _BUCKETS)
+    buckets = (cell % _BUCKETS).astype(np.uint16)
     sizes = np.array([documents[name] for name in domains], float)
-    likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
-    return DomainModel(domains, np.log(sizes / sizes.sum()), np.log(likelihoods))
+    return DomainModel(domains, np.log(sizes / sizes.sum()), offsets, buckets, words)
 
 
 def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -70,7 +81,7 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
         worded = np.flatnonzero(sizes)
         firsts = arrays.offsets_of(sizes)[worded]
         logits = np.tile(model.log_priors, (len(sizes), 1))
-        for domain, weights in enumerate(model.log_likelihoods):
+        for domain, weights in enumerate(model.log_likelihoods()):
             evidence = np.add.reduceat(weights[buckets], firsts)
             logits[worded, domain] += evidence / np.sqrt(sizes[worded])
         odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
@@ -79,10 +90,6 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return tasks.annotate(docs, "text", classify, "n_tokens BIGINT, posteriors ARRAY<DOUBLE>")
 
 
-def _largest_domains(rows: DataFrame, limit: int) -> dict[str, int]:
-    return dict(rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(limit))
-
-
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = arrays.split_words(texts, arrays.NOT_ALPHANUMERIC)
     return (words.hashes() & (_BUCKETS - 1)).view(np.int64), np.diff(words.first)

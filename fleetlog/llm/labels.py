@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_ids: int, covering: str | None = None
+) -> DataFrame:
     """Join documents to ``labels``, which has one row per ``doc_id``, for ``max_ids`` ids at most.
 
     The ids are chosen by their hash among those of both tables, so the sample is uniform and the
     same in every run. Their number bounds the broadcast, which spares a shuffle of the texts.
+
+    ``covering`` names a column of ``docs``. Each of its values that the sample misses adds one id.
     """
     usable = labels.join(docs.select("doc_id"), "doc_id", "semi")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
+    if covering is not None:
+        tagged = docs.select("doc_id", covering).join(labels, "doc_id")
+        first = F.min_by(F.struct(*usable.columns), F.xxhash64("doc_id")).alias("first")
+        chosen = chosen.union(tagged.groupBy(covering).agg(first).select("first.*")).distinct()
     return docs.join(F.broadcast(chosen), "doc_id")

@@ -69,11 +69,11 @@ def balanced_mix(docs: DataFrame, sf_dir: str, max_labelled: int = 50_000) -> Da
 
     Languages get them by ``LANGUAGE_WEIGHTS``, and sources by the square root of their size.
 
-    The classifier learns ``lang`` from up to ``max_labelled`` documents that are labelled as good.
-    All documents then count by their text, so one in two languages counts for both, and a wrong or
-    missing tag does no harm.
+    The classifier learns ``lang`` from up to ``max_labelled`` documents that are labelled as good,
+    and from one more for each language that they miss. All documents then count by their text, so
+    one in two languages counts for both, and a wrong or missing tag does no harm.
     """
     good = read_table(docs.sparkSession, sf_dir, "labels").where("quality = 1").select("doc_id")
     tagged = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    model = fit_domain_model(labelled_sample(tagged, good.distinct(), max_labelled))
+    model = fit_domain_model(labelled_sample(tagged, good.distinct(), max_labelled, "domain"))
     return with_mixing_rates(docs, model, LANGUAGE_WEIGHTS, flattened_source_weights(docs))

@@ -26,13 +26,13 @@ def fitted_rates(spark, rows, domain_weights, source_weights, **options) -> np.n
     return np.array([row.rate for row in sorted(rated.collect())])
 
 
-def balanced(spark, folder, rows) -> list:
+def balanced(spark, folder, rows, **options) -> list:
     """The production mix of rows ``(text, lang, source)`` that are all labelled good, in order."""
     labels = pa.table({"doc_id": range(len(rows)), "quality": [1] * len(rows)})
     pq.write_table(labels, folder / "labels.parquet")
     schema = "doc_id BIGINT, text STRING, lang STRING, source STRING"
     docs = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
-    return sorted(recipes.balanced_mix(docs.coalesce(2), str(folder)).collect())
+    return sorted(recipes.balanced_mix(docs.coalesce(2), str(folder), **options).collect())
 
 
 def test_soft_members_meet_all_targets_while_some_rates_rest_at_zero(spark):
@@ -71,17 +71,25 @@ def test_odd_rows_get_posteriors_rates_and_copies(spark):
         with_mixing_rates(docs, model, {"unknown": 1})
 
 
-def test_rare_domains_are_learned_together_and_keep_their_share(spark):
+def test_rare_domains_are_learned_apart_and_keep_their_share(spark):
     rare = [(f"rare{number} " * 50, f"tongue{number:03}") for number in range(200)]
-    model = fit_domain_model(labelled(spark, [*[("oak " * 50, "trees")] * 50, *rare]), max_named=2)
-    assert model.domains == ("other", "tongue000", "trees")
-    assert np.exp(model.log_priors) * 250 == pytest.approx([199, 1, 50])
+    model = fit_domain_model(labelled(spark, [*[("oak " * 50, "trees")] * 50, *rare]))
+    assert model.domains == (*(name for _, name in rare), "trees")
+    assert np.exp(model.log_priors) * 250 == pytest.approx([1] * 200 + [50])
     docs = documents(spark, [(1, "oak " * 3000), (2, "rare77 " * 1000)])
-    rated = with_mixing_rates(docs, model, {"trees": 1, "other": 1}).orderBy("doc_id").collect()
-    assert [row.domain for row in rated] == ["trees", "other"]
+    rated = with_mixing_rates(docs, model, {"trees": 1, "tongue077": 1}).orderBy("doc_id").collect()
+    assert [row.domain for row in rated] == ["trees", "tongue077"]
     assert [row.rate for row in rated] == pytest.approx([2 / 3, 2], abs=1e-3)
 
 
+def test_a_hundred_languages_get_their_shares_even_if_the_sample_misses_some(spark, tmp_path):
+    languages = ["en", *(f"tongue{number}" for number in range(99))]
+    rows = [(f"{language} " * 200, language, "site") for language in languages]
+    rated = balanced(spark, tmp_path, rows, max_labelled=90)
+    assert [row.domain for row in rated] == languages
+    assert [row.rate for row in rated] == pytest.approx([200 / 101] + [100 / 101] * 99, abs=2e-3)
+
+
 def test_a_thousand_sources_each_get_the_root_of_their_size(spark, tmp_path):
     sizes = {f"site{number}": 1 + number % 3 for number in range(998)} | {None: 4, "": 9}
     rows = [("oak elm", "en", source) for source in Counter(sizes).elements()]
