@@ -31,6 +31,8 @@ Weights = Mapping[str | None, float]
 
 # So many sources fit one task or one broadcast. More are joined by salts, with the same result.
 _SOURCES_AT_ONCE = 10_000
+# Copies are numbered in runs of this length, so that a high rate needs no long array.
+_COPIES_AT_ONCE = 10_000
 _DAMPING = 0.03
 
 
@@ -72,7 +74,7 @@ def fit_mixture(
     domain_weights: Sequence[float],
     source_weights: DataFrame,
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-5,
     max_steps: int = 100,
 ) -> Mixture:
@@ -119,14 +121,16 @@ def fit_mixture(
         sources = saved.withColumns(
             {
                 "target": target,
-                "diagonal": F.col("size") + _DAMPING * F.greatest("size", target, F.lit(1)),
+                "diagonal": F.col("size") + _DAMPING * F.greatest("size", F.lit(1)),
                 "gap": target - first_rate * F.col("size"),
                 "shared": F.transform("across", lambda tokens: tokens * first_rate),
                 "change": F.lit(np.inf),
             }
         )
         overlap = _outer_sum(scored, "n_tokens", "posteriors", domains)
-        overlap += _DAMPING * np.diag(np.maximum(present, targets))
+        # A far target damps only as much as its domain is blurred, so clear ones rise in few steps.
+        blur = 1 - overlap.diagonal() / np.maximum(present, np.finfo(float).tiny)
+        overlap += _DAMPING * np.diag(np.maximum(present, blur * targets))
         weighting = np.linalg.pinv(overlap - _outer_sum(sources, "1 / diagonal", "across", domains))
 
         fit = Mixture(first_rate, float(max_rate), [], sources, count)
@@ -164,7 +168,7 @@ def with_mixing_rates(
     domain_weights: Weights,
     source_weights: DataFrame | Weights | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = np.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``copies`` to ``(doc_id, text)``.
@@ -175,7 +179,8 @@ def with_mixing_rates(
 
     ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first
     by name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a
-    hash of id and text, so that its expected value is the rate and repeated rows agree.
+    hash of id and text, so that its expected value is the rate and repeated rows agree. Rates have
+    no upper bound unless ``max_rate`` gives one.
 
     A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
     columns are kept, but those named like an added one are replaced. If there are no tokens at all,
@@ -218,7 +223,10 @@ def flattened_source_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
 
 def draw_copies(rated: DataFrame) -> DataFrame:
     """Repeat each row as often as its ``copies`` say, numbered by ``copy`` from 1."""
-    return rated.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
+    last = F.col("copy") + F.least(F.col("copies") - F.col("copy"), F.lit(_COPIES_AT_ONCE - 1))
+    runs = rated.where("copies > 0").withColumn("copy", F.explode(firsts))
+    return runs.withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
 def _texts(names: Sequence[str]) -> Column:

@@ -90,6 +90,19 @@ def test_a_hundred_languages_get_their_shares_even_if_the_sample_misses_some(spa
     assert [row.rate for row in rated] == pytest.approx([200 / 101] + [100 / 101] * 99, abs=2e-3)
 
 
+def test_a_scarce_language_is_raised_all_the_way_to_its_target(spark, tmp_path):
+    sizes = Counter(en=50, de=25, es=24, fr=1)
+    rows = [(f"word{language} " * 200, language, "site") for language in sizes.elements()]
+    rates = {row.lang: row.rate for row in balanced(spark, tmp_path, rows)}
+    assert rates == pytest.approx({"en": 0.8, "de": 0.8, "es": 20 / 24, "fr": 20}, abs=2e-3)
+
+
+def test_many_copies_are_each_numbered_once(spark):
+    counts = [0, 1, 10_000, 20_001]
+    drawn = draw_copies(spark.createDataFrame([(count,) for count in counts], "copies INT"))
+    assert sorted(drawn.collect()) == [(count, n + 1) for count in counts for n in range(count)]
+
+
 def test_a_thousand_sources_each_get_the_root_of_their_size(spark, tmp_path):
     sizes = {f"site{number}": 1 + number % 3 for number in range(998)} | {None: 4, "": 9}
     rows = [("oak elm", "en", source) for source in Counter(sizes).elements()]
