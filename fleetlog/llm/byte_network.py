@@ -5,6 +5,7 @@ over them, and each filter keeps its strongest response. A hidden layer turns th
 evidence, and the mean evidence of all chunks is the logit of the text's probability.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,16 +121,13 @@ class ByteNetwork(NamedTuple):
         return hidden, (hidden * self.output).sum(axis=1) + self.output_bias
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0) -> ByteNetwork:
-    """Fit a network by Adam. Each step sees three of the ``chunks`` of each of 48 texts."""
-    random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(seed)
+def train(chunks: Sequence[np.ndarray], labels: Sequence[np.ndarray], seed: int = 0) -> ByteNetwork:
+    """Fit a network by Adam, with one step for each batch of ``chunks`` and its ``labels``."""
+    network, steps = ByteNetwork.untrained(seed), len(chunks)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    for step in range(1, steps + 1 if len(labels) else 0):
-        texts = random.integers(len(labels), size=48)
-        batch = chunks[texts[:, None], random.integers(chunks.shape[1], size=(48, 3))]
+    for step, batch in enumerate(zip(chunks, labels, strict=True), 1):
         rate = 0.02 * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        gradients = network.gradients(batch, labels[texts])
+        gradients = network.gradients(*batch)
         for weights, gradient, (mean, square) in zip(network, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)

@@ -5,51 +5,57 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, tasks
 from fleetlog.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
 from fleetlog.llm.labels import labelled_sample
-from fleetlog.sources import storage
+from fleetlog.sources import scratch, storage
 
 _WEIGHTS = ", ".join(f"{name} ARRAY<FLOAT>" for name in ByteNetwork._fields)
+_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
 
 
 def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 8000,
-    chunks_per_row: int = 8,
-    steps: int = 600,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, steps: int = 600
 ) -> ByteNetwork:
     """Train on the documents ``(doc_id, text)`` that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``max_rows`` of them are used, chosen by a hash of their id. Each is represented by
-    ``chunks_per_row`` chunks spread from its start to its end. That bounds what the task that fits
-    the network holds, 26 MB by default, however long the texts are.
+    At most ``max_rows`` of them are used, chosen by a hash of their id. The tasks that hold the
+    texts draw each step's chunks from all chunks of the whole texts. The task that fits the network
+    gets only these draws, 35 MB by default, however long the texts are.
 
     Null ids and other labels are ignored, and an id with several labels gets their mean. Without
     any labelled document the model scores every text one half.
     """
 
     def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        if batches := list(parts):
-            rows = pa.concat_batches(batches)
-            symbols, _ = arrays.flatten(rows["chunks"])
-            chunks = symbols.view(np.int16).reshape(-1, chunks_per_row, CHUNK)
-            yield _as_row(train(chunks, rows["quality"].to_numpy(), steps))
+        chunks = np.zeros((steps * _TEXTS_PER_STEP, _CHUNKS_PER_TEXT, CHUNK), np.int16)
+        qualities = np.zeros(len(chunks), np.float32)
+        for part in parts:
+            symbols, _ = arrays.flatten(part["chunks"])
+            draws = part["draw"].to_numpy()
+            chunks[draws] = symbols.view(np.int16).reshape(-1, _CHUNKS_PER_TEXT, CHUNK)
+            qualities[draws] = part["quality"].to_numpy()
+        yield _as_row(train(np.split(chunks, steps), np.split(qualities, steps)))
 
     usable = labels.where("quality IN (0, 1)")
     marks = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = "doc_id BIGINT, quality FLOAT, chunks BINARY"
-    chosen = labelled_sample(texts, marks, max_rows)
-    spread = tasks.map_slices(chosen, partial(_spread_chunks, chunks_per_row), schema)
-    # The order makes the fit repeatable, and the limit holds even if ids are repeated.
-    sample = spread.orderBy(F.xxhash64("doc_id"), "chunks").limit(max_rows).coalesce(1)
-    weights = tasks.map_slices(sample, fit, _WEIGHTS).collect()
-    return _from_row(weights[0]) if weights else ByteNetwork.untrained()
+    chosen = labelled_sample(texts, marks, max_rows).withColumn("key", F.xxhash64("doc_id", "text"))
+    with scratch.materialized(chosen) as sample:
+        # The order makes the fit repeatable, and the limit holds even if ids are repeated.
+        ordered = sample.orderBy(F.xxhash64("doc_id"), "key").select("key")
+        keys = [key for (key,) in ordered.take(max_rows)]
+        if not keys or not steps:
+            return ByteNetwork.untrained()
+        schema = "draw INT, quality FLOAT, chunks BINARY"
+        drawn = tasks.map_slices(sample, partial(_draw_chunks, keys, steps), schema)
+        # Repeated rows in different tasks answer the same draws with the same chunks.
+        (weights,) = tasks.map_slices(drawn.distinct().coalesce(1), fit, _WEIGHTS).collect()
+    return _from_row(weights)
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, column: str = "score") -> DataFrame:
@@ -88,10 +94,20 @@ def _from_row(row: Row) -> ByteNetwork:
     return ByteNetwork(*(np.array(flat, np.float32).reshape(like.shape) for flat, like in shaped))
 
 
-def _spread_chunks(count: int, parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    shares = (np.arange(count) + 0.5) / count
+def _draw_chunks(
+    keys: list[int], steps: int, parts: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
+    """Every task makes the same draws of texts and places, and answers those of its own texts."""
+    random = np.random.default_rng(0)
+    wanted = random.choice(keys, steps * _TEXTS_PER_STEP)
+    places = random.random((len(wanted), _CHUNKS_PER_TEXT))
+    unanswered = np.ones(len(wanted), bool)
     for part in parts:
+        rows = pc.index_in(wanted, part["key"]).fill_null(-1).to_numpy()
+        draws = np.flatnonzero(unanswered & (rows >= 0))
+        unanswered[draws] = False
+        rows = rows[draws]
         chunks, offsets = chunks_of(part["text"])
-        picked = offsets[:-1, None] + (np.diff(offsets)[:, None] * shares).astype(np.int64)
-        packed = [own.tobytes() for own in chunks[picked]]
-        yield {"doc_id": part["doc_id"], "quality": part["quality"], "chunks": packed}
+        within = (np.diff(offsets)[rows, None] * places[draws]).astype(np.int64)
+        packed = [own.tobytes() for own in chunks[offsets[rows, None] + within]]
+        yield {"draw": draws, "quality": part["quality"].take(rows), "chunks": packed}

@@ -66,6 +66,15 @@ def test_odd_rows_are_learned_from_and_scored(spark, tmp_path):
     }
 
 
+def test_junk_anywhere_in_a_long_text_is_learned_from(spark):
+    # Made up for the test: of 16 chunks, only every second one of the bad text holds junk.
+    plain = "plain words " * 16
+    good, bad = plain * 16, (plain[:24] + "$$$ ### " * 18 + plain[168:] + plain) * 8
+    docs = documents(spark, [(0, bad), (1, good)])
+    model = quality.fit_quality_model(docs, labels(spark, [(0, 0), (1, 1)]), steps=60)
+    assert model.probabilities(pa.array([bad, good])) == pytest.approx([0, 1], abs=0.2)
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "text"), (2, None)])
     model = quality.fit_quality_model(docs, labels(spark, []))
