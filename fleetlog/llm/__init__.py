@@ -6,6 +6,8 @@ The operators take and return DataFrames:
 - ``line_dedup``, ``substring_dedup`` and ``jaccard_join`` remove repeats of growing size.
 - ``decontamination`` finds benchmark passages, and ``neighbours`` finds similar vectors.
 - ``mixing`` resamples to target weights, and ``warc`` writes and reads web archives.
+- ``tokenization`` encodes and decodes, and ``alignment`` links the tokens of two tokenizers.
+- ``hard_negatives`` mines training triples from labelled vectors.
 
 ``recipes`` holds their production settings, and ``queries`` applies them to a folder of tables.
 The other modules hold what a single task does with its slice of the data.

@@ -115,3 +115,50 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray, touching: bool) -> tuple[
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] >= reach[:-1] + touching
     return starts[opens], reach[np.roll(opens, -1)]
+
+
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(offsets[-1])
+    return positions
+
+
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """One list for each run of ``values`` between neighbouring offsets."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+class IntMap:
+    """A hash table of distinct integers, none negative, that is probed for many keys at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int) -> None:
+        self._bits = (2 * len(keys) + 1).bit_length()
+        homes = self._homes(keys)
+        order, steps = np.argsort(homes), np.arange(len(keys))
+        # Linear probing: each key takes its home, or else the slot after the key before it.
+        slots = np.maximum.accumulate(homes[order] - steps) + steps
+        size = slots.max(initial=1 << self._bits) + 2
+        self._keys, self._values = np.full(size, -1, np.int64), np.full(size, missing, values.dtype)
+        self._keys[slots], self._values[slots] = keys[order], values[order]
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._homes(keys)
+        found = self._keys[slots]
+        probing = np.flatnonzero((found != keys) & (found >= 0))
+        while len(probing):
+            slots[probing] += 1
+            found = self._keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+        return self._values[slots]
+
+    def get(self, key: int) -> int:
+        """The value of a single key."""
+        slot = (key * int(GOLDEN) % 2**64) >> 64 - self._bits
+        while self._keys.item(slot) not in (key, -1):
+            slot += 1
+        return self._values.item(slot)
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)

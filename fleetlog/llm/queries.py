@@ -6,7 +6,8 @@ They return counts and digests in place of texts, so that two runs are cheap to
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import recipes
+from fleetlog.llm import recipes, tasks
+from fleetlog.llm.alignment import TokenAlignment
 from fleetlog.llm.decontamination import find_benchmark_passages
 from fleetlog.llm.jaccard_join import jaccard_components
 from fleetlog.llm.line_dedup import remove_repeated_lines
@@ -15,6 +16,7 @@ from fleetlog.llm.pii import BASIC_KINDS, find_personal_data
 from fleetlog.llm.quality import score_quality
 from fleetlog.llm.recipes import read_table
 from fleetlog.llm.substring_dedup import remove_repeated_substrings
+from fleetlog.llm.tokenization import decode_tokens, encode_texts
 from fleetlog.llm.url_filter import judge_urls
 from fleetlog.llm.warc import read_warc, write_warc
 from fleetlog.sources import scratch
@@ -42,7 +44,7 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def neighbour_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest of all vectors, for each vector whose id is divisible by 100."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+    return nearest_neighbours(vectors.where(recipes.is_query_vector()), vectors, k=10)
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,3 +115,25 @@ def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to draw each document so that languages and sources get their shares of tokens."""
     rated = recipes.balanced_mix(read_table(spark, sf_dir, "documents"), sf_dir)
     return rated.select("doc_id", "source", "domain", "n_tokens", "rate", "copies")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's byte-level BPE tokens, and the text that they decode to."""
+    bpe = recipes.byte_tokenizer()
+    return decode_tokens(encode_texts(read_table(spark, sf_dir, "documents"), bpe), bpe).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    docs = read_table(spark, sf_dir, "documents")
+    alignment = TokenAlignment(docs, recipes.byte_tokenizer(), recipes.piece_tokenizer())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    grouped = alignment.groups().withColumn("groups_sha256", digest).drop("groups", "doc_id")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    joined = grouped.join(tasks.never_broadcast(alignment.agreement()), "row_id")
+    return joined.select("doc_id", *counts, "groups_sha256", "n_group_links")

@@ -1,17 +1,22 @@
 """The production settings that the ready-made queries and the corpus pipeline share.
 
 ``sf_dir`` is a folder of Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and
-``pages`` (page_id, url, html).
+``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding,
+label) and ``pages`` (page_id, url, html).
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.llm.bpe import ByteBPE
 from fleetlog.llm.byte_network import ByteNetwork
 from fleetlog.llm.domains import fit_domain_model
 from fleetlog.llm.labels import labelled_sample
 from fleetlog.llm.mixing import flattened_source_weights, with_mixing_rates
+from fleetlog.llm.pieces import PieceTokenizer
 from fleetlog.llm.quality import fit_quality_model
 from fleetlog.llm.url_filter import GlobRule, SiteRule
 from fleetlog.sources import storage
@@ -53,6 +58,21 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return storage.read_parquet(spark, [f"{sf_dir}/{name}.parquet"])
 
 
+def byte_tokenizer(folder: str | None = None) -> ByteBPE:
+    """The byte-level vocabulary of 50,000 tokens, from ``folder`` or else ``$TOKENIZER_DIR``."""
+    return ByteBPE.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def piece_tokenizer(folder: str | None = None) -> PieceTokenizer:
+    """The SentencePiece model of 32,000 tokens, from ``folder`` or else ``$TOKENIZER_DIR``."""
+    return PieceTokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def is_query_vector() -> Column:
+    """Whether a ``vec_id`` is one of those, each hundredth, for which searches are run."""
+    return F.col("vec_id") % 100 == 0
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth whose labels are kept to measure the quality model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -56,6 +56,17 @@ def annotate(
 
     Only that string goes to Python; the other columns stay in the JVM and can still be pruned.
     """
+    return with_computed(rows, F.coalesce(source, F.lit("")), compute, schema, max_bytes)
+
+
+def with_computed(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``annotate``, from a value of any type, which ``compute`` gets as it is."""
     ship_package(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
@@ -68,7 +79,7 @@ def annotate(
 
     result = unused_name(rows, "result")
     # Declared non-deterministic, or else a later filter on the result would compute it again.
-    computed = rows.withColumn(result, run.asNondeterministic()(F.coalesce(source, F.lit(""))))
+    computed = rows.withColumn(result, run.asNondeterministic()(source))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
