@@ -1,9 +1,9 @@
 """Nearest neighbours by a block matrix join on vectors quantised to eight bits.
 
-The queries are broadcast a block at a time, and each task streams its candidates past the block in
-tiles, so no vector is shuffled. In a tile, a product of int8 matrices gives every distance up to a
-known error. Only the pairs that this can't rule out are recomputed in double precision and offered
-to their query's heap, so the result equals that of an exhaustive search.
+Every block of queries meets every block of candidates in one job, and a task works through its two
+blocks in tiles. In a tile, a product of int8 matrices gives every distance up to a known error.
+Only the pairs that this can't rule out are recomputed in double precision and offered to their
+query's heap, so the result equals that of an exhaustive search.
 """
 
 import heapq
@@ -12,13 +12,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, tasks
-from fleetlog.sources import scratch, storage
+from fleetlog.llm.grid import Vectors, search_in_blocks
 
 _TILE_QUERIES, _TILE_CANDIDATES = 128, 2048
 _VALUES_RECOMPUTED_AT_ONCE = 1 << 19
@@ -35,25 +33,18 @@ def nearest_neighbours(
     non-finite value. A repeated candidate is listed as often as it occurs, and queries that share
     an id share one list.
 
-    A block holds ``block_values`` numbers at most, counting its queries' heaps. Each block takes
-    one pass over the candidates, and their size doesn't affect the result.
+    A block of either side holds about ``block_values`` numbers, counting the queries' heaps. That
+    size doesn't affect the result.
 
     If either table is empty there are no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark, candidates = queries.sparkSession, _usable(candidates)
-    results = scratch.new_folder(spark)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    with scratch.materialized(_usable(queries).distinct()) as asking:
-        for block in tasks.collected_blocks(asking, F.size("embedding") + 2 * k, block_values):
-            shared = spark.sparkContext.broadcast(block)
-            schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-            found = tasks.map_slices(candidates, partial(_search, shared, k), schema, 4 << 20)
-            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-            ranked.where(F.col("rank") <= k).write.parquet(results, mode="append")
-            shared.destroy()
-    return storage.read_parquet(spark, [results], ranked.schema)
+    schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+    asking, offered = _usable(queries).distinct(), _usable(candidates)
+    found = search_in_blocks(asking, offered, partial(_search, k), schema, block_values, k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -95,34 +86,21 @@ class Quantised(NamedTuple):
         return distance - error, distance + error
 
 
-def _search(block: Broadcast, k: int, parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    """The nearest of one task's candidates for each query of a block."""
-    searches = {}
-    for ids, vectors in _by_length(block.value):
-        # Distances don't change with the origin, and one amid the queries makes the errors small.
-        centre = np.median(vectors, axis=0)
-        cuts = _cuts(len(ids), _TILE_QUERIES)
-        searches[len(centre)] = centre, [_Heaps(ids[cut], vectors[cut], centre, k) for cut in cuts]
-    for ids, vectors in (matrix for part in parts for matrix in _by_length(pa.table(part))):
-        if vectors.shape[1] in searches:
-            centre, tiles = searches[vectors.shape[1]]
-            for cut in _cuts(len(ids), _TILE_CANDIDATES):
-                quantised = Quantised.of(vectors[cut] - centre)
-                for heaps in tiles:
-                    heaps.offer(ids[cut], vectors[cut], quantised)
-    for _, tiles in searches.values():
-        for entries in filter(None, map(_Heaps.entries, tiles)):
-            query_ids, vec_ids, scores = zip(*entries, strict=True)
-            yield {"query_id": query_ids, "vec_id": vec_ids, "score": scores}
-
-
-def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and the matrix of the vectors of each length."""
-    lengths = rows["embedding"].combine_chunks().value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        values = alike["embedding"].combine_chunks().flatten().to_numpy()
-        yield alike["vec_id"].to_numpy(), values.astype(np.float64).reshape(-1, length)
+def _search(k: int, queries: Vectors, candidates: Vectors) -> Iterator[tasks.Columns]:
+    """The nearest of a block of candidates for each query of a block."""
+    ids, vectors = queries.column("vec_id"), queries.matrix.astype(np.float64)
+    # Distances don't change with the origin, and one amid the queries makes the errors small.
+    centre = np.median(vectors, axis=0)
+    tiles = [_Heaps(ids[cut], vectors[cut], centre, k) for cut in _cuts(len(ids), _TILE_QUERIES)]
+    candidate_ids = candidates.column("vec_id")
+    for cut in _cuts(len(candidate_ids), _TILE_CANDIDATES):
+        offered = candidates.matrix[cut].astype(np.float64)
+        quantised = Quantised.of(offered - centre)
+        for heaps in tiles:
+            heaps.offer(candidate_ids[cut], offered, quantised)
+    for entries in filter(None, map(_Heaps.entries, tiles)):
+        query_ids, vec_ids, scores = zip(*entries, strict=True)
+        yield {"query_id": query_ids, "vec_id": vec_ids, "score": scores}
 
 
 def _cuts(total: int, size: int) -> list[slice]:
