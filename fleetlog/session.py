@@ -43,13 +43,13 @@ _values_before: dict[tuple[int, str], str] = {}
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a session setting on until the last thread has left its ``with`` block."""
+def switched_on(spark: SparkSession, setting: str, value: str | int = "true") -> Iterator[None]:
+    """Give a session setting a value until the last thread has left its ``with`` block."""
     key = (id(spark), setting)
     with _lock:
         if not _users[key]:
             _values_before[key] = spark.conf.get(setting)
-            spark.conf.set(setting, "true")
+            spark.conf.set(setting, value)
         _users[key] += 1
     try:
         yield

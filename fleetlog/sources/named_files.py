@@ -1,7 +1,10 @@
 """A sink for files whose names matter, such as web pages. Spark's own writers choose the names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -21,13 +24,20 @@ def write_named_files(files: DataFrame, root: str) -> None:
         for batch in batches:
             for paths, content in zip(batch["paths"].to_pylist(), batch["content"], strict=True):
                 for path in paths:
-                    folder = f"{base}/{path}".rpartition("/")[0]
-                    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                    file_system.create_dir(folder)
-                    with file_system.open_output_stream(unfinished) as stream:
+                    with whole_file(file_system, f"{base}/{path}") as stream:
                         stream.write(content.as_buffer())
-                    file_system.move(unfinished, f"{base}/{path}")
             yield batch.select(["paths"])
 
     written = files.select("paths", "content").mapInArrow(write_batches, "paths ARRAY<STRING>")
     written.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def whole_file(file_system: FileSystem, path: str) -> Iterator[NativeFile]:
+    """A stream whose bytes appear at ``path`` all at once, when the ``with`` block has ended."""
+    folder = path.rpartition("/")[0]
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(unfinished) as stream:
+        yield stream
+    file_system.move(unfinished, path)

@@ -87,6 +87,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield workspace.save(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for the length of a ``with`` block, or longer if they are already."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffles behind a finished copy again, so Spark may free their disk at once.

@@ -1,7 +1,9 @@
 """Files and folders on any file system that the session's Hadoop settings can reach."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fleetlog.session import switched_on
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
@@ -16,8 +20,20 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location made absolute, with the scheme of the default file system if it has none."""
+    return unquote(qualified_uri(spark, location))
+
+
+def mounted_uri(spark: SparkSession, location: str) -> str:
+    """The URI of a location on the file system that really holds it, if it lies in a mount."""
+    file_system, path = resolve(spark, location)
+    real = file_system.resolvePath(path) if file_system.exists(path) else None
+    return qualified_uri(spark, real.toString() if real else location)
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
-    """The absolute URI of a location, with the scheme of the default file system if it has none."""
+    """A ``qualified`` location as a URI, with escapes."""
     file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
@@ -69,10 +85,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    # One string for all paths, since each call into the JVM costs more than listing a name.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+    return sorted(child.rpartition("/")[2] for child in _texts(spark, paths))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -97,27 +111,56 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, location: str) -> bytes:
-    """The content of a small file."""
-    file_system, path = resolve(spark, location)
+def read_head(file_system: JavaObject, path: JavaObject, length: int) -> bytes:
+    """The first bytes of a file that ``resolve`` or a listing gave."""
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readNBytes(length))
     finally:
         stream.close()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The locations of the files that a DataFrame has listed already."""
+    return list(map(unquote, _texts(rows.sparkSession, rows._jdf.inputFiles())))
+
+
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    # One string for all elements, since each call into the JVM costs more than listing a name.
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array).mkString("\0")
+    return [text for text in joined.split("\0") if text]
+
+
 def escape_glob(location: str) -> str:
     """Protect a literal path from Spark's readers, which take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
 def read_parquet(
-    spark: SparkSession, locations: Iterable[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    locations: Iterable[str],
+    schema: StructType | str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Read Parquet from literal paths. Giving the schema spares a job that would look it up."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*map(escape_glob, locations))
+    with listing_by_core(spark):
+        return reader.options(**options).parquet(*map(escape_glob, locations))
+
+
+def list_paths(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` of every data file under the folders. None of them is opened."""
+    if not folders:
+        return no_rows(spark, "path STRING")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    with listing_by_core(spark):
+        return reader.load(list(map(escape_glob, folders))).select("path")
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager:
+    """Within this, a reader of many paths lists them in one task per core, not one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return switched_on(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
