@@ -8,7 +8,7 @@ from fleetlog.operators.dedup import identify_lines
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.operators.parsing import Year
 from fleetlog.sources.commits import CommitLog
-from fleetlog.sources.keyed_table import KeyedTable
+from fleetlog.sources.state_table import StateTable
 from fleetlog.sources.storage import read_parquet
 
 
@@ -16,55 +16,50 @@ class HourlyRollup:
     """``total``, ``errors`` and ``security`` per machine and hour, kept current load by load."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = KeyedTable(
-            spark,
-            location,
-            "host STRING, hour TIMESTAMP_NTZ, total BIGINT, errors BIGINT, security BIGINT",
-            keys=["host", "hour"],
-            merge={"total": F.sum, "errors": F.sum, "security": F.sum},
-            dated_by="hour",
+        schema = (
+            "host STRING, hour TIMESTAMP_NTZ, total BIGINT, errors BIGINT, security BIGINT, "
+            "added BIGINT, load_id STRING"
         )
+        self._table = StateTable(spark, location, schema, dated_by="hour")
 
     def merge(self, load_id: str | int, events: DataFrame) -> None:
         """Add the events of one load, however old they are. An id seen before adds nothing."""
-        self._table.upsert(load_id, hourly_counts(events, ["host"]))
+        self.merge_counts(load_id, hourly_counts(events, ["host"]))
+
+    def merge_counts(self, load_id: str | int, counts: DataFrame) -> None:
+        """Like ``merge``, for the ``hourly_counts`` of the load's events per machine."""
+        rows = counts.withColumns({"added": F.col("total"), "load_id": F.lit(str(load_id))})
+        sums = dict.fromkeys(["total", "errors", "security"], F.sum)
+        self._table.upsert(load_id, rows, ["host", "hour"], sums)
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._table.read()
-
-    def added_by(self, load_id: str | int) -> DataFrame:
-        """The counts that one load brought."""
-        return self._table.change(load_id)
+        return self._table.read().drop("added", "load_id")
 
     def read_with_effect(self, load_id: str | int) -> DataFrame:
         """The current counts, with what the latest load ``added`` and the ``action`` that took."""
-        added = self.added_by(load_id).select("host", "hour", F.col("total").alias("added"))
+        added = F.when(F.col("load_id") == str(load_id), F.col("added")).otherwise(0)
         action = (
             F.when(F.col("added") == 0, "unchanged")
             .when(F.col("added") == F.col("total"), "inserted")
             .otherwise("updated")
         )
-        merged = self.read().join(added, ["host", "hour"], "left")
-        return merged.fillna({"added": 0}).withColumn("action", action)
+        counts = self._table.read().withColumn("added", added).drop("load_id")
+        return counts.withColumn("action", action)
 
 
 class DistinctCounts:
     """One set of sketches per date, from which distinct counts for any dates are estimated."""
 
     def __init__(self, spark: SparkSession, location: str):
-        sketched = dict.fromkeys(["hosts", "processes", "messages"], F.hll_union_agg)
-        self._table = KeyedTable(
-            spark,
-            location,
-            "event_date DATE, total BIGINT, hosts BINARY, processes BINARY, messages BINARY",
-            keys=["event_date"],
-            merge={"total": F.sum, **sketched},
-        )
+        schema = "event_date DATE, total BIGINT, hosts BINARY, processes BINARY, messages BINARY"
+        self._table = StateTable(spark, location, schema, dated_by="event_date")
 
     def merge(self, load_id: str | int, events: DataFrame) -> None:
         """Add the events of one load. An id seen before adds nothing."""
-        self._table.upsert(load_id, sketches.daily_sketches(events))
+        sketched = dict.fromkeys(["hosts", "processes", "messages"], F.hll_union_agg)
+        daily = sketches.daily_sketches(events)
+        self._table.upsert(load_id, daily, ["event_date"], {"total": F.sum, **sketched})
 
     def estimates(self) -> DataFrame:
         """Estimates per date, and for all dates together in a row with a null date."""

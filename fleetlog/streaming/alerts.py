@@ -1,7 +1,5 @@
 """Live views of trouble: password guessing and bursts of errors."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from fleetlog.functions.tags import has_severity
 from fleetlog.operators.logins import remote_failures
 from fleetlog.operators.overview import first_and_last
 from fleetlog.operators.sequences import with_burst_start
-from fleetlog.sources.keyed_table import KeyedTable
-from fleetlog.streaming.base import LiveView, cached, dates_between
+from fleetlog.sources.scratch import cached
+from fleetlog.sources.state_table import StateTable, dates_of
+from fleetlog.streaming.base import LiveView
 
 _WINDOW = ["address", "window_start", "window_end"]
 
@@ -34,11 +33,8 @@ class FailedLoginAlerts(LiveView):
             "address STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
             "attempts BIGINT, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ"
         )
-        table = partial(KeyedTable, spark, schema=schema, keys=_WINDOW, dated_by="window_start")
-        self._alerts = table(f"{location}/alerts")
-        self._counts = table(
-            f"{location}/counts", merge={"attempts": F.sum, "first": F.min, "last": F.max}
-        )
+        self._alerts = StateTable(spark, f"{location}/alerts", schema, dated_by="window_start")
+        self._counts = StateTable(spark, f"{location}/counts", schema, dated_by="window_start")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         windowed = remote_failures(events).select("address", "ts", self._window.alias("window"))
@@ -46,16 +42,11 @@ class FailedLoginAlerts(LiveView):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(_WINDOW).agg(F.count("*").alias("attempts"), *first_and_last())
-        self._counts.upsert(batch_id, counts)
-
-        touched = self._counts.change(batch_id)
-        dates = dates_between(touched, F.col("window_start"), F.col("window_start"))
-        alerts = (
-            self._counts.read(dates=dates)
-            .where(F.col("attempts") >= self._min_attempts)
-            .join(touched.select(_WINDOW), _WINDOW, "left_semi")
-        )
-        self._alerts.upsert(batch_id, alerts)
+        with cached(counts) as arrived:
+            merge = {"attempts": F.sum, "first": F.min, "last": F.max}
+            self._counts.upsert(batch_id, arrived, _WINDOW, merge)
+            touched = self._counts.read(dates_of(arrived, F.col("window_start")))
+        self._alerts.overwrite(batch_id, touched.where(F.col("attempts") >= self._min_attempts))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -64,9 +55,9 @@ class FailedLoginAlerts(LiveView):
 class ErrorBursts(LiveView):
     """Runs of one machine's errors that lie at most ``gap`` seconds apart.
 
-    Runs of every size are stored, since a late error can join two small ones. A run that has been
-    absorbed by an earlier one is set to zero errors. Stored runs end at midnight and are joined up
-    when read, so a batch needs only its own dates, even in a burst that has lasted for months.
+    Runs of every size are stored, since a late error can join two small ones. Stored runs end at
+    midnight and are joined up when read, so a batch needs only its own dates, even in a burst that
+    has lasted for months.
     """
 
     def __init__(
@@ -76,9 +67,7 @@ class ErrorBursts(LiveView):
         self._gap = gap
         self._min_errors = min_errors
         schema = "host STRING, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ, errors BIGINT"
-        self._runs = KeyedTable(
-            spark, f"{location}/runs", schema, keys=["first", "host"], dated_by="first"
-        )
+        self._runs = StateTable(spark, f"{location}/runs", schema, dated_by="first")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(has_severity("ERROR")).select("host", "ts")
@@ -86,41 +75,20 @@ class ErrorBursts(LiveView):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         periods = (
             batch.groupBy("host", event_date(), period_number("ts", self._gap).alias("period"))
-            .agg(*first_and_last(), F.count("*").alias("errors"), F.lit(True).alias("is_new"))
+            .agg(*first_and_last(), F.count("*").alias("errors"))
             .drop("event_date", "period")
         )
         with cached(periods) as arrived:
-            dates = dates_between(arrived, F.col("first"), F.col("last"))
-            if not dates:
-                return
-            stored = self._runs.read(dates=dates).where(F.col("errors") > 0)
-            spans = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
-            self._runs.upsert(batch_id, self._changed_runs(spans))
+            spans = arrived.unionByName(self._runs.read(dates_of(arrived, F.col("first"))))
+            runs = self._joined(spans.select("*", event_date("first")), ["host", "event_date"])
+            self._runs.overwrite(batch_id, runs.drop("event_date"))
 
     def read(self) -> DataFrame:
-        return (
-            with_burst_start(self._runs.read().where(F.col("errors") > 0), ["host"], self._gap)
-            .groupBy("host", F.col("burst_start").alias("first"))
-            .agg(F.max("last").alias("last"), F.sum("errors").alias("errors"))
-            .where(F.col("errors") >= self._min_errors)
-        )
+        return self._joined(self._runs.read(), ["host"]).where(F.col("errors") >= self._min_errors)
 
-    def _changed_runs(self, spans: DataFrame) -> DataFrame:
-        is_absorbed = ~F.col("is_new") & (F.col("first") > F.col("burst_start"))
-        emptied = F.struct("first", "last", F.lit(0).cast("long").alias("errors"))
-        joined = F.struct(
-            F.col("burst_start").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("errors").alias("errors"),
-        )
-        day = ["host", "event_date"]
+    def _joined(self, spans: DataFrame, keys: list[str]) -> DataFrame:
         return (
-            with_burst_start(spans.select("*", event_date("first")), day, self._gap)
-            .groupBy(*day, "burst_start")
-            .agg(
-                F.array_append(F.collect_list(F.when(is_absorbed, emptied)), joined).alias("runs"),
-                F.bool_or("is_new").alias("has_changed"),
-            )
-            .where("has_changed")
-            .select("host", F.inline("runs"))
+            with_burst_start(spans, keys, self._gap)
+            .groupBy(*keys, F.col("burst_start").alias("first"))
+            .agg(F.max("last").alias("last"), F.sum("errors").alias("errors"))
         )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import DAY, MINUTE, add_seconds, event_date
 from fleetlog.operators.services import kill_and_start_marks, kill_recoveries, service_states
-from fleetlog.sources.keyed_table import KeyedTable
-from fleetlog.streaming.base import LiveView, dates_between
+from fleetlog.sources.scratch import cached
+from fleetlog.sources.state_table import StateTable, dates_of
+from fleetlog.streaming.base import LiveView
 
 
 class ServiceState(LiveView):
@@ -19,13 +20,13 @@ class ServiceState(LiveView):
         schema = (
             "host STRING, unit STRING, state STRING, last_up TIMESTAMP_NTZ, last_down TIMESTAMP_NTZ"
         )
-        self._states = KeyedTable(spark, f"{location}/states", schema, keys=["host", "unit"])
+        self._states = StateTable(spark, f"{location}/states", schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return service_states(events)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._states.upsert(batch_id, batch)
+        self._states.upsert(batch_id, batch, ["host", "unit"])
 
     def read(self) -> DataFrame:
         return self._states.read()
@@ -41,21 +42,18 @@ class MemoryKillRecovery(LiveView):
     def __init__(self, spark: SparkSession, location: str, span: int = 10 * MINUTE):
         super().__init__(spark, location)
         self._span = span
-        self._marks = KeyedTable(
+        self._marks = StateTable(
             spark,
             f"{location}/marks",
             "event_date DATE, host STRING, victim STRING, ts TIMESTAMP_NTZ, "
             "killed BOOLEAN, started BOOLEAN",
-            keys=["event_date", "host", "victim", "ts"],
-            merge={"killed": F.bool_or, "started": F.bool_or},
             dated_by="event_date",
         )
-        self._kills = KeyedTable(
+        self._kills = StateTable(
             spark,
             f"{location}/kills",
             "host STRING, victim STRING, killed_at TIMESTAMP_NTZ, restarted_at TIMESTAMP_NTZ, "
             "seconds BIGINT",
-            keys=["killed_at", "host", "victim"],
             dated_by="killed_at",
         )
 
@@ -66,19 +64,22 @@ class MemoryKillRecovery(LiveView):
         seconds = batch.groupBy(event_date(), "host", "victim", "ts").agg(
             F.bool_or("killed").alias("killed"), F.bool_or("started").alias("started")
         )
-        self._marks.upsert(batch_id, seconds)
+        with cached(seconds) as arrived:
+            either = {"killed": F.bool_or, "started": F.bool_or}
+            self._marks.upsert(batch_id, arrived, ["event_date", "host", "victim", "ts"], either)
+            self._kills.upsert(batch_id, self._changed(arrived), ["killed_at", "host", "victim"])
 
+    def read(self) -> DataFrame:
+        return self._kills.read()
+
+    def _changed(self, arrived: DataFrame) -> DataFrame:
         # A mark matters to kills up to `span` earlier, and those look up to `span` ahead.
-        arrived = self._marks.change(batch_id)
         since = add_seconds(F.col("ts"), -self._span).cast("date")
         until = add_seconds(F.col("event_date").cast("timestamp_ntz"), DAY + self._span)
-        marks = self._marks.read(dates=dates_between(arrived, since, until))
+        marks = self._marks.read(dates_of(arrived, since, until))
         affected = arrived.select(
             "host", "victim", F.explode(F.sequence(since, "event_date")).alias("event_date")
         ).distinct()
         recoveries = kill_recoveries(marks, self._span)
         changed = recoveries.select("*", event_date("killed_at")).join(affected, affected.columns)
-        self._kills.upsert(batch_id, changed.select(recoveries.columns))
-
-    def read(self) -> DataFrame:
-        return self._kills.read()
+        return changed.select(recoveries.columns)

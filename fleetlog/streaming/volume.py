@@ -7,7 +7,9 @@ from fleetlog.functions.clock import HOUR, seconds_between
 from fleetlog.operators.noise import score_hourly_counts
 from fleetlog.operators.overview import hourly_counts
 from fleetlog.plans.summaries import HourlyRollup
-from fleetlog.sources.keyed_table import KeyedTable
+from fleetlog.session import side_by_side
+from fleetlog.sources.scratch import cached
+from fleetlog.sources.state_table import StateTable
 from fleetlog.streaming.base import LiveView
 
 
@@ -19,14 +21,13 @@ class HourlyVolume(LiveView):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = "hour TIMESTAMP_NTZ, total BIGINT, errors BIGINT, security BIGINT"
-        self._hours = KeyedTable(spark, f"{location}/hours", schema, keys=["hour"])
+        self._hours = StateTable(spark, f"{location}/hours", schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return hourly_counts(events)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        # One row per changed hour is too little for a file per state partition.
-        self._hours.upsert(batch_id, batch.coalesce(1))
+        self._hours.upsert(batch_id, batch, ["hour"])
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -51,22 +52,25 @@ class NoiseMonitor(LiveView):
             "available BOOLEAN, reason STRING, hour TIMESTAMP_NTZ, latest_count BIGINT, "
             "baseline_mean DOUBLE, baseline_stdev DOUBLE, z_score DOUBLE, verdict STRING"
         )
-        self._scores = KeyedTable(spark, f"{location}/scores", schema, keys=["host"])
+        self._scores = StateTable(spark, f"{location}/scores", schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select("host", "ts", "severity")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch_id, batch)
-        added = self.counts.added_by(batch_id).select("host", "hour", "total")
-        known = self._scores.read().join(added.select("host").distinct(), "host")
-        hourly = (
-            known.select("host", F.inline("hours"))
-            .unionByName(added)
-            .groupBy("host", "hour")
-            .agg(F.sum("total").alias("total"))
-        )
-        self._scores.upsert(batch_id, score_hourly_counts(hourly, ["host"]))
+        with cached(hourly_counts(batch, ["host"])) as added:
+            hourly = (
+                self._scores.read()
+                .select("host", F.inline("hours"))
+                .unionByName(added.select("host", "hour", "total"))
+                .groupBy("host", "hour")
+                .agg(F.sum("total").alias("total"))
+            )
+            side_by_side(
+                self.spark,
+                lambda: self.counts.merge_counts(batch_id, added),
+                lambda: self._scores.overwrite(batch_id, score_hourly_counts(hourly, ["host"])),
+            )
 
     def read(self) -> DataFrame:
         return self._scores.read().drop("hours")
@@ -91,7 +95,7 @@ class SilentHosts(LiveView):
             "host STRING, listed BOOLEAN, site STRING, last_seen TIMESTAMP_NTZ, "
             "silent_seconds BIGINT, state STRING"
         )
-        self._states = KeyedTable(spark, f"{location}/states", schema, keys=["host"])
+        self._states = StateTable(spark, f"{location}/states", schema)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.groupBy("host").agg(F.max("ts").alias("last_seen"))
@@ -109,7 +113,7 @@ class SilentHosts(LiveView):
             .withColumn("silent_seconds", seconds_between("last_seen", newest))
             .withColumn("state", state)
         )
-        self._states.replace(batch_id, states)
+        self._states.overwrite(batch_id, states)
 
     def read(self) -> DataFrame:
         return self._states.read()

@@ -11,11 +11,11 @@ from fleetlog.operators.tag_rules import apply_tag_rules
 from fleetlog.plans import maintenance
 from fleetlog.plans.summaries import HourlyRollup
 from fleetlog.queries.loading import import_events
-from fleetlog.sources import scratch
+from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
-from fleetlog.sources.keyed_table import KeyedTable
 from fleetlog.sources.schemas import EVENT_COLUMNS
+from fleetlog.sources.state_table import StateTable
 from fleetlog.sources.tables import read_events, read_table
 from tests.support import at, bag, event, frame, physical_plan
 
@@ -28,9 +28,9 @@ def stop(*_arguments):
     raise InterruptedError
 
 
-def expire(table: EventTable | KeyedTable) -> None:
+def expire(table: EventTable | StateTable) -> None:
     for folder in table.superseded_folders():
-        shutil.rmtree(folder)
+        shutil.rmtree(folder.removeprefix("file:"))
 
 
 def test_events_come_back_unchanged_also_after_compaction(spark, awkward, tmp_path):
@@ -144,29 +144,38 @@ def test_a_load_is_merged_into_the_rollup_once(spark, tmp_path):
     )
 
 
-def test_upserts_survive_compaction_and_replays(spark, tmp_path):
+def test_upserts_survive_stops_and_replays(spark, tmp_path, monkeypatch):
     schema = "name STRING, total BIGINT, note STRING"
-    table = KeyedTable(spark, str(tmp_path), schema, ["name"], {"total": F.sum}, compact_after=2)
+    table = StateTable(spark, str(tmp_path / "a [table] 100%"), schema)
+
+    def upsert(batch_id, row):
+        table.upsert(batch_id, spark.createDataFrame([row], schema), ["name"], {"total": F.sum})
+
     assert table.read().isEmpty()
     changes = {1: ("a", 1, "x"), "a-b": ("b", 2, "y"), "c/d.e": ("a", 4, "z"), 4: ("b", 8, None)}
-    for change_id, row in [*changes.items()] * 2:
-        table.upsert(change_id, spark.createDataFrame([row], schema))
+    upsert(1, changes[1])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "make_marker", stop)
+        upsert("a-b", changes["a-b"])
+    assert bag(table.read()) == bag([changes[1]])
+    for batch_id, row in [*changes.items()] * 2:
+        upsert(batch_id, row)
     assert bag(table.read()) == bag([("a", 5, "z"), ("b", 10, None)])
-    assert bag(table.read(F.col("name") == "a")) == bag([("a", 5, "z")])
     assert len(table.superseded_folders()) == 4
+    assert "Aggregate" not in physical_plan(table.read())
 
 
-def test_a_change_reads_and_folds_only_the_dates_that_it_touches(spark, tmp_path):
+def test_a_batch_reads_and_writes_only_the_dates_that_it_touches(spark, tmp_path):
     schema = "hour TIMESTAMP_NTZ, total BIGINT"
-    table = KeyedTable(spark, str(tmp_path), schema, ["hour"], {"total": F.sum}, 2, dated_by="hour")
-    table.upsert(0, spark.createDataFrame([(at(days=-1), 7), (at(), 1)], schema))
-    (yesterday,) = tmp_path.rglob("state_date=2024-03-08/*.parquet")
+    table = StateTable(spark, str(tmp_path), schema, dated_by="hour")
+    table.overwrite(0, spark.createDataFrame([(at(days=-1), 7), (at(), 1)], schema))
+    (yesterday,) = tmp_path.glob("state_date=2024-03-08/*/*.parquet")
     content = yesterday.read_bytes()
     yesterday.write_bytes(b"made unreadable, so that opening it would fail")
-    for change_id in (1, 2, 3):
-        table.upsert(change_id, spark.createDataFrame([(at(), 1)], schema))
-    assert bag(table.read(dates=[at().date()])) == bag([(at(), 4)])
-    assert {folder.name for folder in tmp_path.glob("*/folded/state*")} == {"state_date=2024-03-09"}
+    for number in (1, 2, 3):
+        table.upsert(number, spark.createDataFrame([(at(), 1)], schema), ["hour"], {"total": F.sum})
+    assert bag(table.read([at().date(), at(days=5).date()])) == bag([(at(), 4)])
+    assert len(list(tmp_path.glob("state_date=2024-03-08/*"))) == 1
 
     yesterday.write_bytes(content)
     expire(table)
