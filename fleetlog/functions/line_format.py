@@ -95,3 +95,9 @@ def line_day(raw_line: Column) -> Column:
     """
     day = F.regexp_extract(F.substring(raw_line, 1, 16), r"(?U)^...\s+([0-9][0-9]?)", 1)
     return month_number(raw_line) * 100 + F.concat(F.lit("0"), day).cast("int")
+
+
+def line_digest() -> Column:
+    """SHA-256 of ``source_file`` and ``raw_line``. The name's length keeps the two apart."""
+    identity = F.concat_ws(":", F.octet_length("source_file"), "source_file", "raw_line")
+    return F.unhex(F.sha2(identity, 256)).alias("digest")

@@ -13,9 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.line_format import STORED_TEXT_LENGTH, line_day
+from fleetlog.functions.line_format import STORED_TEXT_LENGTH, line_day, line_digest
 from fleetlog.functions.text import clip
 from fleetlog.operators.parsing import Year, date_lines, to_events
+from fleetlog.operators.salting import join_salted, salts_of
 from fleetlog.sources import scratch
 
 IDENTITY = ("source_file", "raw_line")
@@ -23,6 +24,9 @@ IDENTITY = ("source_file", "raw_line")
 # The order of the lines in a table of numbered lines.
 LINE_ORDER = ("file_id", "line_no")
 
+# So many fingerprints of delivered lines may be broadcast.
+MAX_BROADCAST = 1_000_000
+
 # File names repeat and lines start alike, so sorting on the pair alone compares long prefixes.
 # A leading hash settles nearly every comparison, and the pair behind it keeps the match exact.
 _KEY = ["fingerprint", *IDENTITY]
@@ -82,8 +86,15 @@ def lines_per_day(distinct: DataFrame) -> dict[int, int]:
     return dict(parsing.groupBy(line_day(F.col("raw_line"))).count().collect())
 
 
+def thin_and_busy(days: dict[int, int], max_broadcast: int) -> tuple[list[int], list[int]]:
+    """The days of ``lines_per_day`` that have ``max_broadcast`` lines together, and the others."""
+    thinnest_first = sorted(days, key=days.get)
+    fitting = bisect_right(list(accumulate(days[day] for day in thinnest_first)), max_broadcast)
+    return thinnest_first[:fitting], thinnest_first[fitting:]
+
+
 def comparable_history(
-    stored: DataFrame, distinct: DataFrame, days: dict[int, int], max_broadcast: int = 1_000_000
+    stored: DataFrame, distinct: DataFrame, days: dict[int, int], max_broadcast: int = MAX_BROADCAST
 ) -> DataFrame:
     """The rows of an event table that might equal one of the ``distinct`` lines.
 
@@ -91,9 +102,7 @@ def comparable_history(
     day of digests through a shuffle, so the thinnest days are screened against the fingerprints of
     their lines. At most ``max_broadcast`` of these are broadcast; other days are passed on whole.
     """
-    thinnest_first = sorted(days, key=days.get)
-    fitting = bisect_right(list(accumulate(days[day] for day in thinnest_first)), max_broadcast)
-    thin, busy = thinnest_first[:fitting], thinnest_first[fitting:]
+    thin, busy = thin_and_busy(days, max_broadcast)
     hashes = distinct.where(line_day(F.col("raw_line")).isin(thin)).select("fingerprint")
     screened = stored.where(F.col("line_day").isin(thin)).join(
         F.broadcast(hashes), fingerprint() == F.col("fingerprint"), "left_semi"
@@ -109,18 +118,51 @@ def unstored(
     return marked.where(~F.col("already_stored")).drop("already_stored")
 
 
+def unindexed(
+    distinct: DataFrame, history: DataFrame, days: dict[int, int], digests: DataFrame, busy: list
+) -> DataFrame:
+    """Like ``unstored``, given the ``digests`` of all stored lines of the ``busy`` days.
+
+    If those are bucketed, only the delivery is shuffled to meet them.
+    """
+    if not busy:
+        return unstored(distinct, history, days)
+    is_busy = line_day(F.col("raw_line")).isin(busy)
+    thin = {day: lines for day, lines in days.items() if day not in busy}
+    asked = distinct.where(_parses() & is_busy).select("*", line_digest())
+    fresh = asked.join(digests.hint("merge"), "digest", "left_anti").drop("digest")
+    return fresh.unionByName(unstored(distinct.where(~is_busy), history, thin)) if thin else fresh
+
+
+def line_states(
+    lines: DataFrame,
+    history: DataFrame,
+    order: Sequence[str],
+    workspace: scratch.Workspace,
+    year: Year = None,
+) -> DataFrame:
+    """Give every stored row of ``lines`` its ``state``: ``unparsed``, ``known`` or ``new``."""
+    identified, place = _with_key(identify_lines(lines, year)), F.struct(*order)
+    distinct = workspace.save(identified.groupBy(_KEY).agg(salts_of(place)))
+    state = F.when(~_parses(), "unparsed").when(F.col("already_stored"), "known").otherwise("new")
+    # Lines that don't parse are joined too, by their salts, under an empty text.
+    states = mark_stored(distinct, history).withColumn("state", state).fillna({"raw_line": ""})
+    joined = join_salted(identified.fillna({"raw_line": ""}), states, _KEY, place)
+    return joined.select(*lines.columns, "state")
+
+
 def mark_stored(
     distinct: DataFrame, history: DataFrame, days: dict[int, int] | None = None
 ) -> DataFrame:
-    """Add ``already_stored``. Loads and dry runs all look their lines up through this function.
+    """Add ``already_stored``. Loads and dry runs look their lines up through this function.
 
     ``distinct`` is read several times, and ``history`` has a ``line_day``. A caller that has
     ``lines_per_day`` already can pass them.
     """
     days = lines_per_day(distinct) if days is None else days
     compared = comparable_history(history, distinct, days)
-    stored = compared.select(_digest()).distinct().withColumn("already_stored", F.lit(True))
-    marked = distinct.select("*", _digest()).join(stored, "digest", "left")
+    stored = compared.select(line_digest()).distinct().withColumn("already_stored", F.lit(True))
+    marked = distinct.select("*", line_digest()).join(stored, "digest", "left")
     return marked.drop("digest").fillna({"already_stored": False})
 
 
@@ -221,9 +263,3 @@ def _parses() -> Column:
 
 def _with_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", fingerprint())
-
-
-def _digest() -> Column:
-    """SHA-256 of a row's identity. The length keeps the end of the name apart from the line."""
-    identity = F.concat_ws(":", F.octet_length("source_file"), *IDENTITY)
-    return F.unhex(F.sha2(identity, 256)).alias("digest")

@@ -70,6 +70,17 @@ def ingest_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup.ingest_stats(lines, events, history, DELIVERY_YEAR)
 
 
+def reload_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivery twice through the digest index of a copy of the table; account for both."""
+    lines, table = read_table(spark, sf_dir, "log_lines"), import_events(spark, sf_dir)
+
+    def loaded(number: int) -> DataFrame:
+        load = ingest.load_lines(lines, table, dedup.LINE_ORDER, DELIVERY_YEAR, max_broadcast=0)
+        return load.stats.select(F.lit(number).alias("load"), "*")
+
+    return loaded(1).union(loaded(2))
+
+
 def ingest_hourly_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catch up on all hourly loads, on a copy of the event table, and give the record of each."""
     return catch_up.catch_up(

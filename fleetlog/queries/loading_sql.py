@@ -141,6 +141,13 @@ FROM (
 )
 """
 
+RELOAD_STATS = f"""
+WITH first_load AS MATERIALIZED ({INGEST_STATS})
+SELECT 1 AS "load", * FROM first_load
+UNION ALL
+SELECT 2, source_file, 0, inserted + duplicates, unparsed, rows_after, rows_after FROM first_load
+"""
+
 HOURLY_RUNS = f"""
 WITH files AS (
     SELECT file_id, size_bytes, date_trunc('hour', collected_at) AS run_hour FROM log_files

@@ -1,9 +1,12 @@
 """The event table: Parquet files partitioned by date."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from functools import cached_property, reduce
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import event_date
@@ -19,6 +22,52 @@ _STORED_SCHEMA = f"{EVENT_SCHEMA}, event_date DATE, line_day INT"
 _REWRITE = "rewrite"
 
 
+def version_of(files: Iterable[str]) -> str:
+    """A name for a set of event files. Files are never changed, so it stands for their rows."""
+    names = sorted("/".join(file.rsplit("/", 3)[1:]) for file in files)
+    return sha256("\n".join(names).encode()).hexdigest()[:24]
+
+
+def writer_of(file: str) -> str:
+    """The id of the job that wrote a file named ``part-<task>-<job>.<...>``."""
+    return file.rpartition("/")[2].split("-", 2)[-1].partition(".")[0]
+
+
+class Snapshot:
+    """The ``events`` of a table at one moment, and the files that Spark has listed for them."""
+
+    def __init__(self, spark: SparkSession, parts: Sequence[tuple[DataFrame, date]]):
+        self._parts = parts
+        counted = (stored.where(F.col("event_date") >= str(cutoff)) for stored, cutoff in parts)
+        self.events = reduce(DataFrame.unionByName, counted, storage.no_rows(spark, _STORED_SCHEMA))
+
+    def files(self) -> Iterator[str]:
+        """The location of every file."""
+        for files in self._files_by_date.values():
+            yield from files
+
+    def since(self, earlier: "Snapshot") -> DataFrame:
+        """The events that were appended after an earlier snapshot. No older file is opened."""
+        jobs = {writer_of(file) for file in set(self.files()).difference(earlier.files())}
+        if not jobs:
+            return self.events.limit(0)
+        appends, _ = self._parts[-1]
+        return appends.where(F.col("_metadata.file_name").rlike("|".join(jobs)))
+
+    def versions_by_date(self) -> dict[date, str]:
+        """For each date, a name that changes whenever its events do."""
+        return {day: version_of(files) for day, files in self._files_by_date.items()}
+
+    @cached_property
+    def _files_by_date(self) -> dict[date, list[str]]:
+        found = defaultdict(list)
+        for stored, cutoff in self._parts:
+            for file in storage.input_files(stored):
+                if (day := date.fromisoformat(file.split("/")[-3].partition("=")[2])) >= cutoff:
+                    found[day].append(file)
+        return found
+
+
 class EventTable:
     """Stored events at ``location``. One job at a time may write to a table.
 
@@ -36,6 +85,7 @@ class EventTable:
         self.location = location
         self._changes = CommitLog(spark, f"{location}/changes")
         self._appends = f"{location}/appended"
+        self._id_marks = f"{location}/_id_marks"
 
     @property
     def archive(self) -> "EventTable":
@@ -50,18 +100,45 @@ class EventTable:
         """Create an empty table unless there is one."""
         storage.make_folder(self.spark, self._appends)
 
-    def read(self) -> DataFrame:
-        """The events with their partition columns.
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The events with their partition columns. With ``dates``, no others are even listed.
 
         The list of files is fixed now: every use of the result sees the same rows.
         """
+        return self.snapshot(dates).events
+
+    def snapshot(self, dates: Iterable[date] | None = None) -> Snapshot:
+        """What ``read`` gives, together with its files."""
         self._require()
-        events = storage.no_rows(self.spark, _STORED_SCHEMA)
+        parts, wanted = [], None if dates is None else set(dates)
         for folder, cutoff in self._parts().items():
-            if any(day >= cutoff for day in self._dates_in(folder)):
-                stored = storage.read_parquet(self.spark, [folder], _STORED_SCHEMA)
-                events = events.unionByName(stored.where(F.col("event_date") >= str(cutoff)))
-        return events
+            held = {day for day in self._dates_in(folder) if day >= cutoff}
+            chosen = [f"{folder}/event_date={day}" for day in held.intersection(wanted or ())]
+            if paths := [folder] if held and wanted is None else chosen:
+                stored = storage.read_parquet(self.spark, paths, _STORED_SCHEMA, basePath=folder)
+                parts.append((stored, cutoff))
+        return Snapshot(self.spark, parts)
+
+    def dates(self) -> set[date]:
+        """The dates that have events, from the names of their folders."""
+        self._require()
+        parts = self._parts().items()
+        return {day for folder, cutoff in parts for day in self._dates_in(folder) if day >= cutoff}
+
+    def size_and_free_id(self, current: Snapshot) -> tuple[int, int]:
+        """The number of events and the ``first_free_id``.
+
+        Both are carried from load to load. Files are opened only after another kind of change.
+        """
+        if carried := storage.list_names(self.spark, self._size_folder(current)):
+            return int(carried[0]), self._id_mark()
+        size, highest = current.events.agg(F.count("*"), F.max("id")).first()
+        return size, self._free_id_above(highest)
+
+    def carry_size(self, current: Snapshot, size: int, highest_id: int | None) -> None:
+        """Record what a load has observed, for ``size_and_free_id`` to find."""
+        self._free_id_above(highest_id)
+        storage.make_marker(self.spark, f"{self._size_folder(current)}/{size}")
 
     def with_archived(self, events: DataFrame) -> DataFrame:
         """The result of ``read`` together with the archived events, if there are any."""
@@ -102,17 +179,23 @@ class EventTable:
         """Add events that have their id and load time already, creating the table if absent."""
         _write(_by_date(events), self._append_folder())
 
-    def insert(self, events: DataFrame, first_id: int | None = None) -> int:
+    def insert(
+        self, events: DataFrame, first_id: int | None = None, written: Observation | None = None
+    ) -> int:
         """Add new events, giving each an id and the load time.
 
         Returns a number that the new ids start from and all older ids stay below. A caller that
-        has found the ``first_free_id`` since the table's last change can pass it.
+        has found the ``first_free_id`` since the table's last change can pass it. ``written`` is
+        told the number of ``rows`` and their ``highest_id`` by the tasks that write them.
         """
         first_id = self.first_free_id() if first_id is None else first_id
         # Numbering after the last shuffle keeps ids unique when tasks are retried.
         numbered = _by_date(events).withColumns(
             {"id": F.monotonically_increasing_id() + first_id, "ingested_at": F.localtimestamp()}
         )
+        if written is not None:
+            figures = F.count("*").alias("rows"), F.max("id").alias("highest_id")
+            numbered = numbered.observe(written, *figures)
         _write(numbered, self._append_folder())
         return first_id
 
@@ -123,14 +206,9 @@ class EventTable:
         of all loads but the latest. Passing the ``current`` result of ``read`` spares a listing.
         """
         self.create()
-        marks = f"{self.location}/_id_marks"
-        mark = max(map(int, storage.list_names(self.spark, marks)), default=1)
         events = self.read() if current is None else current
-        highest = events.where(F.col("id") >= mark).agg(F.max("id")).first()[0]
-        if highest is None:
-            return mark
-        storage.make_marker(self.spark, f"{marks}/{highest + 1}")
-        return highest + 1
+        newest = events.where(F.col("id") >= self._id_mark())
+        return self._free_id_above(newest.agg(F.max("id")).first()[0])
 
     def replace(self, events: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Publish ``events`` as the whole table in one step. Removed ids are never given again."""
@@ -154,6 +232,17 @@ class EventTable:
             if folder not in parts or day < parts[folder]
         ]
 
+    def _id_mark(self) -> int:
+        return max(map(int, storage.list_names(self.spark, self._id_marks)), default=1)
+
+    def _free_id_above(self, highest: int | None) -> int:
+        if highest is not None and highest > 0:
+            storage.make_marker(self.spark, f"{self._id_marks}/{highest + 1}")
+        return self._id_mark()
+
+    def _size_folder(self, snapshot: Snapshot) -> str:
+        return f"{self.location}/_sizes/{version_of(snapshot.files())}"
+
     def _require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"no event table at {self.location}; load some logs first")
