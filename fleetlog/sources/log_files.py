@@ -1,19 +1,25 @@
 """Log files as DataFrames of lines.
 
 Text is read as UTF-8. A leading byte-order mark is dropped, undecodable bytes become U+FFFD, and a
-line ends at LF, CRLF or a lone CR. Spark's text source reads the files with ordinary names, and
-``task_files`` all others.
+line ends at LF, CRLF or a lone CR.
+
+Spark's text source reads the files and unpacks gzip, bzip2 and Zstandard. It goes by their names,
+though: it passes over those that start with ``_`` or ``.``, and picks a codec by the suffix. A file
+whose name hides it, or belies its first bytes, is therefore mounted under a fitting alias in a
+Hadoop view file system, which copies nothing. Only xz and names with a colon go to ``task_files``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.sources import scratch, storage, task_files
+from fleetlog.sources import listing, scratch, storage, task_files
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +30,18 @@ _LINES_SCHEMA = (
     "source_file STRING, line STRING, path STRING, modified_at TIMESTAMP_NTZ, "
     "block_start BIGINT, position BIGINT"
 )
+# The suffixes that claim a packing which a file's first bytes can confirm.
+_CLAIMED_PACKING = r"(?i)\.(gz|gzip|bz2|xz|zstd?)$"
+# Names that are never read as they stand.
+_NOT_DIRECT = r"^[_.]|:|\.xz$"
+# Every task that opens an alias parses its table of mounts, so one table holds only so many.
+_MOUNTS_PER_TABLE = 500
 
 
 class LogFiles:
     """The files that a list of files, folders (with their subfolders) or glob patterns names.
 
-    ``listing`` has their rows of ``task_files.list_files``. ``missing`` are the paths that name
+    ``listing`` has their rows of ``listing.list_files``. ``missing`` are the paths that name
     nothing; each is skipped with a warning.
     """
 
@@ -40,60 +52,62 @@ class LogFiles:
         with ThreadPoolExecutor(max_workers=16) as pool:
             matches = list(pool.map(partial(storage.expand, spark), paths))
             self._roots = list(dict.fromkeys(root for found in matches for root in found))
-            self._all_names = not self._roots or reads_all_names(spark, self._roots[0])
-            uris = list(pool.map(partial(storage.task_uri, spark), self._roots))
+            uris = list(pool.map(partial(storage.qualified_uri, spark), self._roots))
         self.missing = [path for path, found in zip(paths, matches, strict=True) if not found]
         for path in self.missing:
             logger.warning("log path %s does not exist and is skipped", path)
-        listing = task_files.list_files(spark, uris if self._all_names else [])
-        self.listing = scratch.checkpoint(listing)
+        self.listing = scratch.checkpoint(listing.list_files(spark, uris))
 
     def lines(self) -> DataFrame:
         """See ``read_logs``."""
-        spark = self.listing.sparkSession
-        if not self._roots:
-            return storage.no_rows(spark, _LINES_SCHEMA)
-        reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        text = reader.text(list(map(storage.escape_glob, self._roots)))
-        lines = with_positions(_described(text, self._all_names))
-        unusual = self.listing.where("is_unusual AND size > 0")
-        return lines if unusual.isEmpty() else lines.unionByName(task_files.read_lines(unusual))
+        return read_listed(self.listing, self._roots)
 
 
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of the ``LogFiles``, whatever their names.
 
     ``source_file`` is the file's name without its folder and ``modified_at`` its last write in the
-    session's time zone. Large files are split over tasks, and compressed ones are unpacked. A file
+    session's time zone. Large files are split over tasks if they are plain or bzip2. A file
     that is rotated away while the job runs is skipped.
     """
     return LogFiles(spark, paths).lines()
 
 
-def stream_logs(spark: SparkSession, landing: str, **options: str) -> DataFrame:
-    """The lines, without ``position``, of each file that appears under ``landing``.
+def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
+    """The lines of stored rows of ``listing.list_files``, as ``read_logs`` gives them.
 
-    The files that ``task_files`` calls unusual are left to the caller. A file is read once, so land
-    each new copy of a growing log in a new subfolder.
+    If they are all the files under some ``roots``, naming those lets Spark find the ordinary ones
+    itself. Otherwise it is given their paths. A file that nothing here can read is an error.
     """
-    if not storage.exists(spark, landing):
-        raise FileNotFoundError(f"no landing folder at {landing}")
-    reader = storage.file_stream(spark).options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    text = reader.options(**options).text(storage.escape_glob(landing))
-    return _described(text, reads_all_names(spark, landing))
-
-
-def reads_all_names(spark: SparkSession, location: str) -> bool:
-    """Whether files with unusual names can be read at a location. If not, warn of it."""
-    reachable = task_files.can_reach(spark, location)
-    if not reachable:
-        logger.warning("pyarrow can't reach %s: files named _* or .* are not seen", location)
-    return reachable
+    spark, name = files.sparkSession, F.col("source_file")
+    is_misnamed = F.regexp_extract(name, _CLAIMED_PACKING, 0) != F.col("packing")
+    route = (
+        F.when(name.contains(":") | (F.col("packing") == ".xz"), "tasks")
+        .when(F.col("is_hidden") | is_misnamed, "alias")
+        .otherwise("direct")
+    )
+    routed = files.where("size > 0").withColumn("route", route)
+    census = routed.groupBy("route").agg(F.min("path"), F.bool_or(is_misnamed)).collect()
+    examples = {route: path for route, path, _ in census}
 
+    def taking(route: str) -> list[tuple[str, str]]:
+        return routed.where(F.col("route") == route).select("path", "packing").collect()
 
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Add ``position`` to lines that come straight from their files. It grows within a block."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
+    parts = [storage.no_rows(spark, _LINES_SCHEMA)]
+    if "direct" in examples:
+        can_find = roots and not any(misnamed for *_, misnamed in census)
+        text = _text(spark, roots if can_find else [unquote(uri) for uri, _ in taking("direct")])
+        # A filter on metadata is applied to the list of files, so the others are never opened.
+        ordinary = text.where(~F.col("_metadata.file_name").rlike(_NOT_DIRECT))
+        parts.append(_described(ordinary, F.col("_metadata.file_path")))
+    aliased = taking("alias") if "alias" in examples else []
+    for start in range(0, len(aliased), _MOUNTS_PER_TABLE):
+        parts.append(_under_aliases(spark, aliased[start : start + _MOUNTS_PER_TABLE]))
+    if "tasks" in examples:
+        if not listing.can_reach(examples["tasks"]):
+            raise ValueError(f"neither Spark nor pyarrow can read {unquote(examples['tasks'])}")
+        parts.append(task_files.read_lines(routed.where("route = 'tasks'")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -117,15 +131,41 @@ def uri_decoded(encoded: Column) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _described(text: DataFrame, only_ordinary: bool) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    if only_ordinary:
-        # A filter on metadata is applied to the list of files, so the others are never opened.
-        text = text.where(~name.rlike(task_files.UNUSUAL_NAME))
+def _under_aliases(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+    """Read each URI as ``/<the URI in hex>/log<its packing>``."""
+    mounts = {f"/{uri.encode().hex()}/log{packing}": uri for uri, packing in files}
+    options = {f"fs.viewfs.mounttable.fleetlog.link.{alias}": uri for alias, uri in mounts.items()}
+    options |= {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
+    aliases = {f"viewfs://fleetlog{alias}": unquote(uri) for alias, uri in mounts.items()}
+    uri = F.unhex(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))).cast("string")
+    return _described(_text(spark, list(aliases), aliases, options), uri)
+
+
+def _text(
+    spark: SparkSession,
+    locations: Sequence[str],
+    real: Mapping[str, str] | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Spark's text source over those locations that still exist, or whose ``real`` ones do."""
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True, **options or {})
+    with storage.listing_by_core(spark):
+        try:
+            return reader.text(list(map(storage.escape_glob, locations)))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        left = (own for own in locations if storage.exists(spark, real[own] if real else own))
+        return reader.text(list(map(storage.escape_glob, left)))
+
+
+def _described(text: DataFrame, uri: Column) -> DataFrame:
     return text.select(
-        uri_decoded(name).alias("source_file"),
+        uri_decoded(F.substring_index(uri, "/", -1)).alias("source_file"),
         F.make_valid_utf8("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
+        uri.alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        # The lines come straight from their files, so this grows within a block.
+        F.monotonically_increasing_id().alias("position"),
     )

@@ -1,95 +1,48 @@
-"""Listing files on the executors, and reading there the logs that Spark's text source can't.
+"""Reading in Python tasks the few logs that Spark's text source can't.
 
-That source passes over names that start with ``_`` or ``.``, fails on a colon, and trusts a suffix
-such as ``.gz`` whatever the file holds. Tasks reach the files through ``pyarrow.fs``.
+Hadoop has no codec for xz, and fails on a colon in a name. Tasks use ``pyarrow.fs``.
 """
 
 import bz2
 import gzip
 import lzma
-import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlog.sources import storage
-from fleetlog.sources.shipping import ship_package
+from fleetlog.sources import listing
 
-# File names that are left to this module. The pattern reads the same in Python and in Java.
-UNUSUAL_NAME = r"(?i)^[_.]|:|\.(gz|gzip|bz2|xz|zstd?)$"
-# Folder names that Spark's file sources don't descend into.
-_HIDDEN_FOLDER = re.compile(r"^\.|^_(?!(common_)?metadata)[^=]*$|\._COPYING_$")
-# What Hadoop leaves beside the files of a folder: checksums and unfinished copies.
-_NO_LOG = re.compile(r"^\..+\.crc$|\._COPYING_$")
-# The first bytes of gzip, bzip2, xz and Zstandard data.
 _UNPACKERS = {
-    rb"\x1f\x8b\x08": gzip.open,
-    rb"BZh[1-9]": bz2.open,
-    rb"\xfd7zXZ\x00": lzma.open,
-    rb"\x28\xb5\x2f\xfd": partial(pa.CompressedInputStream, compression="zstd"),
+    ".gz": gzip.open,
+    ".bz2": bz2.open,
+    ".xz": lzma.open,
+    ".zst": partial(pa.CompressedInputStream, compression="zstd"),
 }
 _BLOCK_BYTES = 4 << 20
 
-_ENTRIES = pa.schema(
-    {
-        "path": pa.string(),
-        "source_file": pa.string(),
-        "size": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "is_unusual": pa.bool_(),
-    }
-)
-
-
-def can_reach(spark: SparkSession, location: str) -> bool:
-    """Whether ``pyarrow.fs`` has a working client for the location's file system."""
-    try:
-        FileSystem.from_uri(storage.task_uri(spark, location))
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
-def list_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """One row per file at or under the given ``storage.task_uri``, with its ``path`` as a URI.
-
-    ``is_unusual`` marks those with an ``UNUSUAL_NAME`` or in a subfolder that Spark passes over.
-    """
-    ship_package(spark)
-    schema = from_arrow_schema(_ENTRIES)
-    roots = [{"path": uri.rstrip("/"), "is_unusual": False} for uri in uris]
-    top = spark.createDataFrame(pa.Table.from_pylist(roots, _ENTRIES), schema)
-    return (
-        top.mapInArrow(partial(_opened, recursive=False), schema)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(_opened, recursive=True), schema)
-        .where(F.col("size").isNotNull())
-    )
-
 
 def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
-    """The lines of rows of ``list_files``, with the columns of ``log_files.read_logs``.
+    """The lines of rows of ``listing.list_files``, with the columns of ``log_files.read_logs``.
 
-    A plain file is split over tasks, and a compressed one, known by its first bytes, is not.
+    A plain file is split over tasks, and a compressed one is not.
     """
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
+    last_start = F.when(F.col("packing") == "", F.col("size") - 1).otherwise(0)
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes)))
     ranges = files.where("size > 0").select(
-        "source_file", "path", "modified_at", starts.alias("block_start")
+        "source_file", "path", "modified_at", "packing", starts.alias("block_start")
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in enumerate(batch.select(["path", "block_start"]).to_pylist()):
-                for positions, lines in _range_of(part["path"], part["block_start"], split_bytes):
+            parts = batch.select(["path", "packing", "block_start"]).to_pylist()
+            for row, part in enumerate(parts):
+                for positions, lines in _range_of(*part.values(), split_bytes):
                     described = batch.take(np.full(len(lines), row))
                     placed = described.append_column("position", pa.array(positions))
                     yield placed.append_column("line", pa.array(lines, pa.binary()))
@@ -97,7 +50,7 @@ def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{ranges.schema.toDDL()}, position BIGINT, line BINARY"
     lines = ranges.repartition(tasks, "path", "block_start").mapInArrow(read, schema)
-    return lines.withColumns(
+    return lines.drop("packing").withColumns(
         {
             "line": F.make_valid_utf8(F.col("line").cast("string")),
             "modified_at": F.col("modified_at").cast("timestamp_ntz"),
@@ -105,50 +58,21 @@ def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     )
 
 
-def _opened(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each entry that has no size yet by the file that it is, or by what lies in it."""
-    for batch in batches:
-        yield batch.filter(batch["size"].is_valid()).cast(_ENTRIES)
-        for entry in batch.filter(batch["size"].is_null()).to_pylist():
-            file_system, base = FileSystem.from_uri(entry["path"])
-            found = [file_system.get_file_info(base)]
-            if not found[0].is_file:
-                inside = FileSelector(base, allow_not_found=True, recursive=recursive)
-                listed = file_system.get_file_info(inside)
-                found = [info for info in listed if not _NO_LOG.search(info.base_name)]
-            entries = [_entry(info, entry, base) for info in found]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
-
-
-def _entry(info: FileInfo, root: dict, base: str) -> dict:
-    relative = info.path[len(base) :]
-    folders = relative.split("/")[: None if info.type == FileType.Directory else -1]
-    is_hidden = root["is_unusual"] or any(map(_HIDDEN_FOLDER.search, folders))
-    return {
-        "path": root["path"] + quote(relative),
-        "source_file": info.base_name,
-        "size": info.size if info.is_file else None,
-        "modified_at": info.mtime,
-        "is_unusual": is_hidden or info.is_file and bool(re.search(UNUSUAL_NAME, info.base_name)),
-    }
-
-
-def _range_of(uri: str, start: int, length: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _range_of(
+    uri: str, packing: str, start: int, length: int
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """The lines that start in a range of a file; none if the file has been rotated away."""
-    file_system, path = FileSystem.from_uri(uri)
     try:
-        file = file_system.open_input_file(path)
+        file = listing.open_file(uri)
     except FileNotFoundError:
         return
     with file:
-        head = file.read(6)
-        unpack = next((open_ for magic, open_ in _UNPACKERS.items() if re.match(magic, head)), None)
-        # Starting one byte early shows whether a line starts exactly at the range's edge.
-        file.seek(origin := max(start - 1, 0))
-        if unpack is None:
+        if packing:
+            yield from _lines_between(_UNPACKERS[packing](file), 0, 0, np.inf)
+        else:
+            # Starting one byte early shows whether a line starts exactly at the range's edge.
+            file.seek(origin := max(start - 1, 0))
             yield from _lines_between(file, origin, start, start + length)
-        elif start == 0:
-            yield from _lines_between(unpack(file), 0, 0, np.inf)
 
 
 def _lines_between(

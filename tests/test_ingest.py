@@ -231,11 +231,14 @@ def test_the_stream_loads_files_of_any_name(table, tmp_path):
     write_log(landing / names[1], A)
     query = ingest_stream(str(landing), table, checkpoint, 2024, every="200 milliseconds")
     try:
+        query.processAllAvailable()
         assert stored_lines(table) == [A]
         for name in names:
             write_log(tmp_path / "delivery" / name, A)
         (tmp_path / "delivery").rename(landing / "2")
-        query.processAllAvailable()
+        # The first wait may end with a look at the folder from before the files landed.
+        for _ in range(2):
+            query.processAllAvailable()
     finally:
         query.stop()
     assert bag(table.read().select("source_file")) == bag((Path(name).name,) for name in names)

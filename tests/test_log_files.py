@@ -4,16 +4,19 @@ import bz2
 import gzip
 import lzma
 from functools import partial
+from random import Random
 
 import pyarrow as pa
 import pytest
 
-from fleetlog.sources.log_files import FILE_ORDER, read_logs, unpack_archives
+from fleetlog.sources import log_files
+from fleetlog.sources.listing import list_files
+from fleetlog.sources.log_files import FILE_ORDER, LogFiles, read_logs, unpack_archives
 from fleetlog.sources.tables import read_table
-from fleetlog.sources.task_files import list_files, read_lines
+from fleetlog.sources.task_files import read_lines
 from tests.awkward import FILE_NAMES
 from tests.brute_force import split_lines
-from tests.support import bag, read_rows, write_log
+from tests.support import bag, physical_plan, read_rows, write_log
 
 
 def named_lines(spark, *paths):
@@ -67,6 +70,56 @@ def test_compressed_files_are_unpacked(spark, tmp_path):
     assert named_lines(spark, tmp_path) == bag((f"syslog.2.{suffix}", "a") for suffix in packers)
 
 
+def test_first_bytes_choose_the_codec_and_no_line_enters_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "_MOUNTS_PER_TABLE", 7)
+    zstd = partial(pa.compress, codec="zstd", asbytes=True)
+    packers = {"plain": bytes, "gzip": gzip.compress, "bzip2": bz2.compress, "zstd": zstd}
+    names = ["log", "log.gz", "log.GZ", "log.bz2", "log.xz", "log.zst", "_log.gz", ".a [b]%41"]
+    for kind, pack in packers.items():
+        (tmp_path / kind).mkdir()
+        for name in names:
+            (tmp_path / kind / name).write_bytes(pack(f"\ufeff{kind}\r\n".encode()) + pack(b"end"))
+    lines = read_logs(spark, [str(tmp_path)])
+    assert not any(node in physical_plan(lines) for node in ("Python", "InArrow"))
+    assert bag(lines.select("source_file", "line")) == bag(
+        (name, line) for kind in packers for name in names for line in (kind, "end")
+    )
+
+
+@pytest.mark.parametrize("name", ["syslog.bz2", "_syslog"])
+def test_one_bzip2_file_is_read_by_several_tasks(spark, tmp_path, configure, name):
+    configure("spark.sql.files.maxPartitionBytes", 60_000)
+    lines = [Random(number).randbytes(30).hex() for number in range(8000)]
+    (tmp_path / name).write_bytes(bz2.compress("\n".join(lines).encode(), compresslevel=1))
+    read = read_logs(spark, [str(tmp_path)]).orderBy(*FILE_ORDER).collect()
+    assert [row.line for row in read] == lines and len({row.block_start for row in read}) > 2
+
+
+def test_hidden_files_are_found_where_only_hadoop_reaches(spark, tmp_path):
+    mount = f"fs.viewfs.mounttable.store.link./{tmp_path.name}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root, names = f"viewfs://store/{tmp_path.name}", ["syslog", "_app.log", "_a b/.c/auth%41.log"]
+    for name in names:
+        write_log(tmp_path / name, name)
+    (tmp_path / ".old").write_bytes(gzip.compress(b".old"))
+    expected = bag((name.rpartition("/")[2], name) for name in [*names, ".old"])
+    assert named_lines(spark, root) == expected
+    assert named_lines(spark, f"{root}/_app.log") == bag([("_app.log", "_app.log")])
+
+    (tmp_path / "old.xz").write_bytes(lzma.compress(b"a"))
+    with pytest.raises(ValueError, match="old.xz"):
+        read_logs(spark, [root])
+
+
+def test_files_that_are_rotated_away_after_the_listing_are_skipped(spark, tmp_path):
+    for name in ("_a", "_b", "c", "d", "plain.gz"):
+        write_log(tmp_path / name, name)
+    files = LogFiles(spark, [str(tmp_path)])
+    for name in ("_a", "c"):
+        (tmp_path / name).unlink()
+    assert sorted(row.line for row in files.lines().collect()) == ["_b", "d", "plain.gz"]
+
+
 def test_every_file_is_read_once_under_its_real_name(spark, tmp_path):
     names = [*FILE_NAMES, "hexname-41", ".hid.log", "app-03:00.log", "_a=b", "_metadata"]
     folders = ["_spool", ".cache/deep", "a/_b", "_day=1", "_metadata_x", "03:00", "a b%41"]
