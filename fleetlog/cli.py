@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog import queries
-from fleetlog.plans import maintenance
+from fleetlog.plans import export, maintenance
 from fleetlog.plans.hourly import Mode, run_hourly
 from fleetlog.plans.ingest import backfill_files
 from fleetlog.plans.reporting import ReportSite
@@ -20,7 +20,7 @@ from fleetlog.sources import storage
 from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
-from fleetlog.streaming.ingest import ingest_stream
+from fleetlog.streaming.ingest import LogTail, ingest_stream
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
 
@@ -71,7 +71,22 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that land in a folder."""
     table = EventTable(spark, args.table)
-    ingest_stream(args.landing, table, args.checkpoint, args.year, args.every).awaitTermination()
+    options = {"ignore": args.ignore, "settle_seconds": args.settle}
+    query = ingest_stream(args.landing, table, args.checkpoint, args.year, args.every, **options)
+    query.awaitTermination()
+
+
+def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the lines that growing files gain."""
+    tail = LogTail(EventTable(spark, args.table), args.checkpoint, args.year)
+    tail.start(args.logs, args.every, ignore=args.ignore).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the events as one gzip log per machine and day, and verify the files."""
+    files = export.export_logs(EventTable(spark, args.table).read(), args.output)
+    if not args.quiet:
+        print(f"{files.count():,} files written to {args.output} and verified")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,8 +180,15 @@ def _parser() -> argparse.ArgumentParser:
     follow = command(
         "follow", _follow, table=table, landing="where files arrive", checkpoint="progress so far"
     )
-    follow.add_argument("--year", **year)
-    follow.add_argument("--every", **every)
+    follow.add_argument("--settle", type=float, default=0, help="seconds a file must lie still")
+    tail = command("tail", _tail, table=table, checkpoint="positions, and the lines read so far")
+    tail.add_argument("--logs", required=True, **logs | {"help": "log files or folders"})
+    for stream in (follow, tail):
+        stream.add_argument("--year", **year)
+        stream.add_argument("--every", **every)
+        stream.add_argument("--ignore", default="", metavar="REGEX", help="names that are no logs")
+
+    command("export", _export, table=table, output="the compressed logs and their manifest")
 
     watch = command("watch", _watch, data=data, output="the view and its progress")
     watch.add_argument("view", choices=_VIEWS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.tags import has_severity
 from fleetlog.operators import collection, tag_rules
-from fleetlog.plans import maintenance
+from fleetlog.plans import export, maintenance
 from fleetlog.plans.summaries import HourlyRollup
 from fleetlog.queries.loading import import_events, new_events
 from fleetlog.sources import scratch
@@ -57,6 +57,11 @@ def archive_old_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def export_compressed_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write one gzip log per machine and day with a manifest, and describe each as read back."""
+    return export.export_logs(read_events(spark, sf_dir), scratch.new_folder(spark))
+
+
 def ingest_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late each machine's lines reach the table, and which clocks run ahead."""
     return collection.ingest_lag(read_events(spark, sf_dir))

@@ -82,3 +82,14 @@ FROM (
     SELECT host, floor((epoch_us(ingested_at) - epoch_us(ts)) / 1e6)::BIGINT AS lag FROM log_events
 ) GROUP BY host
 """
+
+# The exported files without their paths, whose folder is new in every run.
+EXPORTED_FILES = """
+SELECT host, event_date, lines, strlen(content) AS size_bytes, sha256(content) AS sha256
+FROM (
+    SELECT host, ts::DATE AS event_date, count(*) AS lines,
+           string_agg(translate(raw_line, chr(13) || chr(10), '  ') || chr(10), '' ORDER BY ts, id)
+               AS content
+    FROM log_events GROUP BY 1, 2
+)
+"""
