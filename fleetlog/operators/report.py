@@ -60,11 +60,20 @@ class Findings(NamedTuple):
 
     @classmethod
     def of(cls, events: DataFrame, by: Sequence[str] = ()) -> "Findings":
-        """Gather them for each group."""
-        listed = overview.event_lists(events, _EVENT_SECTIONS, by).drop("position")
-        scans = (partial(scratch.checkpoint, rows) for rows in (_tallies(events, by), listed))
+        """Gather them now, for each group."""
+        scans = (partial(scratch.checkpoint, rows) for rows in cls.planned(events, by))
         return cls(*side_by_side(events.sparkSession, *scans))
 
+    @classmethod
+    def planned(cls, events: DataFrame, by: Sequence[str] = ()) -> "Findings":
+        """Like ``of``, but not computed yet, for a caller that stores them."""
+        listed = overview.event_lists(events, _EVENT_SECTIONS, by).drop("position")
+        return cls(_tallies(events, by), listed)
+
+    def totals(self, by: Sequence[str]) -> DataFrame:
+        """Partial counts of the events, as ``total``, which add up to those of each group."""
+        return self.tallies.where(F.isnotnull("hour")).select(*by, "total")
+
     def where(self, condition: Column) -> "Findings":
         """The findings of the groups that meet a condition."""
         return Findings(*(rows.where(condition) for rows in self))
@@ -108,10 +117,17 @@ def host_overview(reports: DataFrame) -> DataFrame:
         "host",
         "status",
         *(f"summary.{name}" for name in figures),
+        *headlines(),
+    )
+
+
+def headlines() -> list[Column]:
+    """A report's ``worst_hour``, its ``noisiest_process`` and its ``verdict``."""
+    return [
         F.get("errors_by_hour", 0)["hour"].alias("worst_hour"),
         F.get("noisiest_processes", 0)["process"].alias("noisiest_process"),
-        "noise.verdict",
-    )
+        F.col("noise.verdict"),
+    ]
 
 
 def _merged_figures() -> list[Column]:

@@ -56,7 +56,7 @@ def run_hourly(
     headlines = spark.range(1).select()
     if mode is not Mode.LOAD_ONLY:
         site = ReportSite(spark, report_location)
-        report, page = site.update(table.read(), generated_at, per_host)
+        report, page = site.update(table, generated_at, per_host)
         logger.info("the report page is %s", page)
         headlines = report.select("summary.*", "status", "noise.*").drop(
             "earliest", "latest", "hosts", "processes", "baseline_mean", "baseline_stdev"

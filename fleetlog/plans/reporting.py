@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from fleetlog.functions.clock import wall_clock
 from fleetlog.operators.pages import host_folder, report_page
 from fleetlog.operators.report import Findings, build_report
+from fleetlog.plans.findings import refresh_findings
+from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.named_files import write_named_files
 from fleetlog.sources.report_store import ReportStore
 from fleetlog.sources.storage import no_rows
@@ -23,7 +25,8 @@ class ReportSite:
     """The reports under one location.
 
     ``fleet`` and ``hosts`` hold the snapshots. The fleet's pages lie in ``pages`` and each
-    machine's in ``pages/hosts/<machine>``, under their time stamp and as ``latest.html``.
+    machine's in ``pages/hosts/<machine>``, under their time stamp and as ``latest.html``. What
+    each date contributes to a report is kept in ``findings``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -31,15 +34,22 @@ class ReportSite:
         self.fleet = ReportStore(spark, f"{location}/fleet")
         self.hosts = ReportStore(spark, f"{location}/hosts")
         self.pages = f"{location}/pages"
+        self._findings = f"{location}/findings"
+
+    def findings(self, table: EventTable, per_host: bool = False) -> Findings:
+        """The stored findings of each date, and if asked of each machine, brought up to date."""
+        name, by = ("hosts", ["host"]) if per_host else ("fleet", [])
+        return refresh_findings(table, f"{self._findings}/{name}", by)
 
     def update(
-        self, events: DataFrame, generated_at: datetime, per_host: bool = False
+        self, table: EventTable, generated_at: datetime, per_host: bool = False
     ) -> tuple[DataFrame, str]:
-        """Store and publish the fleet's report, and if asked every machine's from the same scans.
+        """Store and publish the fleet's report, and if asked every machine's.
 
-        Returns the fleet's report as stored, and the location of the newest page.
+        Only the dates that changed since the last update are read. Returns the fleet's report as
+        stored, and the location of the newest page.
         """
-        findings = Findings.of(events, ["host"] if per_host else [])
+        findings = self.findings(table, per_host)
         report = self.fleet.write_snapshot(findings.report(), generated_at)
         page = self.publish_fleet_page().select("page_path").first()[0]
         if per_host:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog.operators import noise
-from fleetlog.sources.tables import read_events, read_table
+from fleetlog.plans import recent
+from fleetlog.sources.tables import open_events, read_events, read_table
 
 
 def noise_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the fleet's newest hour is unusually loud or quiet against the hours before it."""
-    return noise.noise_score(read_events(spark, sf_dir))
+    return recent.noise_score(open_events(spark, sf_dir))
 
 
 def noise_score_by_host(spark: SparkSession, sf_dir: str) -> DataFrame:

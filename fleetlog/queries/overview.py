@@ -1,14 +1,21 @@
 """The everyday questions about the event table, and the reports that gather their answers."""
 
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.operators import overview, report
+from fleetlog.operators.dedup import LINE_ORDER
+from fleetlog.plans import recent
+from fleetlog.plans.findings import daily_overview
+from fleetlog.plans.ingest import load_lines
 from fleetlog.plans.reporting import ReportSite
+from fleetlog.queries.loading import DELIVERY_YEAR, import_events
+from fleetlog.session import side_by_side
 from fleetlog.sources import scratch
-from fleetlog.sources.tables import read_events
+from fleetlog.sources.tables import open_events, read_events, read_table
 
 
 def summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,7 +30,7 @@ def health_status(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failed_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 newest failed logins."""
-    return overview.failed_logins(read_events(spark, sf_dir))
+    return recent.event_list(open_events(spark, sf_dir), overview.failed_logins)
 
 
 def failed_login_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def failed_login_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def service_flaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 newest service starts, stops, restarts and failed starts."""
-    return overview.service_flaps(read_events(spark, sf_dir))
+    return recent.event_list(open_events(spark, sf_dir), overview.service_flaps)
 
 
 def errors_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,17 +65,36 @@ def event_type_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recent_security_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 15 newest security events."""
-    return overview.recent_security_events(read_events(spark, sf_dir))
+    return recent.event_list(open_events(spark, sf_dir), overview.recent_security_events)
 
 
 def memory_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten newest events about memory pressure."""
-    return overview.memory_events(read_events(spark, sf_dir))
+    return recent.event_list(open_events(spark, sf_dir), overview.memory_events)
 
 
 def hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total, error and security counts of the 48 newest hours that have events."""
-    return overview.hourly_volume(read_events(spark, sf_dir))
+    return recent.hourly_volume(open_events(spark, sf_dir))
+
+
+def newest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four lists of newest events, from only the newest dates of a table laid out by date."""
+    table = import_events(spark, sf_dir)
+
+    def listed(section: str) -> DataFrame:
+        entries = recent.event_list(table, overview.EVENT_LISTS[section])
+        return entries.select(F.lit(section).alias("section"), "*")
+
+    walks = (partial(listed, section) for section in overview.EVENT_LISTS)
+    return reduce(DataFrame.union, side_by_side(spark, *walks))
+
+
+def newest_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 48 newest hours, the last with its noise verdict, from only the dates that they need."""
+    table = import_events(spark, sf_dir)
+    score = recent.noise_score(table).select("hour", "z_score", "verdict")
+    return recent.hourly_volume(table).join(score, "hour", "left")
 
 
 def build_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,6 +102,16 @@ def build_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.build_report(read_events(spark, sf_dir))
 
 
+def incremental_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivery, refresh the stored findings of its dates, and give each date's figures."""
+    table, site = import_events(spark, sf_dir), ReportSite(spark, scratch.new_folder(spark))
+    earlier = site.findings(table)
+    load_lines(read_table(spark, sf_dir, "log_lines"), table, LINE_ORDER, DELIVERY_YEAR)
+    findings = site.findings(table)
+    site.fleet.write_snapshot(findings.report(), datetime.now())
+    return daily_overview(findings, earlier)
+
+
 def report_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the reports of the last three hourly runs, and list them as read back.
 

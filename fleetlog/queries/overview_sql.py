@@ -1,5 +1,6 @@
 """The results of ``fleetlog.queries.overview`` in DuckDB SQL."""
 
+from fleetlog.queries.loading_sql import NEW_EVENTS
 from fleetlog.queries.noise_sql import NOISE_SCORE, NOISE_SCORE_BY_HOST
 
 IS_FAILED_LOGIN = """(event_type = 'auth'
@@ -68,6 +69,18 @@ FROM log_events GROUP BY hour
 
 HOURLY_VOLUME = f"{HOURLY_COUNTS} ORDER BY hour DESC LIMIT 48"
 
+NEWEST_EVENTS = f"""
+SELECT 'failed_logins' AS section, * FROM ({FAILED_LOGINS})
+UNION ALL SELECT 'service_flaps', * FROM ({SERVICE_FLAPS})
+UNION ALL SELECT 'recent_security_events', * FROM ({RECENT_SECURITY_EVENTS})
+UNION ALL SELECT 'memory_events', * FROM ({MEMORY_EVENTS})
+"""
+
+NEWEST_HOURS = f"""
+SELECT hour, total, errors, security, z_score, verdict
+FROM ({HOURLY_VOLUME}) LEFT JOIN ({NOISE_SCORE}) USING (hour)
+"""
+
 
 def _section(rows: str, order: str, entry: str = "entry") -> str:
     return f"(SELECT coalesce(list({entry} ORDER BY {order}), []) FROM ({rows}) AS entry)"
@@ -126,3 +139,22 @@ FROM (
     GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY host ORDER BY count(*) DESC, process) = 1
 ) USING (host) JOIN ({NOISE_SCORE_BY_HOST}) USING (host)
 """
+
+# Each date, and all history, is reported on as if it were one machine.
+DAILY_REPORTS = f"""
+WITH loaded AS MATERIALIZED (
+    SELECT ts, host, process, severity, false AS is_added FROM log_events
+    UNION ALL SELECT ts, host, process, severity, true FROM ({NEW_EVENTS})
+), scoped AS MATERIALIZED (SELECT unnest([ts::DATE::VARCHAR, 'all']) AS scope, * FROM loaded),
+counts AS (
+    SELECT scope, count(*) FILTER (is_added) AS added, count(DISTINCT host) AS hosts
+    FROM (FROM scoped UNION ALL BY NAME SELECT 'all' AS scope) GROUP BY scope
+)
+SELECT nullif(scope, 'all')::DATE AS event_date, added, coalesce(status, 'ALL CLEAR') AS status,
+       coalesce(total, 0) AS total, coalesce(errors, 0) AS errors, hosts,
+       coalesce(processes, 0) AS processes, worst_hour, noisiest_process, verdict
+FROM counts LEFT JOIN (
+    WITH log_events AS (SELECT ts, scope AS host, process, severity FROM scoped)
+    FROM ({HOST_REPORTS})
+) ON scope = host
+"""

@@ -26,6 +26,12 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_events")
 
 
+def open_events(spark: SparkSession, folder: str) -> EventTable | DataFrame:
+    """The folder's event table, whose dates can be read one by one, or else its plain events."""
+    table = EventTable(spark, f"{folder}/log_events")
+    return table if table.exists() else read_table(spark, folder, "log_events")
+
+
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """All that a load compares its lines with: stored and archived events, with ``line_day``."""
     table = EventTable(spark, f"{folder}/log_events")
