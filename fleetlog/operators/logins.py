@@ -3,13 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.clock import DAY, MINUTE, event_date, period_number, seconds_between
+from fleetlog.functions.clock import (
+    DAY,
+    MINUTE,
+    add_seconds,
+    event_date,
+    period_number,
+    seconds_between,
+    to_seconds,
+)
 from fleetlog.functions.messages import is_accepted_login, is_failed_login
 from fleetlog.functions.tags import has_type
+from fleetlog.operators.intervals import with_covering
 from fleetlog.operators.overview import first_and_last
 from fleetlog.operators.ranking import Ranking
-from fleetlog.operators.salting import join_salted, salts_of
-from fleetlog.operators.sequences import with_burst_start, with_neighbours, with_sliding
+from fleetlog.operators.salting import join_salted, look_up, salts_of
+from fleetlog.operators.sequences import (
+    latest_before,
+    with_burst_start,
+    with_neighbours,
+    with_sliding,
+)
 from fleetlog.sources import scratch
 
 # The last "ACCOUNT from ADDRESS" of a message; an account name may itself hold " from ".
@@ -17,6 +31,7 @@ _PARTIES = r"(?s)^(?:.* )?([^ ]++ ++from ++[^ ]+)"
 
 _OPENED = "session opened for user "
 _CLOSED = "session closed for user "
+_ROOT_COMMAND = r"(?s)\A([^ ]+) ran (.+) as root\z"
 
 _ROUTE = ["host", "address"]
 
@@ -140,6 +155,53 @@ def login_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def privileged_command_trail(events: DataFrame) -> DataFrame:
+    """Every command run as root, with the login session it ran in and the address behind that.
+
+    Of the account's ``open_sessions`` on the machine, it is the one opened last; ties go to the
+    greatest pid, and then to the first process by name. Whatever has no match is null.
+    """
+    account, command = (F.regexp_extract("message", _ROOT_COMMAND, group) for group in (1, 2))
+    sudo = events.where((F.col("process") == "sudo") & F.col("message").rlike(_ROOT_COMMAND))
+    commands = sudo.select("id", "ts", "host", account.alias("account"), command.alias("command"))
+    preference = -to_seconds("opened_at"), -F.col("pid").cast("long"), "process"
+    spans = sessions_with_addresses(events).select(
+        "host",
+        "account",
+        F.col("opened_at").alias("first"),
+        F.col("closed_at").alias("last"),
+        F.lit(1).alias("open_sessions"),
+        F.struct(*preference, "pid", "opened_at", "address").alias("session"),
+    )
+    merges = {"open_sessions": F.sum, "session": F.min}
+    return with_covering(commands, spans, ["host", "account"], merges, "id").select(
+        *commands.columns,
+        F.zeroifnull("open_sessions").alias("open_sessions"),
+        F.col("session.pid").alias("session_pid"),
+        "session.opened_at",
+        "session.address",
+    )
+
+
+def sessions_with_addresses(events: DataFrame) -> DataFrame:
+    """``login_sessions``, each with the ``address`` of its process's last login up to its opening.
+
+    The login must name the same account. Of several in one second, the greatest id counts.
+    """
+    owner = ["host", "process", "pid", "account"]
+    logins = (
+        _with_parties(events, is_accepted_login(), F.col("process"), F.col("pid"))
+        .groupBy(*owner, "ts")
+        .agg(F.max_by("address", "id").alias("address"))
+    )
+    just_after = add_seconds(F.col("opened_at"), 1)
+    sessions = scratch.checkpoint(login_sessions(events).withColumn("ts", just_after))
+    latest = latest_before(sessions, logins, owner, "login_at").where(F.isnotnull("login_at"))
+    by_time = logins.withColumnRenamed("ts", "login_at")
+    addresses = look_up(scratch.checkpoint(latest), by_time, [*owner, "login_at"], "ts")
+    return sessions.join(addresses, [*owner, "ts"], "left").drop("ts", "login_at")
+
+
 def _with_parties(events: DataFrame, condition: Column, *extra: Column) -> DataFrame:
     # Exploding the one match or none filters and extracts with a single run of the pattern.
     parties = F.explode(F.regexp_extract_all("message", F.lit(_PARTIES), 1)).alias("parties")

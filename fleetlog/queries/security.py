@@ -31,6 +31,11 @@ def login_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logins.login_sessions(read_events(spark, sf_dir))
 
 
+def privileged_command_trail(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every command run as root, traced to its login session and the remote address behind it."""
+    return logins.privileged_command_trail(read_events(spark, sf_dir))
+
+
 def attack_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attacking addresses, grouped into campaigns by the targets they share."""
     return intrusions.attack_campaigns(read_events(spark, sf_dir))

@@ -5,7 +5,7 @@ from fleetlog.queries.overview_sql import IS_FAILED_LOGIN
 
 def _with_parties(condition: str) -> str:
     return f"""
-    SELECT id, ts, host, words[place + 1] AS address, words[place - 1] AS account
+    SELECT id, ts, host, process, pid, words[place + 1] AS address, words[place - 1] AS account
     FROM (
         SELECT *, list_max([i FOR i IN range(2, len(words)) IF words[i] = 'from']) AS place
         FROM (
@@ -81,6 +81,28 @@ WITH marks AS (
 SELECT *, date_diff('second', opened_at, closed_at) AS seconds FROM sessions
 """
 
+PRIVILEGED_COMMAND_TRAIL = f"""
+WITH commands AS (
+    SELECT id, ts, host, split_part(message, ' ', 1) AS account,
+           message[length(account) + 6 : -9] AS command
+    FROM log_events
+    WHERE process = 'sudo' AND regexp_full_match(message, '(?s)[^ ]+ ran .+ as root')
+), sessions AS (
+    SELECT *, (
+        SELECT first(address ORDER BY ts DESC, id DESC) FROM ({_REMOTE_LOGINS})
+        WHERE host = s.host AND process = s.process AND pid = s.pid AND account = s.account
+          AND ts <= s.opened_at
+    ) AS address
+    FROM ({LOGIN_SESSIONS}) AS s
+)
+SELECT id, ts, c.host, c.account, command, count(pid) OVER (PARTITION BY id) AS open_sessions,
+       pid AS session_pid, opened_at, address
+FROM commands AS c LEFT JOIN sessions AS s
+  ON c.host = s.host AND c.account = s.account
+ AND opened_at <= ts AND ts <= coalesce(closed_at, 'infinity')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY opened_at DESC, pid DESC, process) = 1
+"""
+
 ATTACK_CAMPAIGNS = f"""
 WITH RECURSIVE tries AS (SELECT *, date_trunc('hour', ts) AS hour FROM ({REMOTE_FAILURES})),
 links AS (

@@ -99,6 +99,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     events = [*_clustered_events(random), *_hourly_events(random), *stored]
     events += [_reloaded(random, row) for row in random.choices(events, k=150)]
+    events += _root_commands(Random(seed))
     ids = random.sample(range(-1000, 10**6), len(events))
     return {
         "log_events": [row | {"id": event_id} for row, event_id in zip(events, ids, strict=True)],
@@ -146,6 +147,20 @@ def _clustered_events(random: Random) -> list[dict]:
     return rows
 
 
+def _root_commands(random: Random) -> list[dict]:
+    rows = []
+    texts = ["ran ls as root", "ran a\nb as root as root", "ran  as root", "ran ls as Root"]
+    for _ in range(200):
+        ts = random.choice(_ANCHORS) + timedelta(seconds=random.choice(_OFFSETS))
+        account, pid = random.choice(["root", "Root", "ann"]), random.randrange(5)
+        command = {"process": "sudo", "message": f"{account} {_skewed(random, texts)}"}
+        said = [f"session {verb} for user {account}" for verb in ("opened", "closed")]
+        said.append(f"Accepted key for {account} from 203.0.113.{random.randrange(9)}")
+        login = {"process": "sshd", "message": random.choice(said), "event_type": "auth"}
+        rows.append(event(ts, pid=pid, **random.choice([command, login, login])))
+    return rows
+
+
 def _hourly_events(random: Random) -> list[dict]:
     series = {
         "flat": [3] * 7 + [1] + [3] * 3,

@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     loading.dedupe_lines: loading_sql.DISTINCT_LINES,
     loading.new_events: loading_sql.NEW_EVENTS,
     loading.ingest_stats: loading_sql.INGEST_STATS,
+    loading.reload_stats: loading_sql.RELOAD_STATS,
     loading.ingest_hourly_runs: loading_sql.HOURLY_RUNS,
     loading.store_and_load_events: loading_sql.EVENTS_BY_DATE,
     loading.stitch_multiline_events: loading_sql.MULTILINE_EVENTS,
@@ -51,7 +52,10 @@ STATED_IN_SQL = {
     overview.recent_security_events: overview_sql.RECENT_SECURITY_EVENTS,
     overview.memory_events: overview_sql.MEMORY_EVENTS,
     overview.hourly_volume: overview_sql.HOURLY_VOLUME,
+    overview.newest_events: overview_sql.NEWEST_EVENTS,
+    overview.newest_hours: overview_sql.NEWEST_HOURS,
     overview.build_report: overview_sql.REPORT,
+    overview.incremental_report: overview_sql.DAILY_REPORTS,
     overview.report_snapshots: overview_sql.REPORT_SNAPSHOTS,
     overview.host_reports: overview_sql.HOST_REPORTS,
     noise.noise_score: noise_sql.NOISE_SCORE,
@@ -71,6 +75,7 @@ STATED_IN_SQL = {
     security.brute_force_bursts: security_sql.BRUTE_FORCE_BURSTS,
     security.login_after_failures: security_sql.LOGIN_AFTER_FAILURES,
     security.login_sessions: security_sql.LOGIN_SESSIONS,
+    security.privileged_command_trail: security_sql.PRIVILEGED_COMMAND_TRAIL,
     security.attack_campaigns: security_sql.ATTACK_CAMPAIGNS,
     security.intrusion_reach: security_sql.INTRUSION_REACH,
     services.flapping_services: services_sql.FLAPPING_SERVICES,
