@@ -1,5 +1,7 @@
 """Keeping the lines that a load rejects, and winning back those that are events after all."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ def quarantine_rejects(
 
 def read_quarantine(spark: SparkSession, quarantine: str, delivery: str) -> DataFrame:
     """The lines of a delivery that are still in quarantine, each with its ``reason``."""
-    folders = CommitLog(spark, quarantine).entries() | _replays(spark, quarantine).entries()
+    folders = CommitLog(spark, quarantine).entries()
     if delivery not in folders:
         raise FileNotFoundError(f"no delivery {delivery} is in quarantine at {quarantine}")
-    return storage.read_parquet(spark, [folders[delivery]])
+    replayed = _replays(spark, quarantine, delivery).newest()
+    return storage.read_parquet(spark, [replayed or folders[delivery]])
 
 
 def replay(quarantine: str, delivery: str, table: EventTable, year: Year = None) -> DataFrame:
@@ -42,9 +45,9 @@ def replay(quarantine: str, delivery: str, table: EventTable, year: Year = None)
         fresh = dedup.unstored(distinct, table.with_archived(before))
         first_id = table.insert(fresh, table.first_free_id(before))
         remaining = rejected.join(events, list(dedup.LINE_ORDER), "left_anti")
-        _replays(table.spark, quarantine).commit(delivery, remaining.write.parquet)
+        _replays(table.spark, quarantine, delivery).commit_next(remaining.write.parquet)
     return table.read().where(F.col("id") >= first_id)
 
 
-def _replays(spark: SparkSession, quarantine: str) -> CommitLog:
-    return CommitLog(spark, f"{quarantine}/replayed")
+def _replays(spark: SparkSession, quarantine: str, delivery: str) -> CommitLog:
+    return CommitLog(spark, f"{quarantine}/replayed/{quote(delivery, safe='')}.replays")

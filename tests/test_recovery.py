@@ -40,7 +40,7 @@ def test_a_replay_that_stops_before_it_clears_the_quarantine_can_be_rerun(
     lines = frame(spark, numbered_lines(line, "junk", line, None), "log_lines")
     quarantine_rejects(lines, quarantine, "monday", 2024)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(CommitLog, "commit", stop)
+        patch.setattr(CommitLog, "commit_next", stop)
         replay(quarantine, "monday", table, 2024)
     assert read_quarantine(spark, quarantine, "monday").count() == 4
 
@@ -50,6 +50,15 @@ def test_a_replay_that_stops_before_it_clears_the_quarantine_can_be_rerun(
     assert bag(remaining) == bag([(2, "no_match"), (4, "blank")])
 
 
+def test_a_later_replay_clears_what_it_recovers(spark, tmp_path):
+    table, quarantine = EventTable(spark, f"{tmp_path}/events"), f"{tmp_path}/quarantine"
+    lines = numbered_lines("<13>Feb 29 02:30:00 h1 app: x", "junk")
+    quarantine_rejects(frame(spark, lines, "log_lines"), quarantine, "a/b", 2023)
+    for year, left in ((2023, 2), (2024, 1)):
+        replay(quarantine, "a/b", table, year)
+        assert read_quarantine(spark, quarantine, "a/b").count() == left == 2 - table.read().count()
+
+
 def test_each_tail_is_passed_on_once(spark, tmp_path):
     copies = [["a", None], ["a", None], ["a", None, "b"], ["a", "", "b"], ["a"], ["z"], [], ["z"]]
     delivered = {"host": "h1", "size_bytes": 1}
