@@ -56,14 +56,20 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What remains of each document without the 400-byte strings that occur more than once."""
+    """What remains of each document without the 400-byte strings that occur more than once.
+
+    ``has_repeated_passage`` also marks repeats of over 50 words that are shorter than that.
+    """
+    docs = read_table(spark, sf_dir, "documents")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    return remove_repeated_substrings(read_table(spark, sf_dir, "documents"), length=400).select(
+    return remove_repeated_substrings(docs, length=400, passage_words=50).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("was_cut"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

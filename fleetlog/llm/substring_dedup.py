@@ -6,12 +6,16 @@ substrings. Equal windows have equal anchors, and neighbouring windows mostly sh
 of them travels as one piece. A piece whose anchor occurs nowhere else holds no repeat and need not
 travel. All pieces of an anchor meet in a shard, whose suffix array is built blockwise.
 
+A passage that many documents continue differently gives an anchor too many pieces for one shard.
+These are spread over as many shards as they fill. Each is sorted on its own, and the sorted shards
+are compared by a 128-bit digest of every distinct window, so their text is not copied again.
+
 The search reports the windows that are unique rather than those that repeat. A unique window has
 one place, so copies can be merged before each shuffle, and never have to be found again.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.llm import arrays, tasks
+from fleetlog.llm import arrays, packed, tasks
 from fleetlog.llm.spans import without_spans
 from fleetlog.llm.suffixes import BlockwiseSorter
 from fleetlog.operators.salting import join_salted, salts_of
@@ -31,10 +35,15 @@ _SLICE_BYTES = 1 << 18
 # Where a passage lies: its document, and its offset there. Of merged copies it is never read.
 _PLACE = ("doc_id", "version", "origin")
 _PLACED = "doc_id BIGINT, version INT, origin INT"
+_RUNS = "doc_id BIGINT, version INT, start INT, end INT"
+_WINDOW = np.dtype([("doc_id", "i8"), ("version", "i4"), ("start", "i4")])
+_DIGESTED = np.dtype([("digest", "S16"), ("repeated", "?"), ("window", _WINDOW)])
+# A passage is found if its words take at least so many bytes on average, with their spaces.
+_SHORT_WORD_BYTES = 4
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20
+    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, passage_words: int | None = None
 ) -> DataFrame:
     """Add ``n_bytes``, ``spans`` and ``kept`` to documents ``(doc_id, text)``.
 
@@ -44,64 +53,87 @@ def remove_repeated_substrings(
     a cut may fall inside a character. Every row is a document, whatever its id, so a repeated row
     is a copy like any other. A task sorts about twice ``shard_bytes`` of text at once, at most.
 
+    With ``passage_words``, ``passages`` lists the repeated runs of more than so many words, even if
+    they are too short to be removed. They are found by a second search, for four bytes a word.
+
     A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
     columns are kept, but those named like an added one are replaced.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
+    marked = _with_spans(docs, docs, "spans", length, shard_bytes)
+    if passage_words:
+        shorter = passage_words * _SHORT_WORD_BYTES
+        marked = _with_spans(marked, docs, "passages", shorter, shard_bytes)
+        marked = marked.withColumn("passages", _wordy(F.col("passages"), passage_words))
+    kept = without_spans(_content(), F.col("spans"))
+    return marked.withColumns({"n_bytes": F.length(_content()).cast("long"), "kept": kept})
+
+
+def _content() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _wordy(spans: Column, words: int) -> Column:
+    """The spans that hold more than so many words."""
+
+    def is_wordy(data: Column, span: Column) -> Column:
+        text = F.substring(data, span.start + 1, span.end - span.start).cast("string")
+        return text.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
+
+    # Bound to a variable, the content is computed once instead of once per span.
+    return F.transform(F.array(_content()), lambda d: F.filter(spans, lambda s: is_wordy(d, s)))[0]
+
+
+def _with_spans(
+    rows: DataFrame, docs: DataFrame, name: str, length: int, shard_bytes: int
+) -> DataFrame:
+    """Give the ``rows`` of ``docs`` the runs of bytes that repeated windows cover."""
     keys = tasks.document_keys()
-    content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.where(F.octet_length("text") >= length).select(
-        *(value.alias(name) for name, value in keys.items()), content.alias("data")
+        *(value.alias(key) for key, value in keys.items()), _content().alias("data")
     )
     origins = F.sequence(F.lit(0), F.length("data") - length, F.lit(_PASSAGE_WINDOWS))
     passage = F.substring("data", F.col("origin") + 1, _PASSAGE_WINDOWS + length - 1)
     passages = texts.withColumn("origin", F.explode(origins)).select(
         *_PLACE, F.lit(False).alias("repeated"), passage.alias("data")
     )
-    unique = tasks.unused_name(docs, "unique")
+    unique = tasks.unused_name(rows, "unique")
     with scratch.Workspace() as workspace:
         runs = _unique_windows(passages, length, shard_bytes, workspace)
         by_document = scratch.materialize(runs.groupBy(*keys).agg(_united_runs().alias(unique)))
-    return (
-        tasks.attach(docs, by_document, keys)
-        .withColumn("n_bytes", F.length(content).cast("long"))
-        .withColumn("spans", _removed_spans(F.col(unique), length))
-        .withColumn("kept", without_spans(content, F.col("spans")))
-        .drop(unique)
-    )
+    found = tasks.attach(rows, by_document, keys)
+    return found.withColumn(name, _removed_spans(F.col(unique), length)).drop(unique)
 
 
 def _unique_windows(
     passages: DataFrame, length: int, shard_bytes: int, workspace: scratch.Workspace
 ) -> DataFrame:
-    """Runs ``(doc_id, version, start, end)`` of the offsets at which a unique window starts.
+    """Runs ``(doc_id, version, start, end)`` of the offsets at which a unique window starts."""
+
+    def screened(rows: DataFrame, choices: int) -> tuple[DataFrame, DataFrame]:
+        """The runs that a lone anchor proves unique, and the rows with theirs as ``lone``."""
+        lone = workspace.save(_lone_runs(rows, length, choices))
+        joined = rows.join(tasks.never_broadcast(lone), list(_PLACE), "left")
+        return lone.select("doc_id", "version", F.inline("lone")), joined
 
-    A passage that many documents continue differently gives an anchor too many pieces for a shard.
-    Those are dealt out again by longer anchors, in the end by the hash of each whole window.
-    """
-    found = []
     choices = length - min(64, (length + 1) // 2) + 1
-    while True:
-        lone = workspace.save(_lone_runs(passages, length, choices))
-        found.append(lone.select("doc_id", "version", F.inline("lone")))
-        screened = passages.join(tasks.never_broadcast(lone), list(_PLACE), "left")
-        pieces = workspace.save(_distinct_pieces(screened, length, choices))
-        crowded = workspace.save(
-            pieces.groupBy("anchor")
-            .agg(F.sum("size").alias("total"), F.count("*").alias("pieces"), salts_of("doc_id"))
-            .where((F.col("total") > shard_bytes) & (F.col("pieces") > 1) & F.lit(choices > 1))
-        )
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found, _sorted_out(pieces, length, shard_bytes))
-        marked = join_salted(pieces, crowded, ["anchor"], "doc_id", "left")
-        fitting = marked.where("total IS NULL")
-        found.append(workspace.save(_sorted_out(fitting, length, shard_bytes)))
-        passages = workspace.save(
-            marked.where("total IS NOT NULL").select(*_PLACE, "repeated", "data")
-        )
+    found, suspects = screened(passages, choices)
+    pieces = workspace.save(_distinct_pieces(suspects, length, choices))
+    crowded = workspace.save(
+        pieces.groupBy("anchor")
+        .agg(F.sum("size").alias("total"), F.count("*").alias("pieces"), salts_of("doc_id"))
+        .where((F.col("total") > shard_bytes) & (F.col("pieces") > 1))
+    )
+    if crowded_bytes := crowded.agg(F.sum("total")).first()[0]:
+        marked = workspace.save(join_salted(pieces, crowded, ["anchor"], "doc_id", "left"))
         workspace.release(pieces)
-        choices = max(1, choices // 16)
+        pieces, spread = marked.where("total IS NULL"), marked.where("total IS NOT NULL")
+        # An anchor nearly as long as a window is lone once it reaches beyond the shared passage.
+        lone, suspects = screened(spread.select(*_PLACE, "repeated", "data"), choices // 16 + 1)
+        buckets = crowded_bytes // shard_bytes + 1
+        found = found.union(lone).union(_sorted_apart(suspects, length, shard_bytes, buckets))
+    return found.union(_sorted_out(pieces, length, shard_bytes))
 
 
 class _Stretches(NamedTuple):
@@ -245,7 +277,8 @@ def _sorted_out(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
             data, offsets = arrays.flatten(shard["data"])
             piece, shift = arrays.enumerate_runs(np.diff(offsets) - length + 1)
             positions = offsets[piece] + shift
-            repeats = _repeats(data, positions, length)[positions] | _is_repeated(shard)[piece]
+            repeats = _equal_neighbours(data, positions, length).any(axis=0)
+            repeats |= _is_repeated(shard)[piece]
             heads = np.flatnonzero(arrays.run_heads(repeats) | (shift == 0))
             unique = ~repeats[heads]
             sizes, heads = np.diff(heads, append=len(repeats))[unique], heads[unique]
@@ -254,8 +287,72 @@ def _sorted_out(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
             yield places | {"start": starts, "end": starts + sizes}
 
     dealt = pieces.select("anchor", *_PLACE, "repeated", "data").repartition("anchor")
-    schema = "doc_id BIGINT, version INT, start INT, end INT"
-    return tasks.map_slices(dealt.sortWithinPartitions("anchor"), search, schema, shard_bytes // 4)
+    return tasks.map_slices(dealt.sortWithinPartitions("anchor"), search, _RUNS, shard_bytes // 4)
+
+
+def _sorted_apart(screened: DataFrame, length: int, shard_bytes: int, buckets: int) -> DataFrame:
+    """Like ``_sorted_out``, for the windows that are not lone, in whatever shards their pieces lie.
+
+    One window stands for each run of equal ones in a shard's suffix array. Its digest meets those
+    of the other shards in one of the ``buckets``, and if it finds no equal, goes to its document.
+    """
+
+    def digest(shards: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for shard in shards:
+            if not (gaps := list(_between_lone_runs(shard, length))):
+                continue
+            rows, origins, texts = zip(*gaps, strict=True)
+            joined, offsets = b"".join(texts), arrays.offsets_of(list(map(len, texts)))
+            gap, shift = arrays.enumerate_runs(np.diff(offsets) - length + 1)
+            positions = offsets[gap] + shift
+            follows, leads = _equal_neighbours(np.frombuffer(joined, np.uint8), positions, length)
+            gap, shift, positions = gap[~follows], shift[~follows], positions[~follows].tolist()
+
+            records, rows = np.empty(len(gap), _DIGESTED), np.array(rows)[gap]
+            windows = (joined[start : start + length] for start in positions)
+            records["digest"] = [blake2b(window, digest_size=16).digest() for window in windows]
+            records["repeated"] = leads[~follows] | _is_repeated(shard)[rows]
+            places = _places(shard, rows) | {"start": np.array(origins)[gap] + shift}
+            for name in _WINDOW.names:
+                records["window"][name] = places[name]
+            yield packed.pack(records, records["digest"].astype("S8").view(np.int64) % buckets)
+
+    def compare(batches: Iterator[np.ndarray]) -> tasks.Columns:
+        records = _merged_digests(batches)
+        unique = records["window"][~records["repeated"]]
+        return packed.pack(unique, unique["version"].astype(np.int64) % buckets)
+
+    def unite(batches: Iterator[np.ndarray]) -> tasks.Columns:
+        windows = np.concatenate(list(batches))
+        windows = windows[np.lexsort([windows[name] for name in reversed(_WINDOW.names)])]
+        # Along a run of neighbouring windows, the start less the position stays the same.
+        windows["start"] -= np.arange(len(windows))
+        heads = np.flatnonzero(arrays.run_heads(windows))
+        runs = {name: windows[name][heads] for name in _WINDOW.names}
+        ends = np.append(heads[1:], len(windows))
+        return runs | {"start": runs["start"] + heads, "end": runs["start"] + ends}
+
+    digests = tasks.map_slices(screened, digest, packed.SCHEMA, shard_bytes)
+    unique = packed.map_buckets(digests, _DIGESTED, compare, packed.SCHEMA)
+    return packed.map_buckets(unique, _WINDOW, unite, _RUNS)
+
+
+def _merged_digests(batches: Iterator[np.ndarray]) -> np.ndarray:
+    """One record per digest. Merging as they come keeps a digest that all shards hold small."""
+
+    def merged(held: list[np.ndarray]) -> np.ndarray:
+        records = np.concatenate(held)
+        _, first, copies = np.unique(records["digest"], return_index=True, return_counts=True)
+        records = records[first]
+        records["repeated"] |= copies > 1
+        return records
+
+    held, waiting = [next(batches)], 0
+    for batch in batches:
+        held.append(batch)
+        if (waiting := waiting + len(batch)) > 4 * len(held[0]):
+            held, waiting = [merged(held)], 0
+    return merged(held)
 
 
 def _shards(parts: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -271,21 +368,21 @@ def _shards(parts: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Re
         yield waiting
 
 
-def _repeats(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
-    """For each byte: whether it is one of ``positions`` and starts the same window as another."""
+def _equal_neighbours(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
+    """Whether each window equals the one before it in the suffix array, and the one after it."""
     sorter = BlockwiseSorter(data)
-    repeats = np.zeros(len(data), bool)
+    equals = np.zeros((2, len(data)), bool)
     ordered = positions[:0]
     for bucket in sorter.buckets(positions):
         ordered = np.concatenate([ordered[-1:], bucket])
         equal = sorter.agree(ordered[:-1], ordered[1:], length)
-        repeats[ordered[equal]] = repeats[ordered[equal + 1]] = True
-    return repeats
+        equals[0, ordered[equal + 1]] = equals[1, ordered[equal]] = True
+    return equals.take(positions, axis=1)
 
 
 def _removed_spans(unique: Column, length: int) -> Column:
     """The bytes that repeated windows cover, from the ordered runs of unique windows."""
-    windows = F.greatest(F.col("n_bytes") - length + 1, F.lit(0))
+    windows = F.greatest(F.octet_length("text").cast("long") - length + 1, F.lit(0))
     # Between repeats, fewer unique windows than a window has bytes leave no byte uncovered.
     breaks = F.filter(
         F.coalesce(unique, F.array()),

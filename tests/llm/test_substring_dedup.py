@@ -1,13 +1,16 @@
 """Blockwise suffix sorting, and the removal of repeated strings that rests on it."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fleetlog.llm import queries
+from fleetlog.llm import queries, tasks
 from fleetlog.llm.substring_dedup import remove_repeated_substrings
 from fleetlog.llm.suffixes import COVER, PERIOD, BlockwiseSorter
 from tests.llm import brute_force
@@ -61,14 +64,47 @@ def test_odd_long_and_repeated_rows_match_brute_force(spark, length):
     assert_as_brute_force(spark, docs, length)
 
 
-def test_anchors_with_too_many_pieces_for_a_shard_are_dealt_out_again(spark):
+def test_anchors_with_too_many_pieces_for_a_shard_are_sorted_in_several(spark):
     random = Random(4)
     passage = prose(random, 30)
     docs = [
         (number, prose(random, 12, 20) + passage[number % 90 :] + prose(random, 12, 20))
         for number in range(300)
     ]
-    assert_as_brute_force(spark, docs, 100, shard_bytes=400)
+    ruled = [(300 + n, f"{prose(random, 9, 3)}{'-' * 60}{prose(random, 9, 3)}") for n in range(40)]
+    assert_as_brute_force(spark, [*docs, *ruled, docs[0]], 100, shard_bytes=400)
+
+
+def test_a_passage_in_many_surroundings_is_not_multiplied(spark, monkeypatch):
+    random, sizes, map_slices = Random(5), [], tasks.map_slices
+    passage = prose(random, 75)
+    docs = [(n, f"{prose(random, 8)} {passage} {prose(random, 8)}") for n in range(50_000)]
+
+    def measured(rows, compute, *options):
+        size = spark.sparkContext.accumulator(0)
+        sizes.append(size)
+
+        def counting(parts):
+            for columns in compute(parts):
+                size.add(pa.table(dict(columns)).nbytes)
+                yield columns
+
+        return map_slices(rows, counting, *options)
+
+    monkeypatch.setattr(tasks, "map_slices", measured)
+    cleaned = remove_repeated_substrings(documents(spark, docs, partitions=8))
+    is_cut = f"size(spans) = 1 AND length(kept) BETWEEN 50 AND n_bytes - {len(passage)}"
+    assert cleaned.where(is_cut).count() == len(docs)
+    assert max(size.value for size in sizes) < 3 * sum(len(text) for _, text in docs)
+
+
+def test_passages_of_many_short_words_are_listed_though_not_removed(spark):
+    random = Random(6)
+    shared = [prose(random, words) for words in (51, 47)]
+    docs = [(n, f"{n}{prose(random, 9)}{n} {shared[n // 2]} {n}") for n in range(4)]
+    marked = remove_repeated_substrings(documents(spark, [*docs, (4, None)]), passage_words=50)
+    found = marked.select("doc_id", F.size("spans"), F.size("passages"))
+    assert sorted(found.collect()) == [(0, 0, 1), (1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
 
 
 def test_empty_tables_and_clashing_columns(spark):
@@ -81,8 +117,16 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_the_query_matches_brute_force(spark, sample):
     docs = table_rows(sample, "documents", "doc_id", "text")
     expected = [
-        (doc_id, size, size - len(kept), len(spans), digest(kept))
+        (doc_id, size, size - len(kept), len(spans), digest(kept), bool(spans))
         for doc_id, size, spans, kept in brute_force.kept_bytes(docs, 400)
     ]
     assert any(row[2] for row in expected)
-    assert bag(queries.substring_dedup(spark, sample)) == bag(expected)
+    rows = queries.substring_dedup(spark, sample).collect()
+    assert bag(row[:-1] for row in rows) == bag(expected)
+
+    words = {doc_id: text.split(" ") for doc_id, text in docs}
+    runs = [(n, hash(tuple(w[k : k + 51]))) for n, w in words.items() for k in range(len(w) - 50)]
+    copies = Counter(run for _, run in runs)
+    sharing = {doc_id for doc_id, run in runs if copies[run] > 1}
+    marked = {row.doc_id for row in rows if row.has_repeated_passage}
+    assert sharing <= marked and len(marked) < 1.1 * len(sharing)
