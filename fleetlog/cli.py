@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from fleetlog.plans.run_log import RunLog
 from fleetlog.session import session_builder
 from fleetlog.sources import storage
 from fleetlog.sources.event_table import EventTable
+from fleetlog.sources.state_table import superseded_under
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
 from fleetlog.streaming.ingest import LogTail, ingest_stream
@@ -133,18 +134,23 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old events to the table's archive."""
     table = EventTable(spark, args.table)
     maintenance.archive_old_events(table, args.keep_days)
-    _list_superseded(table)
+    _list_superseded(table.superseded_folders())
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the event table as few large files."""
     table = EventTable(spark, args.table)
     maintenance.compact_events(table)
-    _list_superseded(table)
+    _list_superseded(table.superseded_folders())
 
 
-def _list_superseded(table: EventTable) -> None:
-    for folder in table.superseded_folders():
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the partitions that a live view or a report site no longer needs."""
+    _list_superseded(superseded_under(spark, args.folder))
+
+
+def _list_superseded(folders: Iterable[str]) -> None:
+    for folder in folders:
         print(f"no longer needed: {folder}")
 
 
@@ -208,4 +214,5 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--keep-days", type=int, default=7, help="days that stay (default: 7)")
 
     command("compact", _compact, table=table)
+    command("expired", _expired).add_argument("folder", help="a view, or stored reports")
     return parser

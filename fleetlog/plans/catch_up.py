@@ -8,7 +8,7 @@ from fleetlog.operators import dedup
 from fleetlog.operators.multiline import BLOCK_LINES
 from fleetlog.operators.parsing import Year
 from fleetlog.operators.salting import join_salted, salts_of
-from fleetlog.plans.ingest import load_lines
+from fleetlog.plans.ingest import History, load_lines
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
@@ -68,19 +68,19 @@ def read_run_log(spark: SparkSession, run_log: str) -> DataFrame:
 def _load_runs(
     files: DataFrame, lines: DataFrame, table: EventTable, log: CommitLog, year: Year
 ) -> None:
-    before = table.read()
-    per_run = dedup.distinct_lines(lines, _RUN_ORDER, year, by=["run_hour"])
-    with scratch.materialized(per_run) as distinct:
-        unstored = dedup.unstored(distinct, table.with_archived(before))
-        with scratch.materialized(dedup.across_groups(unstored)) as fresh:
-            runs = _run_counts(files, distinct, fresh, before.count())
-
-            def record(folder: str) -> None:
-                files.write.parquet(f"{folder}/files")
-                runs.write.parquet(f"{folder}/runs")
-
-            entry = log.commit_next(record)
-            table.insert(dedup.first_copies(fresh), table.first_free_id(before))
+    history = History(table)
+    with scratch.Workspace() as workspace:
+        distinct = workspace.save(dedup.distinct_lines(lines, _RUN_ORDER, year, by=["run_hour"]))
+        with history.unstored(distinct) as unstored:
+            fresh = workspace.save(dedup.across_groups(unstored))
+        runs = _run_counts(files, distinct, fresh, history.size)
+
+        def record(folder: str) -> None:
+            files.write.parquet(f"{folder}/files")
+            runs.write.parquet(f"{folder}/runs")
+
+        entry = log.commit_next(record)
+        history.append(dedup.first_copies(fresh))
     storage.make_marker(table.spark, f"{entry}/{_APPENDED}")
 
 

@@ -3,10 +3,10 @@
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlog.operators import dedup, parsing
 from fleetlog.operators.parsing import Year
+from fleetlog.plans.ingest import History
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.commits import CommitLog
 from fleetlog.sources.event_table import EventTable
@@ -37,16 +37,15 @@ def replay(quarantine: str, delivery: str, table: EventTable, year: Year = None)
     Returns the appended events as stored. They reach the table before their lines leave the
     quarantine, and stored ones are passed over, so a rerun after a stop loses and doubles nothing.
     """
-    table.create()
-    rejected, before = read_quarantine(table.spark, quarantine, delivery), table.read()
+    rejected, history = read_quarantine(table.spark, quarantine, delivery), History(table)
     with scratch.Workspace() as workspace:
         events = workspace.save(parsing.parse_extended_lines(rejected, year))
         distinct = workspace.save(dedup.distinct_events(events))
-        fresh = dedup.unstored(distinct, table.with_archived(before))
-        first_id = table.insert(fresh, table.first_free_id(before))
+        with history.unstored(distinct) as fresh:
+            appended = history.append(fresh)
         remaining = rejected.join(events, list(dedup.LINE_ORDER), "left_anti")
         _replays(table.spark, quarantine, delivery).commit_next(remaining.write.parquet)
-    return table.read().where(F.col("id") >= first_id)
+    return appended
 
 
 def _replays(spark: SparkSession, quarantine: str, delivery: str) -> CommitLog:

@@ -67,8 +67,8 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of the ``LogFiles``, whatever their names.
 
     ``source_file`` is the file's name without its folder and ``modified_at`` its last write in the
-    session's time zone. Large files are split over tasks if they are plain or bzip2. A file
-    that is rotated away while the job runs is skipped.
+    session's time zone. Large files are split over tasks if they are plain or bzip2. A file that is
+    rotated away while the job runs is skipped.
     """
     return LogFiles(spark, paths).lines()
 

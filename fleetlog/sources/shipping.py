@@ -1,11 +1,13 @@
 """Hands this package to the executors, so that it need only be installed where a job starts."""
 
 import io
+import os
 import threading
 import weakref
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from fleetlog.sources import scratch, storage
@@ -19,14 +21,23 @@ def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import the package. Only the first call of an application does any work."""
     context = spark.sparkContext
     with _lock:
-        # A package that is no folder came as an archive, which the executors were given too.
-        if context in _served or not _PACKAGE.is_dir():
+        if context in _served:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        location = f"{scratch.new_folder(spark)}.zip"
-        storage.write_bytes(spark, location, content.getvalue())
-        context.addPyFile(storage.qualified_uri(spark, location))
+        # A package that is no folder came as an archive, which the executors were given too.
+        archive = _shipped_archive(spark) if _PACKAGE.is_dir() else str(_PACKAGE.parent)
+        # The process that plans a Python stream runs beside this one, but gets no shipped files.
+        paths = filter(None, [context.environment.get("PYTHONPATH"), archive])
+        context.environment["PYTHONPATH"] = os.pathsep.join(paths)
         _served.add(context)
+
+
+def _shipped_archive(spark: SparkSession) -> str:
+    """Send the package to the executors, and return the path of this machine's copy."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    location = f"{scratch.new_folder(spark)}.zip"
+    storage.write_bytes(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(storage.qualified_uri(spark, location))
+    return SparkFiles.get(location.rpartition("/")[2])

@@ -1,6 +1,6 @@
 """Results that are kept current batch by batch, as plain Parquet partitions."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +76,7 @@ class StateTable:
             self.overwrite(batch_id, both.groupBy(*keys).agg(*values))
 
     def superseded_folders(self) -> list[str]:
-        """The partitions of earlier and of unfinished batches, which may be expired."""
+        """The partitions of earlier and of unfinished batches, to expire between batches."""
         newest = set(self._newest(None, self._log.entries()))
         found = self._partitions(None).select("folder").distinct().collect()
         return sorted(folder for (folder,) in found if folder not in newest)
@@ -100,6 +100,17 @@ class StateTable:
         return files.select(*parts).toDF("folder", "state_date", "batch")
 
 
+def superseded_under(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The ``superseded_folders`` of every table at or below a folder, such as a live view's."""
+    names = storage.list_names(spark, folder)
+    if any(name.startswith("state_date=") for name in names):
+        yield from StateTable(spark, folder, schema="").superseded_folders()
+    elif "_commits" not in names:
+        for inner in (f"{folder}/{name}" for name in names if not name.startswith("_")):
+            if storage.is_folder(spark, inner):
+                yield from superseded_under(spark, inner)
+
+
 def dates_of(rows: DataFrame, first: Column, last: Column | None = None) -> list[date]:
     """The dates of the rows' ``first`` times, and all up to their ``last``; a batch has few."""
     last = first if last is None else last

@@ -2,7 +2,8 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def forget_last_batch(checkpoint: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def unreadable(table_location: str, dates: str = "*") -> Iterator[None]:
+    """Spoil the event files of some dates for the length of a ``with`` block."""
+    files = Path(table_location).rglob(f"event_date={dates}/*/*.parquet")
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"made up, so that opening the file would fail")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def comparable(value):
     """A value made hashable, with floats cut to ten digits."""
     if isinstance(value, float):

@@ -1,7 +1,5 @@
 """Jobs whose cost must follow what is new. Files that they may not open are made unreadable."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -16,7 +14,7 @@ from fleetlog.queries.loading import import_events
 from fleetlog.sources import scratch, storage
 from fleetlog.sources.digest_index import DigestIndex
 from fleetlog.sources.event_table import EventTable
-from tests.support import at, event, frame, numbered_lines, physical_plan
+from tests.support import at, event, frame, numbered_lines, physical_plan, unreadable
 
 A, B, C = (f"Mar 10 02:30:00 h1 app[1]: {text}" for text in "abc")
 
@@ -26,18 +24,6 @@ def table(spark, tmp_path) -> EventTable:
     return EventTable(spark, str(tmp_path / "my [tables] 100%" / "log_events"))
 
 
-@contextmanager
-def unreadable(table: EventTable, dates: str = "*") -> Iterator[None]:
-    files = Path(table.location).rglob(f"event_date={dates}/*/*.parquet")
-    contents = {file: file.read_bytes() for file in files}
-    assert contents
-    for file in contents:
-        file.write_bytes(b"made up, so that opening the file would fail")
-    yield
-    for file, content in contents.items():
-        file.write_bytes(content)
-
-
 def load(table: EventTable, *lines: str, **options) -> tuple:
     delivery = frame(table.spark, numbered_lines(*lines), "log_lines")
     totals = load_lines(delivery, table, (), 2024, **options).stats.where("source_file IS NULL")
@@ -49,7 +35,7 @@ def test_a_refresh_reads_only_changed_dates_and_equals_a_rebuild(spark, awkward,
     refresh_findings(table, store, ["host"])
     before = set(tmp_path.glob("state_date=*/batch=*"))
     table.insert(frame(spark, [event(at(days=days), severity="SECURITY") for days in (-40, 90)]))
-    with unreadable(table, "2024-03-*"):
+    with unreadable(table.location, "2024-03-*"):
         for _ in range(2):
             findings = refresh_findings(table, store, ["host"])
         reports = [sorted(findings.report(by).collect()) for by in ([], ["host"])]
@@ -84,7 +70,7 @@ def test_the_newest_events_are_found_without_opening_old_dates(spark, table):
     events, folder = table.read(), str(Path(table.location).parent)
     whole = overview.recent_security_events(events), noise.noise_score(events)
     expected = [answer.collect() for answer in (*whole, overview.hourly_volume(events))]
-    with unreadable(table, "2024-0[12]-*"):
+    with unreadable(table.location, "2024-0[12]-*"):
         walked = overview_queries.recent_security_events(spark, folder), recent.noise_score(table)
         assert [answer.collect() for answer in (*walked, recent.hourly_volume(table))] == expected
     assert [row.ts for row in overview_queries.memory_events(spark, folder).collect()] == [
@@ -95,7 +81,7 @@ def test_the_newest_events_are_found_without_opening_old_dates(spark, table):
 def test_a_load_neither_counts_nor_digests_history_again(table):
     assert load(table, A, B, max_broadcast=0) == (2, 0, 0, 2)
     assert load(table, A, max_broadcast=0) == (0, 1, 2, 2)
-    with unreadable(table):
+    with unreadable(table.location):
         assert load(table, B, C, max_broadcast=0) == (1, 1, 2, 3)
 
 

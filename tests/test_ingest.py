@@ -169,8 +169,8 @@ def test_catching_up_in_steps_and_after_a_stop_gives_the_same_log(
     table, run_log = loading.import_events(spark, awkward), str(tmp_path)
     insert = table.insert
 
-    def stop_halfway(events, current):
-        insert(events.where(F.col("host") == "h1"), current)
+    def stop_halfway(events, *options):
+        insert(events.where(F.col("host") == "h1"), *options)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
