@@ -17,14 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.llm import arrays, tasks, tokenization
+from fleetlog.llm import arrays, tasks
 from fleetlog.llm.csr import Csr
 from fleetlog.llm.tokens import Tokenizer, Tokens, with_leading_space
 from fleetlog.sources import scratch
 
 # Matrices have an entry per byte of text, and are multiplied fastest while they fit the cache.
 _SLICE_BYTES = 1 << 17
-_SLICES_COUNTED_AT_ONCE = 128
+_SLICES_COUNTED_AT_ONCE = 32
 _LINKS_AT_ONCE = 1 << 18
 _KEY = "row_id BIGINT, doc_id BIGINT"
 _LINK = f"{_KEY}, a_position INT, b_position INT, a_id INT, b_id INT"
@@ -52,7 +52,6 @@ class TokenAlignment:
             F.make_valid_utf8("text"),
             partial(_encode_both, self._tokenizers),
             "a BINARY, b BINARY",
-            tokenization.SLICE_BYTES,
         )
         row_id = F.monotonically_increasing_id().alias("row_id")
         self._encoded = scratch.materialize(encoded.select(row_id, "doc_id", "a", "b"))

@@ -13,9 +13,6 @@ from fleetlog.llm import arrays, tasks
 from fleetlog.llm.bpe import ByteBPE
 from fleetlog.llm.tokens import Tokenizer, Tokens
 
-# The larger a slice, the more of its words repeat one that is encoded already.
-SLICE_BYTES = 4 << 20
-
 
 def encode_texts(docs: DataFrame, bpe: ByteBPE, match_special: bool = True) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. No special token is added to it.
@@ -33,7 +30,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBPE, match_special: bool = True) -> D
         return {"token_ids": arrays.list_array(*shared.value.encode(texts, match_special))}
 
     text = F.make_valid_utf8("text")
-    return tasks.annotate(docs, text, encode, "token_ids ARRAY<INT>", SLICE_BYTES)
+    return tasks.annotate(docs, text, encode, "token_ids ARRAY<INT>")
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -52,5 +49,5 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         known = Tokens(np.delete(ids, unknown), offsets - np.searchsorted(unknown, offsets))
         return {"decoded": shared.value.decode(known)}
 
-    spelled = tasks.with_computed(rows, F.col("token_ids"), decode, "decoded BINARY", SLICE_BYTES)
+    spelled = tasks.with_computed(rows, F.col("token_ids"), decode, "decoded BINARY")
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from fleetlog.llm import arrays
 
 # A tokenizer remembers the tokens of the first words it meets, until these take so many bytes.
-_MEMORY_BYTES = 48 << 20
+_MEMORY_BYTES = 8 << 20
 
 
 class Tokens(NamedTuple):
