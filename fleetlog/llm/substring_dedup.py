@@ -38,8 +38,6 @@ _PLACED = "doc_id BIGINT, version INT, origin INT"
 _RUNS = "doc_id BIGINT, version INT, start INT, end INT"
 _WINDOW = np.dtype([("doc_id", "i8"), ("version", "i4"), ("start", "i4")])
 _DIGESTED = np.dtype([("digest", "S16"), ("repeated", "?"), ("window", _WINDOW)])
-# A passage is found if its words take at least so many bytes on average, with their spaces.
-_SHORT_WORD_BYTES = 4
 
 
 def remove_repeated_substrings(
@@ -54,56 +52,52 @@ def remove_repeated_substrings(
     is a copy like any other. A task sorts about twice ``shard_bytes`` of text at once, at most.
 
     With ``passage_words``, ``passages`` lists the repeated runs of more than so many words, even if
-    they are too short to be removed. They are found by a second search, for four bytes a word.
+    they are too short to be removed, as word numbers. The same search finds them in a copy that has
+    one hashed byte per lower-cased word, so none is missed, and one in 128 runs on by a word.
 
     A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
     columns are kept, but those named like an added one are replaced.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    marked = _with_spans(docs, docs, "spans", length, shard_bytes)
+    keys = tasks.document_keys()
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    texts = docs.select(*(value.alias(key) for key, value in keys.items()), content.alias("data"))
+    found = _repeated_spans(texts, length, shard_bytes)
     if passage_words:
-        shorter = passage_words * _SHORT_WORD_BYTES
-        marked = _with_spans(marked, docs, "passages", shorter, shard_bytes)
-        marked = marked.withColumn("passages", _wordy(F.col("passages"), passage_words))
-    kept = without_spans(_content(), F.col("spans"))
-    return marked.withColumns({"n_bytes": F.length(_content()).cast("long"), "kept": kept})
-
-
-def _content() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
-def _wordy(spans: Column, words: int) -> Column:
-    """The spans that hold more than so many words."""
+        by_word = tasks.with_computed(texts, F.col("data"), _word_codes, "data BINARY")
+        with scratch.materialized(by_word) as coded:
+            passages = _repeated_spans(coded, passage_words + 1, shard_bytes)
+        found = scratch.materialize(found.join(passages.toDF(*keys, "passages"), [*keys], "full"))
+    lists = {name: F.coalesce(name, F.array()) for name in found.columns if name not in keys}
+    return (
+        tasks.attach_to_few(docs, found, keys)
+        .withColumns(lists | {"n_bytes": F.length(content).cast("long")})
+        .withColumn("kept", without_spans(content, F.col("spans")))
+    )
 
-    def is_wordy(data: Column, span: Column) -> Column:
-        text = F.substring(data, span.start + 1, span.end - span.start).cast("string")
-        return text.rlike(rf"^\s*+(?:\S++\s++){{{words}}}\S")
 
-    # Bound to a variable, the content is computed once instead of once per span.
-    return F.transform(F.array(_content()), lambda d: F.filter(spans, lambda s: is_wordy(d, s)))[0]
+def _word_codes(texts: pa.Array) -> tasks.Columns:
+    words = arrays.split_words(texts, arrays.WHITESPACE)
+    return {"data": arrays.binary_array(words.hashes().astype(np.uint8), words.first)}
 
 
-def _with_spans(
-    rows: DataFrame, docs: DataFrame, name: str, length: int, shard_bytes: int
-) -> DataFrame:
-    """Give the ``rows`` of ``docs`` the runs of bytes that repeated windows cover."""
-    keys = tasks.document_keys()
-    texts = docs.where(F.octet_length("text") >= length).select(
-        *(value.alias(key) for key, value in keys.items()), _content().alias("data")
-    )
-    origins = F.sequence(F.lit(0), F.length("data") - length, F.lit(_PASSAGE_WINDOWS))
+def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The ``spans`` that repeated windows cover, for those ``(doc_id, version, data)`` with any."""
+    texts = texts.withColumn("size", F.length("data")).where(F.col("size") >= length)
+    origins = F.sequence(F.lit(0), F.col("size") - length, F.lit(_PASSAGE_WINDOWS))
     passage = F.substring("data", F.col("origin") + 1, _PASSAGE_WINDOWS + length - 1)
     passages = texts.withColumn("origin", F.explode(origins)).select(
         *_PLACE, F.lit(False).alias("repeated"), passage.alias("data")
     )
-    unique = tasks.unused_name(rows, "unique")
     with scratch.Workspace() as workspace:
-        runs = _unique_windows(passages, length, shard_bytes, workspace)
-        by_document = scratch.materialize(runs.groupBy(*keys).agg(_united_runs().alias(unique)))
-    found = tasks.attach(rows, by_document, keys)
-    return found.withColumn(name, _removed_spans(F.col(unique), length)).drop(unique)
+        return scratch.materialize(
+            _unique_windows(passages, length, shard_bytes, workspace)
+            .unionByName(texts.drop("data"), allowMissingColumns=True)
+            .groupBy("doc_id", "version")
+            .agg(_removed_spans(_united_runs(), F.max("size"), length).alias("spans"))
+            .where(F.size("spans") > 0)
+        )
 
 
 def _unique_windows(
@@ -117,7 +111,7 @@ def _unique_windows(
         joined = rows.join(tasks.never_broadcast(lone), list(_PLACE), "left")
         return lone.select("doc_id", "version", F.inline("lone")), joined
 
-    choices = length - min(64, (length + 1) // 2) + 1
+    choices = length - min(64, length // 4 + 1) + 1
     found, suspects = screened(passages, choices)
     pieces = workspace.save(_distinct_pieces(suspects, length, choices))
     crowded = workspace.save(
@@ -380,12 +374,12 @@ def _equal_neighbours(data: np.ndarray, positions: np.ndarray, length: int) -> n
     return equals.take(positions, axis=1)
 
 
-def _removed_spans(unique: Column, length: int) -> Column:
+def _removed_spans(unique: Column, size: Column, length: int) -> Column:
     """The bytes that repeated windows cover, from the ordered runs of unique windows."""
-    windows = F.greatest(F.octet_length("text").cast("long") - length + 1, F.lit(0))
+    windows = F.greatest(size.cast("long") - length + 1, F.lit(0))
     # Between repeats, fewer unique windows than a window has bytes leave no byte uncovered.
     breaks = F.filter(
-        F.coalesce(unique, F.array()),
+        unique,
         lambda run: (run.start == 0) | (run.end == windows) | (run.end - run.start >= length),
     )
     spans = F.zip_with(

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, on slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from fleetlog.sources.shipping import ship_package
 
 # Working arrays take some tens of times the size of their text, so a task gets this much at once.
 SLICE_BYTES = 1 << 20
+_SMALL_SHARE_BYTES = 32 << 20
+_MAX_FILTER_WORDS = 1 << 21
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
@@ -83,6 +86,14 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def across_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table whose few small files would leave cores idle. Any other stays as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    plan = table._jdf.queryExecution().optimizedPlan()
+    is_small = plan.stats().sizeInBytes() < cores * _SMALL_SHARE_BYTES
+    return table.repartition(cores) if is_small and len(table.inputFiles()) * 2 < cores else table
+
+
 def collected_blocks(
     rows: DataFrame, size: Column, max_size: int, seed: int = 0
 ) -> Iterator[pa.Table]:
@@ -140,6 +151,32 @@ def attach(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) ->
     return joined.withColumns(added).drop(found)
 
 
+def attach_to_few(rows: DataFrame, findings: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Like ``attach``, but the rows that surely have no finding pass by without being shuffled.
+
+    They are known by a broadcast Bloom filter of the first key of the stored ``findings``. It has a
+    fixed bound; the fuller it is, the more rows are joined in vain. ``rows`` is read twice.
+    """
+    words = min(findings.count() // 4 + 1, _MAX_FILTER_WORDS)
+
+    def located(key: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(key)
+        # A shift of a long uses only the low six bits of its distance.
+        places = (F.hash(hashed, F.lit(probe)) for probe in range(3))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.pmod(hashed, F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    number, held = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
+    name, value = next(iter(keys.items()))
+    word, bits = located(name)
+    bloom = findings.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(held))
+    word, bits = located(value)
+    is_held = (word == F.col(number)) & (F.col(held).bitwiseAND(bits) == bits)
+    rows = rows.drop(*(name for name in findings.columns if name not in keys))
+    suspected, others = (rows.join(F.broadcast(bloom), is_held, how) for how in ("semi", "anti"))
+    return attach(suspected, findings, keys).unionByName(others, allowMissingColumns=True)
+
+
 def document_keys() -> dict[str, Column]:
     """Keys that tell documents apart even if ids are null or repeated. Equal rows share theirs."""
     return {

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fleetlog.llm import queries, tasks
 from fleetlog.llm.substring_dedup import remove_repeated_substrings
@@ -100,11 +99,11 @@ def test_a_passage_in_many_surroundings_is_not_multiplied(spark, monkeypatch):
 
 def test_passages_of_many_short_words_are_listed_though_not_removed(spark):
     random = Random(6)
-    shared = [prose(random, words) for words in (51, 47)]
+    shared = [prose(random, words) for words in (51, 50)]
     docs = [(n, f"{n}{prose(random, 9)}{n} {shared[n // 2]} {n}") for n in range(4)]
     marked = remove_repeated_substrings(documents(spark, [*docs, (4, None)]), passage_words=50)
-    found = marked.select("doc_id", F.size("spans"), F.size("passages"))
-    assert sorted(found.collect()) == [(0, 0, 1), (1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    found = sorted(marked.select("doc_id", "spans", "passages").collect())
+    assert found == [(n, [], [(9, 60)] * (n < 2)) for n in range(5)]
 
 
 def test_empty_tables_and_clashing_columns(spark):
@@ -124,9 +123,9 @@ def test_the_query_matches_brute_force(spark, sample):
     rows = queries.substring_dedup(spark, sample).collect()
     assert bag(row[:-1] for row in rows) == bag(expected)
 
-    words = {doc_id: text.split(" ") for doc_id, text in docs}
+    words = {doc_id: text.encode().lower().split() for doc_id, text in docs}
     runs = [(n, hash(tuple(w[k : k + 51]))) for n, w in words.items() for k in range(len(w) - 50)]
     copies = Counter(run for _, run in runs)
     sharing = {doc_id for doc_id, run in runs if copies[run] > 1}
     marked = {row.doc_id for row in rows if row.has_repeated_passage}
-    assert sharing <= marked and len(marked) < 1.1 * len(sharing)
+    assert sharing <= marked and len(marked) < 1.02 * len(sharing)
