@@ -125,8 +125,8 @@ def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's byte-level BPE tokens, and the text that they decode to."""
-    bpe = recipes.byte_tokenizer()
-    return decode_tokens(encode_texts(read_table(spark, sf_dir, "documents"), bpe), bpe).select(
+    docs, bpe = tasks.across_cores(read_table(spark, sf_dir, "documents")), recipes.byte_tokenizer()
+    return decode_tokens(encode_texts(docs, bpe), bpe).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -136,7 +136,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = tasks.across_cores(read_table(spark, sf_dir, "documents"))
     alignment = TokenAlignment(docs, recipes.byte_tokenizer(), recipes.piece_tokenizer())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     grouped = alignment.groups().withColumn("groups_sha256", digest).drop("groups", "doc_id")
