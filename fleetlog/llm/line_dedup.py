@@ -2,6 +2,7 @@
 
 Most lines occur once. A pair of Bloom filters proves that for nearly all of them, so only suspected
 repeats are shuffled. These are counted by their text, so a false alarm never removes a line.
+Only the documents that lose a line are then joined to their findings; the others stay in place.
 """
 
 from collections.abc import Iterator
@@ -71,7 +72,7 @@ def remove_repeated_lines(
             .agg(F.flatten(F.collect_list("line_numbers")))
         )
     dropped, lines = (tasks.unused_name(docs, name) for name in ("dropped", "lines"))
-    marked = tasks.attach(docs, drops.toDF(*keys, dropped), keys)
+    marked = tasks.attach_to_few(docs, drops.toDF(*keys, dropped), keys)
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     kept_text = F.array_join(F.transform(kept_numbers, lambda number: F.col(lines)[number]), "\n")
     results = {

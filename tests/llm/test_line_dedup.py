@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from fleetlog.llm import queries
+from fleetlog.llm import queries, tasks
 from fleetlog.llm.bloom import Layout, RepeatFilters, used_words
 from fleetlog.llm.line_dedup import remove_repeated_lines
 from tests.llm import brute_force
@@ -86,3 +86,12 @@ def test_the_query_matches_brute_force(spark, sample):
     expected = brute_force.kept_lines(table_rows(sample, "documents", "doc_id", "text"), 40, 5)
     assert any(row[2] for row in expected)
     assert bag(queries.line_dedup(spark, sample)) == bag((*r[:3], digest(r[3])) for r in expected)
+
+
+def test_only_documents_with_a_finding_are_shuffled(spark, monkeypatch):
+    joined, attach = [], tasks.attach
+    monkeypatch.setattr(tasks, "attach", lambda rows, *a: joined.append(rows) or attach(rows, *a))
+    docs = [(n, f"own line {n}" + "\na shared footer" * (n < 20)) for n in range(2000)]
+    cleaned = remove_repeated_lines(documents(spark, docs), min_chars=5, keep="last")
+    assert bag(cleaned.select(*RESULT)) == bag(brute_force.kept_lines(docs, 5, 5))
+    assert 19 <= joined[0].count() < 100
