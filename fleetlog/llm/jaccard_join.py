@@ -81,8 +81,10 @@ def drop_near_duplicates(
     Rows without an id stay, and rows that share an id stay or go together.
     """
     groups = jaccard_components(docs, shingle_words, threshold)
-    later = tasks.never_broadcast(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    goes = tasks.unused_name(docs, "goes")
+    later = groups.where("doc_id != component_id").select("doc_id", F.lit(True).alias(goes))
+    marked = tasks.attach_to_few(docs, later, {"doc_id": F.col("doc_id").cast("long")})
+    return marked.where(F.isnull(goes)).drop(goes)
 
 
 def _without_partners(texts: DataFrame, shingle_words: int, bands: Bands) -> DataFrame:
