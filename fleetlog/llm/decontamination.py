@@ -4,6 +4,8 @@ Each task indexes its documents in shards and searches every benchmark window in
 the corpus is never shuffled. Words are compared by their bytes, not by hashes.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,7 @@ def find_benchmark_passages(
 
     Every row is judged alone, so repeated rows get the same result. The benchmark is broadcast in
     blocks of ``max_block_bytes`` of text, or of one longer item, with one pass over ``docs`` each.
+    Of further blocks only the hits are stored, and only their documents are joined to them.
 
     A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
     columns are kept, but those named like an added one are replaced. An empty benchmark hits
@@ -47,15 +50,7 @@ def find_benchmark_passages(
         F.col("item_id").cast("string"), "text"
     )
     blocks = tasks.collected_blocks(items.distinct(), F.octet_length("text"), max_block_bytes)
-    marked = _searched(docs, next(blocks), window)
-    earlier = tasks.unused_name(docs, "earlier")
-    for block in blocks:
-        so_far = scratch.checkpoint(marked.withColumn(earlier, F.struct("spans", "item_ids")))
-        together = {
-            "spans": _merged(F.concat(F.col(earlier)["spans"], "spans")),
-            "item_ids": F.array_union(F.col(earlier)["item_ids"], "item_ids"),
-        }
-        marked = _searched(so_far, block, window).withColumns(together).drop(earlier)
+    marked = _searched_by_block(docs, blocks, window)
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word
     )
@@ -87,6 +82,25 @@ class _Windows(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, item, item_ids)
 
 
+def _searched_by_block(docs: DataFrame, blocks: Iterator[pa.Table], window: int) -> DataFrame:
+    first, keys, more = next(blocks), tasks.document_keys(), tasks.unused_name(docs, "more")
+    keyed = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
+    hits = (_searched(keyed, block, window).where("size(spans) > 0") for block in blocks)
+    further = [scratch.materialize(found.select(*keys, "spans", "item_ids")) for found in hits]
+    if not further:
+        return _searched(docs, first, window)
+
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
+    gathered = reduce(DataFrame.union, further).groupBy(*keys).agg(F.struct(*lists).alias(more))
+    joined = tasks.attach_to_few(docs, scratch.materialize(gathered), keys)
+    marked = _searched(joined, first, window)
+    together = {
+        "spans": _merged(F.concat(F.col(more)["spans"], "spans")),
+        "item_ids": F.array_union(F.col(more)["item_ids"], "item_ids"),
+    }
+    return marked.withColumns({n: F.coalesce(both, n) for n, both in together.items()}).drop(more)
+
+
 def _searched(docs: DataFrame, items: pa.Table, window: int) -> DataFrame:
     windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(items, window))
 
