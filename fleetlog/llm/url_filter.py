@@ -1,10 +1,13 @@
 """Allows or blocks pages by their URL. All rules are tried in one pass, and nothing is shuffled."""
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from fleetlog.llm.globs import GlobSet, escape
 
 Verdict = Literal["allow", "block"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# An address without a user, port, final dot of the host, escape or dot segment is canonical.
+_MAY_NOT_BE_CANONICAL = r"^[^/]*([@:]|\.(/|$))|%|/\."
 
 
 class SiteRule(NamedTuple):
@@ -24,7 +29,7 @@ class SiteRule(NamedTuple):
 
 
 class GlobRule(NamedTuple):
-    """A verdict on the URLs whose host and path, joined, match a pattern of ``GlobSet``."""
+    """A verdict on the URLs whose ``canonical`` host and path match a pattern of ``GlobSet``."""
 
     verdict: Verdict
     pattern: str
@@ -42,8 +47,9 @@ def judge_urls(
     the path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
 
     The longest site rule that fits decides, and is named in ``rule``. Failing that the first glob
-    rule does, named in ``pattern``, and failing that ``default``. Of equally long site rules the
-    first wins. Every row is judged alone.
+    rule does, named in ``pattern``, and failing that ``default``. Site rules see the URL as it is
+    written, and glob rules its ``canonical`` form. Of equally long site rules the first wins. Every
+    row is judged alone.
 
     A long URL is matched whole, and an empty table gives no rows. Other columns are kept, but those
     named like an added one are replaced.
@@ -55,13 +61,13 @@ def judge_urls(
         name = site.host.encode().lower().decode() + site.path
         patterns += [f"{escape(name)}**", f"*.{escape(name)}**"]
         outcomes += [(name, None, site.verdict)] * 2
-    patterns += [glob.pattern for glob in globs] + ["**"]
     outcomes += [(None, glob.pattern, glob.verdict) for glob in globs] + [(None, None, default)]
-    automaton = GlobSet(patterns)
+    by_site, by_glob = GlobSet(patterns), GlobSet([*(glob.pattern for glob in globs), "**"])
     by_pattern = [pa.array(column, pa.string()) for column in zip(*outcomes, strict=True)]
 
-    def judge(canonical: pa.Array) -> tasks.Columns:
-        winner = automaton.first_match(canonical)
+    def judge(addresses: pa.Array) -> tasks.Columns:
+        site, glob = by_site.first_match(addresses), by_glob.first_match(_all_canonical(addresses))
+        winner = np.where(site >= 0, site, len(patterns) + glob)
         rule, pattern, verdict = (column.take(winner) for column in by_pattern)
         return {"rule": rule, "pattern": pattern, "verdict": verdict}
 
@@ -71,3 +77,32 @@ def judge_urls(
     )
     schema = "rule STRING, pattern STRING, verdict STRING"
     return tasks.annotate(split, F.concat("host", "path"), judge, schema)
+
+
+def canonical(address: bytes) -> bytes:
+    """One spelling for all the ways to write a host and its path, after RFC 3986.
+
+    Escapes of unreserved characters are decoded and the others upper-cased. The host loses its
+    user, port and final dot, and the path its dot segments.
+    """
+
+    def unescaped(escape: re.Match) -> bytes:
+        byte = bytes([int(escape[1], 16)])
+        return byte if byte.isalnum() or byte in b"-._~" else escape[0].upper()
+
+    authority, *segments = re.sub(rb"%([0-9A-Fa-f]{2})", unescaped, address).split(b"/")
+    resolved = [re.sub(rb"\.?(:[0-9]*)?\Z", b"", authority.rpartition(b"@")[2]).lower()]
+    for segment in segments:
+        if segment == b".." and len(resolved) > 1:
+            resolved.pop()
+        elif segment not in (b".", b".."):
+            resolved.append(segment)
+    ends_in_folder = segments[-1:] in ([b"."], [b".."])
+    return b"/".join(resolved + [b""] * ends_in_folder)
+
+
+def _all_canonical(addresses: pa.Array) -> pa.Array:
+    addresses = addresses.cast(pa.binary())
+    doubtful = pc.match_substring_regex(addresses, _MAY_NOT_BE_CANONICAL)
+    rewritten = map(canonical, addresses.filter(doubtful).to_pylist())
+    return pc.replace_with_mask(addresses, doubtful, pa.array(rewritten, pa.binary()))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fleetlog.llm import queries
 from fleetlog.llm.globs import GlobSet
 from fleetlog.llm.recipes import GLOB_RULES, SITE_RULES
-from fleetlog.llm.url_filter import SiteRule, judge_urls
+from fleetlog.llm.url_filter import SiteRule, canonical, judge_urls
 from tests.llm.support import table_rows, with_clashes
 from tests.support import bag
 
@@ -64,6 +64,27 @@ def test_rules_fit_subdomains_and_the_longest_wins(spark):
     assert bag(outcomes) == bag([(url, *outcome) for url, outcome in expected.items()] * 2)
 
 
+def test_all_spellings_of_an_address_have_one_canonical_form():
+    # The user and password are made up for the test.
+    forms = {
+        b"me:secret@%41.org.:8080/%7ea/%2fb%c3": b"a.org/~a/%2Fb%C3",
+        b"a.org/b/./c/%2E%2e/../../d/..": b"a.org/",
+        b"[::1]:80/a//.b/./c": b"[::1]/a//.b/c",
+        b"": b"",
+    }
+    assert {written: canonical(written) for written in forms} == forms
+
+
+def test_glob_rules_see_through_escapes_ports_and_dot_segments(spark):
+    blocked = ["/%77p-admin/x", "/%6Cogin", "/a%2Eexe", "/login/../cart", ".:80/x/../login"]
+    allowed = ["/wp-admin/../about", "/a%2Flogin", "/%256Cogin"]
+    urls = {f"http://a.org{path}": path in blocked for path in blocked + allowed}
+    urls |= {"http://casino@a.org/": False, "http://a.org@c%61sino.org/": True}
+    judged = judge_urls(pages(spark, urls), SITE_RULES, GLOB_RULES).collect()
+    assert {row.url: row.verdict == "block" for row in judged} == urls
+    assert all(row.url == f"http://{row.host}{row.path}" for row in judged)
+
+
 def test_ties_literal_wildcards_and_empty_input(spark):
     rules = [SiteRule("allow", "A.org", "/*"), SiteRule("block", "org", "/*xy")]
     judged = judge_urls(pages(spark, ["x://a.org/*xy", "x://a.org/b"]), rules, default="block")
