@@ -57,7 +57,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights: one row per ``copy``, with its ``domain`` and ``rate``.
 
-    Columns named like those of ``with_mixing_rates`` are replaced.
+    ``totals`` shows the tokens wanted and reached for the row's language and source. Columns named
+    ``copy`` or like those of ``with_mixing_rates`` are replaced, and ``posteriors`` is dropped.
     """
     return draw_copies(recipes.balanced_mix(docs, sf_dir).drop("posteriors"))
 
