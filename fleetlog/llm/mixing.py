@@ -8,6 +8,9 @@ equal rates.
 A step moves a rate by the document's posteriors times one vector, plus one number for its source,
 and clips it. The sources' numbers stay in a table that is joined to the documents, so there may be
 any number of sources. Only sums per domain are collected.
+
+A step is lengthened if the last one met little curvature (Birgin, Martínez and Raydan, "Nonmonotone
+spectral projected gradient methods on convex sets", 2000), so blurred domains need few steps too.
 """
 
 import logging
@@ -34,39 +37,82 @@ _SOURCES_AT_ONCE = 10_000
 # Copies are numbered in runs of this length, so that a high rate needs no long array.
 _COPIES_AT_ONCE = 10_000
 _DAMPING = 0.03
+# Rates are computed anew from the steps in each pass, and stored only after so many of them.
+_STEPS_REPLAYED = 16
+# A lengthened step stands if its loss is below the greatest of so many earlier ones.
+_LOSSES_REMEMBERED = 5
+_LONGEST_STEP = 1e6
 
 
 class Mixture(NamedTuple):
-    """A fit of rates: the steps of the domains, and a table with the ``steps`` of each source."""
+    """A fit of rates: the steps of the domains, and a table with the ``steps`` of each source.
+
+    ``wanted`` and ``reached`` are the tokens of each domain. A source has its ``target``, and the
+    ``gap`` by which it falls short.
+    """
 
     first_rate: float
     max_rate: float
     domain_steps: list[list[float]]
     sources: DataFrame
     source_count: int
+    wanted: list[float]
+    reached: list[float]
 
     def with_rates(self, scored: DataFrame) -> DataFrame:
-        """Add ``rate`` to the rows ``(posteriors, source, row_hash)`` that were fitted."""
-        return self.moved(scored.withColumn("rate", F.lit(self.first_rate)), 0)
+        """Add ``rate``, ``target`` and ``gap`` to the rows that were fitted."""
+        return self.moved(scored.withColumn("rate", F.lit(self.first_rate)), 0).drop("shift")
 
     def moved(self, rated: DataFrame, taken: int) -> DataFrame:
-        """Move ``rate`` by the steps that follow the first ``taken``."""
+        """Move ``rate`` by the steps that follow the first ``taken``; the last gives ``shift``."""
 
-        def move(rate: Column, step: Column) -> Column:
+        def move(state: Column, step: Column) -> Column:
             terms = F.zip_with("posteriors", step["domains"], lambda share, size: share * size)
-            unclipped = F.aggregate(terms, rate + step["source"], lambda total, term: total + term)
-            return F.least(F.greatest(unclipped, F.lit(0.0)), F.lit(self.max_rate))
+            unclipped = F.aggregate(terms, state[0] + step["source"], lambda total, x: total + x)
+            rate = F.least(F.greatest(unclipped, F.lit(0.0)), F.lit(self.max_rate))
+            return F.array(rate, state[0])
 
         left = self.domain_steps[taken:]
         own = F.slice("steps", taken + 1, len(left)).alias("steps")
-        sources = self.sources.select("source", "salts", own)
+        sources = self.sources.select("source", "salts", "target", "gap", own)
         if self.source_count <= _SOURCES_AT_ONCE:
             joined = rated.join(F.broadcast(sources.drop("salts")), "source")
         else:
             joined = join_salted(rated, tasks.never_broadcast(sources), ["source"], "row_hash")
         shared = F.from_json(F.lit(str(left)), "ARRAY<ARRAY<DOUBLE>>")
         steps = F.arrays_zip(shared.alias("domains"), F.col("steps").alias("source"))
-        return joined.withColumn("rate", F.aggregate(steps, "rate", move)).select(rated.columns)
+        last = F.aggregate(steps, F.array("rate", "rate"), move, _rate_and_shift)
+        others = [name for name in rated.columns if name != "rate"]
+        return joined.select(*others, "target", "gap", F.inline(F.array(last)))
+
+
+def _rate_and_shift(last_two: Column) -> Column:
+    return F.struct(last_two[0].alias("rate"), (last_two[0] - last_two[1]).alias("shift"))
+
+
+class _Progress(NamedTuple):
+    """Sums over the sources, which are all that the search needs to know of a fit."""
+
+    expected: np.ndarray
+    by_sources: np.ndarray
+    source_gaps: float
+    source_loss: float
+    source_curvature: float
+    moved_tokens: float
+    squared_shift: float
+
+    @classmethod
+    def of(cls, fit: Mixture) -> "_Progress":
+        sums = fit.sources.agg(
+            _vector_sum("1", "shared", len(fit.wanted)),
+            _vector_sum("gap / diagonal", "across", len(fit.wanted)),
+            F.sum(F.abs("gap")),
+            F.expr("sum(gap * gap / diagonal)"),
+            F.expr("sum(change * change / diagonal)"),
+            F.sum("moved_tokens"),
+            F.sum("squared_shift"),
+        )
+        return cls(*map(np.array, sums.first()))
 
 
 def fit_mixture(
@@ -76,7 +122,6 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = np.inf,
     tolerance: float = 1e-5,
-    max_steps: int = 100,
 ) -> Mixture:
     """Fit rates for rows ``(n_tokens, posteriors, source, row_hash)``, which are read repeatedly.
 
@@ -86,7 +131,7 @@ def fit_mixture(
 
     The search ends when neither the domains nor the sources have more than ``tolerance`` of the
     total in the wrong place. If the targets can't be met with rates up to ``max_rate``, it ends
-    when the totals have stopped moving or after ``max_steps``, with a warning.
+    with a warning where the projected gradient vanishes, which is at the least squared gaps.
     """
     domains = len(domain_weights)
     with scratch.Workspace() as workspace:
@@ -107,7 +152,8 @@ def fit_mixture(
             _vector_sum("1", "across", domains),
         ).first()
         if not available:
-            return Mixture(1.0, float(max_rate), [], scratch.checkpoint(saved), count)
+            met = scratch.checkpoint(saved.withColumns({"target": F.lit(0.0), "gap": F.lit(0.0)}))
+            return Mixture(1.0, float(max_rate), [], met, count, [0.0] * domains, [0.0] * domains)
         _check_weights(least, weights)
         total = available if total_tokens is None else total_tokens
         targets = total * _shares(np.array(domain_weights))
@@ -124,7 +170,7 @@ def fit_mixture(
                 "diagonal": F.col("size") + _DAMPING * F.greatest("size", F.lit(1)),
                 "gap": target - first_rate * F.col("size"),
                 "shared": F.transform("across", lambda tokens: tokens * first_rate),
-                "change": F.lit(np.inf),
+                **dict.fromkeys(["change", "moved_tokens", "squared_shift"], F.lit(np.inf)),
             }
         )
         overlap = _outer_sum(scored, "n_tokens", "posteriors", domains)
@@ -133,33 +179,55 @@ def fit_mixture(
         overlap += _DAMPING * np.diag(np.maximum(present, blur * targets))
         weighting = np.linalg.pinv(overlap - _outer_sum(sources, "1 / diagonal", "across", domains))
 
-        fit = Mixture(first_rate, float(max_rate), [], sources, count)
-        rated, before = scored.withColumn("rate", F.lit(first_rate)), np.zeros(domains)
-        while True:
-            summary = fit.sources.agg(
-                _vector_sum("1", "shared", domains),
-                _vector_sum("gap / diagonal", "across", domains),
-                F.sum(F.abs("gap")),
-                F.sum(F.abs("change")),
-            )
-            expected, by_sources, source_gaps, source_changes = map(np.array, summary.first())
-            # A token in the wrong place shows in two gaps.
-            misplaced = max(np.abs(targets - expected).sum(), source_gaps) / 2
-            moved = max(np.abs(expected - before).sum(), source_changes) / 2
-            if misplaced <= tolerance * total:
-                break
-            if moved <= tolerance * total / 10 or len(fit.domain_steps) >= max_steps:
-                message = "wanted %s tokens per domain, got %s; the sources are off by %s in all"
-                logger.warning(message, targets, expected, source_gaps)
-                break
-            fit = _stepped(fit, (weighting @ (targets - expected - by_sources)).tolist())
-            finished, before = (rated, saved), expected
-            rated = workspace.save(fit.moved(rated, len(fit.domain_steps) - 1))
-            saved = workspace.save(_with_gaps(fit, rated, domains))
-            fit = fit._replace(sources=saved)
-            workspace.release(*finished)
-        steps = scratch.checkpoint(fit.sources.select("source", "salts", "steps"))
-        return fit._replace(sources=steps)
+        start = Mixture(first_rate, float(max_rate), [], sources, count, targets.tolist(), [])
+        rated = scored.withColumn("rate", F.lit(first_rate))
+        fit = _descended(start, rated, weighting, tolerance * total, workspace)
+        needed = fit.sources.select("source", "salts", "steps", "target", "gap")
+        return fit._replace(sources=scratch.checkpoint(needed))
+
+
+def _descended(
+    fit: Mixture,
+    rated: DataFrame,
+    weighting: np.ndarray,
+    slack: float,
+    workspace: scratch.Workspace,
+) -> Mixture:
+    """Take steps until ``slack`` tokens at most are misplaced, or a step moves next to none."""
+    targets = np.array(fit.wanted)
+
+    def residual(progress: _Progress) -> np.ndarray:
+        return targets - progress.expected - progress.by_sources
+
+    def loss(progress: _Progress) -> float:
+        return residual(progress) @ weighting @ residual(progress) + progress.source_loss
+
+    now = _Progress.of(fit)
+    losses, length, stored = [loss(now)], 1.0, 0
+    # A token in the wrong place shows in two gaps.
+    while max(np.abs(targets - now.expected).sum(), now.source_gaps) / 2 > slack:
+        if now.moved_tokens <= slack / 10:
+            message = "wanted %s tokens per domain, got %s; the sources are off by %s in all"
+            logger.warning(message, targets, now.expected, now.source_gaps)
+            break
+        trial = _stepped(fit, weighting @ residual(now), length)
+        gaps = _with_gaps(trial, trial.moved(rated, stored))
+        trial = trial._replace(sources=workspace.save(gaps))
+        after = _Progress.of(trial)
+        if length > 1 and loss(after) >= max(losses[-_LOSSES_REMEMBERED:]):
+            workspace.release(trial.sources)
+            length = max(length / 8, 1.0)
+            continue
+        turn = residual(after) - residual(now)
+        curvature = turn @ weighting @ turn + after.source_curvature
+        length = float(np.clip(after.squared_shift / max(curvature, 1e-200), 1, _LONGEST_STEP))
+        workspace.release(fit.sources)
+        fit, now, losses = trial, after, [*losses, loss(after)]
+        if len(fit.domain_steps) == stored + _STEPS_REPLAYED:
+            replayed, rated = rated, workspace.save(fit.moved(rated, stored).select(rated.columns))
+            workspace.release(replayed)
+            stored = len(fit.domain_steps)
+    return fit._replace(reached=now.expected.tolist())
 
 
 def with_mixing_rates(
@@ -170,8 +238,12 @@ def with_mixing_rates(
     total_tokens: float | None = None,
     max_rate: float = np.inf,
     seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``copies`` to ``(doc_id, text)``.
+    """Add ``n_tokens``, ``posteriors``, ``domain``, ``rate``, ``copies`` and ``totals``.
+
+    ``docs`` has ``(doc_id, text)``. The texts are classified twice, so that they are never stored
+    or shuffled; without ``keep_text`` that column is dropped, and once is enough.
 
     Each of the model's domains gets tokens in proportion to its weight. With ``source_weights`` so
     does each value of ``source``. A table ``(source, weight)`` has one row per value, null too, and
@@ -180,7 +252,8 @@ def with_mixing_rates(
     ``posteriors`` maps each domain to its probability, and ``domain`` is the likeliest, the first
     by name of a tie, or null if the model has none. ``copies`` is the rate rounded up or down by a
     hash of id and text, so that its expected value is the rate and repeated rows agree. Rates have
-    no upper bound unless ``max_rate`` gives one.
+    no upper bound unless ``max_rate`` gives one. ``totals`` has the tokens that were wanted and
+    reached for the row's domain and for its source, so a target that can't be met shows there.
 
     A null text counts as empty, a long one is read whole, and an empty table gives no rows. Other
     columns are kept, but those named like an added one are replaced. If there are no tokens at all,
@@ -195,7 +268,10 @@ def with_mixing_rates(
         source.alias("source"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("row_hash"),
     )
-    with scratch.materialized(scored.drop("row")) as rows:
+    if not keep_text:
+        scored = scratch.materialize(scored.withColumn("row", F.col("row").dropFields("text")))
+    with scratch.Workspace() as workspace:
+        rows = workspace.save(scored.drop("row")) if keep_text else scored.drop("row")
         mixture = fit_mixture(rows, by_domain, by_source, total_tokens, max_rate)
 
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
@@ -205,6 +281,12 @@ def with_mixing_rates(
         "domain": F.get(_texts(model.domains), likeliest - 1),
         "posteriors": F.map_from_arrays(_texts(model.domains), "posteriors"),
         "copies": F.floor(F.col("rate") + chance).cast("int"),
+        "totals": F.struct(
+            F.get(_numbers(mixture.wanted), likeliest - 1).alias("domain_wanted"),
+            F.get(_numbers(mixture.reached), likeliest - 1).alias("domain_reached"),
+            F.col("target").alias("source_wanted"),
+            (F.col("target") - F.col("gap")).alias("source_reached"),
+        ),
     }
     result = tasks.unused_name(docs, "result")
     packed = F.struct(*(value.alias(name) for name, value in added.items())).alias(result)
@@ -233,6 +315,10 @@ def _texts(names: Sequence[str]) -> Column:
     return F.lit(list(names)).cast("ARRAY<STRING>")
 
 
+def _numbers(values: list[float]) -> Column:
+    return F.from_json(F.lit(str(values)), "ARRAY<DOUBLE>")
+
+
 def _keyed_sources(
     docs: DataFrame, weights: DataFrame | Weights | None
 ) -> tuple[Column, DataFrame]:
@@ -261,23 +347,25 @@ def _shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _stepped(fit: Mixture, step: list[float]) -> Mixture:
+def _stepped(fit: Mixture, step: np.ndarray, length: float) -> Mixture:
     """Add a step of the domains, and for each source the step that closes the rest of its gap."""
-    sizes = F.from_json(F.lit(str(step)), "ARRAY<DOUBLE>")
-    closed = F.zip_with("across", sizes, lambda tokens, size: tokens * size)
+    closed = F.zip_with("across", _numbers(step.tolist()), lambda tokens, size: tokens * size)
     own = F.aggregate(closed, "gap", lambda gap, part: gap - part) / F.col("diagonal")
-    sources = fit.sources.withColumn("steps", F.array_append("steps", own))
-    return fit._replace(domain_steps=[*fit.domain_steps, step], sources=sources)
+    sources = fit.sources.withColumn("steps", F.array_append("steps", own * length))
+    return fit._replace(domain_steps=[*fit.domain_steps, (step * length).tolist()], sources=sources)
 
 
-def _with_gaps(fit: Mixture, rated: DataFrame, domains: int) -> DataFrame:
-    """The sources with their new ``gap``, its ``change``, and their tokens ``shared`` by domain."""
-    drawn = rated.groupBy("source").agg(
-        F.expr("sum(rate * n_tokens)").alias("tokens"),
-        _vector_sum("rate * n_tokens", "posteriors", domains).alias("shared"),
-    )
+def _with_gaps(fit: Mixture, rated: DataFrame) -> DataFrame:
+    """The sources with their new ``gap``, its ``change``, and the sums of ``_Progress``."""
+    sums = {
+        "shared": _vector_sum("rate * n_tokens", "posteriors", len(fit.wanted)),
+        "moved_tokens": F.expr("sum(abs(shift) * n_tokens)"),
+        "squared_shift": F.expr("sum(shift * shift * n_tokens)"),
+        "tokens": F.expr("sum(rate * n_tokens)"),
+    }
+    drawn = rated.groupBy("source").agg(*(total.alias(name) for name, total in sums.items()))
     hinted = F.broadcast if fit.source_count <= _SOURCES_AT_ONCE else tasks.never_broadcast
-    joined = drawn.join(hinted(fit.sources.drop("shared")), "source")
+    joined = drawn.join(hinted(fit.sources.drop(*sums)), "source")
     gap = F.col("target") - F.col("tokens")
     updated = joined.withColumns({"gap": gap, "change": gap - F.col("gap")}).drop("tokens")
     return updated.coalesce(fit.source_count // _SOURCES_AT_ONCE + 1)

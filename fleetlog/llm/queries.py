@@ -120,8 +120,8 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to draw each document so that languages and sources get their shares of tokens."""
-    rated = recipes.balanced_mix(read_table(spark, sf_dir, "documents"), sf_dir)
-    return rated.select("doc_id", "source", "domain", "n_tokens", "rate", "copies")
+    rated = recipes.balanced_mix(read_table(spark, sf_dir, "documents"), sf_dir, keep_text=False)
+    return rated.select("doc_id", "source", "domain", "n_tokens", "rate", "copies", "totals.*")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

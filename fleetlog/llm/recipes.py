@@ -6,6 +6,7 @@ label) and ``pages`` (page_id, url, html).
 """
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,8 @@ QUALITY_THRESHOLD = 0.3
 BENCHMARK_WINDOW = 10
 REPEATED_LINES = {"min_chars": 40, "min_documents": 5, "keep": "last"}
 
-# English gets twice the tokens of each other language.
-LANGUAGE_WEIGHTS = {"en": 2.0, None: 1.0}
+# The languages that have a target. English gets twice the tokens of each other one.
+LANGUAGE_WEIGHTS = {"en": 2.0, "de": 1.0, "es": 1.0, "fr": 1.0}
 
 SITE_RULES = (
     SiteRule("allow", "com", "/"),
@@ -60,12 +61,16 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def byte_tokenizer(folder: str | None = None) -> ByteBPE:
     """The byte-level vocabulary of 50,000 tokens, from ``folder`` or else ``$TOKENIZER_DIR``."""
-    return ByteBPE.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return ByteBPE.from_file(_tokenizer_folder(folder) / "byte_bpe_50k.json")
 
 
 def piece_tokenizer(folder: str | None = None) -> PieceTokenizer:
     """The SentencePiece model of 32,000 tokens, from ``folder`` or else ``$TOKENIZER_DIR``."""
-    return PieceTokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return PieceTokenizer.from_file(_tokenizer_folder(folder) / "piece_bpe_32k.model")
+
+
+def _tokenizer_folder(folder: str | None) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"])
 
 
 def is_query_vector() -> Column:
@@ -84,16 +89,25 @@ def quality_model(spark: SparkSession, sf_dir: str) -> ByteNetwork:
     return fit_quality_model(docs, labels.where(~is_held_out()))
 
 
-def balanced_mix(docs: DataFrame, sf_dir: str, max_labelled: int = 50_000) -> DataFrame:
+def balanced_mix(
+    docs: DataFrame,
+    sf_dir: str,
+    languages: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    max_labelled: int = 50_000,
+    keep_text: bool = True,
+) -> DataFrame:
     """Add rates that keep the number of tokens, but share them out anew.
 
-    Languages get them by ``LANGUAGE_WEIGHTS``, and sources by the square root of their size.
+    The ``languages`` get them by their weights, and sources by the square root of their size.
 
     The classifier learns ``lang`` from up to ``max_labelled`` documents that are labelled as good,
-    and from one more for each language that they miss. All documents then count by their text, so
-    one in two languages counts for both, and a wrong or missing tag does no harm.
+    and from one more for each language that they miss; a language without any has no target. A tag
+    that is missing or not among the ``languages`` teaches nothing. All documents then count by
+    their text, whatever their tag, so one in two languages counts for both.
     """
     good = read_table(docs.sparkSession, sf_dir, "labels").where("quality = 1").select("doc_id")
     tagged = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    model = fit_domain_model(labelled_sample(tagged, good.distinct(), max_labelled, "domain"))
-    return with_mixing_rates(docs, model, LANGUAGE_WEIGHTS, flattened_source_weights(docs))
+    known = tagged.where(F.col("domain").isin(*languages))
+    model = fit_domain_model(labelled_sample(known, good.distinct(), max_labelled, "domain"))
+    sources = flattened_source_weights(docs)
+    return with_mixing_rates(docs, model, languages, sources, keep_text=keep_text)

@@ -1,6 +1,7 @@
 """Domain posteriors, and the rates that mix a corpus to target weights."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlog.llm import mixing, queries, recipes
-from fleetlog.llm.domains import fit_domain_model
+from fleetlog.llm.domains import fit_domain_model, with_posteriors
 from fleetlog.llm.mixing import draw_copies, fit_mixture, with_mixing_rates
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_clashes
 
@@ -53,6 +54,50 @@ def test_targets_out_of_reach_give_the_closest_rates_and_a_warning(spark, caplog
     assert "wanted" in caplog.text
 
 
+def nonnegative_least_squares(matrix: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The totals closest to the targets, by trying every set of free rates."""
+    tried = []
+    for size in range(1, len(matrix) + 1):
+        for free in combinations(range(matrix.shape[1]), size):
+            rates = np.linalg.lstsq(matrix[:, free], targets)[0]
+            tried += [matrix[:, free] @ rates] * bool(rates.min() >= 0)
+    return min(tried, key=lambda totals: np.linalg.norm(totals - targets))
+
+
+def test_contradictory_targets_end_where_a_dense_solver_does(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STEPS_REPLAYED", 3)
+    random = np.random.default_rng(1)
+    tokens, posteriors = random.integers(50, 500, 8), random.dirichlet([6, 3, 1], 8)
+    rows = list(zip(tokens.tolist(), posteriors.tolist(), [0, 1] * 4, strict=True))
+    rates = fitted_rates(spark, rows, [1, 1, 2], [1, 1], tolerance=1e-3)
+
+    members = np.column_stack([posteriors, np.tile(np.eye(2), (4, 1))])
+    matrix, targets = members.T * tokens, tokens.sum() * np.array([0.25, 0.25, 0.5, 0.5, 0.5])
+    shared, present = matrix @ members, matrix.sum(axis=1)
+    damping = 0.03 * np.maximum(present, (1 - shared.diagonal() / present) * targets)
+    weighting = np.linalg.inv(np.linalg.cholesky(shared + np.diag(damping)))
+    best = nonnegative_least_squares(weighting @ matrix, weighting @ targets)
+    assert matrix @ rates == pytest.approx(np.linalg.solve(weighting, best), rel=2e-3)
+    assert matrix @ rates != pytest.approx(targets, rel=0.05)
+
+
+def test_posteriors_are_those_of_a_plain_classifier(spark):
+    model = fit_domain_model(labelled(spark, [("a a b", "x"), ("b c", "y"), ("c", "y")]))
+    likelihoods = np.array([2.5 * 1.5 * 1.5 * 0.5, 0.5 * 1.5 * 1.5 * 0.5])
+    odds = np.array([1, 2]) * likelihoods ** (1 / 4**0.5)
+    row = with_posteriors(documents(spark, [(1, "A, b b; new")]), model).first()
+    assert (row.n_tokens, row.posteriors) == (4, pytest.approx(odds / odds.sum()))
+
+
+def test_a_stray_tag_changes_no_target_and_totals_show_in_the_result(spark, tmp_path):
+    rows = [(f"word{tag} " * 200, tag, site) for tag in ("en", "de") for site in "aaaab"]
+    rated = balanced(spark, tmp_path, [(rows[0][0], "EN", "a"), *rows[1:]], keep_text=False)
+    assert rated[0].domain == "en" and sum(row.rate for row in rated) == pytest.approx(10, abs=1e-3)
+    for row in rated:
+        domain, source = (2000 / 3 * (1 + more) for more in (row.domain == "en", row.source == "a"))
+        assert row.totals == pytest.approx((domain, domain, source, source), abs=0.1)
+
+
 def test_odd_rows_get_posteriors_rates_and_copies(spark):
     model = fit_domain_model(
         labelled(spark, [("cat dog " * 50, "pets"), ("oak elm " * 50, "trees"), ("cat", None)])
@@ -85,7 +130,8 @@ def test_rare_domains_are_learned_apart_and_keep_their_share(spark):
 def test_a_hundred_languages_get_their_shares_even_if_the_sample_misses_some(spark, tmp_path):
     languages = ["en", *(f"tongue{number}" for number in range(99))]
     rows = [(f"{language} " * 200, language, "site") for language in languages]
-    rated = balanced(spark, tmp_path, rows, max_labelled=90)
+    weights = dict.fromkeys(languages, 1) | {"en": 2}
+    rated = balanced(spark, tmp_path, rows, languages=weights, max_labelled=90)
     assert [row.domain for row in rated] == languages
     assert [row.rate for row in rated] == pytest.approx([200 / 101] + [100 / 101] * 99, abs=2e-3)
 
