@@ -5,7 +5,8 @@ over them, and each filter keeps its strongest response. A hidden layer turns th
 evidence, and the mean evidence of all chunks is the logit of the text's probability.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +64,17 @@ class ByteNetwork(NamedTuple):
             *(np.zeros(size, np.float32) for size in (_HIDDEN, _HIDDEN, 1)),
         )
 
+    @classmethod
+    def from_flat(cls, values: np.ndarray) -> "ByteNetwork":
+        """The network whose weights are views of ``values``, laid out as by ``flat``."""
+        shapes = cls.untrained()
+        parts = np.split(values, np.cumsum([weights.size for weights in shapes])[:-1])
+        return cls(*(part.reshape(like.shape) for part, like in zip(parts, shapes, strict=True)))
+
+    def flat(self) -> np.ndarray:
+        """All weights in one vector."""
+        return np.concatenate([weights.ravel() for weights in self])
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         chunks, offsets = chunks_of(texts)
@@ -70,19 +82,19 @@ class ByteNetwork(NamedTuple):
         _, evidence = self._head(np.concatenate([self._pooled(part) for part in parts]))
         return _sigmoid(np.add.reduceat(evidence, offsets[:-1], dtype=float) / np.diff(offsets))
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The gradient of the mean cross-entropy, for equally many ``chunks`` of each text."""
-        per_text = chunks.shape[1]
-        chunks = chunks.reshape(-1, CHUNK)
-        responses = np.stack(list(self._responses(chunks)), axis=3)[:, :, :-1]
-        strongest = responses.reshape(_FILTERS, len(chunks), _STRIDE).argmax(axis=2)
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> "ByteNetwork":
+        """The gradient of the mean cross-entropy of whole texts, through all their chunks."""
+        chunks, offsets = chunks_of(texts)
+        parts = np.array_split(chunks, len(chunks) // _CHUNKS_AT_ONCE + 1)
+        strongest = np.concatenate([self._strongest_places(part) for part in parts], axis=1)
         seen = sliding_window_view(chunks, _WIDTH, axis=1)[np.arange(len(chunks)), strongest]
         inputs = self.embedding.take(seen, axis=0).reshape(_FILTERS, len(chunks), -1)
         pooled = (inputs @ self.filters[:, :, None])[:, :, 0].T + self.filter_bias
         hidden, evidence = self._head(pooled)
 
-        errors = _sigmoid(evidence.reshape(-1, per_text).mean(axis=1)) - labels
-        by_evidence = np.repeat(errors, per_text) / len(chunks)
+        counts = np.diff(offsets)
+        errors = _sigmoid(np.add.reduceat(evidence, offsets[:-1]) / counts) - labels
+        by_evidence = np.repeat(errors / counts / len(counts), counts).astype(evidence.dtype)
         by_hidden = np.outer(by_evidence, self.output) * (hidden > 0)
         by_pooled = self.hidden @ by_hidden.T
         by_input = (by_pooled[:, :, None] * self.filters[:, None, :]).reshape(-1, _EMBEDDING)
@@ -108,6 +120,12 @@ class ByteNetwork(NamedTuple):
             windows = embedded[start : start + chunks.size].reshape(-1, _WIDTH * _EMBEDDING)
             yield (self.filters @ windows.T).reshape(_FILTERS, len(chunks), -1)
 
+    def _strongest_places(self, chunks: np.ndarray) -> np.ndarray:
+        by_start = list(self._responses(chunks))
+        window = reduce(np.maximum, by_start)[:, :, :-1].argmax(axis=2)
+        cells = np.arange(window.size).reshape(window.shape) * (CHUNK // _WIDTH) + window
+        return window * _WIDTH + np.argmax([each.take(cells) for each in by_start], axis=0)
+
     def _pooled(self, chunks: np.ndarray) -> np.ndarray:
         responses = self._responses(chunks)
         strongest = next(responses)
@@ -121,18 +139,28 @@ class ByteNetwork(NamedTuple):
         return hidden, (hidden * self.output).sum(axis=1) + self.output_bias
 
 
-def train(chunks: Sequence[np.ndarray], labels: Sequence[np.ndarray], seed: int = 0) -> ByteNetwork:
-    """Fit a network by Adam, with one step for each batch of ``chunks`` and its ``labels``."""
-    network, steps = ByteNetwork.untrained(seed), len(chunks)
-    moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    for step, batch in enumerate(zip(chunks, labels, strict=True), 1):
-        rate = 0.02 * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        gradients = network.gradients(*batch)
-        for weights, gradient, (mean, square) in zip(network, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
-    return network
+def untrained_state() -> np.ndarray:
+    """Where training starts: three rows, with the flat weights and Adam's two moments of them."""
+    weights = ByteNetwork.untrained().flat()
+    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+
+
+def train(
+    state: np.ndarray, batches: Iterable[tuple[pa.Array, np.ndarray]], steps: np.ndarray, last: int
+) -> np.ndarray:
+    """The state after one step of Adam for each batch of texts and labels.
+
+    ``steps`` tells where each batch lies in the whole training, whose rate falls until ``last``.
+    """
+    weights, mean, square = state = state.copy()
+    network = ByteNetwork.from_flat(weights)
+    for step, batch in zip(steps, batches, strict=True):
+        rate = 0.02 * (1 - (step - 1) / last) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        gradient = network.gradients(*batch).flat()
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    return state
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

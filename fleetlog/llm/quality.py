@@ -1,21 +1,24 @@
 """Learns from labelled documents what good text looks like, and scores a corpus with it."""
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import arrays, tasks
-from fleetlog.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
+from fleetlog.llm import tasks
+from fleetlog.llm.byte_network import ByteNetwork, train, untrained_state
 from fleetlog.llm.labels import labelled_sample
 from fleetlog.sources import scratch, storage
+from fleetlog.sources.shipping import ship_package
 
 _WEIGHTS = ", ".join(f"{name} ARRAY<FLOAT>" for name in ByteNetwork._fields)
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
+_TEXTS_PER_STEP = 4
+# The labelled texts are dealt into so many shards, or into more if one would exceed these bytes.
+_SHARDS, _SHARD_BYTES = 4, 32 << 20
+_AVERAGINGS = 6
 
 
 def fit_quality_model(
@@ -23,39 +26,37 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Train on the documents ``(doc_id, text)`` that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``max_rows`` of them are used, chosen by a hash of their id. The tasks that hold the
-    texts draw each step's chunks from all chunks of the whole texts. The task that fits the network
-    gets only these draws, 35 MB by default, however long the texts are.
+    At most ``max_rows`` ids are used, chosen by their hash. Training makes whole passes over every
+    chunk of their texts, as many as give at least ``steps`` steps. The executors each descend on a
+    shard of the texts, and their networks are averaged up to six times on the way.
 
-    Null ids and other labels are ignored, and an id with several labels gets their mean. Without
-    any labelled document the model scores every text one half.
+    Null ids and other labels are ignored, an id with several labels gets their mean, and a repeated
+    row counts once. Without any labelled document the model scores every text one half.
     """
-
-    def fit(parts: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        chunks = np.zeros((steps * _TEXTS_PER_STEP, _CHUNKS_PER_TEXT, CHUNK), np.int16)
-        qualities = np.zeros(len(chunks), np.float32)
-        for part in parts:
-            symbols, _ = arrays.flatten(part["chunks"])
-            draws = part["draw"].to_numpy()
-            chunks[draws] = symbols.view(np.int16).reshape(-1, _CHUNKS_PER_TEXT, CHUNK)
-            qualities[draws] = part["quality"].to_numpy()
-        yield _as_row(train(np.split(chunks, steps), np.split(qualities, steps)))
-
+    ship_package(docs.sparkSession)
     usable = labels.where("quality IN (0, 1)")
     marks = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chosen = labelled_sample(texts, marks, max_rows).withColumn("key", F.xxhash64("doc_id", "text"))
-    with scratch.materialized(chosen) as sample:
-        # The order makes the fit repeatable, and the limit holds even if ids are repeated.
-        ordered = sample.orderBy(F.xxhash64("doc_id"), "key").select("key")
-        keys = [key for (key,) in ordered.take(max_rows)]
-        if not keys or not steps:
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    with scratch.materialized(labelled_sample(texts, marks, max_rows).distinct()) as sample:
+        rows, size = sample.agg(F.count("*"), F.sum(F.length("text"))).first()
+        if not rows or not steps:
             return ByteNetwork.untrained()
-        schema = "draw INT, quality FLOAT, chunks BINARY"
-        drawn = tasks.map_slices(sample, partial(_draw_chunks, keys, steps), schema)
-        # Repeated rows in different tasks answer the same draws with the same chunks.
-        (weights,) = tasks.map_slices(drawn.distinct().coalesce(1), fit, _WEIGHTS).collect()
-    return _from_row(weights)
+        shards = max(min(_SHARDS, rows // _TEXTS_PER_STEP), size // _SHARD_BYTES + 1)
+        steps_per_pass = math.ceil(rows / shards / _TEXTS_PER_STEP)
+        stretches = min(math.ceil(steps / steps_per_pass), _AVERAGINGS)
+        passes = math.ceil(steps / steps_per_pass / stretches)
+        edges = np.arange(stretches + 1) * passes * steps_per_pass
+
+        shard = F.pmod(F.hash("doc_id", "text"), F.lit(shards))
+        dealt = sample.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
+        state = untrained_state()
+        for stretch in range(stretches):
+            descend = _descent(state, passes, edges, stretch)
+            results = dealt.applyInArrow(descend, "rows BIGINT, state BINARY")
+            weights, states = zip(*sorted(results.collect()), strict=True)
+            reached = [np.frombuffer(own, state.dtype).reshape(state.shape) for own in states]
+            state = np.average(reached, axis=0, weights=weights).astype(state.dtype)
+    return ByteNetwork.from_flat(state[0])
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, column: str = "score") -> DataFrame:
@@ -94,20 +95,20 @@ def _from_row(row: Row) -> ByteNetwork:
     return ByteNetwork(*(np.array(flat, np.float32).reshape(like.shape) for flat, like in shaped))
 
 
-def _draw_chunks(
-    keys: list[int], steps: int, parts: Iterator[pa.RecordBatch]
-) -> Iterator[tasks.Columns]:
-    """Every task makes the same draws of texts and places, and answers those of its own texts."""
-    random = np.random.default_rng(0)
-    wanted = random.choice(keys, steps * _TEXTS_PER_STEP)
-    places = random.random((len(wanted), _CHUNKS_PER_TEXT))
-    unanswered = np.ones(len(wanted), bool)
-    for part in parts:
-        rows = pc.index_in(wanted, part["key"]).fill_null(-1).to_numpy()
-        draws = np.flatnonzero(unanswered & (rows >= 0))
-        unanswered[draws] = False
-        rows = rows[draws]
-        chunks, offsets = chunks_of(part["text"])
-        within = (np.diff(offsets)[rows, None] * places[draws]).astype(np.int64)
-        packed = [own.tobytes() for own in chunks[offsets[rows, None] + within]]
-        yield {"draw": draws, "quality": part["quality"].take(rows), "chunks": packed}
+def _descent(
+    state: np.ndarray, passes: int, edges: np.ndarray, stretch: int
+) -> Callable[[pa.Table], pa.Table]:
+    """What a task does with its shard in one stretch of the steps: ``passes`` shuffled passes."""
+
+    def descend(shard: pa.Table) -> pa.Table:
+        # Sorting first makes the fit repeatable.
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        texts, labels = shard["text"].combine_chunks(), shard["quality"].to_numpy()
+        random, per_pass = np.random.default_rng(stretch), math.ceil(len(shard) / _TEXTS_PER_STEP)
+        orders = (random.permutation(len(shard)) for _ in range(passes))
+        batches = [batch for order in orders for batch in np.array_split(order, per_pass)]
+        steps = np.linspace(edges[stretch] + 1, edges[stretch + 1], len(batches))
+        reached = train(state, ((texts.take(b), labels[b]) for b in batches), steps, edges[-1])
+        return pa.table({"rows": [len(shard)], "state": [reached.tobytes()]})
+
+    return descend

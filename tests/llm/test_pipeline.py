@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from fleetlog.sources import scratch
 from tests.llm import brute_force
-from tests.llm.support import prose, table_rows, with_clashes
+from tests.llm.support import ODD_TEXTS, prose, table_rows, with_clashes
 from tests.support import bag
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -68,6 +68,26 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, tmp_path, sta
     assert (by_id[0].text, by_id[10].text, by_id[9].text + footer) == (None, texts[10], texts[9])
 
 
+def test_odd_rows_meet_trained_models(spark, tmp_path):
+    random = Random(1)
+    # Made up for the test: prose in two languages, and junk.
+    rows = [(n, prose(random, 60, 40), "en", "web", 0) for n in range(12)]
+    rows += [(n, prose(random, 60, 40).replace("w", "v"), "de", None, 0) for n in range(12, 24)]
+    rows += [(n, "$$$ ### " * n, None, "web", 0) for n in range(24, 40)]
+    marks = {"doc_id": range(40), "quality": [int(n < 24) for n in range(40)]}
+    pq.write_table(pa.table(marks), tmp_path / "labels.parquet")
+    odd = [(None, text, "??", None, None) for text in [*ODD_TEXTS, prose(random, 20_000, 40)]]
+    docs = with_clashes(spark.createDataFrame([*rows, *odd, rows[0]], SCHEMA).coalesce(2), "score")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept if row.doc_id is not None) == [0, *range(24)]
+    assert odd[-1] in {row[:5] for row in kept} and {row.score for row in kept} == {"mine"}
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
+    assert {row.domain for row in mixed} == {"en", "de"} and {r.score for r in mixed} == {"mine"}
+    assert all(row.totals[0] == pytest.approx(row.totals[1], rel=1e-3) for row in mixed)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table(spark, sample, name, stage):
     docs = scratch.materialize(spark.createDataFrame([], SCHEMA))

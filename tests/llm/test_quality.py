@@ -1,12 +1,14 @@
 """The byte network, and the quality scores that it gives."""
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from fleetlog.llm import quality, queries
+from fleetlog.llm import quality, queries, recipes
 from fleetlog.llm.byte_network import ByteNetwork, chunks_of
 from tests.llm.support import ODD_TEXTS, documents, table_rows, with_clashes
 
@@ -22,8 +24,8 @@ def labels(spark, rows):
 
 def test_gradients_match_finite_differences():
     random, network = np.random.default_rng(0), random_network()
-    texts = pa.array([bytes(random.integers(97, 123, 300, np.uint8)) for _ in range(2)])
-    gradients = network.gradients(chunks_of(texts)[0].reshape(2, 2, -1), np.array([1, 0]))
+    texts = pa.array([bytes(random.integers(97, 123, size, np.uint8)) for size in (300, 900)])
+    gradients = network.gradients(texts, np.array([1, 0]))
 
     def loss(model: ByteNetwork) -> float:
         return -np.log(np.abs(model.probabilities(texts) - [0, 1])).mean()
@@ -34,6 +36,41 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx((getattr(gradients, name) * nudge).sum(), rel=1e-3)
 
 
+def test_the_strided_convolution_matches_a_plain_loop():
+    network, text = random_network(), np.random.default_rng(2).bytes(700)
+    evidence = []
+    for chunk in chunks_of(pa.array([text]))[0]:
+        windows = [network.embedding[chunk[start : start + 8]].ravel() for start in range(192)]
+        pooled = np.max([network.filters @ window + network.filter_bias for window in windows], 0)
+        hidden = np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
+        evidence.append(hidden @ network.output + network.output_bias)
+    expected = 1 / (1 + np.exp(-np.mean(evidence)))
+    assert network.probabilities(pa.array([text])) == pytest.approx([expected])
+
+
+def test_even_two_steps_learn_from_every_chunk(spark):
+    # Made up for the test: each letter stands in one chunk of a long text, and nowhere else.
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = "".join(" " * 20 + letter * 150 + " " * 22 for letter in letters)
+    docs = documents(spark, [(1, text)])
+    model = quality.fit_quality_model(docs, labels(spark, [(1, 1)]), steps=2)
+    moved = (model.embedding != ByteNetwork.untrained().embedding).any(axis=1)
+    assert moved[list(letters.encode())].all() and not moved[ord("a")]
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recipes, "fit_quality_model", partial(quality.fit_quality_model, steps=2))
+    ids, models = list(range(60)), []
+    is_held_out = np.array([zlib.crc32(str(n).encode()) % 5 == 0 for n in ids])
+    texts = pa.table({"doc_id": ids, "text": [f"text {n} " * n for n in ids]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    for flipped in (0, is_held_out):
+        marks = pa.table({"doc_id": ids, "quality": (np.array(ids) + flipped) % 2})
+        pq.write_table(marks, tmp_path / "labels.parquet")
+        models.append(recipes.quality_model(spark, str(tmp_path)).flat())
+    assert np.array_equal(*models) and not np.array_equal(models[0], ByteNetwork.untrained().flat())
+
+
 @pytest.mark.parametrize("length", [1, 198, 199, 200, 201, 392, 1000])
 def test_every_byte_of_a_text_counts(length):
     changed = ["a" * place + "#" + "a" * (length - place - 1) for place in range(length)]
