@@ -98,7 +98,6 @@ class _Progress(NamedTuple):
     source_gaps: float
     source_loss: float
     source_curvature: float
-    moved_tokens: float
     squared_shift: float
 
     @classmethod
@@ -109,7 +108,6 @@ class _Progress(NamedTuple):
             F.sum(F.abs("gap")),
             F.expr("sum(gap * gap / diagonal)"),
             F.expr("sum(change * change / diagonal)"),
-            F.sum("moved_tokens"),
             F.sum("squared_shift"),
         )
         return cls(*map(np.array, sums.first()))
@@ -122,6 +120,7 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = np.inf,
     tolerance: float = 1e-5,
+    flatness: float = 1e-3,
 ) -> Mixture:
     """Fit rates for rows ``(n_tokens, posteriors, source, row_hash)``, which are read repeatedly.
 
@@ -131,7 +130,8 @@ def fit_mixture(
 
     The search ends when neither the domains nor the sources have more than ``tolerance`` of the
     total in the wrong place. If the targets can't be met with rates up to ``max_rate``, it ends
-    with a warning where the projected gradient vanishes, which is at the least squared gaps.
+    with a warning once the squared projected gradient is below ``flatness`` times the loss. Going
+    on from there would mostly heap huge rates on the few documents whose domain is in doubt.
     """
     domains = len(domain_weights)
     with scratch.Workspace() as workspace:
@@ -170,7 +170,7 @@ def fit_mixture(
                 "diagonal": F.col("size") + _DAMPING * F.greatest("size", F.lit(1)),
                 "gap": target - first_rate * F.col("size"),
                 "shared": F.transform("across", lambda tokens: tokens * first_rate),
-                **dict.fromkeys(["change", "moved_tokens", "squared_shift"], F.lit(np.inf)),
+                **dict.fromkeys(["change", "squared_shift"], F.lit(np.inf)),
             }
         )
         overlap = _outer_sum(scored, "n_tokens", "posteriors", domains)
@@ -181,7 +181,7 @@ def fit_mixture(
 
         start = Mixture(first_rate, float(max_rate), [], sources, count, targets.tolist(), [])
         rated = scored.withColumn("rate", F.lit(first_rate))
-        fit = _descended(start, rated, weighting, tolerance * total, workspace)
+        fit = _descended(start, rated, weighting, tolerance * total, flatness, workspace)
         needed = fit.sources.select("source", "salts", "steps", "target", "gap")
         return fit._replace(sources=scratch.checkpoint(needed))
 
@@ -191,9 +191,10 @@ def _descended(
     rated: DataFrame,
     weighting: np.ndarray,
     slack: float,
+    flatness: float,
     workspace: scratch.Workspace,
 ) -> Mixture:
-    """Take steps until ``slack`` tokens at most are misplaced, or a step moves next to none."""
+    """Take steps until ``slack`` tokens at most are misplaced, or the loss has become flat."""
     targets = np.array(fit.wanted)
 
     def residual(progress: _Progress) -> np.ndarray:
@@ -203,10 +204,10 @@ def _descended(
         return residual(progress) @ weighting @ residual(progress) + progress.source_loss
 
     now = _Progress.of(fit)
-    losses, length, stored = [loss(now)], 1.0, 0
+    losses, length, stored, is_flat = [loss(now)], 1.0, 0, False
     # A token in the wrong place shows in two gaps.
     while max(np.abs(targets - now.expected).sum(), now.source_gaps) / 2 > slack:
-        if now.moved_tokens <= slack / 10:
+        if is_flat:
             message = "wanted %s tokens per domain, got %s; the sources are off by %s in all"
             logger.warning(message, targets, now.expected, now.source_gaps)
             break
@@ -218,6 +219,7 @@ def _descended(
             workspace.release(trial.sources)
             length = max(length / 8, 1.0)
             continue
+        is_flat = after.squared_shift / length**2 <= flatness * max(loss(now), 0)
         turn = residual(after) - residual(now)
         curvature = turn @ weighting @ turn + after.source_curvature
         length = float(np.clip(after.squared_shift / max(curvature, 1e-200), 1, _LONGEST_STEP))
@@ -359,7 +361,6 @@ def _with_gaps(fit: Mixture, rated: DataFrame) -> DataFrame:
     """The sources with their new ``gap``, its ``change``, and the sums of ``_Progress``."""
     sums = {
         "shared": _vector_sum("rate * n_tokens", "posteriors", len(fit.wanted)),
-        "moved_tokens": F.expr("sum(abs(shift) * n_tokens)"),
         "squared_shift": F.expr("sum(shift * shift * n_tokens)"),
         "tokens": F.expr("sum(rate * n_tokens)"),
     }

@@ -69,7 +69,7 @@ def test_contradictory_targets_end_where_a_dense_solver_does(spark, monkeypatch)
     random = np.random.default_rng(1)
     tokens, posteriors = random.integers(50, 500, 8), random.dirichlet([6, 3, 1], 8)
     rows = list(zip(tokens.tolist(), posteriors.tolist(), [0, 1] * 4, strict=True))
-    rates = fitted_rates(spark, rows, [1, 1, 2], [1, 1], tolerance=1e-3)
+    rates = fitted_rates(spark, rows, [1, 1, 2], [1, 1], flatness=1e-9)
 
     members = np.column_stack([posteriors, np.tile(np.eye(2), (4, 1))])
     matrix, targets = members.T * tokens, tokens.sum() * np.array([0.25, 0.25, 0.5, 0.5, 0.5])
@@ -81,6 +81,14 @@ def test_contradictory_targets_end_where_a_dense_solver_does(spark, monkeypatch)
     assert matrix @ rates != pytest.approx(targets, rel=0.05)
 
 
+def test_sources_of_one_language_each_end_in_a_quick_compromise(spark, caplog):
+    doubt = np.exp(-np.random.default_rng(2).uniform(4, 40, 200)).tolist()
+    rows = [(100, [1 - d, d] if n % 2 else [d, 1 - d], n % 2) for n, d in enumerate(doubt)]
+    rates = fitted_rates(spark, rows, [3, 1], [1, 1])
+    assert np.median(rates.reshape(-1, 2), axis=0) == pytest.approx([0.75, 1.25], abs=0.05)
+    assert rates.max() < 2 and "wanted" in caplog.text
+
+
 def test_posteriors_are_those_of_a_plain_classifier(spark):
     model = fit_domain_model(labelled(spark, [("a a b", "x"), ("b c", "y"), ("c", "y")]))
     likelihoods = np.array([2.5 * 1.5 * 1.5 * 0.5, 0.5 * 1.5 * 1.5 * 0.5])
