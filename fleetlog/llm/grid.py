@@ -1,7 +1,7 @@
 """Lets a set of query vectors meet all candidates, block by block, in one job.
 
 Queries and candidates are each dealt into blocks of bounded size, and every pair of blocks is a
-cell that one task works on. No vector passes through the driver and nothing is broadcast.
+cell that one task works on. No vector is collected or broadcast.
 """
 
 import math
