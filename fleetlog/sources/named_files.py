@@ -9,6 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from fleetlog.sources import storage
+from fleetlog.sources.shipping import ship_package
 
 
 def write_named_files(files: DataFrame, root: str) -> None:
@@ -17,6 +18,7 @@ def write_named_files(files: DataFrame, root: str) -> None:
     Executors write their own rows through ``pyarrow.fs``. A file is moved into place only when it
     is complete, so readers never see half of one and a retried task does no harm.
     """
+    ship_package(files.sparkSession)
     uri = storage.task_uri(files.sparkSession, root)
 
     def write_batches(batches):
