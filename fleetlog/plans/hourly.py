@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -38,19 +39,21 @@ def run_hourly(
     year: Year = None,
     generated_at: datetime | None = None,
     expected: DataFrame | None = None,
+    merge_rotated: bool = False,
 ) -> DataFrame:
     """Run the job once. Returns one row: ``inserted``, and the headlines of the report, if any.
 
     What each file gave is kept in the table's ``RunLog``; see ``file_outcomes`` for ``expected``.
-    ``per_host`` also makes a report and a page for every machine. After a stop at any point, just
-    run the job again.
+    ``per_host`` also makes a report and a page for every machine, and ``merge_rotated`` is that of
+    ``load_lines``. After a stop at any point, just run the job again.
     """
     table = EventTable(spark, table_location)
     generated_at = generated_at or datetime.now().replace(microsecond=0)
     inserted, outcomes, page = 0, None, None
     if mode is not Mode.REPORT_ONLY:
         files = LogFiles(spark, log_paths)
-        load = load_lines(files.lines(), table, FILE_ORDER, year, by="path")
+        options = {"year": year, "by": "path", "merge_rotated": merge_rotated}
+        load = files.feed(partial(load_lines, table=table, order=FILE_ORDER, **options))
         inserted, outcomes = load.inserted, file_outcomes(files, load.groups, expected)
 
     headlines = spark.range(1).select()

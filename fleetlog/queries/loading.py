@@ -81,6 +81,13 @@ def reload_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded(1).union(loaded(2))
 
 
+def ingest_rotated_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the delivery into a copy of the table so that rotated copies of a file add nothing."""
+    lines, table = read_table(spark, sf_dir, "log_lines"), import_events(spark, sf_dir)
+    load = ingest.load_lines(lines, table, dedup.LINE_ORDER, DELIVERY_YEAR, merge_rotated=True)
+    return load.events.select(*LOADED_COLUMNS)
+
+
 def ingest_hourly_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catch up on all hourly loads, on a copy of the event table, and give the record of each."""
     return catch_up.catch_up(

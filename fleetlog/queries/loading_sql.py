@@ -54,10 +54,15 @@ def _tagged(split_lines: str) -> str:
     """
 
 
-def _unstored(events: str) -> str:
+def _under_live_names(rows: str) -> str:
+    name = r"regexp_extract(source_file, '(?s)^(.+?)(?:\.\d+|-\d{8}|\.(?:gz|bz2|xz|zst))*$', 1)"
+    return f"SELECT * REPLACE ({name} AS source_file) FROM ({rows})"
+
+
+def _unstored(events: str, stored: str = "FROM log_events") -> str:
     return f"""
     SELECT source_file, raw_line, ts, host, process, pid, message, severity, event_type
-    FROM ({events}) ANTI JOIN log_events USING (source_file, raw_line)
+    FROM ({events}) ANTI JOIN ({stored}) USING (source_file, raw_line)
     QUALIFY row_number() OVER (PARTITION BY source_file, raw_line ORDER BY file_id, line_no) = 1
     """
 
@@ -91,6 +96,10 @@ GROUP BY source_file, raw_line
 
 NEW_EVENTS = _unstored(TAGGED_EVENTS)
 
+NEW_EVENTS_UNDER_LIVE_NAMES = _unstored(
+    _under_live_names(TAGGED_EVENTS), _under_live_names("FROM log_events")
+)
+
 RECOVERED_EVENTS = _unstored(
     _tagged(_split(f"({REJECTED_LINES})", rf"(?:<\d{{1,3}}>)?(?:{_FULL_STAMP}|{_STAMP})"))
 )

@@ -6,23 +6,28 @@ line ends at LF, CRLF or a lone CR.
 Spark's text source reads the files and unpacks gzip, bzip2 and Zstandard. It goes by their names,
 though: it passes over those that start with ``_`` or ``.``, and picks a codec by the suffix. A file
 whose name hides it, or belies its first bytes, is therefore mounted under a fitting alias in a
-Hadoop view file system, which copies nothing. Only xz and names with a colon go to ``task_files``.
+Hadoop view file system, which copies nothing. Only xz, names with a colon and packed files that are
+cut off go to ``task_files``.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.sources import listing, scratch, storage, task_files
+from fleetlog.sources import contents, listing, scratch, storage, task_files
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 # Sorting the lines of ``read_logs`` by these columns puts them in file order.
 FILE_ORDER = ("path", "block_start", "position")
 
@@ -36,6 +41,8 @@ _CLAIMED_PACKING = r"(?i)\.(gz|gzip|bz2|xz|zstd?)$"
 _NOT_DIRECT = r"^[_.]|:|\.xz$"
 # Every task that opens an alias parses its table of mounts, so one table holds only so many.
 _MOUNTS_PER_TABLE = 500
+# What the error of a job says if Spark, Python or Arrow could not read a file to its end.
+_READ_FAILURES = ("FAILED_READ_FILE", "EOFError", contents.ENDS_EARLY)
 
 
 class LogFiles:
@@ -62,6 +69,10 @@ class LogFiles:
         """See ``read_logs``."""
         return read_listed(self.listing, self._roots)
 
+    def feed(self, job: Callable[[DataFrame], Result]) -> Result:
+        """See ``feed_listed``."""
+        return feed_listed(job, self.listing, self._roots)
+
 
 def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per line of the ``LogFiles``, whatever their names.
@@ -73,6 +84,30 @@ def read_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return LogFiles(spark, paths).lines()
 
 
+def feed_listed(
+    job: Callable[[DataFrame], Result], files: DataFrame, roots: Sequence[str] = ()
+) -> Result:
+    """Run a job that is safe to repeat on ``read_listed``, even if packed files are cut off.
+
+    Such a file is still being copied, or its machine ran out of disk. Nothing is spent on looking
+    for them until the job fails to read one. It then runs once more, and gets their lines up to
+    the last line feed, with a warning. Data that is corrupt in any other way stays an error.
+    """
+    try:
+        return job(read_listed(files, roots))
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in _READ_FAILURES):
+            raise
+        packed = files.where("packing != ''").select("path").first()
+        if packed is None or not listing.can_reach(packed.path):
+            raise
+    marked = scratch.checkpoint(task_files.mark_cut_off(files))
+    count, example = marked.where("is_cut_off").agg(F.count("*"), F.min("path")).first()
+    if count:
+        logger.warning("%d packed files are cut off, such as %s", count, unquote(example))
+    return job(read_listed(marked))
+
+
 def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
     """The lines of stored rows of ``listing.list_files``, as ``read_logs`` gives them.
 
@@ -81,8 +116,9 @@ def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
     """
     spark, name = files.sparkSession, F.col("source_file")
     is_misnamed = F.regexp_extract(name, _CLAIMED_PACKING, 0) != F.col("packing")
+    defeats_hadoop = name.contains(":") | (F.col("packing") == ".xz")
     route = (
-        F.when(name.contains(":") | (F.col("packing") == ".xz"), "tasks")
+        F.when(defeats_hadoop | task_files.cut_off_mark(files), "tasks")
         .when(F.col("is_hidden") | is_misnamed, "alias")
         .otherwise("direct")
     )

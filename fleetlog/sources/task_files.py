@@ -1,48 +1,43 @@
 """Reading in Python tasks the few logs that Spark's text source can't.
 
-Hadoop has no codec for xz, and fails on a colon in a name. Tasks use ``pyarrow.fs``.
+Hadoop has no codec for xz, and fails on a colon in a name and on packed data that is cut off. Tasks
+use ``pyarrow.fs``.
 """
 
-import bz2
-import gzip
-import lzma
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from functools import partial
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.sources import listing
+from fleetlog.sources.contents import UNPACKERS, UnpackedFile, line_start
 
-_UNPACKERS = {
-    ".gz": gzip.open,
-    ".bz2": bz2.open,
-    ".xz": lzma.open,
-    ".zst": partial(pa.CompressedInputStream, compression="zstd"),
-}
 _BLOCK_BYTES = 4 << 20
 
 
 def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     """The lines of rows of ``listing.list_files``, with the columns of ``log_files.read_logs``.
 
-    A plain file is split over tasks, and a compressed one is not.
+    A plain file is split over tasks, and a compressed one is not. One that ``mark_cut_off`` has
+    marked is read up to its last line feed.
     """
+    is_cut_off = cut_off_mark(files).alias("is_cut_off")
     last_start = F.when(F.col("packing") == "", F.col("size") - 1).otherwise(0)
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes)))
     ranges = files.where("size > 0").select(
-        "source_file", "path", "modified_at", "packing", starts.alias("block_start")
+        "source_file", "path", "modified_at", "packing", is_cut_off, starts.alias("block_start")
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.select(["path", "packing", "block_start"]).to_pylist()
-            for row, part in enumerate(parts):
-                for positions, lines in _range_of(*part.values(), split_bytes):
+            parts = batch.select(["path", "packing", "block_start", "is_cut_off"]).to_pylist()
+            for row, (*place, is_cut_off) in enumerate(map(dict.values, parts)):
+                for positions, lines in _range_of(*place, split_bytes, is_cut_off):
                     described = batch.take(np.full(len(lines), row))
                     placed = described.append_column("position", pa.array(positions))
                     yield placed.append_column("line", pa.array(lines, pa.binary()))
@@ -50,7 +45,7 @@ def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{ranges.schema.toDDL()}, position BIGINT, line BINARY"
     lines = ranges.repartition(tasks, "path", "block_start").mapInArrow(read, schema)
-    return lines.drop("packing").withColumns(
+    return lines.drop("packing", "is_cut_off").withColumns(
         {
             "line": F.make_valid_utf8(F.col("line").cast("string")),
             "modified_at": F.col("modified_at").cast("timestamp_ntz"),
@@ -58,8 +53,36 @@ def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     )
 
 
+def mark_cut_off(files: DataFrame) -> DataFrame:
+    """Add ``is_cut_off`` to listed files by unpacking them. Corrupt data is an error, by name."""
+
+    def is_cut_off(uri: str, packing: str) -> bool:
+        try:
+            with listing.open_file(uri) as file:
+                return UnpackedFile(file, file.size(), packing).is_cut_off()
+        except FileNotFoundError:
+            return False
+        except OSError as error:
+            raise OSError(f"{unquote(uri)} can't be read: {error}") from error
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = map(is_cut_off, batch["path"].to_pylist(), batch["packing"].to_pylist())
+            yield batch.append_column("is_cut_off", pa.array(marks, pa.bool_()))
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plain = files.where("packing = ''").withColumn("is_cut_off", F.lit(False))
+    packed = files.where("packing != ''").repartition(tasks, "path")
+    return packed.mapInArrow(mark, f"{files.schema.toDDL()}, is_cut_off BOOLEAN").union(plain)
+
+
+def cut_off_mark(files: DataFrame) -> Column:
+    """Whether a listed file is known to be cut off."""
+    return F.col("is_cut_off") if "is_cut_off" in files.columns else F.lit(False)
+
+
 def _range_of(
-    uri: str, packing: str, start: int, length: int
+    uri: str, packing: str, start: int, length: int, is_cut_off: bool = False
 ) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """The lines that start in a range of a file; none if the file has been rotated away."""
     try:
@@ -67,8 +90,12 @@ def _range_of(
     except FileNotFoundError:
         return
     with file:
-        if packing:
-            yield from _lines_between(_UNPACKERS[packing](file), 0, 0, np.inf)
+        if is_cut_off:
+            text = UnpackedFile(file, file.size(), packing)
+            if end := line_start(text, text.size()):
+                yield from _lines_between(text, 0, 0, end)
+        elif packing:
+            yield from _lines_between(UNPACKERS[packing](file), 0, 0, np.inf)
         else:
             # Starting one byte early shows whether a line starts exactly at the range's edge.
             file.seek(origin := max(start - 1, 0))
@@ -76,7 +103,7 @@ def _range_of(
 
 
 def _lines_between(
-    stream: BinaryIO, position: int, start: int, end: float
+    stream: BinaryIO | UnpackedFile, position: int, start: int, end: float
 ) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Positions and texts of the lines that start in a range; the stream stands at ``position``."""
     unfinished = stream.read(_BLOCK_BYTES)
