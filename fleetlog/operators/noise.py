@@ -47,8 +47,13 @@ def noise_score(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def noise_history(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The score that every non-empty hour had when it was the newest."""
-    scored = _with_baseline(hourly_counts(events, by), *by)
-    return scored.select(*by, *score_columns(F.col("hour"), F.col("total"), _baseline()))
+    return score_every_hour(hourly_counts(events, by), by)
+
+
+def score_every_hour(hourly: DataFrame, by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Score each ``total`` against the earlier hours of its group, passing on ``keep``."""
+    scored = _with_baseline(hourly, *by)
+    return scored.select(*by, *keep, *score_columns(F.col("hour"), F.col("total"), _baseline()))
 
 
 def noise_by_hour_of_day(events: DataFrame, by: Sequence[str] = ("host",)) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlog.sources import scratch
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
+from fleetlog.streaming.history import NoiseHistory
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
 
@@ -15,6 +16,12 @@ def monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return view.catch_up(stream_events(spark, sf_dir))
 
 
+def stream_noise_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every machine's noise score for every hour, revised as late events arrive."""
+    view = NoiseHistory(spark, scratch.new_folder(spark))
+    return view.catch_up(stream_events(spark, sf_dir))
+
+
 def stream_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fleet's hourly counts, kept current as events arrive."""
     view = HourlyVolume(spark, scratch.new_folder(spark))

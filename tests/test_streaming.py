@@ -14,6 +14,7 @@ from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.schemas import EVENT_SCHEMA
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
+from fleetlog.streaming.history import NoiseHistory
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
 from tests.support import (
@@ -30,6 +31,7 @@ from tests.support import (
 VIEWS = {
     HourlyVolume: overview_sql.HOURLY_COUNTS,
     NoiseMonitor: noise_sql.NOISE_SCORE_BY_HOST,
+    NoiseHistory: noise_sql.NOISE_HISTORY_BY_HOST,
     SilentHosts: live_sql.SILENT_HOSTS,
     FailedLoginAlerts: live_sql.FAILED_LOGIN_ALERTS,
     ErrorBursts: live_sql.ERROR_BURSTS,
