@@ -21,12 +21,14 @@ from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.state_table import superseded_under
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
+from fleetlog.streaming.history import NoiseHistory
 from fleetlog.streaming.ingest import LogTail, ingest_stream
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
 
 _VIEWS = {
     "noise": NoiseMonitor,
+    "noise-history": NoiseHistory,
     "hourly-volume": HourlyVolume,
     "silent-hosts": SilentHosts,
     "failed-logins": FailedLoginAlerts,
@@ -60,26 +62,27 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new log lines, then store the report and publish its page."""
-    options = {name: getattr(args, name) for name in ("mode", "quiet", "per_host", "year")}
+    passed_on = ("mode", "quiet", "per_host", "year", "merge_rotated")
+    options = {name: getattr(args, name) for name in passed_on}
     run_hourly(spark, args.logs, args.table, args.reports, **options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load old files, taking each line's year from its file's last write."""
-    backfill_files(args.logs, EventTable(spark, args.table))
+    backfill_files(args.logs, EventTable(spark, args.table), args.merge_rotated)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that land in a folder."""
     table = EventTable(spark, args.table)
-    options = {"ignore": args.ignore, "settle_seconds": args.settle}
+    options = dict(ignore=args.ignore, settle_seconds=args.settle, merge_rotated=args.merge_rotated)
     query = ingest_stream(args.landing, table, args.checkpoint, args.year, args.every, **options)
     query.awaitTermination()
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the lines that growing files gain."""
-    tail = LogTail(EventTable(spark, args.table), args.checkpoint, args.year)
+    tail = LogTail(EventTable(spark, args.table), args.checkpoint, args.year, args.merge_rotated)
     tail.start(args.logs, args.every, ignore=args.ignore).awaitTermination()
 
 
@@ -181,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
         stages.add_argument(f"--{mode.value}", dest="mode", action="store_const", const=mode)
     run.set_defaults(mode=Mode.FULL)
 
-    command("backfill", _backfill, table=table).add_argument("--logs", required=True, **logs)
+    backfill = command("backfill", _backfill, table=table)
+    backfill.add_argument("--logs", required=True, **logs)
 
     follow = command(
         "follow", _follow, table=table, landing="where files arrive", checkpoint="progress so far"
@@ -193,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--year", **year)
         stream.add_argument("--every", **every)
         stream.add_argument("--ignore", default="", metavar="REGEX", help="names that are no logs")
+    for load in (run, backfill, follow, tail):
+        load.add_argument("--merge-rotated", action="store_true", help="take syslog.1 for syslog")
 
     command("export", _export, table=table, output="the compressed logs and their manifest")
 

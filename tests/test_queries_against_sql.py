@@ -35,6 +35,7 @@ STATED_IN_SQL = {
     loading.new_events: loading_sql.NEW_EVENTS,
     loading.ingest_stats: loading_sql.INGEST_STATS,
     loading.reload_stats: loading_sql.RELOAD_STATS,
+    loading.ingest_rotated_files: loading_sql.NEW_EVENTS_UNDER_LIVE_NAMES,
     loading.ingest_hourly_runs: loading_sql.HOURLY_RUNS,
     loading.store_and_load_events: loading_sql.EVENTS_BY_DATE,
     loading.stitch_multiline_events: loading_sql.MULTILINE_EVENTS,
@@ -99,6 +100,7 @@ STATED_IN_SQL = {
     upkeep.archive_old_events: upkeep_sql.LIVE_AND_ARCHIVED_DATES,
     upkeep.ingest_lag: upkeep_sql.INGEST_LAG,
     live.monitor_stream: noise_sql.NOISE_SCORE_BY_HOST,
+    live.stream_noise_history: noise_sql.NOISE_HISTORY_BY_HOST,
     live.stream_hourly_volume: overview_sql.HOURLY_COUNTS,
     live.stream_failed_login_alerts: live_sql.FAILED_LOGIN_ALERTS,
     live.stream_error_bursts: live_sql.ERROR_BURSTS,
