@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.messages import WILDCARD, message_shape
-from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
+from fleetlog.operators.salting import join_salted, merged_salts, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 # So many shapes are broadcast. The others, with a thousandth of the events at most, are salted.
@@ -74,7 +74,7 @@ def _variable_places(shapes: DataFrame, min_variety: int) -> DataFrame:
         branches.groupBy("prefix", "place")
         .agg(F.count_distinct("token").alias("variety"), salts_of("shape_id"))
         .groupBy("prefix")
-        .agg((F.max("variety") >= min_variety).alias("is_fork"), F.bit_or("salts").alias("salts"))
+        .agg((F.max("variety") >= min_variety).alias("is_fork"), merged_salts())
         .where("is_fork")
     )
     past_fork = F.bool_or("is_fork").over(Window.partitionBy("shape_id").orderBy("depth"))

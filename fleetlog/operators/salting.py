@@ -4,21 +4,37 @@ Rows are salted by ``spread_by``, a value that varies within a group. A group's
 to just the salts that occur in it, so a large group is joined in many tasks and a group of one row
 costs nothing extra. Adaptive execution splits these tasks further, but is not enough alone: it goes
 by compressed size, and a flood of equal lines compresses to almost nothing. Keys must not be null.
+
+There is a salt for every third shuffle partition, from 63 to 2,016 of them, so a key with a third
+of all rows fills its tasks no more than the other keys fill theirs.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # One salt per bit of a positive long, so that a plain aggregate can gather the salts of a group.
-_SALTS = 63
+# The column ``salts`` is one such word, or a struct of several.
+_SALTS_PER_WORD = 63
+_MAX_WORDS = 32
 
 
 def salts_of(spread_by: Column | str, among: Column | None = None) -> Column:
     """Aggregate: the column ``salts`` that ``join_salted`` needs, optionally of some rows only."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
-    return F.bit_or(bit if among is None else F.when(among, bit)).alias("salts")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by, words=1))
+    bit, words = bit if among is None else F.when(among, bit), _words()
+    if words == 1:
+        return _gathered([bit])
+    word = F.floor(_salt(spread_by, words) / _SALTS_PER_WORD)
+    return _gathered([bit * (word == number).cast("long") for number in range(words)])
+
+
+def merged_salts() -> Column:
+    """Aggregate: the ``salts`` of a group, from the ``salts_of`` its parts."""
+    words = [F.col(f"salts.word_{number}") for number in range(_words())]
+    return _gathered(words if len(words) > 1 else [F.col("salts")])
 
 
 def join_salted(
@@ -29,12 +45,11 @@ def join_salted(
     how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` to ``figures``, which has one row per key and the ``salts_of`` those rows."""
-    only_salt = F.array(F.bit_count(F.col("salts") - 1))
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    candidates = F.when(F.bit_count("salts") == 1, only_salt).otherwise(every_salt)
-    copies = figures.withColumn("salt", F.explode(candidates))
-    needed = copies.where(F.bit_get("salts", "salt") == 1).drop("salts")
-    return rows.withColumn("salt", _salt(spread_by)).join(needed, [*keys, "salt"], how).drop("salt")
+    kind = figures.schema["salts"].dataType
+    words = len(kind) if isinstance(kind, StructType) else 1
+    copies = _copy_per_bit(figures) if words == 1 else _copy_per_word_and_bit(figures)
+    salted = rows.withColumn("salt", _salt(spread_by, words))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_aggregates(
@@ -66,5 +81,33 @@ def look_up(
     return join_salted(rows, wanted.join(table, list(keys)), keys, spread_by, how)
 
 
-def _salt(spread_by: Column | str) -> Column:
-    return F.pmod(F.hash(spread_by), F.lit(_SALTS))
+def _words() -> int:
+    partitions = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions // (3 * _SALTS_PER_WORD), 1), _MAX_WORDS)
+
+
+def _salt(spread_by: Column | str, words: int) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(words * _SALTS_PER_WORD))
+
+
+def _gathered(words: Sequence[Column]) -> Column:
+    first = F.bit_or(words[0])
+    if len(words) == 1:
+        return first.alias("salts")
+    fields = (F.bit_or(word).alias(f"word_{number}") for number, word in enumerate(words))
+    return F.when(first.isNotNull(), F.struct(*fields)).alias("salts")
+
+
+def _copy_per_bit(figures: DataFrame) -> DataFrame:
+    only_salt = F.array(F.bit_count(F.col("salts") - 1))
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS_PER_WORD - 1))
+    candidates = F.when(F.bit_count("salts") == 1, only_salt).otherwise(every_salt)
+    copies = figures.withColumn("salt", F.explode(candidates))
+    return copies.where(F.bit_get("salts", "salt") == 1).drop("salts")
+
+
+def _copy_per_word_and_bit(figures: DataFrame) -> DataFrame:
+    words = F.posexplode(F.array("salts.*")).alias("salt_word", "salt_bits")
+    by_word = figures.select("*", words).drop("salts").withColumnRenamed("salt_bits", "salts")
+    salt = F.col("salt_word") * _SALTS_PER_WORD + F.col("salt")
+    return _copy_per_bit(by_word.where("salts != 0")).withColumn("salt", salt).drop("salt_word")

@@ -7,11 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.clock import DAY, HOUR, period_number, to_seconds
+from fleetlog.operators import salting
 from fleetlog.operators.ranking import rank_values
-from fleetlog.operators.salting import look_up, with_group_aggregates
+from fleetlog.operators.salting import look_up, merged_salts, salts_of, with_group_aggregates
 from fleetlog.operators.search import search_with_context
 from fleetlog.operators.sequences import latest_before, with_neighbours, with_sliding
-from tests.support import at, bag, event, frame
+from fleetlog.queries import estimates, fleet, fleet_sql, security, security_sql
+from tests.support import assert_matches_sql, at, bag, event, frame
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,41 @@ def test_a_group_with_a_third_of_all_rows_is_spread_over_many_tasks(spark, confi
     assert per_task.agg(F.max("count")).first()[0] < 7_000
 
 
+def test_more_partitions_give_a_hot_key_more_salts_and_a_small_key_none(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, 1, 2).withColumn("key", key)
+    parts = rows.groupBy("key", F.col("id") % 7).agg(salts_of("id", among=F.col("id") != 1))
+    figures = parts.groupBy("key").agg(merged_salts())
+    counted = F.aggregate(F.array("salts.*"), F.lit(0), lambda n, word: n + F.bit_count(word))
+    assert bag(figures.select(counted)) == {(315,): 1, (1,): 19_999, (None,): 1}
+
+    configure("spark.sql.shuffle.partitions", 8)
+    joined = salting.join_salted(rows, figures, ["key"], "id")
+    assert bag(joined.select("id")) == bag((n,) for n in range(30_000) if n != 1)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (security.login_after_failures, security_sql.LOGIN_AFTER_FAILURES),
+        (security.privileged_command_trail, security_sql.PRIVILEGED_COMMAND_TRAIL),
+        (fleet.error_share_against_peers, fleet_sql.ERROR_SHARE_AGAINST_PEERS),
+        (fleet.error_process_pairs, fleet_sql.ERROR_PROCESS_PAIRS),
+    ],
+    ids=["logins", "commands", "peers", "pairs"],
+)
+def test_queries_match_sql_with_many_salts(spark, awkward, monkeypatch, query, sql):
+    monkeypatch.setattr(salting, "_words", lambda: 3)
+    assert assert_matches_sql(query(spark, awkward), sql, awkward)
+
+
+def test_templates_are_the_same_with_many_salts(spark, awkward, monkeypatch):
+    expected = bag(estimates.learned_message_templates(spark, awkward))
+    monkeypatch.setattr(salting, "_words", lambda: 3)
+    assert bag(estimates.learned_message_templates(spark, awkward)) == expected
+
+
 @pytest.mark.parametrize("context", [0, 3])
 def test_search_finds_neighbours_within_a_flood_in_one_second(spark, configure, context):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
