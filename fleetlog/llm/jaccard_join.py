@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetlog.llm import tasks
 from fleetlog.llm.parity_sketch import Bands, ShingleSets, spanning_links
 from fleetlog.operators.graphs import connected_components
-from fleetlog.operators.salting import join_salted, salts_of, with_group_aggregates
+from fleetlog.operators.salting import join_salted, merged_salts, salts_of, with_group_aggregates
 from fleetlog.sources import scratch
 
 # Every set weighs this many shingles more than it has, which also bounds the sets in a tile.
@@ -209,7 +209,7 @@ def _linked(
             F.max(F.struct("weight", "label"))["label"].alias("core"),
             chunks(F.max("weight")).alias("inner"),
             chunks(F.sum("weight") - F.max("weight")).alias("outer"),
-            F.bit_or("salts").alias("salts"),
+            merged_salts(),
         )
         .where(F.col("outer") > 0)
     )
