@@ -51,3 +51,28 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     spelled = tasks.with_computed(rows, F.col("token_ids"), decode, "decoded BINARY")
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
+def encode_with_spans(docs: DataFrame, bpe: ByteBPE, match_special: bool = True) -> DataFrame:
+    """Like ``encode_texts``, and add or replace ``token_starts`` and ``token_ends`` as well.
+
+    They place each token in its text, in code points from 0 and without the end, so that spans of
+    text can be turned into masks. Tokens that share the bytes of a character all span it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+
+    def encode(texts: pa.Array) -> tasks.Columns:
+        tokens = shared.value.encode(texts, match_special)
+        data, offsets = arrays.flatten(texts)
+        begun = arrays.offsets_of(data & 0xC0 != 0x80)
+        edges = arrays.offsets_of(shared.value.lengths[tokens.ids])
+        origins = np.repeat(begun[offsets[:-1]], tokens.counts)
+        columns = {
+            "token_ids": tokens.ids,
+            "token_starts": begun[edges[:-1] + 1] - 1 - origins,
+            "token_ends": begun[edges[1:]] - origins,
+        }
+        return {name: arrays.list_array(own, tokens.offsets) for name, own in columns.items()}
+
+    schema = "token_ids ARRAY<INT>, token_starts ARRAY<INT>, token_ends ARRAY<INT>"
+    return tasks.annotate(docs, F.make_valid_utf8("text"), encode, schema)

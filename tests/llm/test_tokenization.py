@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.llm import arrays, queries, recipes, tokens
 from fleetlog.llm.bpe import ByteBPE
-from fleetlog.llm.tokenization import decode_tokens, encode_texts
+from fleetlog.llm.tokenization import decode_tokens, encode_texts, encode_with_spans
 from tests.llm.support import ODD_TEXTS, digest, documents, prose, table_rows, with_clashes
 from tests.support import bag, physical_plan
 
@@ -109,6 +109,17 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, bpe, library):
     assert decode_tokens(encode_texts(documents(spark, []), bpe), bpe).collect() == []
 
 
+def test_spans_are_those_of_the_library(spark, bpe, library):
+    random = Random(2)
+    texts = [*ODD_TEXTS, *("".join(random.choices(PARTS, k=size)) for size in range(200))]
+    docs = with_clashes(documents(spark, enumerate(texts)), "token_starts")
+    spans = F.arrays_zip("token_starts", "token_ends")
+    expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert bag(encode_with_spans(docs, bpe).select("doc_id", "token_ids", spans)) == bag(
+        (number, own.ids, own.offsets) for number, own in enumerate(expected)
+    )
+
+
 def test_special_strings_can_be_plain_text_and_broken_bytes_are_replaced(spark, bpe):
     # The byte FF is made up for the test; it is not UTF-8.
     docs = spark.range(1).select(F.lit(END.encode() + b"\xff").cast("string").alias("text"))
