@@ -56,6 +56,12 @@ class TokenAlignment:
         row_id = F.monotonically_increasing_id().alias("row_id")
         self._encoded = scratch.materialize(encoded.select(row_id, "doc_id", "a", "b"))
 
+    def tokens(self) -> DataFrame:
+        """Per document: ``a_ids`` and ``b_ids``, which the positions of all links refer to."""
+        unpack = partial(_as_lists, self._tokenizers)
+        schema = f"{_KEY}, a_ids ARRAY<INT>, b_ids ARRAY<INT>"
+        return tasks.map_slices(self._encoded, partial(map, unpack), schema)
+
     def overlap_links(self) -> DataFrame:
         """One row per pair of tokens that share ``n_bytes``, with positions from 0, and ids."""
         return self._map(_Slice.overlap_links, f"{_LINK}, n_bytes INT")
@@ -156,6 +162,12 @@ def _unpacked(packed: pa.Array, tokenizer: Tokenizer) -> Tokens:
     return Tokens(data.view(id_type).astype(np.int64), offsets // id_type.itemsize)
 
 
+def _as_lists(tokenizers: Broadcast, part: pa.RecordBatch) -> tasks.Columns:
+    sides = zip("ab", tokenizers.value, strict=True)
+    ids = {f"{side}_ids": arrays.list_array(*_unpacked(part[side], own)) for side, own in sides}
+    return {"row_id": part["row_id"], "doc_id": part["doc_id"]} | ids
+
+
 def _count_pairs(parts: Iterator["_Slice"]) -> Iterator[tasks.Columns]:
     """Add up within the task, so that a pair leaves it once for millions of links."""
     while batch := [part.pairs() for part in islice(parts, _SLICES_COUNTED_AT_ONCE)]:

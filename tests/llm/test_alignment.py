@@ -12,11 +12,13 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fleetlog.llm import arrays, queries, recipes
 from fleetlog.llm.alignment import TokenAlignment
 from fleetlog.llm.csr import Csr
+from fleetlog.llm.token_values import transfer_values
 from tests.llm.support import ODD_TEXTS, digest, documents, prose, table_rows, with_clashes
 from tests.support import bag
 
@@ -137,6 +139,35 @@ def test_agreement_is_the_same_however_many_pairs_are_broadcast(aligned, max_bro
     assert bag(aligned.agreement(max_broadcast).drop("row_id")) == bag(expected)
 
 
+@pytest.mark.parametrize("how", ["share", "mean"])
+def test_values_cross_over_as_they_would_byte_by_byte(aligned, pieces, how):
+    bpe = recipes.byte_tokenizer()
+    scored = aligned.tokens().withColumn("a_values", F.transform("a_ids", lambda n: -n / 7))
+    rows = transfer_values(with_clashes(scored, "b_values"), bpe, pieces, how).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(TEXTS)))
+    for row in rows:
+        walk = Walk(TEXTS[row.doc_id])
+        assert (row.a_ids, row.b_ids, row.result) == (walk.a, walk.b, "mine")
+        expected = np.zeros(len(walk.b))
+        for (i, j), shared in walk.overlaps.items():
+            length = bpe.lengths[walk.a[i]] if how == "share" else pieces.lengths[walk.b[j]]
+            expected[j] += -walk.a[i] / 7 * shared / length
+        np.testing.assert_allclose(row.b_values, expected)
+        assert how == "mean" or sum(row.b_values) == pytest.approx(sum(row.a_values))
+
+
+def test_rows_that_do_not_line_up_get_no_values(spark, pieces):
+    (a,), (b,), other = Walk("the").a, Walk("the").b, Walk("and").b
+    odd = [(None, [b], [1.0]), ([a], None, [1.0]), ([a], [b], None), ([a], [b], [1.0, 2.0])]
+    odd += [([a], other, [1.0]), ([None], [b], [1.0]), ([a], [10**6], [1.0]), (None, [], [])]
+    sound = [([], [], []), ([a, a], [b, b], [None, 3.0])]
+    schema = "a_ids ARRAY<INT>, b_ids ARRAY<INT>, a_values ARRAY<FLOAT>"
+    rows, bpe = spark.createDataFrame([*odd, *sound], schema).coalesce(2), recipes.byte_tokenizer()
+    found = [row.b_values for row in transfer_values(rows, bpe, pieces).collect()]
+    np.testing.assert_equal(found, [*[None] * len(odd), [], [np.nan, 3.0]])
+    assert transfer_values(rows.limit(0), bpe, pieces).collect() == []
+
+
 def test_repeated_rows_count_each_time_ties_are_all_best_and_tables_may_be_empty(spark, pieces):
     bpe = recipes.byte_tokenizer()
     twice = TokenAlignment(documents(spark, [(None, "é"), (None, "é"), (1, "😀")]), bpe, pieces)
