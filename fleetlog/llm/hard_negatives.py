@@ -17,6 +17,7 @@ from fleetlog.llm import tasks
 from fleetlog.llm.bond import ANY_SCORE, VerticalScan
 from fleetlog.llm.grid import Vectors, search_in_blocks
 from fleetlog.operators.ranking import Ranking
+from fleetlog.operators.salting import look_up
 from fleetlog.sources import scratch
 
 _POSITIVES = "anchor_id BIGINT, positive_id BIGINT, positive_score BIGINT"
@@ -63,15 +64,57 @@ def mine_hard_negatives(
             .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
         )
         paired = workspace.save(anchors.join(tasks.never_broadcast(windows), "vec_id"))
+        return _triples(paired, candidates, positives, negatives, percent_range, block_values)
 
-        search, results = partial(_other_labels, negatives, percent_range), positives * negatives
-        found = search_in_blocks(paired, candidates, search, _NEGATIVES, block_values, results)
-        pair = ["anchor_id", "positive_id"]
-        ranked = Ranking(("negative_score",), ("negative_id",)).numbered(found, negatives, pair)
-        rank = F.col("position").alias("rank")
-        return scratch.materialize(
-            ranked.select(*pair, rank, "negative_id", "positive_score", "negative_score")
-        )
+
+def negatives_for_pairs(
+    vectors: DataFrame,
+    pairs: DataFrame,
+    negatives: int = 10,
+    percent_range: tuple[int, int] = (30, 90),
+    scale: float = 256,
+    block_values: int = 1 << 21,
+) -> DataFrame:
+    """Like ``mine_hard_negatives``, for known ``pairs`` of ``anchor_id`` and ``positive_id``.
+
+    A repeated pair counts once. One gives no rows unless it names two different rows that take
+    part and agree in label and length. Each pair is searched for itself, so an anchor or positive
+    that is in a third of them crowds no task.
+    """
+    if negatives < 1:
+        raise ValueError("negatives must be at least 1")
+    ids = pairs.select(*(F.col(name).cast("long") for name in ("anchor_id", "positive_id")))
+    wanted = ids.toDF("vec_id", "positive_id").where("vec_id != positive_id").distinct()
+    products = F.zip_with("embedding", "partner", lambda own, other: own * other)
+    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, term: total + term)
+    window = F.array(F.struct("positive_id", score.alias("positive_score"))).alias("positives")
+    with scratch.Workspace() as workspace:
+        table = workspace.save(_quantised(vectors, F.lit(False), scale).drop("is_anchor"))
+        anchors = workspace.save(look_up(workspace.save(wanted), table, ["vec_id"], "positive_id"))
+        partners = table.toDF("positive_id", "partner_label", "partner")
+        both = look_up(anchors, partners, ["positive_id"], "vec_id")
+        alike = both.where("label = partner_label AND size(embedding) = size(partner)")
+        paired = workspace.save(alike.select(*table.columns, window))
+        return _triples(paired, table, 1, negatives, percent_range, block_values)
+
+
+def _triples(
+    paired: DataFrame,
+    candidates: DataFrame,
+    positives: int,
+    negatives: int,
+    percent_range: tuple[int, int],
+    block_values: int,
+) -> DataFrame:
+    """The ranked negatives of anchors that each carry so many ``positives`` at most."""
+    search, results = partial(_other_labels, negatives, percent_range), positives * negatives
+    found = search_in_blocks(paired, candidates, search, _NEGATIVES, block_values, results)
+    pair = ["anchor_id", "positive_id"]
+    ranked = Ranking(("negative_score",), ("negative_id",)).numbered(found, negatives, pair)
+    rank = F.col("position").alias("rank")
+    return scratch.materialize(
+        ranked.select(*pair, rank, "negative_id", "positive_score", "negative_score")
+    )
 
 
 def _quantised(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame:

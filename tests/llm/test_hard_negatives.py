@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.llm.bond import ANY_SCORE, VerticalScan
-from fleetlog.llm.hard_negatives import mine_hard_negatives
+from fleetlog.llm.hard_negatives import mine_hard_negatives, negatives_for_pairs
 from tests.llm.support import with_clashes
 from tests.support import bag
 
@@ -88,5 +88,18 @@ def test_odd_rows_take_no_part_and_windows_include_their_ends(spark):
     ]
 
 
+def test_known_pairs_with_a_hot_anchor_and_odd_ones_match_brute_force(spark):
+    random = np.random.default_rng(2)
+    rows = [(n, (random.integers(-3, 4, 12) / 100).tolist(), n % 3) for n in range(300)]
+    sound = [*((0, n) for n in range(3, 300, 3)), *((n, 1) for n in range(4, 100, 3))]
+    odd = [(0, 3), (0, 0), (0, 1), (0, None), (None, 3), (0, 999), (0, 300), (301, 0)]
+    table = vectors(spark, [*rows, (300, [1.0], 0), (301, None, 0)])
+    pairs = spark.createDataFrame([*sound, *odd], "anchor_id INT, positive_id INT").coalesce(2)
+    mined = negatives_for_pairs(table, with_clashes(pairs, "vec_id", "label"), 4, block_values=3000)
+    every = all_triples(rows, {anchor for anchor, _ in sound}, len(rows), 4)
+    assert bag(mined) == bag(triple for triple in every if triple[:2] in sound) != bag([])
+    assert negatives_for_pairs(table, pairs.limit(0)).collect() == []
+
+
 def test_an_empty_table(spark):
     assert mine_hard_negatives(vectors(spark, []), F.lit(True)).collect() == []
