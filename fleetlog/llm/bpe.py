@@ -67,7 +67,7 @@ class ByteBPE(Tokenizer):
         """Read a local JSON file of the tokenizers library, without its truncation and padding."""
         spec = json.loads(Path(path).read_bytes())
         _check_supported(spec, path)
-        byte_of = _byte_of_letter()
+        byte_of = byte_of_letter()
 
         def spelled(token: str) -> bytes:
             return token.translate(byte_of).encode("latin-1")
@@ -254,7 +254,7 @@ def _trie(tokens: Mapping[bytes, int]) -> tuple[arrays.IntMap, np.ndarray]:
     return children, np.array([*(tokens.get(prefix, -1) for prefix in nodes), -1], np.int32)
 
 
-def _byte_of_letter() -> dict[int, int]:
+def byte_of_letter() -> dict[int, int]:
     """Files spell a visible Latin-1 byte as itself, and the others, in order, from U+0100 on."""
     invisible = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
     return dict(enumerate(invisible, 0x100))

@@ -48,6 +48,12 @@ def word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return by_byte
 
 
+def numeral_starts(data: np.ndarray) -> np.ndarray:
+    """The offset of every character of valid UTF-8 that counts as a number."""
+    points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+    return np.flatnonzero(data & 0xC0 != 0x80)[_classes(points) == _NUMBER]
+
+
 def _classes(points: np.ndarray) -> np.ndarray:
     known = _known_classes()
     for point in np.unique(points[known[points] == _UNASKED]).tolist():

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from fleetlog.llm import arrays, tasks
 from fleetlog.llm.bpe import ByteBPE
 from fleetlog.llm.tokens import Tokenizer, Tokens
+from fleetlog.llm.word_end_bpe import WordEndBPE
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBPE, match_special: bool = True) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, bpe: ByteBPE | WordEndBPE, match_special: bool = True
+) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``. No special token is added to it.
 
     The string of a special token becomes that token, or without ``match_special`` is plain text.
@@ -59,6 +62,8 @@ def encode_with_spans(docs: DataFrame, bpe: ByteBPE, match_special: bool = True)
     They place each token in its text, in code points from 0 and without the end, so that spans of
     text can be turned into masks. Tokens that share the bytes of a character all span it.
     """
+    if not isinstance(bpe, ByteBPE):
+        raise ValueError("spans need a tokenizer that keeps the bytes of its texts")
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     def encode(texts: pa.Array) -> tasks.Columns:
