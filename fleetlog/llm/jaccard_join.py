@@ -52,8 +52,7 @@ def jaccard_components(
     )
     with scratch.Workspace() as workspace:
         settled = workspace.save(_without_partners(texts, shingle_words, bands))
-        unsettled = texts.join(tasks.never_broadcast(settled), "doc_id", "anti")
-        others = workspace.save(_with_sets(unsettled, shingle_words))
+        others = workspace.save(_with_sets(_unsettled(texts, settled, workspace), shingle_words))
         sets = workspace.save(
             others.where("n_shingles > 0")
             .groupBy("digest", "n_shingles", "shingles")
@@ -124,6 +123,13 @@ def _without_partners(texts: DataFrame, shingle_words: int, bands: Bands) -> Dat
     return tasks.map_slices(counted, settle, "doc_id BIGINT, n_shingles BIGINT")
 
 
+def _unsettled(texts: DataFrame, settled: DataFrame, workspace: scratch.Workspace) -> DataFrame:
+    """The texts that may have a partner. Ids are compared first, so that the others stay put."""
+    ids = texts.select("doc_id", F.lit(True).alias("is_open")).distinct()
+    open_ids = workspace.save(ids.join(tasks.never_broadcast(settled), "doc_id", "anti"))
+    return tasks.attach_to_few(texts, open_ids, {"doc_id": F.col("doc_id")}).where("is_open")
+
+
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(part: pa.Array) -> tasks.Columns:
         sets = ShingleSets.of_texts(part, shingle_words)
