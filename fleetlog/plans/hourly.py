@@ -54,7 +54,8 @@ def run_hourly(
         files = LogFiles(spark, log_paths)
         options = {"year": year, "by": "path", "merge_rotated": merge_rotated}
         load = files.feed(partial(load_lines, table=table, order=FILE_ORDER, **options))
-        inserted, outcomes = load.inserted, file_outcomes(files, load.groups, expected)
+        inserted = load.inserted
+        outcomes = file_outcomes(files.listing, load.groups, files.missing, expected)
 
     headlines = spark.range(1).select()
     if mode is not Mode.LOAD_ONLY:

@@ -1,13 +1,14 @@
 """What every file gave in every scheduled run, so that one which stops parsing is noticed."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.sources.event_table import EventTable
-from fleetlog.sources.log_files import LogFiles, uri_decoded
+from fleetlog.sources.log_files import uri_decoded
 from fleetlog.sources.report_store import ReportStore
 
 logger = logging.getLogger(__name__)
@@ -16,21 +17,25 @@ _COUNTS = ("inserted", "duplicates", "unparsed")
 
 
 def file_outcomes(
-    files: LogFiles, counts: DataFrame, expected: DataFrame | None = None
+    listed: DataFrame,
+    counts: DataFrame,
+    missing: Sequence[str] = (),
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """The ``location``, ``state`` and counts of each file, given the ``counts`` per ``path``.
 
+    ``listed`` has the ``path`` of the files that were found, and ``missing`` names the others.
     ``expected`` lists by absolute ``location`` the files that should lie in the folders, so that an
     absent one is reported as missing. Its other columns are passed on.
     """
     found = (
-        files.listing.select("path")
+        listed.select("path")
         .unionByName(counts, allowMissingColumns=True)
         .groupBy(_without_scheme(uri_decoded(F.col("path"))))
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )
-    missing = F.explode(F.lit(files.missing).cast("ARRAY<STRING>")).alias("location")
-    asked = counts.sparkSession.range(0, 1, 1, 1).select(missing)
+    absent = F.explode(F.lit(list(missing)).cast("ARRAY<STRING>")).alias("location")
+    asked = counts.sparkSession.range(0, 1, 1, 1).select(absent)
     if expected is not None:
         asked = expected.unionByName(asked, allowMissingColumns=True)
     state = (
@@ -48,6 +53,13 @@ def file_outcomes(
     )
 
 
+def warn_of_trouble(outcomes: DataFrame) -> None:
+    """Say how many files were missing and how many didn't parse, and name one of each."""
+    troubled = outcomes.where(F.col("state").isin("missing", "nothing parsed")).groupBy("state")
+    for state, count, example in troubled.agg(F.count("*"), F.min("location")).collect():
+        logger.warning("%s: %d files, such as %s", state, count, example)
+
+
 class RunLog:
     """The records of the runs that loaded an event table, each under its time stamp."""
 
@@ -57,10 +69,7 @@ class RunLog:
     def record(self, outcomes: DataFrame, generated_at: datetime, page_path: str | None) -> None:
         """Store a run's ``file_outcomes``, and warn of files that were missing or didn't parse."""
         with_page = outcomes.withColumn("page_path", F.lit(page_path).cast("string"))
-        stored = self._store.write_snapshot(with_page, generated_at)
-        troubled = stored.where(F.col("state").isin("missing", "nothing parsed")).groupBy("state")
-        for state, count, example in troubled.agg(F.count("*"), F.min("location")).collect():
-            logger.warning("%s: %d files, such as %s", state, count, example)
+        warn_of_trouble(self._store.write_snapshot(with_page, generated_at))
 
     def read(self) -> DataFrame:
         """One row per run and file."""
