@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog.sources import scratch
-from fleetlog.sources.tables import read_table, stream_events
+from fleetlog.sources.tables import read_events, read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
 from fleetlog.streaming.history import NoiseHistory
+from fleetlog.streaming.replay import last_midnights, replay_loads
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
 from fleetlog.streaming.volume import HourlyVolume, NoiseMonitor, SilentHosts
 
@@ -22,6 +23,17 @@ def stream_noise_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return view.catch_up(stream_events(spark, sf_dir))
 
 
+def stream_noise_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The noise alerts raised, changed and withdrawn by runs at the last three midnights.
+
+    The first run gets all that had been loaded by then, and the others one more day's loads each.
+    """
+    events = read_events(spark, sf_dir).select("host", "ts", "severity", "ingested_at")
+    view = NoiseHistory(spark, scratch.new_folder(spark))
+    replay_loads(view, events, last_midnights(events, 3))
+    return view.alerts()
+
+
 def stream_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fleet's hourly counts, kept current as events arrive."""
     view = HourlyVolume(spark, scratch.new_folder(spark))

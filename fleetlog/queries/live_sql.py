@@ -1,8 +1,32 @@
 """The final results of ``fleetlog.queries.live`` in DuckDB SQL."""
 
+from fleetlog.queries.noise_sql import NOISE_HISTORY_BY_HOST
 from fleetlog.queries.security_sql import REMOTE_FAILURES, bursts
 from fleetlog.queries.services_sql import MEMORY_KILLS, SERVICE_SIGNALS
 
+# What a run knew of a machine is scored as if it were a machine of its own.
+NOISE_ALERT_CHANGES = f"""
+WITH runs AS (
+    SELECT batch_id, last_day + (batch_id - 1)::INT AS run_at
+    FROM (SELECT max(ingested_at)::DATE AS last_day FROM log_events), range(3) AS batches(batch_id)
+), seen AS MATERIALIZED (
+    SELECT struct_pack(batch_id, host) AS series, ts
+    FROM log_events JOIN runs ON ingested_at < run_at
+), scores AS (
+    SELECT unnest(host), hour, verdict, latest_count, z_score
+    FROM (WITH log_events AS (SELECT series AS host, ts FROM seen) FROM ({NOISE_HISTORY_BY_HOST}))
+), compared AS (
+    SELECT *, lag(verdict) OVER (PARTITION BY host, hour ORDER BY batch_id) AS earlier_verdict,
+           nullif(earlier_verdict, 'normal range') AS was, nullif(verdict, 'normal range') AS alert
+    FROM scores
+)
+SELECT batch_id, host, hour,
+       CASE WHEN was IS NULL THEN 'raised' WHEN alert IS NULL THEN 'withdrew' ELSE 'changed'
+       END AS change,
+       earlier_verdict, verdict, latest_count, z_score
+FROM compared WHERE was IS DISTINCT FROM alert
+"""
+
 FAILED_LOGIN_ALERTS = f"""
 SELECT address, window_start, window_start + INTERVAL 10 MINUTES AS window_end,
        count(*) AS attempts, min(ts) AS first, max(ts) AS last
