@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +13,28 @@ from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.state_table import StateTable
 
 
-def refresh_findings(table: EventTable, location: str, by: Sequence[str] = ()) -> Findings:
+def refresh_findings(
+    table: EventTable,
+    location: str,
+    by: Sequence[str] = (),
+    first: date = date.min,
+    last: date = date.max,
+) -> Findings:
     """Bring the findings stored per ``event_date`` up to date, and return them as read back.
 
     Each date's findings carry the version of the event files that they came from, and only dates
     whose files have changed since are read. It doesn't matter what changed them: a load, a stream,
     retagging or a stopped job. A date's findings are replaced whole and in one step, so a refresh
     that is repeated counts nothing twice. Use one ``location`` for each ``by``.
+
+    Dates before ``first`` or after ``last`` are neither refreshed, opened nor returned.
     """
     snapshot, keys = table.snapshot(), ["event_date", *by]
     schema = _packed(Findings.planned(snapshot.events.limit(0), keys)).schema.toDDL()
     store = StateTable(table.spark, location, f"{schema}, version STRING", dated_by="event_date")
 
-    versions = snapshot.versions_by_date()
+    every_date = snapshot.versions_by_date().items()
+    versions = {day: version for day, version in every_date if first <= day <= last}
     stored = dict(store.read(versions).select("event_date", "version").distinct().collect())
     stale = {day: version for day, version in versions.items() if stored.get(day) != version}
     if stale:

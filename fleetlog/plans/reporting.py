@@ -1,7 +1,7 @@
 """Building, storing and publishing reports."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,16 @@ class ReportSite:
         self.pages = f"{location}/pages"
         self._findings = f"{location}/findings"
 
-    def findings(self, table: EventTable, per_host: bool = False) -> Findings:
+    def findings(
+        self,
+        table: EventTable,
+        per_host: bool = False,
+        first: date = date.min,
+        last: date = date.max,
+    ) -> Findings:
         """The stored findings of each date, and if asked of each machine, brought up to date."""
         name, by = ("hosts", ["host"]) if per_host else ("fleet", [])
-        return refresh_findings(table, f"{self._findings}/{name}", by)
+        return refresh_findings(table, f"{self._findings}/{name}", by, first, last)
 
     def update(
         self, table: EventTable, generated_at: datetime, per_host: bool = False

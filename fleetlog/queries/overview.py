@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.operators import overview, report
 from fleetlog.operators.dedup import LINE_ORDER
-from fleetlog.plans import recent
+from fleetlog.plans import periods, recent
 from fleetlog.plans.findings import daily_overview
 from fleetlog.plans.ingest import load_lines
 from fleetlog.plans.reporting import ReportSite
@@ -112,6 +112,15 @@ def incremental_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_overview(findings, earlier)
 
 
+def weekly_site_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A report for every site and week from the stored findings, against the week before."""
+    site = ReportSite(spark, scratch.new_folder(spark))
+    findings = site.findings(import_events(spark, sf_dir), per_host=True)
+    placed = periods.with_attributes(findings, read_table(spark, sf_dir, "fleet_hosts"), ["site"])
+    reports = scratch.materialize(periods.period_reports(placed, "week", ["site"]))
+    return periods.period_overview(reports, "week", ["site"])
+
+
 def report_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the reports of the last three hourly runs, and list them as read back.
 

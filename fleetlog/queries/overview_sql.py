@@ -158,3 +158,19 @@ FROM counts LEFT JOIN (
     FROM ({HOST_REPORTS})
 ) ON scope = host
 """
+
+# Each week of a site is reported on as if it were one machine.
+WEEKLY_SITE_REPORTS = f"""
+WITH scoped AS MATERIALIZED (
+    SELECT site, date_trunc('week', ts)::DATE AS period, ts, host, process, severity,
+           dense_rank() OVER (ORDER BY site, period) AS scope
+    FROM log_events LEFT JOIN fleet_hosts USING (host)
+)
+SELECT site, period, status, total, errors, hosts, processes, worst_hour, noisiest_process, verdict,
+       if(lag(period) OVER weeks = period - 7, lag(errors) OVER weeks, 0) AS errors_before
+FROM (SELECT scope, site, period, count(DISTINCT host) AS hosts FROM scoped GROUP BY ALL) JOIN (
+    WITH log_events AS (SELECT ts, scope AS host, process, severity FROM scoped)
+    FROM ({HOST_REPORTS})
+) ON scope = host
+WINDOW weeks AS (PARTITION BY site ORDER BY period)
+"""
