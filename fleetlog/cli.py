@@ -5,14 +5,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog import queries
-from fleetlog.plans import export, maintenance
+from fleetlog.operators.parsing import Year
+from fleetlog.plans import export, maintenance, periods
 from fleetlog.plans.hourly import Mode, run_hourly
-from fleetlog.plans.ingest import backfill_files
+from fleetlog.plans.ingest import backfill_files, year_of_last_write
 from fleetlog.plans.reporting import ReportSite
 from fleetlog.plans.run_log import RunLog
 from fleetlog.session import session_builder
@@ -21,6 +23,7 @@ from fleetlog.sources.event_table import EventTable
 from fleetlog.sources.state_table import superseded_under
 from fleetlog.sources.tables import read_table, stream_events
 from fleetlog.streaming.alerts import ErrorBursts, FailedLoginAlerts
+from fleetlog.streaming.batch_log import BatchLog
 from fleetlog.streaming.history import NoiseHistory
 from fleetlog.streaming.ingest import LogTail, ingest_stream
 from fleetlog.streaming.services import MemoryKillRecovery, ServiceState
@@ -62,9 +65,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new log lines, then store the report and publish its page."""
-    passed_on = ("mode", "quiet", "per_host", "year", "merge_rotated")
+    passed_on = ("mode", "quiet", "per_host", "merge_rotated")
     options = {name: getattr(args, name) for name in passed_on}
-    run_hourly(spark, args.logs, args.table, args.reports, **options)
+    run_hourly(spark, args.logs, args.table, args.reports, year=_year(args), **options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,8 +79,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that land in a folder."""
     table = EventTable(spark, args.table)
     options = dict(ignore=args.ignore, settle_seconds=args.settle, merge_rotated=args.merge_rotated)
-    query = ingest_stream(args.landing, table, args.checkpoint, args.year, args.every, **options)
-    query.awaitTermination()
+    options |= dict(year=_year(args), every=args.every, record=args.record)
+    ingest_stream(args.landing, table, args.checkpoint, **options).awaitTermination()
+
+
+def _year(args: argparse.Namespace) -> Year:
+    return year_of_last_write() if args.year_from_files else args.year
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,12 +128,48 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
         report = site.fleet.latest_snapshot()
     else:
         report = site.hosts.host_report(args.host)
-    found = report.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()
+    found = _as_json(report).first()
     if found is None:
         raise ValueError(f"the latest reports include none for {args.host}")
     print(found[0])
 
 
+def _period(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the report on a span of dates as JSON, or an overview of its weeks or months."""
+    if args.first > args.last:
+        raise ValueError("--first lies after --last")
+    site, table = ReportSite(spark, args.reports), EventTable(spark, args.table)
+    findings = site.findings(table, args.per_host, args.first, args.last)
+    if args.per is None:
+        print(_as_json(findings.report()).first()[0])
+        return
+    by = ["host"] if args.per_host else []
+    overview = periods.period_overview(periods.period_reports(findings, args.per, by), args.per, by)
+    overview.orderBy(overview.period.desc(), *by).show(args.rows, truncate=False)
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the alerts that a noise-history view raised, changed or withdrew, as lines of JSON."""
+    if not storage.exists(spark, args.view):
+        raise FileNotFoundError(f"no view at {args.view}")
+    alerts = NoiseHistory(spark, args.view).alerts(args.after).orderBy("batch_id", "host", "hour")
+    for (line,) in _as_json(alerts).toLocalIterator():
+        print(line)
+
+
+def _as_json(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+
+
+def _followed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what each file gave to follow --record, those that stopped parsing first."""
+    if not storage.exists(spark, args.checkpoint):
+        raise FileNotFoundError(f"no checkpoint at {args.checkpoint}")
+    files = BatchLog(spark, args.checkpoint).by_file()
+    worst_first = files.stopped_parsing.desc(), files.unparsed.desc(), "location"
+    files.orderBy(*worst_first).show(args.rows, truncate=False)
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what each file gave in the latest run, those with most unparsed lines first."""
     record = RunLog(EventTable(spark, args.table)).latest().drop("page_path")
@@ -177,7 +220,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, table=table, reports=reports)
     run.add_argument("--logs", default=[], **logs)
-    run.add_argument("--year", **year)
     run.add_argument("--per-host", action="store_true", help="also report on every machine")
     stages = run.add_mutually_exclusive_group()
     for mode in (Mode.LOAD_ONLY, Mode.REPORT_ONLY):
@@ -191,10 +233,15 @@ def _parser() -> argparse.ArgumentParser:
         "follow", _follow, table=table, landing="where files arrive", checkpoint="progress so far"
     )
     follow.add_argument("--settle", type=float, default=0, help="seconds a file must lie still")
+    follow.add_argument("--record", action="store_true", help="keep what each file gave")
+    for load in (run, follow):
+        dating = load.add_mutually_exclusive_group()
+        dating.add_argument("--year", **year)
+        dating.add_argument("--year-from-files", action="store_true", help="go by last writes")
     tail = command("tail", _tail, table=table, checkpoint="positions, and the lines read so far")
     tail.add_argument("--logs", required=True, **logs | {"help": "log files or folders"})
+    tail.add_argument("--year", **year)
     for stream in (follow, tail):
-        stream.add_argument("--year", **year)
         stream.add_argument("--every", **every)
         stream.add_argument("--ignore", default="", metavar="REGEX", help="names that are no logs")
     for load in (run, backfill, follow, tail):
@@ -213,8 +260,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("show", _show, reports=reports).add_argument("--host", help="one machine's report")
 
+    period = command("period", _period, table=table, reports=reports)
+    for end, default in (("--first", date.min), ("--last", date.max)):
+        period.add_argument(end, type=date.fromisoformat, default=default, metavar="YYYY-MM-DD")
+    period.add_argument("--per", choices=periods.UNITS, help="one row for each of these")
+    period.add_argument("--per-host", action="store_true", help="use the findings per machine")
+
+    alerts = command("alerts", _alerts, view="the output of watch noise-history")
+    alerts.add_argument("--after", type=int, default=-1, metavar="BATCH", help="the last one seen")
+
     files = command("files", _files, table=table)
-    files.add_argument("--rows", type=int, default=50, help="print this many (default: 50)")
+    followed = command("followed", _followed, checkpoint="that of follow")
+    for listing in (period, files, followed):
+        listing.add_argument("--rows", type=int, default=50, help="print this many (default: 50)")
 
     archive = command("archive", _archive, table=table)
     archive.add_argument("--keep-days", type=int, default=7, help="days that stay (default: 7)")

@@ -57,6 +57,7 @@ STATED_IN_SQL = {
     overview.newest_hours: overview_sql.NEWEST_HOURS,
     overview.build_report: overview_sql.REPORT,
     overview.incremental_report: overview_sql.DAILY_REPORTS,
+    overview.weekly_site_reports: overview_sql.WEEKLY_SITE_REPORTS,
     overview.report_snapshots: overview_sql.REPORT_SNAPSHOTS,
     overview.host_reports: overview_sql.HOST_REPORTS,
     noise.noise_score: noise_sql.NOISE_SCORE,
@@ -101,6 +102,7 @@ STATED_IN_SQL = {
     upkeep.ingest_lag: upkeep_sql.INGEST_LAG,
     live.monitor_stream: noise_sql.NOISE_SCORE_BY_HOST,
     live.stream_noise_history: noise_sql.NOISE_HISTORY_BY_HOST,
+    live.stream_noise_alerts: live_sql.NOISE_ALERT_CHANGES,
     live.stream_hourly_volume: overview_sql.HOURLY_COUNTS,
     live.stream_failed_login_alerts: live_sql.FAILED_LOGIN_ALERTS,
     live.stream_error_bursts: live_sql.ERROR_BURSTS,
