@@ -83,7 +83,7 @@ def write_warc(
             digests, ["digest"], {"refers_to": F.max("page_id")}, "page_id", min_rows=2
         )
         revisits = workspace.save(copies.where("page_id < refers_to").drop("digest").distinct())
-        files = tasks.map_slices(tasks.attach(rows, revisits, keys), write, "file STRING")
+        files = tasks.map_slices(tasks.attach_to_few(rows, revisits, keys), write, "file STRING")
         files.write.format("noop").mode("append").save()
 
 
