@@ -8,6 +8,9 @@ though: it passes over those that start with ``_`` or ``.``, and picks a codec b
 whose name hides it, or belies its first bytes, is therefore mounted under a fitting alias in a
 Hadoop view file system, which copies nothing. Only xz, names with a colon and packed files that are
 cut off go to ``task_files``.
+
+So do small files once there are many of them. The text source would list them again, hold all their
+paths in one process, and spend a task on every few of them.
 """
 
 import logging
@@ -41,6 +44,10 @@ _CLAIMED_PACKING = r"(?i)\.(gz|gzip|bz2|xz|zstd?)$"
 _NOT_DIRECT = r"^[_.]|:|\.xz$"
 # Every task that opens an alias parses its table of mounts, so one table holds only so many.
 _MOUNTS_PER_TABLE = 500
+# Files up to this size are small, and more than so many of them are read by ``task_files``.
+_SMALL_BYTES, _FEW_FILES = 1 << 20, 500
+# A task gets about so many bytes of small files, each counting for a little more than its size.
+_TASK_BYTES, _OPENING_BYTES = 32 << 20, 4 << 10
 # What the error of a job says if Spark, Python or Arrow could not read a file to its end.
 _READ_FAILURES = ("FAILED_READ_FILE", "EOFError", contents.ENDS_EARLY)
 
@@ -112,7 +119,8 @@ def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
     """The lines of stored rows of ``listing.list_files``, as ``read_logs`` gives them.
 
     If they are all the files under some ``roots``, naming those lets Spark find the ordinary ones
-    itself. Otherwise it is given their paths. A file that nothing here can read is an error.
+    itself. Otherwise it is given their paths. Many small files are read straight from their rows
+    instead. A file that nothing here can read is an error.
     """
     spark, name = files.sparkSession, F.col("source_file")
     is_misnamed = F.regexp_extract(name, _CLAIMED_PACKING, 0) != F.col("packing")
@@ -122,16 +130,33 @@ def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
         .when(F.col("is_hidden") | is_misnamed, "alias")
         .otherwise("direct")
     )
-    routed = files.where("size > 0").withColumn("route", route)
-    census = routed.groupBy("route").agg(F.min("path"), F.bool_or(is_misnamed)).collect()
-    examples = {route: path for route, path, _ in census}
+    is_small = (F.col("size") <= _SMALL_BYTES) & (route != "tasks")
+    routed = files.where("size > 0").withColumns({"route": route, "is_small": is_small})
+    census = (
+        routed.groupBy("route", "is_small", F.substring_index("path", ":", 1))
+        .agg(
+            F.min("path").alias("example"),
+            F.bool_or(is_misnamed).alias("is_misnamed"),
+            F.count("*").alias("files"),
+            F.sum(F.col("size") + _OPENING_BYTES).alias("cost"),
+        )
+        .collect()
+    )
+    can_find = roots and not any(group.is_misnamed for group in census)
+
+    parts = [storage.no_rows(spark, _LINES_SCHEMA)]
+    small = [group for group in census if group.is_small]
+    are_many = not roots and sum(group.files for group in small) > _FEW_FILES
+    if are_many and all(listing.can_reach(group.example) for group in small):
+        parts.append(_in_bulk(routed.where("is_small"), sum(group.cost for group in small)))
+        census = [group for group in census if not group.is_small]
+        routed, can_find = routed.where("NOT is_small"), False
+    examples = {group.route: group.example for group in census}
 
     def taking(route: str) -> list[tuple[str, str]]:
         return routed.where(F.col("route") == route).select("path", "packing").collect()
 
-    parts = [storage.no_rows(spark, _LINES_SCHEMA)]
     if "direct" in examples:
-        can_find = roots and not any(misnamed for *_, misnamed in census)
         text = _text(spark, roots if can_find else [unquote(uri) for uri, _ in taking("direct")])
         # A filter on metadata is applied to the list of files, so the others are never opened.
         ordinary = text.where(~F.col("_metadata.file_name").rlike(_NOT_DIRECT))
@@ -167,6 +192,12 @@ def uri_decoded(encoded: Column) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
+def _in_bulk(files: DataFrame, cost: int) -> DataFrame:
+    """Read small files by the thousand in a task."""
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, cost // _TASK_BYTES)
+    return task_files.read_lines(files, tasks=tasks)
+
+
 def _under_aliases(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
     """Read each URI as ``/<the URI in hex>/log<its packing>``."""
     mounts = {f"/{uri.encode().hex()}/log{packing}": uri for uri, packing in files}

@@ -1,30 +1,36 @@
-"""Reading in Python tasks the few logs that Spark's text source can't.
+"""Reading in Python tasks the logs that Spark's text source can't, or is slow at.
 
-Hadoop has no codec for xz, and fails on a colon in a name and on packed data that is cut off. Tasks
-use ``pyarrow.fs``.
+Hadoop has no codec for xz, and fails on a colon in a name and on packed data that is cut off. It
+also takes far longer to find and open a small file than to read it. Tasks use ``pyarrow.fs``.
 """
 
+import lzma
+import math
+import zlib
+from bisect import bisect_left
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import BinaryIO
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.sources import listing
-from fleetlog.sources.contents import UNPACKERS, UnpackedFile, line_start
+from fleetlog.sources.contents import UNPACKERS, UnpackedFile, line_batches, line_start
 
 _BLOCK_BYTES = 4 << 20
 
 
-def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
+def read_lines(
+    files: DataFrame, split_bytes: int = 128 << 20, tasks: int | None = None
+) -> DataFrame:
     """The lines of rows of ``listing.list_files``, with the columns of ``log_files.read_logs``.
 
     A plain file is split over tasks, and a compressed one is not. One that ``mark_cut_off`` has
-    marked is read up to its last line feed.
+    marked is read up to its last line feed. ``tasks`` defaults to the shuffle partitions.
     """
     is_cut_off = cut_off_mark(files).alias("is_cut_off")
     last_start = F.when(F.col("packing") == "", F.col("size") - 1).otherwise(0)
@@ -33,16 +39,20 @@ def read_lines(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
         "source_file", "path", "modified_at", "packing", is_cut_off, starts.alias("block_start")
     )
 
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, list[int], list[bytes]]]:
+        parts = batch.select(["path", "packing", "block_start", "is_cut_off"]).to_pydict()
+        for row, (uri, *place, is_cut_off) in enumerate(zip(*parts.values())):
+            try:
+                for positions, lines in _range_of(uri, *place, split_bytes, is_cut_off):
+                    yield row, positions, lines
+            except (OSError, zlib.error, lzma.LZMAError) as error:
+                raise OSError(f"{unquote(uri)} can't be read: {error}") from error
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.select(["path", "packing", "block_start", "is_cut_off"]).to_pylist()
-            for row, (*place, is_cut_off) in enumerate(map(dict.values, parts)):
-                for positions, lines in _range_of(*place, split_bytes, is_cut_off):
-                    described = batch.take(np.full(len(lines), row))
-                    placed = described.append_column("position", pa.array(positions))
-                    yield placed.append_column("line", pa.array(lines, pa.binary()))
+            yield from line_batches(batch, pieces(batch), "position")
 
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{ranges.schema.toDDL()}, position BIGINT, line BINARY"
     lines = ranges.repartition(tasks, "path", "block_start").mapInArrow(read, schema)
     return lines.drop("packing", "is_cut_off").withColumns(
@@ -83,7 +93,7 @@ def cut_off_mark(files: DataFrame) -> Column:
 
 def _range_of(
     uri: str, packing: str, start: int, length: int, is_cut_off: bool = False
-) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+) -> Iterator[tuple[list[int], list[bytes]]]:
     """The lines that start in a range of a file; none if the file has been rotated away."""
     try:
         file = listing.open_file(uri)
@@ -95,7 +105,7 @@ def _range_of(
             if end := line_start(text, text.size()):
                 yield from _lines_between(text, 0, 0, end)
         elif packing:
-            yield from _lines_between(UNPACKERS[packing](file), 0, 0, np.inf)
+            yield from _lines_between(UNPACKERS[packing](file), 0, 0, math.inf)
         else:
             # Starting one byte early shows whether a line starts exactly at the range's edge.
             file.seek(origin := max(start - 1, 0))
@@ -104,7 +114,7 @@ def _range_of(
 
 def _lines_between(
     stream: BinaryIO | UnpackedFile, position: int, start: int, end: float
-) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+) -> Iterator[tuple[list[int], list[bytes]]]:
     """Positions and texts of the lines that start in a range; the stream stands at ``position``."""
     unfinished = stream.read(_BLOCK_BYTES)
     if position == 0 and unfinished.startswith(BOM_UTF8):
@@ -115,7 +125,7 @@ def _lines_between(
         block = stream.read(_BLOCK_BYTES)
         lines = (unfinished + block).splitlines(keepends=True)
         unfinished = lines.pop() if block else b""
-        offsets = np.cumsum([position, *map(len, lines)])
-        first, last = np.searchsorted(offsets[:-1], [start, end])
+        offsets = list(accumulate(map(len, lines), initial=position))
+        first, last = (bisect_left(offsets, edge, hi=len(lines)) for edge in (start, end))
         yield offsets[first:last], [line.rstrip(b"\r\n") for line in lines[first:last]]
         position = offsets[-1]
