@@ -146,8 +146,10 @@ def read_listed(files: DataFrame, roots: Sequence[str] = ()) -> DataFrame:
 
     parts = [storage.no_rows(spark, _LINES_SCHEMA)]
     small = [group for group in census if group.is_small]
-    are_many = not roots and sum(group.files for group in small) > _FEW_FILES
+    are_many = sum(group.files for group in small) > _FEW_FILES
     if are_many and all(listing.can_reach(group.example) for group in small):
+        # Lines are ordered by path, so all routes must spell it as the text source does.
+        routed = routed.withColumn("path", F.regexp_replace("path", "^([^/]*)///", "$1/"))
         parts.append(_in_bulk(routed.where("is_small"), sum(group.cost for group in small)))
         census = [group for group in census if not group.is_small]
         routed, can_find = routed.where("NOT is_small"), False
@@ -193,9 +195,11 @@ def uri_decoded(encoded: Column) -> Column:
 
 
 def _in_bulk(files: DataFrame, cost: int) -> DataFrame:
-    """Read small files by the thousand in a task."""
+    """Read small files by the thousand in a task, each once even if several roots hold it."""
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, cost // _TASK_BYTES)
-    return task_files.read_lines(files, tasks=tasks)
+    # The text source escapes only ASCII characters in a path.
+    spelled = files.withColumn("path", uri_decoded(F.regexp_replace("path", "%(?=[0-7])", "%25")))
+    return task_files.read_lines(spelled.dropDuplicates(["path"]), tasks=tasks)
 
 
 def _under_aliases(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
